@@ -50,3 +50,105 @@ def first_arrivals(df: DataFrame, cols: list[str], seq: str) -> DataFrame:
     agg = F.min_by(F.struct(F.col(seq), *[F.col(c) for c in others]), F.col(seq)).alias("_tw_first")
     g = df.groupBy(*cols).agg(agg)
     return g.select(*[F.col(f"_tw_first.{c}") if c == seq or c in others else F.col(c) for c in df.columns])
+
+
+BACKFILL_SCHEMA = "key string, session_start bigint, session_end bigint, last_ts bigint, n bigint"
+
+
+def _replay(gap: int):
+    """Replay arrivals against the watermark, one (key, segment) group at a time.
+
+    A session is open while ``last + gap - 1 > watermark``.  A row joins and
+    merges every open session of its group within ``gap`` of it; it is
+    dropped when it is behind the watermark (``ts + gap - 1 <= watermark``)
+    and joins none; otherwise it opens a session.  Input partitions arrive
+    sorted by (key, segment, event_seq); a group that straddles two Arrow
+    batches is carried into the next one.  Only this per-segment loop runs in
+    Python; everything that decides the segments is column expressions.
+    """
+    import pandas as pd
+
+    def sessions_of(pdf: pd.DataFrame) -> pd.DataFrame:
+        keys, segs = pdf["key"].tolist(), pdf["segment"].tolist()
+        ts_list = pdf["ts_ms"].astype("int64").tolist()
+        wm_list = pdf["watermark"].tolist()
+        out = {"key": [], "session_start": [], "session_end": [], "last_ts": [], "n": []}
+
+        def emit(key, sessions_):
+            for s in sessions_:
+                out["key"].append(key)
+                out["session_start"].append(s[0])
+                out["session_end"].append(s[1] + gap)
+                out["last_ts"].append(s[2])
+                out["n"].append(s[3])
+
+        group, open_ = None, []
+        for key, seg, ts, wm in zip(keys, segs, ts_list, wm_list):
+            if (key, seg) != group:
+                if group is not None:
+                    emit(group[0], open_)
+                group, open_ = (key, seg), []
+            has_wm = wm is not None and wm == wm
+            if has_wm:
+                closed = [s for s in open_ if s[1] + gap - 1 <= wm]
+                if closed:
+                    emit(key, closed)
+                    open_ = [s for s in open_ if s[1] + gap - 1 > wm]
+            hits = [s for s in open_ if s[0] - gap <= ts <= s[1] + gap]
+            if not hits:
+                if not (has_wm and ts + gap - 1 <= wm):
+                    open_.append([ts, ts, ts, 1])
+                continue
+            merged = [min([ts] + [s[0] for s in hits]), max([ts] + [s[1] for s in hits]), ts,
+                      1 + sum(s[3] for s in hits)]
+            open_ = [s for s in open_ if all(s is not h for h in hits)] + [merged]
+        if group is not None:
+            emit(group[0], open_)
+        return pd.DataFrame({"key": pd.Series(out["key"], dtype=object),
+                             **{c: pd.Series(out[c], dtype="int64") for c in
+                                ("session_start", "session_end", "last_ts", "n")}})
+
+    def replay(batches):
+        carry = None
+        for pdf in batches:
+            if carry is not None and len(carry):
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if not len(pdf):
+                continue
+            last = (pdf["key"] == pdf["key"].iloc[-1]) & (pdf["segment"] == pdf["segment"].iloc[-1])
+            carry = pdf[last]
+            body = pdf[~last]
+            if len(body):
+                yield sessions_of(body)
+        if carry is not None and len(carry):
+            yield sessions_of(carry)
+
+    return replay
+
+
+def backfill_sessions(df: DataFrame, key: str = "key", ts: str = "ts_ms", seq: str = "event_seq", gap: int = 3,
+                      delay: int = 1, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """Replay stored events in arrival order through an event-time session
+    job whose watermark trails the greatest event time seen by ``delay``,
+    closing every session at the end of input.
+
+    Unlike ``sessionize``, a late row can be dropped and a closed session is
+    final, so arrival order matters.  The watermark is a global running
+    maximum (block-wise).  A key's state is empty whenever all its earlier
+    rows are behind the watermark; those points cut the key's rows into
+    independent segments, and each segment is replayed on its own, so a busy
+    key is spread over many tasks.
+    """
+    d = df.filter(F.col(ts).isNotNull()).select(F.col(seq).alias("event_seq"), F.col(key).alias("key"),
+                                                  F.col(ts).alias("ts_ms"))
+    width = block_width(d, "event_seq", rows_per_block)
+    d = running_aggregate(d, "ts_ms", "max", ["event_seq"], inclusive=False, out="_tw_gmax", width=width)
+    d = d.withColumn("watermark", F.col("_tw_gmax") - F.lit(delay)).drop("_tw_gmax")
+    d = running_aggregate(d, "ts_ms", "max", ["event_seq"], ["key"], inclusive=False, out="_tw_kmax", width=width)
+    cut = F.col("_tw_kmax").isNull() | (F.col("_tw_kmax") + F.lit(gap - 1) <= F.col("watermark"))
+    d = d.withColumn("_tw_cut", F.coalesce(cut, F.lit(False)).cast("bigint"))
+    d = running_aggregate(d, "_tw_cut", "sum", ["event_seq"], ["key"], out="segment", width=width)
+    return (d.select("key", "segment", "event_seq", "ts_ms", "watermark")
+             .repartition("key", "segment")
+             .sortWithinPartitions("key", "segment", "event_seq")
+             .mapInPandas(_replay(gap), BACKFILL_SCHEMA))

@@ -50,3 +50,9 @@ def approx_session_length_quantiles(spark: SparkSession, base_dir: str, gap: int
               F.percentile_approx(duration, q, accuracy).alias("_d"))
     return r.select("sessions", *[F.col("_e")[i].alias(f"p{p}_events") for i, p in enumerate((50, 90, 99))],
                     *[F.col("_d")[i].alias(f"p{p}_ms") for i, p in enumerate((50, 90, 99))])
+
+
+def session_backfill(spark: SparkSession, base_dir: str, gap: int = 3, delay: int = 1) -> DataFrame:
+    """Stored click events replayed through an event-time session job with a
+    ``gap`` ms gap and a ``delay`` ms watermark; all sessions close at the end."""
+    return ses.backfill_sessions(session_events(spark, base_dir), gap=gap, delay=delay)
