@@ -1,0 +1,45 @@
+"""Streaming forms agree with the batch jobs and resume from their checkpoints."""
+
+import os
+
+import pandas as pd
+
+from tests.support import data_dir, normalize
+from tidewater.operators.records import parse_key_values
+from tidewater.plans import readings
+from tidewater.sources.lines import LINE_FEED, line_stream
+from tidewater.streaming import alerts
+from tidewater.streaming.runner import run_available
+
+
+def _land(spark, src, folder, lo, hi, name):
+    """Append one batch of the feed's rows to the folder the stream watches."""
+    spark.read.parquet(src).filter(f"seq >= {lo} and seq < {hi}").coalesce(1).write.mode("append").parquet(folder)
+
+
+def _split_feed(spark, base, folder, table):
+    src = os.path.join(base, f"{table}.parquet")
+    seqs = spark.read.parquet(src).agg({"seq": "max"}).first()[0]
+    cut = seqs // 2
+    os.makedirs(folder, exist_ok=True)
+    return src, cut, seqs
+
+
+def test_threshold_streams_resume(spark, scratch_dir):
+    base = data_dir("sf0.01")
+    inbox = os.path.join(scratch_dir, "inbox")
+    src, cut, top = _split_feed(spark, base, inbox, "reading_lines")
+    out = {name: os.path.join(scratch_dir, name) for name in ("keyed", "shared", "sums")}
+    jobs = {"keyed": alerts.keyed_threshold_alerts, "shared": alerts.global_threshold_alerts,
+            "sums": alerts.running_sum}
+    for lo, hi, part in ((0, cut, "part1"), (cut, top + 1, "part2")):
+        _land(spark, src, inbox, lo, hi, part)
+        for name, fn in jobs.items():
+            stream = parse_key_values(line_stream(spark, inbox, LINE_FEED))
+            run_available(fn(stream), os.path.join(scratch_dir, f"ck_{name}"), "parquet", out[name])
+    keyed = spark.read.parquet(out["keyed"])
+    assert normalize(keyed.collect()) == normalize(readings.keyed_threshold_alerts(spark, base).collect())
+    shared = spark.read.parquet(out["shared"])
+    assert normalize(shared.collect()) == normalize(readings.global_threshold_alerts(spark, base).collect())
+    sums = spark.read.parquet(out["sums"])
+    assert normalize(sums.collect()) == normalize(readings.running_reading_sum(spark, base).collect())

@@ -1,0 +1,7 @@
+"""Streaming forms of the jobs, for Structured Streaming sources.
+
+Each function takes a streaming DataFrame (for example from
+``tidewater.sources.lines.line_stream``) and returns a streaming DataFrame;
+``run`` starts it against a sink with a checkpoint, so a stopped query
+resumes where it left off.
+"""

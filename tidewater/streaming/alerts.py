@@ -1,0 +1,82 @@
+"""Stateful alert streams: per-key and shared threshold buffers, running sums.
+
+State lives in Spark's state store and is checkpointed with the query, so a
+stopped query restarts with its part-filled buffers and totals.  Rows of one
+micro-batch are applied in arrival (``seq``) order.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+ALERT_SCHEMA = "seq bigint, key string, value bigint, kind string, values array<bigint>"
+
+
+def _buffer_rule(threshold: int, count: int):
+    import pandas as pd
+
+    def step(keys, batches, state):
+        buf = [int(v) for v in state.get[0]] if state.exists else []
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq")
+        kinds, values = [], []
+        for v in pdf["value"].tolist():
+            if v == 0:
+                kinds.append("zero")
+                values.append(None)
+                continue
+            if v > threshold:
+                buf.append(int(v))
+            if len(buf) == count:
+                kinds.append("alert")
+                values.append(buf)
+                buf = []
+            else:
+                kinds.append("pass")
+                values.append(None)
+        state.update((buf,))
+        yield pd.DataFrame({"seq": pdf["seq"].astype("int64").to_numpy(), "key": pdf["key"].to_numpy(),
+                            "value": pdf["value"].astype("int64").to_numpy(), "kind": kinds, "values": values})
+
+    return step
+
+
+def keyed_threshold_alerts(stream: DataFrame, threshold: int = 90, count: int = 3) -> DataFrame:
+    """One buffer per key (see ``operators.alerts.threshold_alerts``); every input row gives one output row."""
+    return (stream.select("seq", "key", "value")
+                  .groupBy("key")
+                  .applyInPandasWithState(_buffer_rule(threshold, count), ALERT_SCHEMA,
+                                          "buffer array<bigint>", "append", GroupStateTimeout.NoTimeout))
+
+
+def global_threshold_alerts(stream: DataFrame, threshold: int = 80, count: int = 3) -> DataFrame:
+    """One buffer shared by all keys.  Only readings above the threshold pass
+    through the shared state; every other row is labelled without it."""
+    rows = stream.select("seq", "key", "value")
+    breach = (F.col("value") != 0) & (F.col("value") > threshold)
+    buffered = (rows.filter(breach).withColumn("_tw_all", F.lit(0))
+                    .groupBy("_tw_all")
+                    .applyInPandasWithState(_buffer_rule(threshold, count), ALERT_SCHEMA,
+                                            "buffer array<bigint>", "append", GroupStateTimeout.NoTimeout))
+    others = (rows.filter(~F.coalesce(breach, F.lit(False)))
+                  .select("seq", "key", "value",
+                          F.when(F.col("value") == 0, F.lit("zero")).otherwise(F.lit("pass")).alias("kind"),
+                          F.lit(None).cast("array<bigint>").alias("values")))
+    return buffered.unionByName(others)
+
+
+def running_sum(stream: DataFrame) -> DataFrame:
+    """Each row with its key's running total so far, carried across micro-batches."""
+    import pandas as pd
+
+    def step(keys, batches, state):
+        total = int(state.get[0]) if state.exists else 0
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq")
+        sums = pdf["value"].astype("int64").cumsum() + total
+        state.update((int(sums.iloc[-1]),))
+        yield pd.DataFrame({"seq": pdf["seq"].astype("int64").to_numpy(), "key": pdf["key"].to_numpy(),
+                            "running_sum": sums.astype("int64").to_numpy()})
+
+    return (stream.select("seq", "key", "value").groupBy("key")
+                  .applyInPandasWithState(step, "seq bigint, key string, running_sum bigint",
+                                          "total bigint", "append", GroupStateTimeout.NoTimeout))
