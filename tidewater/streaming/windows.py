@@ -1,0 +1,80 @@
+"""Event-time and arrival-time windows on streams.
+
+Spark's watermark advances once per micro-batch, from the greatest event
+time seen minus the delay; windows are emitted once, in append mode, when
+the watermark passes their end.  The batch jobs in ``tidewater.plans``
+apply the per-record rule exactly; with one record per micro-batch the two
+agree.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from tidewater.functions.render import tuple_text
+from tidewater.functions.text import lower_words
+from tidewater.operators.eventtime import ordered_records
+
+# Far-future epoch seconds (year 9000) used as an end-of-input marker.  The
+# marker's own window can never close, so it never reaches the output; no
+# filter on it is needed (a filter on the key would be pushed below the
+# aggregation and stop the marker before it moves the watermark).
+END_OF_INPUT_SECONDS = 221_845_392_000
+END_MARKER_KEY = "\u0000end-of-input"
+
+
+def event_time_windows(parsed: DataFrame, size: str = "3 seconds", delay: str = "5 seconds") -> DataFrame:
+    """Per key and epoch-aligned window of the event time (``value`` epoch
+    seconds): n and the on-time records '(key,value)' in arrival order,
+    emitted when the watermark passes the window end."""
+    d = (parsed.withColumn("event_time", F.timestamp_seconds("value"))
+               .withWatermark("event_time", delay)
+               .withColumn("_tw_rec", tuple_text("key", "value")))
+    agg = (d.groupBy("key", F.window("event_time", size).alias("w"))
+             .agg(F.count(F.lit(1)).alias("n"), ordered_records("seq", "_tw_rec").alias("records")))
+    return agg.select("key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                      "n", "records")
+
+
+def windowed_word_counts(text_lines: DataFrame, size: str = "3 seconds", delay: str = "0 seconds") -> DataFrame:
+    """Per-word counts in each window of arrival time, each window written
+    once when it closes."""
+    words = (text_lines.withWatermark("received_at", delay)
+                       .select("received_at", F.explode(lower_words("line")).alias("word")))
+    agg = words.groupBy(F.window("received_at", size).alias("w"), "word").agg(F.count(F.lit(1)).alias("frequency"))
+    return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word",
+                      "frequency")
+
+
+def sessions(events: DataFrame, gap_ms: int = 3, delay_ms: int = 1) -> DataFrame:
+    """Event-time sessions per key: key, session_start, session_end (epoch
+    ms), last_ts (time of the latest arrival) and n."""
+    d = (events.filter(F.col("ts_ms").isNotNull())
+               .withColumn("event_time", F.timestamp_millis("ts_ms"))
+               .withWatermark("event_time", f"{delay_ms} milliseconds"))
+    agg = (d.groupBy("key", F.session_window("event_time", f"{gap_ms} milliseconds").alias("s"))
+             .agg(F.min("ts_ms").alias("session_start"), F.max("ts_ms").alias("_tw_last"),
+                  F.max_by("ts_ms", "event_seq").alias("last_ts"), F.count(F.lit(1)).alias("n")))
+    return agg.select("key", "session_start", (F.col("_tw_last") + F.lit(gap_ms)).alias("session_end"),
+                      "last_ts", "n")
+
+
+def with_end_marker(spark: SparkSession, stream: DataFrame, marker_dir: str) -> DataFrame:
+    """Union ``stream`` with a stream of end-of-input markers read from
+    ``marker_dir`` (a new, empty folder); see ``close_at_end``."""
+    os.makedirs(marker_dir, exist_ok=True)
+    if os.listdir(marker_dir):
+        raise FileExistsError(f"{marker_dir} is not empty")
+    return stream.unionByName(spark.readStream.schema(stream.schema).parquet(marker_dir))
+
+
+def close_at_end(spark: SparkSession, schema, marker_dir: str, row: dict) -> None:
+    """Write one far-future marker row into ``marker_dir`` once all input has
+    been processed; the next run of the query moves the watermark past every
+    open window or session, which closes them.  For one-off backfills: the
+    marker makes all later input late for that checkpoint, and its own
+    window is never emitted."""
+    values = tuple(row.get(f.name) for f in schema.fields)
+    spark.createDataFrame([values], schema).write.mode("append").parquet(marker_dir)
