@@ -21,22 +21,26 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _escape(sep: str) -> str:
+    return "\\t" if sep == "\t" else "\\" + sep if sep in ".|^$*+?()[]{}\\" else sep
+
+
 def split_fields(line: Column | str, sep: str) -> Column:
     """Split ``line`` on the single-character separator ``sep`` after dropping
     trailing empty fields, the way Java's ``String.split`` does.
 
     An empty line gives one empty field; a line made only of separators gives
-    one empty field as well, which no caller accepts as a record.
+    one empty field as well, which no caller accepts as a record.  Trailing
+    separators are removed with a trim, not a regular expression, which
+    would be retried at every position of a long line.
     """
-    escaped = "\\t" if sep == "\t" else "\\" + sep if sep in ".|^$*+?()[]{}\\" else sep
-    stripped = F.regexp_replace(_col(line), f"(?:{escaped})+\\z", "")
-    return F.split(stripped, escaped, -1)
+    stripped = F.rtrim(_col(line), F.lit(sep))
+    return F.split(stripped, _escape(sep), -1)
 
 
 def split_all_fields(line: Column | str, sep: str) -> Column:
     """Split on ``sep`` keeping every field, trailing empty ones included."""
-    escaped = "\\t" if sep == "\t" else "\\" + sep if sep in ".|^$*+?()[]{}\\" else sep
-    return F.split(_col(line), escaped, -1)
+    return F.split(_col(line), _escape(sep), -1)
 
 
 def field(parts: Column, position: int) -> Column:

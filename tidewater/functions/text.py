@@ -26,10 +26,14 @@ def keep_case_words(text: Column | str) -> Column:
 
     A leading separator yields an empty first word, trailing separators yield
     nothing, an empty line yields one empty word and a line made only of
-    separators yields no word.
+    separators yields no word.  A split on separator runs leaves at most one
+    empty piece at the end, which is dropped; what remains of a separator-only
+    line is then a single empty piece, which is dropped too.
     """
     t = _col(text)
-    stripped = F.regexp_replace(t, SEPARATOR_RUN + r"\z", "")
+    parts = F.split(t, SEPARATOR_RUN, -1)
+    trimmed = F.when(F.element_at(parts, -1) == F.lit(""), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
+    only_empty = (F.size(trimmed) == 1) & (F.element_at(trimmed, 1) == F.lit(""))
     return (F.when(t == F.lit(""), F.array(F.lit("")))
-            .when(stripped == F.lit(""), F.array().cast("array<string>"))
-            .otherwise(F.split(stripped, SEPARATOR_RUN, -1)))
+            .when(only_empty, F.array().cast("array<string>"))
+            .otherwise(trimmed))

@@ -22,7 +22,7 @@ ZERO, ALERT, PASS = "zero", "alert", "pass"
 
 def threshold_alerts(df: DataFrame, keys: Sequence[str] = ("key",), value: str = "value", seq: str = "seq",
                      threshold: int = 90, count: int = 3,
-                     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, width: float | None = None) -> DataFrame:
     """Add ``kind`` ('zero', 'alert' or 'pass') and ``values`` (the buffered
     readings of an alert, in arrival order; null otherwise).
 
@@ -35,7 +35,7 @@ def threshold_alerts(df: DataFrame, keys: Sequence[str] = ("key",), value: str =
     breach = (F.col(value) != 0) & (F.col(value) > threshold)
     d = df.withColumn("_tw_breach", F.coalesce(breach, F.lit(False)))
     d = running_aggregate(d, F.col("_tw_breach").cast("bigint"), "sum", [seq], keys,
-                          out="_tw_c", rows_per_block=rows_per_block)
+                          out="_tw_c", rows_per_block=rows_per_block, width=width)
     d = d.withColumn("_tw_g", F.when(F.col("_tw_breach"), F.floor((F.col("_tw_c") - 1) / count).cast("bigint")))
     groups = (d.filter(F.col("_tw_breach"))
                .groupBy(*keys, "_tw_g")
@@ -58,7 +58,7 @@ def threshold_alerts(df: DataFrame, keys: Sequence[str] = ("key",), value: str =
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], value: str, seq: str = "seq", out: str = "running_sum",
-                rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, width: float | None = None) -> DataFrame:
     """Add the running total of ``value`` per key, up to and including each row."""
     return running_aggregate(df, value, "sum", [seq], list(keys), inclusive=True, out=out,
-                             rows_per_block=rows_per_block)
+                             rows_per_block=rows_per_block, width=width)

@@ -3,9 +3,9 @@
 A plain ``Window.orderBy(seq)`` (or ``partitionBy(hot_key).orderBy(seq)``)
 sends every row of the frame to one task.  Here the order column is cut
 into contiguous blocks; each block is aggregated on its own, a running
-value is taken over the small table of block summaries, and the result is
-joined back and combined with a window inside each block.  Work per task is
-bounded by the block size, whatever the skew of the partition keys.
+value is taken over the small table of block summaries, and that value
+enters a window inside each block.  Work per task is bounded by the block
+size, whatever the skew of the partition keys.
 """
 
 from __future__ import annotations
@@ -21,15 +21,6 @@ MAX_BLOCKS = 100_000
 _AGGS = {"max": F.max, "sum": F.sum, "min": F.min}
 
 
-def _combine(how: str, before: Column, within: Column) -> Column:
-    if how == "max":
-        return F.greatest(before, within)
-    if how == "min":
-        return F.least(before, within)
-    return (F.when(before.isNull() & within.isNull(), F.lit(None))
-            .otherwise(F.coalesce(before, F.lit(0)) + F.coalesce(within, F.lit(0))))
-
-
 def block_width(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> float | None:
     """Width of the order-column ranges that hold about ``rows_per_block`` rows.
 
@@ -52,7 +43,13 @@ def running_aggregate(df: DataFrame, value: Column | str, how: str, order_by: Se
 
     ``inclusive`` counts the row itself; otherwise only strictly earlier rows
     count and the first row gets null.  ``order_by`` must order rows uniquely;
-    its first column decides the blocks.
+    its first column decides the blocks.  ``width`` is the block width of that
+    column (see ``block_width``); it is computed from ``df`` when not given.
+
+    Plan: aggregate each (group, block); take the running value over earlier
+    blocks on that small table; add it back as one carry row at the head of
+    each block; then one window per (group, block) finishes the job.  The
+    data is shuffled once, and no task holds more than one block.
     """
     if how not in _AGGS:
         raise ValueError(f"unsupported running aggregate: {how}")
@@ -64,26 +61,19 @@ def running_aggregate(df: DataFrame, value: Column | str, how: str, order_by: Se
         width = block_width(df, order_by[0], rows_per_block)
     if width is None:
         return df.withColumn(out, F.lit(None).cast("bigint"))
-    blk, bv, before, within, rv = "_tw_blk", "_tw_bv", "_tw_before", "_tw_within", "_tw_val"
+    blk, rv, carry = "_tw_blk", "_tw_val", "_tw_carry"
     base = (df.withColumn(rv, val)
               .withColumn(blk, F.floor(F.col(order_by[0]).cast("double") / F.lit(width)).cast("bigint")))
+    value_type = base.schema[rv].dataType
 
-    summary = base.groupBy(*keys, blk).agg(agg(rv).alias(bv))
     across = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(*[F.col(k).alias(f"_tw_k{i}") for i, k in enumerate(keys)],
-                             F.col(blk).alias("_tw_sblk"), agg(bv).over(across).alias(before))
-    if not keys:
-        # One row per block: at most MAX_BLOCKS rows, so broadcasting it is bounded.
-        summary = F.broadcast(summary)
+    carries = (base.groupBy(*keys, blk).agg(agg(rv).alias("_tw_bv"))
+                   .select(*keys, blk, agg("_tw_bv").over(across).cast(value_type).alias(rv),
+                           F.lit(True).alias(carry)))
+    rows = base.withColumn(carry, F.lit(False)).unionByName(carries, allowMissingColumns=True)
 
     frame_end = Window.currentRow if inclusive else -1
-    inside = (Window.partitionBy(*keys, blk).orderBy(*order_by)
+    inside = (Window.partitionBy(*keys, blk).orderBy(F.col(carry).desc(), *order_by)
               .rowsBetween(Window.unboundedPreceding, frame_end))
-    base = base.withColumn(within, agg(rv).over(inside))
-    cond = F.col(blk) == F.col("_tw_sblk")
-    for i, k in enumerate(keys):
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_tw_k{i}"))
-    joined = base.join(summary, cond, "left")
-    result = joined.withColumn(out, _combine(how, F.col(before), F.col(within)))
-    drop = [blk, rv, before, within, "_tw_sblk"] + [f"_tw_k{i}" for i in range(len(keys))]
-    return result.drop(*drop)
+    result = rows.withColumn(out, agg(rv).over(inside)).filter(~F.col(carry))
+    return result.drop(blk, rv, carry)

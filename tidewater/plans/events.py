@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewater.functions.timefmt import parse_interval, seconds_to_micros
 from tidewater.operators import eventtime as et
+from tidewater.operators.ordering import block_width
 from tidewater.operators.records import ACCEPTED, DEFAULTED, SET_ASIDE, classify_key_values, parse_key_values, parse_values
 from tidewater.session import use_utc
 from tidewater.sources.tables import read_table
@@ -35,17 +36,24 @@ def _with_event_us(df: DataFrame) -> DataFrame:
     return df.withColumn("event_us", seconds_to_micros("value"))
 
 
+def _seq_width(spark: SparkSession, base_dir: str) -> float | None:
+    """Block width of the arrival order, from a one-column scan of the raw feed."""
+    return block_width(read_table(spark, base_dir, "event_lines").select("seq"), "seq")
+
+
 def event_watermarks(spark: SparkSession, base_dir: str, delay: str = "5 seconds") -> DataFrame:
     """Each parsed row with its event time and the watermark in force when it
     arrived: the greatest earlier event time of any key minus ``delay``."""
-    d = et.with_watermark(_with_event_us(event_rows(spark, base_dir)), "event_us", parse_interval(delay))
+    d = et.with_watermark(_with_event_us(event_rows(spark, base_dir)), "event_us", parse_interval(delay),
+                          width=_seq_width(spark, base_dir))
     return d.select("seq", "key", F.timestamp_micros("event_us").alias("event_time"),
                     F.timestamp_micros("watermark_us").alias("watermark"))
 
 
 def _classified(spark: SparkSession, base_dir: str, size: str, delay: str, lateness: str) -> DataFrame:
     return et.classify_lateness(_with_event_us(event_rows(spark, base_dir)), "event_us",
-                                parse_interval(size), parse_interval(delay), parse_interval(lateness))
+                                parse_interval(size), parse_interval(delay), parse_interval(lateness),
+                                width=_seq_width(spark, base_dir))
 
 
 def classify_lateness(spark: SparkSession, base_dir: str, size: str = "3 seconds", delay: str = "0 seconds",

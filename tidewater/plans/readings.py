@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewater.operators import alerts
+from tidewater.operators.ordering import block_width
 from tidewater.operators.records import SET_ASIDE, classify_key_values, parse_key_values
 from tidewater.session import use_utc
 from tidewater.sources.tables import read_table
@@ -18,6 +19,11 @@ def reading_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_key_values(raw).select("seq", "received_at", "key", "value", "malformed")
 
 
+def _seq_width(spark: SparkSession, base_dir: str) -> float | None:
+    """Block width of the arrival order, from a one-column scan of the raw feed."""
+    return block_width(read_table(spark, base_dir, "reading_lines").select("seq"), "seq")
+
+
 def reading_lines_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Two-field reading lines whose value is not an integer, with seq and line."""
     raw = read_table(spark, base_dir, "reading_lines").select("seq", "line")
@@ -26,19 +32,21 @@ def reading_lines_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def keyed_threshold_alerts(spark: SparkSession, base_dir: str, threshold: int = 90, count: int = 3) -> DataFrame:
     """Per-key buffers of readings above ``threshold``; every ``count``-th raises an alert."""
-    d = alerts.threshold_alerts(reading_rows(spark, base_dir), ["key"], threshold=threshold, count=count)
+    d = alerts.threshold_alerts(reading_rows(spark, base_dir), ["key"], threshold=threshold, count=count,
+                                width=_seq_width(spark, base_dir))
     return d.select("seq", "key", "value", "kind", "values")
 
 
 def global_threshold_alerts(spark: SparkSession, base_dir: str, threshold: int = 80, count: int = 3) -> DataFrame:
     """One buffer shared by all keys; the alert carries the key of its last reading."""
-    d = alerts.threshold_alerts(reading_rows(spark, base_dir), [], threshold=threshold, count=count)
+    d = alerts.threshold_alerts(reading_rows(spark, base_dir), [], threshold=threshold, count=count,
+                                width=_seq_width(spark, base_dir))
     return d.select("seq", "key", "value", "kind", "values")
 
 
 def running_reading_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each reading with its key's running total so far."""
-    d = alerts.running_sum(reading_rows(spark, base_dir), ["key"], "value")
+    d = alerts.running_sum(reading_rows(spark, base_dir), ["key"], "value", width=_seq_width(spark, base_dir))
     return d.select("seq", "key", "running_sum")
 
 
@@ -50,7 +58,8 @@ def count_distinct_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def threshold_alert_summary(spark: SparkSession, base_dir: str, threshold: int = 90, count: int = 3) -> DataFrame:
     """Per key: readings, zeros, breaches, alerts, readings left pending and the largest value."""
-    d = alerts.threshold_alerts(reading_rows(spark, base_dir), ["key"], threshold=threshold, count=count)
+    d = alerts.threshold_alerts(reading_rows(spark, base_dir), ["key"], threshold=threshold, count=count,
+                                width=_seq_width(spark, base_dir))
     breaches = F.count_if((F.col("value") != 0) & (F.col("value") > threshold))
     return (d.groupBy("key")
              .agg(F.count(F.lit(1)).alias("readings"),
