@@ -84,3 +84,25 @@ def test_event_time_windows_stream_trace(spark, scratch_dir):
     # passed its window, so (A,0) right after (A,8) still joins [0, 3); the
     # batch job applies the per-record rule and drops it.
     assert got == [rec(1) + rec(2) + rec(0), rec(7) + rec(8), rec(11)]
+
+
+def test_allowed_lateness_stream_trace(spark, scratch_dir):
+    from tests.tables import at
+    from tidewater.streaming.runner import run_to_end
+    from tidewater.streaming.windows import END_MARKER_KEY, END_OF_INPUT_SECONDS, allowed_lateness_firings, with_end_marker
+    inbox, marker = os.path.join(scratch_dir, "inbox"), os.path.join(scratch_dir, "marker")
+    trace = [(i + 1, at(i), f"A,{SHIFT + v}") for i, v in enumerate([1, 7, 2, 3, 3, 4])]
+    _land_rows(spark, inbox, trace, LINE_FEED)
+    stream = with_end_marker(spark, spark.readStream.schema(LINE_FEED).option("maxFilesPerTrigger", 1).parquet(inbox),
+                             marker)
+    out = os.path.join(scratch_dir, "out")
+    end_row = {"seq": 1 << 62, "received_at": at(0), "line": f"{END_MARKER_KEY},{END_OF_INPUT_SECONDS}"}
+    run_to_end(spark, allowed_lateness_firings(parse_key_values(stream)), os.path.join(scratch_dir, "ck"), marker,
+               end_row, stream.schema, "parquet", out)
+    got = sorted((r.fired_by, r.kind, r.records) for r in spark.read.parquet(out).collect())
+
+    def rec(v):
+        return f"(A,{SHIFT + v})"
+
+    assert got == [(1, "on_time", rec(1)), (2, "on_time", rec(7)), (4, "late", rec(3)),
+                   (5, "late", rec(3) * 2), (6, "late", rec(3) * 2 + rec(4))]

@@ -64,6 +64,8 @@ def _stream(args) -> None:
         "global_threshold_alerts": (src.LINE_FEED, lambda s: alerts.global_threshold_alerts(parse_key_values(s))),
         "running_reading_sum": (src.LINE_FEED, lambda s: alerts.running_sum(parse_key_values(s))),
         "bounded_disorder_windows": (src.LINE_FEED, lambda s: windows.event_time_windows(parse_key_values(s))),
+        "allowed_lateness_firings": (src.LINE_FEED,
+                                     lambda s: windows.allowed_lateness_firings(parse_key_values(s))),
         "windowed_word_counts": (src.TEXT_LINES, windows.windowed_word_counts),
         "session_backfill": (src.SESSION_EVENTS, windows.sessions),
         "org_burst_alerts": (src.ACTIVITY_LINES,

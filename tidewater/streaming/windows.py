@@ -12,16 +12,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidewater.functions.render import tuple_text
 from tidewater.functions.text import lower_words
 from tidewater.operators.eventtime import ordered_records
 
-# Far-future epoch seconds (year 9000) used as an end-of-input marker.  The
+# Far-future epoch seconds (2200-01-01, still inside pandas' nanosecond range,
+# which state functions receive) used as an end-of-input marker.  The
 # marker's own window can never close, so it never reaches the output; no
 # filter on it is needed (a filter on the key would be pushed below the
 # aggregation and stop the marker before it moves the watermark).
-END_OF_INPUT_SECONDS = 221_845_392_000
+END_OF_INPUT_SECONDS = 7_258_118_400
 END_MARKER_KEY = "\u0000end-of-input"
 
 
@@ -78,3 +80,85 @@ def close_at_end(spark: SparkSession, schema, marker_dir: str, row: dict) -> Non
     window is never emitted."""
     values = tuple(row.get(f.name) for f in schema.fields)
     spark.createDataFrame([values], schema).write.mode("append").parquet(marker_dir)
+
+
+FIRING_SCHEMA = ("key string, window_start_ms bigint, kind string, fired_by bigint, "
+                 "n bigint, records string")
+
+
+def allowed_lateness_firings(parsed: DataFrame, size: str = "3 seconds", delay: str = "0 seconds",
+                             lateness: str = "4 seconds") -> DataFrame:
+    """Windows with allowed lateness on a stream: each key and window fires
+    once when the watermark passes its end, with its on-time records, and
+    again for every late record, with everything so far.
+
+    Spark's own watermark runs ``lateness + size`` behind the rule's, so
+    Spark never discards a record whose window is still alive; the state
+    function adds that back and applies the rule.  State per window lives
+    until the watermark passes its end plus the lateness.
+    """
+    from tidewater.functions.timefmt import parse_interval
+
+    size_ms = parse_interval(size) // 1000
+    delay_ms = parse_interval(delay) // 1000
+    late_ms = parse_interval(lateness) // 1000
+    headroom = late_ms + size_ms
+
+    def step(group, batches, state):
+        import pandas as pd
+
+        key, start_ms = group[0], int(group[1])
+        end_ms = start_ms + size_ms
+        if state.exists:
+            on_recs, on_last, late_recs, fired = state.get
+            on_recs, late_recs = list(on_recs), list(late_recs)
+        else:
+            on_recs, on_last, late_recs, fired = [], None, [], False
+        out = []
+
+        def fire_on_time():
+            out.append((key, start_ms, "on_time", int(on_last), len(on_recs), "".join(on_recs)))
+
+        wm = state.getCurrentWatermarkMs()
+        rule_wm = wm + headroom if wm > 0 else None
+        if state.hasTimedOut:
+            if not fired and on_recs:
+                fire_on_time()
+                fired = True
+        else:
+            pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq")
+            for seq, rec in zip(pdf["seq"].tolist(), pdf["rec"].tolist()):
+                if rule_wm is None or rule_wm < end_ms - 1:
+                    on_recs.append(rec)
+                    on_last = seq
+                elif rule_wm < end_ms - 1 + late_ms:
+                    if not fired and on_recs:
+                        fire_on_time()
+                    fired = True
+                    late_recs.append(rec)
+                    out.append((key, start_ms, "late", int(seq), len(on_recs) + len(late_recs),
+                                "".join(on_recs + late_recs)))
+        cleanup = end_ms - 1 + late_ms - headroom
+        if fired and wm >= cleanup:
+            state.remove()
+        else:
+            state.update((on_recs, on_last, late_recs, fired))
+            target = (end_ms - 1 - headroom) if not fired else cleanup
+            state.setTimeoutTimestamp(max(target, wm + 1))
+        if out:
+            return iter([pd.DataFrame(out, columns=["key", "window_start_ms", "kind", "fired_by", "n", "records"])])
+        return iter([])
+
+    d = (parsed.withColumn("event_time", F.timestamp_seconds("value"))
+               .withWatermark("event_time", f"{delay_ms + headroom} milliseconds")
+               .withColumn("rec", tuple_text("key", "value"))
+               .withColumn("window_start_ms",
+                           (F.floor(F.col("value") * 1000 / size_ms) * size_ms).cast("bigint")))
+    fired = (d.select("key", "window_start_ms", "seq", "rec", "event_time")
+              .groupBy("key", "window_start_ms")
+              .applyInPandasWithState(step, FIRING_SCHEMA,
+                                      "on_records array<string>, on_last bigint, late_records array<string>, "
+                                      "fired boolean", "append", GroupStateTimeout.EventTimeTimeout))
+    return fired.select("key", F.timestamp_millis("window_start_ms").alias("window_start"),
+                        F.timestamp_millis(F.col("window_start_ms") + F.lit(size_ms)).alias("window_end"),
+                        "kind", "fired_by", "n", "records")
