@@ -106,3 +106,29 @@ def test_allowed_lateness_stream_trace(spark, scratch_dir):
 
     assert got == [(1, "on_time", rec(1)), (2, "on_time", rec(7)), (4, "late", rec(3)),
                    (5, "late", rec(3) * 2), (6, "late", rec(3) * 2 + rec(4))]
+
+
+def test_burst_monitor_stream_matches_batch(spark, scratch_dir):
+    from tests.tables import at, write_tables
+    from tidewater.operators.activity import parse_activity
+    from tidewater.plans import activity
+    from tidewater.sources.lines import ACTIVITY_LINES
+    from tidewater.streaming.monitors import burst_monitor
+    t = 1582251501
+
+    def burst(org, seconds, per_second=51):
+        return [f"{org}\t{s}\tx" for s in seconds for _ in range(per_second)]
+
+    lines_ = (burst("fortyone", range(t - 40, t + 1)) + burst("forty", range(t - 39, t + 1))
+              + burst("next", range(t - 40, t + 1)) + [f"next\t{t + 1}\tx"]
+              + burst("edge_in", [t - 60]) + burst("edge_in", range(t - 39, t + 1)))
+    rows = [(i, at(i * 0.001), l) for i, l in enumerate(lines_)]
+    base = write_tables(spark, os.path.join(scratch_dir, "tables"), activity_lines=rows)
+    expected = normalize(activity.org_burst_alerts(spark, base).collect())
+    inbox, out = os.path.join(scratch_dir, "inbox"), os.path.join(scratch_dir, "out")
+    half = len(rows) // 2
+    for part in (rows[:half], rows[half:]):
+        spark.createDataFrame(part, ACTIVITY_LINES).coalesce(1).write.mode("append").parquet(inbox)
+        stream = parse_activity(line_stream(spark, inbox, ACTIVITY_LINES)).filter("accepted")
+        run_available(burst_monitor(stream), os.path.join(scratch_dir, "ck"), "parquet", out)
+    assert normalize(spark.read.parquet(out).collect()) == expected
