@@ -6,7 +6,7 @@ code generation with no Python on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 # An optional sign, then ASCII digits only: no blanks, decimals, exponents
 # or non-ASCII digits.  Range is checked separately by the 64-bit cast.
@@ -66,3 +66,15 @@ def money(text: Column | str) -> Column:
     else ('1e3', ' 7.00', 'n/a', empty)."""
     t = _col(text)
     return F.when(t.rlike(MONEY), t.try_cast("decimal(18,2)"))
+
+
+def with_computed_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add ``expr`` as column ``name``, evaluated once per row.
+
+    Filters on a derived column are normally pushed below the projection that
+    defines it, with the definition copied into every reference, so a split
+    used by several conditions is recomputed for each.  A one-element
+    ``inline`` is a generator that filters cannot cross, so the value is
+    computed once and read by all later conditions and columns.
+    """
+    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))

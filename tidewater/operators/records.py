@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from tidewater.functions.parsing import field, split_fields, strict_long
+from tidewater.functions.parsing import field, split_fields, strict_long, with_computed_once
 
 ACCEPTED, DEFAULTED, SET_ASIDE = "accepted", "defaulted", "set_aside"
 DEFAULT_KEY = "default"
@@ -18,7 +18,8 @@ def classify_key_values(df: DataFrame, line: str = "line") -> DataFrame:
     ('default', 0) and ``malformed``.  A two-field line whose value is not an
     optionally signed ASCII integer within 64 bits is ``set_aside``.
     """
-    parts = split_fields(line, ",")
+    df = with_computed_once(df, "_tw_parts", split_fields(line, ","))
+    parts = F.col("_tw_parts")
     two = F.coalesce(F.size(parts) == 2, F.lit(False))
     parsed = strict_long(field(parts, 2))
     return (df.withColumn("malformed", ~two)
@@ -26,7 +27,8 @@ def classify_key_values(df: DataFrame, line: str = "line") -> DataFrame:
               .withColumn("value", F.when(two, parsed).otherwise(F.lit(0).cast("bigint")))
               .withColumn("status", F.when(~two, F.lit(DEFAULTED))
                                      .when(parsed.isNull(), F.lit(SET_ASIDE))
-                                     .otherwise(F.lit(ACCEPTED))))
+                                     .otherwise(F.lit(ACCEPTED)))
+              .drop("_tw_parts"))
 
 
 def parse_key_values(df: DataFrame, line: str = "line") -> DataFrame:

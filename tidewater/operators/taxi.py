@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from tidewater.functions.parsing import digits_long, field, money, split_all_fields, split_fields
+from tidewater.functions.parsing import digits_long, field, money, split_all_fields, split_fields, with_computed_once
 from tidewater.functions.timefmt import is_iso_millis, iso_to_text, strict_timestamp, whole_minutes_between
 
 VALID, REJECTED = "valid", "rejected"
@@ -26,12 +26,15 @@ def classify_rides(df: DataFrame, line: str = "line", normalize_iso: bool = Fals
     ``normalize_iso`` the ISO form ``yyyy-MM-ddTHH:mm:ss.SSSZ`` is first
     rewritten to it, and ``normalized`` records whether either time was.
     """
-    parts = split_fields(line, ",")
+    df = with_computed_once(df, "_tw_parts", split_fields(line, ","))
+    parts = F.col("_tw_parts")
     end_text, start_text = field(parts, 3), field(parts, 4)
     if normalize_iso:
         normalized = is_iso_millis(end_text) | is_iso_millis(start_text)
         end_text, start_text = iso_to_text(end_text), iso_to_text(start_text)
-    end_ts, start_ts = strict_timestamp(end_text), strict_timestamp(start_text)
+    df = with_computed_once(df, "_tw_times", F.struct(strict_timestamp(end_text).alias("end"),
+                                                      strict_timestamp(start_text).alias("start")))
+    end_ts, start_ts = F.col("_tw_times.end"), F.col("_tw_times.start")
     short = F.size(parts) < 4
     reason = (F.when(short, F.lit(SHORT_ROW))
                .when(end_ts.isNull(), F.lit(BAD_END))
@@ -47,7 +50,7 @@ def classify_rides(df: DataFrame, line: str = "line", normalize_iso: bool = Fals
            .withColumn("status", F.when(F.col("reason").isNull(), F.lit(VALID)).otherwise(F.lit(REJECTED))))
     if normalize_iso:
         d = d.withColumn("normalized", normalized)
-    return d
+    return d.drop("_tw_parts", "_tw_times")
 
 
 def valid_rides(df: DataFrame, line: str = "line", normalize_iso: bool = False) -> DataFrame:
@@ -58,14 +61,16 @@ def valid_rides(df: DataFrame, line: str = "line", normalize_iso: bool = False)
 def classify_fares(df: DataFrame, line: str = "line") -> DataFrame:
     """Add typed fare columns and ``loaded`` (at least 8 fields after
     dropping trailing empty ones, so an empty total is not loaded)."""
-    parts = split_fields(line, ",")
+    df = with_computed_once(df, "_tw_parts", split_fields(line, ","))
+    parts = F.col("_tw_parts")
     return (df.withColumn("loaded", F.coalesce(F.size(parts) >= 8, F.lit(False)))
               .withColumn("driver_id", field(parts, 1))
               .withColumn("ride_id", digits_long(field(parts, 2)))
               .withColumn("taxi_id", digits_long(field(parts, 3)))
               .withColumn("payment_type", field(parts, 5))
               .withColumn("total_fare", field(parts, 8))
-              .withColumn("total_amount", money(field(parts, 8))))
+              .withColumn("total_amount", money(field(parts, 8)))
+              .drop("_tw_parts"))
 
 
 def loaded_fares(df: DataFrame, line: str = "line") -> DataFrame:
