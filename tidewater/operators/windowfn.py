@@ -16,15 +16,20 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-# fn(key, (window_start, window_end), rows) -> rows as tuples in schema order
-WindowFunction = Callable[[tuple, tuple, pd.DataFrame], Iterable[tuple]]
+# fn(key, (window_start, window_end), rows) -> rows as tuples in schema order;
+# rows is a pandas frame, or a dict of NumPy arrays with ``arrays=True``.
+WindowFunction = Callable[[tuple, tuple, "pd.DataFrame | dict[str, np.ndarray]"], Iterable[tuple]]
 
 
 def apply_per_window(df: DataFrame, keys: Sequence[str], window: Sequence[str], order_by: Sequence[str],
-                     fn: WindowFunction, schema: str) -> DataFrame:
+                     fn: WindowFunction, schema: str, arrays: bool = False) -> DataFrame:
     """Call ``fn(key, (window_start, window_end), rows)`` once per key and
-    window, with the group's rows (a pandas frame) sorted by ``order_by``;
-    the tuples it returns, in ``schema`` order, form the result."""
+    window, with the group's rows sorted by ``order_by``; the tuples it
+    returns, in ``schema`` order, form the result.
+
+    ``rows`` is a pandas frame, or with ``arrays`` a dict of NumPy array
+    slices per column, which costs far less per group when windows are small.
+    """
     group = list(keys) + list(window)
     names = [f.name for f in StructType.fromDDL(schema).fields]
 
@@ -41,11 +46,13 @@ def apply_per_window(df: DataFrame, keys: Sequence[str], window: Sequence[str],
         starts = _boundaries(pdf, group)
         ends = np.append(starts[1:], len(pdf))
         cols = [pdf[c].to_numpy() for c in group]
+        columns = {c: pdf[c].to_numpy() for c in pdf.columns} if arrays else None
         out: list[tuple] = []
         for s, e in zip(starts.tolist(), ends.tolist()):
             key = tuple(col[s] for col in cols[:len(keys)])
             bounds = tuple(col[s] for col in cols[len(keys):])
-            out.extend(fn(key, bounds, pdf.iloc[s:e]))
+            rows = {c: a[s:e] for c, a in columns.items()} if arrays else pdf.iloc[s:e]
+            out.extend(fn(key, bounds, rows))
         if out:
             yield pd.DataFrame.from_records(out, columns=names)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import pandas as pd
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewater.functions.timefmt import parse_interval, seconds_to_micros
@@ -18,10 +18,10 @@ SUMMARY_SCHEMA = ("source string, key string, window_start bigint, window_end bi
 def window_summary(source: str):
     """A window function: one summary row per window (count, first and last
     arrival, and the sum of the values), bounds in epoch milliseconds."""
-    def summarize(key: tuple, window: tuple, rows: pd.DataFrame) -> list[tuple]:
-        seqs = rows["seq"].to_numpy()
-        return [(source, key[0], int(window[0]), int(window[1]), len(rows), int(seqs[0]), int(seqs[-1]),
-                 int(rows["value"].fillna(0).sum()))]
+    def summarize(key: tuple, window: tuple, rows: dict) -> list[tuple]:
+        seqs, values = rows["seq"], rows["value"]
+        total = int(np.nansum(values.astype("float64"))) if values.dtype.kind == "f" else int(values.sum())
+        return [(source, key[0], int(window[0]), int(window[1]), len(seqs), int(seqs[0]), int(seqs[-1]), total)]
     return summarize
 
 
@@ -35,7 +35,7 @@ def per_window_function(spark: SparkSession, base_dir: str, size: str = "3 secon
             .withColumn("window_end", F.col("window_start") + F.lit(size_ms))
             .select("key", "window_start", "window_end", "seq", "value"))
     tumbling = apply_per_window(ev, ["key"], ["window_start", "window_end"], ["seq"],
-                                window_summary("event_lines"), SUMMARY_SCHEMA)
+                                window_summary("event_lines"), SUMMARY_SCHEMA, arrays=True)
     se = assign_sessions(session_events(spark, base_dir), gap=gap)
     bounds = (se.groupBy("key", "session_start")
                 .agg((F.max("ts_ms") + F.lit(gap)).alias("window_end")))
@@ -43,5 +43,5 @@ def per_window_function(spark: SparkSession, base_dir: str, size: str = "3 secon
             .select("key", F.col("session_start").alias("window_start"), "window_end",
                     F.col("event_seq").alias("seq"), F.col("weight").cast("bigint").alias("value")))
     sess = apply_per_window(se, ["key"], ["window_start", "window_end"], ["seq"],
-                            window_summary("session_events"), SUMMARY_SCHEMA)
+                            window_summary("session_events"), SUMMARY_SCHEMA, arrays=True)
     return tumbling.unionByName(sess)
