@@ -43,6 +43,7 @@ JOBS: dict[str, Callable] = {
         events.parse_event_lines, events.event_watermarks, events.classify_lateness, events.window_lateness_audit,
         events.bounded_disorder_windows, events.allowed_lateness_firings, events.processing_time_windows,
         events.org_value_window_tagging, events.line_quality_report, events.approx_arrival_delay_quantiles,
+        events.hourly_lateness_report, readings.hourly_reading_breaches, taxi.driver_daily_activity,
         readings.keyed_threshold_alerts, readings.global_threshold_alerts, readings.running_reading_sum,
         readings.count_distinct_readings, readings.threshold_alert_summary, readings.approx_reading_quantiles,
         sessions.sessionize, sessions.session_sums, sessions.session_stats_by_key, sessions.dedupe_session_events,

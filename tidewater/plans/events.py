@@ -151,3 +151,15 @@ def approx_arrival_delay_quantiles(spark: SparkSession, base_dir: str, accuracy:
                   F.percentile_approx("delay_ms", [0.5, 0.99], accuracy).alias("_p"),
                   F.max("delay_ms").alias("max_ms"))
              .select("key", "n", F.col("_p")[0].alias("p50_ms"), F.col("_p")[1].alias("p99_ms"), "max_ms"))
+
+
+def hourly_lateness_report(spark: SparkSession, base_dir: str, size: str = "3 seconds", delay: str = "0 seconds",
+                           lateness: str = "4 seconds") -> DataFrame:
+    """Per hour of arrival: parsed lines and how many were on time, late or
+    dropped under the windowing rule, to watch the lateness settings over time."""
+    d = _classified(spark, base_dir, size, delay, lateness)
+    return (d.groupBy(F.date_trunc("hour", "received_at").alias("hour"))
+             .agg(F.count(F.lit(1)).alias("lines"),
+                  F.count_if(F.col("status") == et.ON_TIME).alias("on_time"),
+                  F.count_if(F.col("status") == et.LATE).alias("late"),
+                  F.count_if(F.col("status") == et.DROPPED).alias("dropped")))

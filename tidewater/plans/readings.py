@@ -76,3 +76,14 @@ def approx_reading_quantiles(spark: SparkSession, base_dir: str, accuracy: int =
     return (reading_rows(spark, base_dir).groupBy("key")
             .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("value", [0.5, 0.95, 0.99], accuracy).alias("_p"))
             .select("key", "n", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p95"), F.col("_p")[2].alias("p99")))
+
+
+def hourly_reading_breaches(spark: SparkSession, base_dir: str, threshold: int = 90) -> DataFrame:
+    """Per key and hour of arrival: readings, zero readings, readings above
+    ``threshold`` and the largest reading, for an hourly alerting dashboard."""
+    d = reading_rows(spark, base_dir)
+    return (d.groupBy("key", F.date_trunc("hour", "received_at").alias("hour"))
+             .agg(F.count(F.lit(1)).alias("readings"),
+                  F.count_if(F.col("value") == 0).alias("zeros"),
+                  F.count_if(F.col("value") > threshold).alias("breaches"),
+                  F.max("value").alias("max_value")))

@@ -206,3 +206,18 @@ def unmatched_rides_and_fares(spark: SparkSession, base_dir: str) -> DataFrame:
         F.when(F.col("f_copies").isNull(), F.lit("ride_without_fare")).otherwise(F.lit("fare_without_ride")).alias("side"),
         F.coalesce("r_driver", "f_driver").alias("driver_id"),
         F.coalesce("r_copies", "f_copies").alias("copies"))
+
+
+def driver_daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per driver and UTC day of the ride's start: completed rides (one per
+    ride id), their minutes, and the fares and income of those rides.  Each
+    side is aggregated per ride id before matching, so nothing is counted twice."""
+    rides = ride_rows(spark, base_dir).filter((F.col("is_start") == "END") & F.col("ride_id").isNotNull())
+    rides = taxi.latest_per_key(rides, ["ride_id"], "line_id", ["driver_id", "start_time", "minutes"])
+    fares = fare_rows(spark, base_dir).filter(F.col("ride_id").isNotNull())
+    fares = taxi.latest_per_key(fares, ["ride_id"], "line_id", ["total_amount"])
+    paired = rides.join(fares.select("ride_id", "total_amount", F.lit(1).alias("_tw_fare")), "ride_id", "left")
+    return (paired.groupBy("driver_id", F.to_date("start_time").alias("day"))
+                  .agg(F.count(F.lit(1)).alias("rides"), F.sum("minutes").cast("bigint").alias("minutes"),
+                       F.count("_tw_fare").alias("fares"),
+                       F.sum("total_amount").cast("decimal(18,2)").alias("income")))
