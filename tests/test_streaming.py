@@ -132,3 +132,24 @@ def test_burst_monitor_stream_matches_batch(spark, scratch_dir):
         stream = parse_activity(line_stream(spark, inbox, ACTIVITY_LINES)).filter("accepted")
         run_available(burst_monitor(stream), os.path.join(scratch_dir, "ck"), "parquet", out)
     assert normalize(spark.read.parquet(out).collect()) == expected
+
+
+def test_windowed_word_count_stream_matches_batch(spark, scratch_dir):
+    from tidewater.plans import words
+    from tidewater.sources.lines import TEXT_LINES
+    from tidewater.streaming.windows import windowed_word_counts
+    base = data_dir("sf0.01")
+    src = spark.read.parquet(os.path.join(base, "text_lines.parquet"))
+    inbox, out = os.path.join(scratch_dir, "inbox"), os.path.join(scratch_dir, "out")
+    lo, hi = src.agg({"received_at": "min"}).first()[0], src.agg({"received_at": "max"}).first()[0]
+    cut = lo + (hi - lo) / 2
+    for part in (src.filter(src.received_at < cut), src.filter(src.received_at >= cut)):
+        part.coalesce(1).write.mode("append").parquet(inbox)
+        run_available(windowed_word_counts(line_stream(spark, inbox, TEXT_LINES)), os.path.join(scratch_dir, "ck"),
+                      "parquet", out)
+    got = spark.read.parquet(out)
+    batch = words.windowed_word_counts(spark, base)
+    # The window holding the last arrival stays open until later input moves the watermark.
+    last_start = batch.agg({"window_start": "max"}).first()[0]
+    expected = batch.filter(batch.window_start < last_start)
+    assert normalize(got.collect()) == normalize(expected.collect())
