@@ -224,3 +224,19 @@ def test_words_examples(spark, scratch_dir):
     feed = rows(words.long_word_feed(spark, base).filter("line_id = 30").select("word", "stamp", "line"))
     assert len(feed) == 1 and feed[0][0] == "jumping" and feed[0][1] == "2024-03-04 00:00:03"
     assert feed[0][2].startswith("(out: 2024-03-04 00:00:03, out4:") and feed[0][2].endswith(",jumping,1)")
+
+
+def test_quality_operators(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+    from tidewater.operators.quality import clean_text, count_distinct, require_present
+    df = spark.createDataFrame([("YanWei",), ("YanTian",), (None,), ("",)], "name string")
+    got = [tuple(r) for r in clean_text(df, "name", "default", upper=True, max_length=6).collect()]
+    assert got == [("YanWei", True, 6, "YANWEI"), ("YanTian", True, 7, "default"), (None, False, 0, "default"),
+                   ("", False, 0, "default")]
+    assert [r.missing_name for r in require_present(df, ["name"]).collect()] == [False, False, True, True]
+    assert require_present(df, ["name"], "reject").count() == 2
+    with pytest.raises(PySparkException):
+        require_present(df, ["name"], "fail").collect()
+    nums = spark.createDataFrame([(v,) for v in [1, 2, 13, 4, 15, 6, 17, 8, 19, 4, None, None]], "value int")
+    assert count_distinct(nums, "value").first().n_distinct == 10

@@ -89,18 +89,6 @@ def missing_fare_fields(df: DataFrame, line: str = "line") -> DataFrame:
     return df.withColumn("missing_driver", missing(1)).withColumn("missing_total", missing(8))
 
 
-def clean_text(df: DataFrame, col: str, default: str, upper: bool = True) -> DataFrame:
-    """Report ``present`` (not null, not empty) and ``length`` (0 when
-    missing) of a nullable text column, and ``cleaned``: the upper-cased text
-    (no trimming) when present, else ``default``."""
-    c = F.col(col)
-    present = c.isNotNull() & (c != F.lit(""))
-    value = F.upper(c) if upper else c
-    return (df.withColumn("present", present)
-              .withColumn("length", F.coalesce(F.length(c), F.lit(0)))
-              .withColumn("cleaned", F.when(present, value).otherwise(F.lit(default))))
-
-
 def latest_per_key(df: DataFrame, keys: list[str], order: str, cols: list[str]) -> DataFrame:
     """The row with the greatest ``order`` per key (arrival order decides),
     with ``order`` and ``cols``.  Combines partially before the shuffle."""

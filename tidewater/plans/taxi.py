@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewater.functions.render import DRIVER_REPORT, render
 from tidewater.operators import taxi
+from tidewater.operators.quality import clean_text, require_present
 from tidewater.operators.graph import connected_components
 from tidewater.session import use_utc
 from tidewater.sources.tables import read_table
@@ -73,9 +74,16 @@ def require_fare_fields(spark: SparkSession, base_dir: str) -> DataFrame:
         "line_id", "missing_driver", "missing_total")
 
 
+def checked_fares(spark: SparkSession, base_dir: str, on_error: str = "reject") -> DataFrame:
+    """The fare table with the driver id and total required: rows missing
+    either are rejected (``reject``), flagged (``report``), or stop the job
+    (``fail``)."""
+    return require_present(fare_rows(spark, base_dir), ["driver_id", "total_fare"], on_error)
+
+
 def clean_payment_types(spark: SparkSession, base_dir: str, default: str = "UNKNOWN") -> DataFrame:
     """Presence, length and upper-cased value of each fare's payment type."""
-    d = taxi.clean_text(fare_rows(spark, base_dir), "payment_type", default)
+    d = clean_text(fare_rows(spark, base_dir), "payment_type", default, upper=True)
     return d.select("line_id", "payment_type", "present", "length", "cleaned")
 
 
@@ -148,7 +156,7 @@ def driver_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fare_totals_by_payment_type(spark: SparkSession, base_dir: str, default: str = "UNKNOWN") -> DataFrame:
     """Fare counts and income per cleaned payment type."""
-    d = taxi.clean_text(fare_rows(spark, base_dir), "payment_type", default)
+    d = clean_text(fare_rows(spark, base_dir), "payment_type", default, upper=True)
     return (d.groupBy(F.col("cleaned").alias("payment_type"))
              .agg(F.count(F.lit(1)).alias("fares"), F.count("total_amount").alias("priced"),
                   F.sum("total_amount").cast("decimal(18,2)").alias("income")))
