@@ -99,6 +99,7 @@ def test_dedupe_keeps_first_arrival(spark, scratch_dir):
     assert got == [(3, "u", 10, 1), (7, "u", None, None), (8, "U", 10, 1)]
 
 
+# Made-up ride and fare records for the test.
 RIDES = [
     "1,START,2013-01-01 00:10:59,2013-01-01 00:00:00,-73.9,40.7,-73.8,40.8,1,101,11",
     "1,END,2013-01-01 01:05:00,2013-01-01 01:00:00,-73.9,40.7,-73.8,40.8,2,102,11",
@@ -162,6 +163,7 @@ def test_fare_parsing(spark, scratch_dir):
 
 
 def test_activity_burst_cases(spark, scratch_dir):
+    # Made-up activity records for the test.
     t = 1582251501
 
     def burst(seconds, per_second=51, org="o"):
@@ -184,6 +186,7 @@ def test_activity_burst_cases(spark, scratch_dir):
 
 
 def test_activity_parsing_and_idle(spark, scratch_dir):
+    # Made-up activity records, some malformed on purpose.
     now = 1710115200
     raw = [f"a\t{now - 61}\tx", f"b\t{now - 60}", f"c\t{now - 61}\td", f"c\t{now - 1}\td", "\t5\tx", "d\t1 2\tx",
            "e\t7\tx\ty", "f", f"g\t{now}\t\t", "h 5 x"]
@@ -204,7 +207,8 @@ def test_stale_records_boundary(spark, scratch_dir):
 
 
 def test_words_examples(spark, scratch_dir):
-    texts = ["Hello Flink Hello TOM", "!Hi there.", "!Hi naïve a_1.", "The quick fox, the jumping fox", "", "!!!",
+    # Made-up lines for the test.
+    texts = ["Rain wind Rain SUN", "!Hi there.", "!Hi naïve a_1.", "The quick fox, the jumping fox", "", "!!!",
              "straße 数据 данные co-op don't"]
     base = write_tables(spark, scratch_dir,
                         text_lines=[(i * 10, "doc", i + 1, at(i), t) for i, t in enumerate(texts)])
@@ -215,7 +219,7 @@ def test_words_examples(spark, scratch_dir):
     low = rows(words.tokenize_words(spark, base).filter("line_id = 20").select("word"), "pos")
     assert [w for (w,) in low] == ["hi", "na", "ve", "a_1"]
     freq = dict(rows(words.word_frequency_sql(spark, base)))
-    assert freq["Hello"] == 2 and freq["TOM"] == 1 and freq[""] == 3
+    assert freq["Rain"] == 2 and freq["SUN"] == 1 and freq["wind"] == 1 and freq[""] == 3
     short = rows(words.short_word_running_counts(spark, base).filter("line_id = 30").select("word", "running_count"),
                  "pos")
     assert short == [("the", 1), ("fox", 1), ("the", 2), ("fox", 2)]

@@ -114,6 +114,7 @@ def test_burst_monitor_stream_matches_batch(spark, scratch_dir):
     from tidewater.plans import activity
     from tidewater.sources.lines import ACTIVITY_LINES
     from tidewater.streaming.monitors import burst_monitor
+    # Made-up activity records for the test.
     t = 1582251501
 
     def burst(org, seconds, per_second=51):
