@@ -4,16 +4,17 @@ A buffer that collects readings above a threshold and empties after every
 ``count``-th one is fully described by the running number ``c`` of
 breaches: a breach alerts exactly when ``c`` is a multiple of ``count``, and
 the alert lists the breaches numbered ``c - count + 1 .. c``.  So the batch
-form needs a running count (block-wise, see ``ordering``) and a grouping of
-breaches into consecutive triples; no row-at-a-time state and no single
-task holding a key's history.
+form needs a running count (block-wise, see ``ordering``) and a window over
+each group of ``count`` consecutive breaches; no row-at-a-time state and no
+single task holding a key's history.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql.types import ArrayType
 
 from tidewater.operators.ordering import DEFAULT_ROWS_PER_BLOCK, running_aggregate
 
@@ -36,25 +37,20 @@ def threshold_alerts(df: DataFrame, keys: Sequence[str] = ("key",), value: str =
     d = df.withColumn("_tw_breach", F.coalesce(breach, F.lit(False)))
     d = running_aggregate(d, F.col("_tw_breach").cast("bigint"), "sum", [seq], keys,
                           out="_tw_c", rows_per_block=rows_per_block, width=width)
-    d = d.withColumn("_tw_g", F.when(F.col("_tw_breach"), F.floor((F.col("_tw_c") - 1) / count).cast("bigint")))
-    groups = (d.filter(F.col("_tw_breach"))
-               .groupBy(*keys, "_tw_g")
-               .agg(F.count(F.lit(1)).alias("_tw_n"), F.max(seq).alias("_tw_last"),
-                    F.transform(F.array_sort(F.collect_list(F.struct(F.col(seq).alias("s"), F.col(value).alias("v")))),
-                                lambda x: x["v"]).alias("_tw_values"))
-               .filter(F.col("_tw_n") == count)
-               .select(*[F.col(k).alias(f"_tw_a{i}") for i, k in enumerate(keys)],
-                       F.col("_tw_g").alias("_tw_ag"), "_tw_last", "_tw_values"))
-    cond = (F.col("_tw_g") == F.col("_tw_ag")) & (F.col(seq) == F.col("_tw_last"))
-    for i, k in enumerate(keys):
-        cond = cond & (F.col(k) == F.col(f"_tw_a{i}"))
-    joined = d.join(groups, cond, "left")
-    kind = (F.when(F.col(value) == 0, F.lit(ZERO))
-             .when(F.col("_tw_last").isNotNull(), F.lit(ALERT))
-             .otherwise(F.lit(PASS)))
-    out = joined.withColumn("kind", kind).withColumn("values", F.col("_tw_values"))
-    drop = ["_tw_breach", "_tw_c", "_tw_g", "_tw_ag", "_tw_last", "_tw_values"] + [f"_tw_a{i}" for i in range(len(keys))]
-    return out.drop(*drop)
+    # Breaches numbered c - count + 1 .. c share one buffer fill; a window over
+    # breach rows only, partitioned by key and fill, lists each fill so far.
+    fill = Window.partitionBy(*keys, "_tw_g").orderBy(seq).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hits = (d.filter(F.col("_tw_breach"))
+             .withColumn("_tw_g", F.floor((F.col("_tw_c") - 1) / count).cast("bigint"))
+             .withColumn("_tw_vals", F.collect_list(F.col(value)).over(fill)))
+    full = F.size("_tw_vals") == count
+    hits = (hits.withColumn("kind", F.when(full, F.lit(ALERT)).otherwise(F.lit(PASS)))
+                .withColumn("values", F.when(full, F.col("_tw_vals")))
+                .drop("_tw_g", "_tw_vals"))
+    rest = (d.filter(~F.col("_tw_breach"))
+             .withColumn("kind", F.when(F.col(value) == 0, F.lit(ZERO)).otherwise(F.lit(PASS)))
+             .withColumn("values", F.lit(None).cast(ArrayType(df.schema[value].dataType))))
+    return hits.unionByName(rest).drop("_tw_breach", "_tw_c")
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], value: str, seq: str = "seq", out: str = "running_sum",
