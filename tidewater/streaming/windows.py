@@ -9,8 +9,6 @@ agree.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -65,10 +63,12 @@ def sessions(events: DataFrame, gap_ms: int = 3, delay_ms: int = 1) -> DataFrame
 
 def with_end_marker(spark: SparkSession, stream: DataFrame, marker_dir: str) -> DataFrame:
     """Union ``stream`` with a stream of end-of-input markers read from
-    ``marker_dir`` (a new, empty folder); see ``close_at_end``."""
-    os.makedirs(marker_dir, exist_ok=True)
-    if os.listdir(marker_dir):
-        raise FileExistsError(f"{marker_dir} is not empty")
+    ``marker_dir``; see ``close_at_end``.
+
+    The folder is created here through Spark (so it may live on any shared
+    file system) and must not exist yet.
+    """
+    spark.createDataFrame([], stream.schema).write.mode("errorifexists").parquet(marker_dir)
     return stream.unionByName(spark.readStream.schema(stream.schema).parquet(marker_dir))
 
 
