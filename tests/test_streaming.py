@@ -154,3 +154,32 @@ def test_windowed_word_count_stream_matches_batch(spark, scratch_dir):
     last_start = batch.agg({"window_start": "max"}).first()[0]
     expected = batch.filter(batch.window_start < last_start)
     assert normalize(got.collect()) == normalize(expected.collect())
+
+
+def test_inactivity_monitor_reports_silent_orgs(spark, scratch_dir):
+    import time
+    from tests.tables import at
+    from tidewater.operators.activity import parse_activity
+    from tidewater.sources.lines import ACTIVITY_LINES
+    from tidewater.streaming.monitors import inactivity_monitor
+    from tidewater.streaming.runner import start
+    inbox = os.path.join(scratch_dir, "inbox")
+    # Made-up activity records for the test.
+    rows = [(1, at(0), "a\t1709510400\tx"), (2, at(1), "b\t1709510401\tx"), (3, at(2), "a\t1709510402\tx")]
+    spark.createDataFrame(rows, ACTIVITY_LINES).coalesce(1).write.mode("append").parquet(inbox)
+    stream = parse_activity(line_stream(spark, inbox, ACTIVITY_LINES)).filter("accepted")
+    q = start(inactivity_monitor(stream, idle_seconds=1), os.path.join(scratch_dir, "ck"), "memory",
+              query_name="inactivity_reports", processing_time="200 milliseconds")
+    try:
+        deadline = time.time() + 60
+        got = []
+        while time.time() < deadline:
+            got = sorted(r.org_id for r in spark.sql("SELECT org_id FROM inactivity_reports").collect())
+            if len(got) >= 2:
+                break
+            time.sleep(0.5)
+    finally:
+        q.stop()
+    assert got == ["a", "b"]
+    last = {r.org_id: r.last_seen for r in spark.sql("SELECT * FROM inactivity_reports").collect()}
+    assert last["a"] == at(2).replace(tzinfo=None) and last["b"] == at(1).replace(tzinfo=None)
