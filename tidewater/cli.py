@@ -3,11 +3,14 @@
     python -m tidewater.cli list
     python -m tidewater.cli run JOB --tables DIR [--out PATH] [--lines] [--quarantine PATH] [--param K=V ...]
     python -m tidewater.cli stream JOB --input DIR --checkpoint DIR --out PATH [--end-of-input]
+    python -m tidewater.cli merge drivers|orgs --tables DIR --table PATH [--file NAME] [--from-line N --to-line M]
 
 ``run`` writes the result as parquet (or as report lines with ``--lines``;
 to the console without ``--out``).  ``stream`` runs the streaming form of a
 job over files landing in ``--input`` until no input is left, resuming
-from ``--checkpoint`` on the next call.
+from ``--checkpoint`` on the next call.  ``merge`` folds one batch of input
+(a ride file, or a range of activity lines) into a stored table, inserting
+or updating by key; rerunning a batch changes nothing.
 """
 
 from __future__ import annotations
@@ -91,6 +94,29 @@ def _stream(args) -> None:
         run_available(build(stream), os.path.join(args.checkpoint, "query"), "parquet", args.out)
 
 
+def _merge(args) -> None:
+    from pyspark.sql import functions as F
+
+    from tidewater.plans import activity, taxi
+    from tidewater.sources.tables import merge_counts, merge_latest
+
+    spark = build_session(f"tidewater-merge-{args.target}")
+    if args.target == "drivers":
+        rides = taxi.ride_rows(spark, args.tables)
+        if args.file:
+            rides = rides.filter(F.col("file_name") == args.file)
+        batch = rides.select("driver_id", "line_id", "is_start", "minutes", "ride_id", "taxi_id", "file_name")
+        version = merge_latest(spark, args.table, batch, "driver_id", "line_id")
+    else:
+        rows = activity.activity_rows(spark, args.tables)
+        if args.from_line is not None:
+            rows = rows.filter(F.col("line_id") >= args.from_line)
+        if args.to_line is not None:
+            rows = rows.filter(F.col("line_id") < args.to_line)
+        version = merge_counts(spark, args.table, rows, "org_id", "line_id", "updated_at")
+    print(f"{args.table}: version {version}")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tidewater")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -109,12 +135,21 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--out", required=True)
     stream.add_argument("--end-of-input", action="store_true", help="close all windows when input ends")
+    merge = sub.add_parser("merge", help="merge a batch into a stored driver or organisation table")
+    merge.add_argument("target", choices=["drivers", "orgs"])
+    merge.add_argument("--tables", required=True)
+    merge.add_argument("--table", required=True, help="path of the stored table")
+    merge.add_argument("--file", help="ride file_name of the batch (drivers)")
+    merge.add_argument("--from-line", type=int, help="first line_id of the batch (orgs)")
+    merge.add_argument("--to-line", type=int, help="line_id after the batch (orgs)")
     args = parser.parse_args(argv)
     if args.command == "list":
         for name in sorted(catalog.JOBS):
             print(name)
     elif args.command == "run":
         _run(args)
+    elif args.command == "merge":
+        _merge(args)
     else:
         _stream(args)
 

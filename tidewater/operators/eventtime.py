@@ -114,3 +114,23 @@ def with_window(df: DataFrame, clock: str, size_us: int, prefix: str = "window")
     start = floor_micros(F.unix_micros(F.col(clock)), size_us)
     return (df.withColumn(f"{prefix}_start", F.timestamp_micros(start))
               .withColumn(f"{prefix}_end", F.timestamp_micros(start + F.lit(size_us))))
+
+
+def with_event_time(df: DataFrame, col: str, unit: str = "seconds", out: str = "ts") -> DataFrame:
+    """Add ``out``, the event time taken from a field of epoch ``seconds`` or
+    ``milliseconds`` (null when outside the timestamp range)."""
+    from tidewater.functions.timefmt import seconds_to_timestamp
+
+    if unit == "seconds":
+        return df.withColumn(out, seconds_to_timestamp(col))
+    if unit == "milliseconds":
+        return df.withColumn(out, F.when(F.abs(F.col(col)) <= 9_000_000_000_000_000, F.timestamp_millis(col)))
+    raise ValueError("unit must be 'seconds' or 'milliseconds'")
+
+
+def with_processing_time(df: DataFrame, clock: Column | None = None, out: str = "processed_at") -> DataFrame:
+    """Stamp rows with the time they are processed, as 'yyyy-MM-dd HH:mm:ss'
+    (UTC).  ``clock`` replaces the wall clock, for replays and tests."""
+    from tidewater.functions.timefmt import format_text
+
+    return df.withColumn(out, format_text(clock if clock is not None else F.current_timestamp()))
