@@ -27,7 +27,10 @@ def model(pdf, how, keys, inclusive):
 @pytest.mark.parametrize("how", ["max", "sum", "min"])
 @pytest.mark.parametrize("inclusive", [True, False])
 @pytest.mark.parametrize("keyed", [True, False])
-def test_running_aggregate_matches_scan(spark, how, inclusive, keyed):
+@pytest.mark.parametrize("block,max_hot", [(37, 10_000), (100, 10_000), (10_000, 10_000), (37, 0)])
+def test_running_aggregate_matches_scan(spark, monkeypatch, how, inclusive, keyed, block, max_hot):
+    from tidewater.operators import ordering
+    monkeypatch.setattr(ordering, "MAX_HOT_KEYS", max_hot)
     rnd = random.Random(hash((how, inclusive, keyed)) & 0xFFFF)
     rows = []
     seqs = rnd.sample(range(0, 100_000, 7), 400)
@@ -38,7 +41,7 @@ def test_running_aggregate_matches_scan(spark, how, inclusive, keyed):
     df = spark.createDataFrame(rows, "seq bigint, k string, v bigint").repartition(5)
     keys = ["k"] if keyed else []
     got = {r.seq: r.running for r in running_aggregate(df, "v", how, ["seq"], keys, inclusive=inclusive,
-                                                         rows_per_block=37).collect()}
+                                                         rows_per_block=block).collect()}
     pdf = pd.DataFrame(rows, columns=["seq", "k", "v"]).sort_values("seq")
     pdf["v"] = pdf["v"].astype(object)
     assert got == model(pdf, how, keys, inclusive)

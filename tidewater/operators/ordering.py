@@ -15,8 +15,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-DEFAULT_ROWS_PER_BLOCK = 131_072
+DEFAULT_ROWS_PER_BLOCK = 1 << 20
 MAX_BLOCKS = 100_000
+# Most keys whose names are broadcast to mark them for splitting into blocks.
+MAX_HOT_KEYS = 10_000
 
 _AGGS = {"max": F.max, "sum": F.sum, "min": F.min}
 
@@ -34,22 +36,44 @@ def block_width(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROW
     return float(max(1, math.ceil((float(hi) - float(lo) + 1) / blocks)))
 
 
+def find_hot_keys(df: DataFrame, keys: Sequence[str],
+                  rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> tuple[int, DataFrame | None]:
+    """Keys with more than ``rows_per_block`` rows: how many (capped at
+    ``MAX_HOT_KEYS + 1``) and, when there are at most ``MAX_HOT_KEYS``, a
+    small frame of them built from the collected list, so it is neither
+    recomputed nor unbounded.  Chained running aggregates over the same keys
+    can share one answer through their ``hot_keys`` argument."""
+    keys = list(keys)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_tw_n")).filter(F.col("_tw_n") > rows_per_block)
+    found = counts.select(*keys).limit(MAX_HOT_KEYS + 1).collect()
+    if not found or len(found) > MAX_HOT_KEYS:
+        return len(found), None
+    schema = df.select(*keys).schema
+    return len(found), df.sparkSession.createDataFrame(found, schema).withColumn("_tw_hot", F.lit(True))
+
+
 def running_aggregate(df: DataFrame, value: Column | str, how: str, order_by: Sequence[str],
                       partition_by: Sequence[str] = (), inclusive: bool = True,
                       out: str = "running", rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-                      width: float | None = None) -> DataFrame:
+                      width: float | None = None, hot_keys: tuple[int, DataFrame] | None = None) -> DataFrame:
     """Add ``out`` = running ``how`` ('max', 'min' or 'sum') of ``value`` over
     rows in ``order_by`` order, per ``partition_by`` group (all rows when empty).
 
     ``inclusive`` counts the row itself; otherwise only strictly earlier rows
     count and the first row gets null.  ``order_by`` must order rows uniquely;
     its first column decides the blocks.  ``width`` is the block width of that
-    column (see ``block_width``); it is computed from ``df`` when not given.
+    column (see ``block_width``); it is computed from ``df`` when needed and
+    not given.
 
-    Plan: aggregate each (group, block); take the running value over earlier
-    blocks on that small table; add it back as one carry row at the head of
-    each block; then one window per (group, block) finishes the job.  The
-    data is shuffled once, and no task holds more than one block.
+    Plan: keys with at most ``rows_per_block`` rows keep one block, so they
+    get a plain window per key.  Rows of bigger keys (or of the whole frame
+    when there are no keys) are cut into blocks of the order column; each
+    block is aggregated, a running value over earlier blocks is taken on that
+    small table and added back as one carry row at the head of each block,
+    and one window per (key, block) finishes the job.  The data is shuffled
+    once, and no task holds more than one block of a big key.  The list of
+    big keys is broadcast only when its length is checked to be at most
+    ``MAX_HOT_KEYS``; beyond that every key is cut into blocks.
     """
     if how not in _AGGS:
         raise ValueError(f"unsupported running aggregate: {how}")
@@ -57,23 +81,48 @@ def running_aggregate(df: DataFrame, value: Column | str, how: str, order_by: Se
     order_by = list(order_by)
     keys = list(partition_by)
     val = F.col(value) if isinstance(value, str) else value
+    blk, rv, carry = "_tw_blk", "_tw_val", "_tw_carry"
+    base = df.withColumn(rv, val)
+    value_type = base.schema[rv].dataType
+    frame_end = Window.currentRow if inclusive else -1
+
+    if keys:
+        n_hot, hot = hot_keys if hot_keys is not None else find_hot_keys(df, keys, rows_per_block)
+    else:
+        n_hot, hot = 0, None
+    if keys and n_hot == 0:
+        plain = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, frame_end)
+        return base.withColumn(out, agg(rv).over(plain)).drop(rv)
+
     if width is None:
         width = block_width(df, order_by[0], rows_per_block)
     if width is None:
-        return df.withColumn(out, F.lit(None).cast("bigint"))
-    blk, rv, carry = "_tw_blk", "_tw_val", "_tw_carry"
-    base = (df.withColumn(rv, val)
-              .withColumn(blk, F.floor(F.col(order_by[0]).cast("double") / F.lit(width)).cast("bigint")))
-    value_type = base.schema[rv].dataType
+        return df.withColumn(out, F.lit(None).cast(value_type))
+    cut = F.floor(F.col(order_by[0]).cast("double") / F.lit(width)).cast("bigint")
+    if keys and hot is not None:
+        # At most MAX_HOT_KEYS rows (checked when found), so the broadcast is bounded.
+        flags = F.broadcast(hot.select(*[F.col(k).alias(f"_tw_h{i}") for i, k in enumerate(keys)], "_tw_hot"))
+        cond = None
+        for i, k in enumerate(keys):
+            c = F.col(k).eqNullSafe(F.col(f"_tw_h{i}"))
+            cond = c if cond is None else cond & c
+        base = (base.join(flags, cond, "left")
+                    .withColumn("_tw_hot", F.coalesce(F.col("_tw_hot"), F.lit(False)))
+                    .withColumn(blk, F.when(F.col("_tw_hot"), cut).otherwise(F.lit(0).cast("bigint")))
+                    .drop(*[f"_tw_h{i}" for i in range(len(keys))]))
+        split = base.filter(F.col("_tw_hot"))
+    else:
+        base = base.withColumn(blk, cut).withColumn("_tw_hot", F.lit(True))
+        split = base
 
     across = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-    carries = (base.groupBy(*keys, blk).agg(agg(rv).alias("_tw_bv"))
+    carries = (split.groupBy(*keys, blk).agg(agg(rv).alias("_tw_bv"))
                    .select(*keys, blk, agg("_tw_bv").over(across).cast(value_type).alias(rv),
-                           F.lit(True).alias(carry)))
+                           F.lit(True).alias(carry))
+                   .filter(F.col(rv).isNotNull()))
     rows = base.withColumn(carry, F.lit(False)).unionByName(carries, allowMissingColumns=True)
 
-    frame_end = Window.currentRow if inclusive else -1
     inside = (Window.partitionBy(*keys, blk).orderBy(F.col(carry).desc(), *order_by)
               .rowsBetween(Window.unboundedPreceding, frame_end))
     result = rows.withColumn(out, agg(rv).over(inside)).filter(~F.col(carry))
-    return result.drop(blk, rv, carry)
+    return result.drop(blk, rv, carry, "_tw_hot")

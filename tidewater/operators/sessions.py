@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from tidewater.operators.ordering import DEFAULT_ROWS_PER_BLOCK, block_width, running_aggregate
+from tidewater.operators.ordering import DEFAULT_ROWS_PER_BLOCK, block_width, find_hot_keys, running_aggregate
 
 
 def assign_sessions(df: DataFrame, key: str = "key", ts: str = "ts_ms", seq: str = "event_seq", gap: int = 3,
@@ -19,12 +19,15 @@ def assign_sessions(df: DataFrame, key: str = "key", ts: str = "ts_ms", seq: str
     """Add ``session_start`` (the smallest time of the row's session) to rows
     with a non-null ``ts``; rows exactly ``gap`` apart share a session."""
     d = df.filter(F.col(ts).isNotNull())
-    width = block_width(d, ts, rows_per_block)
+    hot = find_hot_keys(d, [key], rows_per_block)
+    width = block_width(d, ts, rows_per_block) if hot[0] else None
     order = [ts, seq]
-    d = running_aggregate(d, ts, "max", order, [key], inclusive=False, out="_tw_prev", width=width)
+    d = running_aggregate(d, ts, "max", order, [key], inclusive=False, out="_tw_prev", width=width,
+                          rows_per_block=rows_per_block, hot_keys=hot)
     starts = F.when(F.col("_tw_prev").isNull() | (F.col(ts) - F.col("_tw_prev") > gap), F.col(ts))
     d = d.withColumn("_tw_start", starts)
-    d = running_aggregate(d, "_tw_start", "max", order, [key], inclusive=True, out="session_start", width=width)
+    d = running_aggregate(d, "_tw_start", "max", order, [key], inclusive=True, out="session_start", width=width,
+                          rows_per_block=rows_per_block, hot_keys=hot)
     return d.drop("_tw_prev", "_tw_start")
 
 
@@ -142,12 +145,16 @@ def backfill_sessions(df: DataFrame, key: str = "key", ts: str = "ts_ms", seq: s
     d = df.filter(F.col(ts).isNotNull()).select(F.col(seq).alias("event_seq"), F.col(key).alias("key"),
                                                   F.col(ts).alias("ts_ms"))
     width = block_width(d, "event_seq", rows_per_block)
-    d = running_aggregate(d, "ts_ms", "max", ["event_seq"], inclusive=False, out="_tw_gmax", width=width)
+    hot = find_hot_keys(d, ["key"], rows_per_block)
+    d = running_aggregate(d, "ts_ms", "max", ["event_seq"], inclusive=False, out="_tw_gmax", width=width,
+                          rows_per_block=rows_per_block)
     d = d.withColumn("watermark", F.col("_tw_gmax") - F.lit(delay)).drop("_tw_gmax")
-    d = running_aggregate(d, "ts_ms", "max", ["event_seq"], ["key"], inclusive=False, out="_tw_kmax", width=width)
+    d = running_aggregate(d, "ts_ms", "max", ["event_seq"], ["key"], inclusive=False, out="_tw_kmax", width=width,
+                          rows_per_block=rows_per_block, hot_keys=hot)
     cut = F.col("_tw_kmax").isNull() | (F.col("_tw_kmax") + F.lit(gap - 1) <= F.col("watermark"))
     d = d.withColumn("_tw_cut", F.coalesce(cut, F.lit(False)).cast("bigint"))
-    d = running_aggregate(d, "_tw_cut", "sum", ["event_seq"], ["key"], out="segment", width=width)
+    d = running_aggregate(d, "_tw_cut", "sum", ["event_seq"], ["key"], out="segment", width=width,
+                          rows_per_block=rows_per_block, hot_keys=hot)
     return (d.select("key", "segment", "event_seq", "ts_ms", "watermark")
              .repartition("key", "segment")
              .sortWithinPartitions("key", "segment", "event_seq")
