@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tidewater.functions.text import keep_case_words, lower_words
+from tidewater.functions.parsing import with_computed_once
+from tidewater.functions.text import keep_case_words, lower_words, split_words
 from tidewater.functions.timefmt import format_text
 from tidewater.operators.ordering import DEFAULT_ROWS_PER_BLOCK, running_aggregate
 
@@ -31,7 +32,8 @@ def tokenize(df: DataFrame, text: str = "line", keep: list[str] | None = None) -
 def tokenize_keep_case(df: DataFrame, text: str = "line", keep: list[str] | None = None) -> DataFrame:
     """Words without case folding, keeping the leading empty word of a line
     that starts with a separator."""
-    return _explode(df, keep_case_words(text), keep or ["line_id"])
+    d = with_computed_once(df, "_tw_parts", split_words(text))
+    return _explode(d, keep_case_words(text, F.col("_tw_parts")), keep or ["line_id"])
 
 
 def word_frequency_sql(spark: SparkSession, words: DataFrame, view: str = "words") -> DataFrame:
