@@ -183,3 +183,19 @@ def test_inactivity_monitor_reports_silent_orgs(spark, scratch_dir):
     assert got == ["a", "b"]
     last = {r.org_id: r.last_seen for r in spark.sql("SELECT * FROM inactivity_reports").collect()}
     assert last["a"] == at(2).replace(tzinfo=None) and last["b"] == at(1).replace(tzinfo=None)
+
+
+def test_short_word_running_counts_stream_resumes(spark, scratch_dir):
+    from tidewater.plans import words
+    from tidewater.sources.lines import TEXT_LINES
+    from tidewater.streaming.words import short_word_running_counts
+    base = data_dir("sf0.01")
+    src = spark.read.parquet(os.path.join(base, "text_lines.parquet"))
+    cut = src.agg({"line_id": "max"}).first()[0] // 2
+    inbox, out = os.path.join(scratch_dir, "inbox"), os.path.join(scratch_dir, "out")
+    for part in (src.filter(src.line_id <= cut), src.filter(src.line_id > cut)):
+        part.coalesce(1).write.mode("append").parquet(inbox)
+        run_available(short_word_running_counts(line_stream(spark, inbox, TEXT_LINES)),
+                      os.path.join(scratch_dir, "ck"), "parquet", out)
+    got = spark.read.parquet(out)
+    assert normalize(got.collect()) == normalize(words.short_word_running_counts(spark, base).collect())

@@ -58,7 +58,8 @@ def _stream(args) -> None:
     from tidewater.operators.activity import parse_activity
     from tidewater.operators.records import parse_key_values
     from tidewater.sources import lines as src
-    from tidewater.streaming import alerts, monitors, windows
+    from tidewater.operators.activity import stale_records
+    from tidewater.streaming import alerts, monitors, windows, words
     from tidewater.streaming.runner import run_available, run_to_end
 
     spark = build_session(f"tidewater-stream-{args.job}")
@@ -70,6 +71,12 @@ def _stream(args) -> None:
         "allowed_lateness_firings": (src.LINE_FEED,
                                      lambda s: windows.allowed_lateness_firings(parse_key_values(s))),
         "windowed_word_counts": (src.TEXT_LINES, windows.windowed_word_counts),
+        "short_word_running_counts": (src.TEXT_LINES, words.short_word_running_counts),
+        "long_word_feed": (src.TEXT_LINES, words.long_word_feed),
+        "parse_event_lines": (src.LINE_FEED, lambda s: parse_key_values(s).select(
+            "seq", "received_at", "key", "value", "malformed")),
+        "stale_activity_records": (src.ACTIVITY_LINES, lambda s: stale_records(
+            parse_activity(s).filter("accepted")).select("line_id", "org_id", "updated_at", "idle_seconds")),
         "session_backfill": (src.SESSION_EVENTS, windows.sessions),
         "org_burst_alerts": (src.ACTIVITY_LINES,
                              lambda s: monitors.burst_monitor(parse_activity(s).filter("accepted"))),

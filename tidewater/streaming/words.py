@@ -1,0 +1,43 @@
+"""Word-count streams: running counts of short words and the stamped long-word feed."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from tidewater.functions.timefmt import format_text
+from tidewater.operators import words as w
+
+RUNNING_SCHEMA = "line_id bigint, pos int, word string, running_count bigint, stamp string"
+
+
+def short_word_running_counts(text_lines: DataFrame, pivot: int = 5) -> DataFrame:
+    """For every occurrence of a word shorter than ``pivot``, its running
+    count so far and 'out: ' with the arrival time of its first occurrence.
+    The count and first stamp per word live in checkpointed state."""
+    import pandas as pd
+
+    def step(key, batches, state):
+        count, first = (int(state.get[0]), state.get[1]) if state.exists else (0, None)
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["line_id", "pos"])
+        if first is None:
+            first = pdf["stamp"].iloc[0]
+        counts = count + pd.Series(range(1, len(pdf) + 1), dtype="int64")
+        state.update((int(counts.iloc[-1]), first))
+        return iter([pd.DataFrame({"line_id": pdf["line_id"].astype("int64").to_numpy(),
+                                   "pos": pdf["pos"].astype("int32").to_numpy(), "word": pdf["word"].to_numpy(),
+                                   "running_count": counts.to_numpy(), "stamp": "out: " + first})])
+
+    words = w.tokenize(text_lines, keep=["line_id", "received_at"])
+    short = words.filter(F.length("word") < pivot).withColumn("stamp", format_text("received_at"))
+    return (short.select("line_id", "pos", "word", "stamp").groupBy("word")
+                 .applyInPandasWithState(step, RUNNING_SCHEMA, "count bigint, first string", "append",
+                                         GroupStateTimeout.NoTimeout))
+
+
+def long_word_feed(text_lines: DataFrame, pivot: int = 5) -> DataFrame:
+    """Each occurrence of a word longer than ``pivot`` as a stamped text line
+    (stateless: the batch operators apply to the stream as they are)."""
+    words = w.tokenize(text_lines, keep=["line_id", "received_at"])
+    return w.stamped_lines(words.filter(F.length("word") > pivot), "received_at").select(
+        "line_id", "pos", "word", "stamp", "line")
