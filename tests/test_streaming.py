@@ -199,3 +199,22 @@ def test_short_word_running_counts_stream_resumes(spark, scratch_dir):
                       os.path.join(scratch_dir, "ck"), "parquet", out)
     got = spark.read.parquet(out)
     assert normalize(got.collect()) == normalize(words.short_word_running_counts(spark, base).collect())
+
+
+def test_session_stream_example(spark, scratch_dir):
+    from tidewater.sources.lines import SESSION_EVENTS
+    from tidewater.streaming.runner import run_to_end
+    from tidewater.streaming.windows import END_MARKER_KEY, END_OF_INPUT_SECONDS, sessions, with_end_marker
+    base_ms = SHIFT * 1000
+    events = [("a", 1), ("b", 1), ("b", 3), ("b", 5), ("c", 6), ("a", 10), ("c", 11)]
+    inbox, marker = os.path.join(scratch_dir, "inbox"), os.path.join(scratch_dir, "marker")
+    _land_rows(spark, inbox, [(i + 1, k, base_ms + t, 1) for i, (k, t) in enumerate(events)], SESSION_EVENTS)
+    stream = with_end_marker(spark, spark.readStream.schema(SESSION_EVENTS).option("maxFilesPerTrigger", 1)
+                             .parquet(inbox), marker)
+    out = os.path.join(scratch_dir, "out")
+    end_row = {"event_seq": 1 << 62, "key": END_MARKER_KEY, "ts_ms": END_OF_INPUT_SECONDS * 1000, "weight": 0}
+    run_to_end(spark, sessions(stream), os.path.join(scratch_dir, "ck"), marker, end_row, stream.schema, "parquet", out)
+    got = sorted((r.key, r.session_start - base_ms, r.session_end - base_ms, r.last_ts - base_ms, r.n)
+                 for r in spark.read.parquet(out).collect())
+    assert got == [("a", 1, 4, 1, 1), ("a", 10, 13, 10, 1), ("b", 1, 8, 5, 3), ("c", 6, 9, 6, 1),
+                   ("c", 11, 14, 11, 1)]
