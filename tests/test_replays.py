@@ -109,3 +109,54 @@ def test_inactive_orgs_live_matches_model(spark):
     got_rows = sorted((o, us_of(a), us_of(c)) for o, a, c in zip(got.org_id, got.last_seen, got.resumed_at))
     assert got_rows == sorted(exp, key=lambda r: (r[0], r[1], r[2] if r[2] is not None else -1)) or \
         collections.Counter(got_rows) == collections.Counter(exp)
+
+
+def union_find_groups(edges):
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    by_item = collections.defaultdict(list)
+    for member, item in edges:
+        by_item[item].append(member)
+        find(member)
+    for members in by_item.values():
+        for m in members[1:]:
+            a, b = find(members[0]), find(m)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    groups, items = collections.defaultdict(set), collections.defaultdict(set)
+    for m in parent:
+        groups[find(m)].add(m)
+    for m, i in edges:
+        items[find(m)].add(i)
+    return {m: (min(groups[find(m)]), len(groups[find(m)]), len(items[find(m)])) for m in parent}
+
+
+def test_driver_taxi_groups_match_union_find(spark, scratch_dir):
+    from tests.tables import write_tables
+    from tidewater.plans import taxi
+    # Made-up rides: drivers 10-11-12 chained through taxis 1 and 2, 20 alone, 30-31 on taxi 5,
+    # and driver 40 with a ride whose taxi id is missing.
+    pairs = [("10", 1), ("11", 1), ("11", 2), ("12", 2), ("20", 3), ("20", 4), ("30", 5), ("31", 5), ("12", 2)]
+    rides = [(i + 1, "r.csv", f"{d},END,2024-03-04 00:10:00,2024-03-04 00:00:00,0,0,0,0,1,{100 + i},{t}")
+             for i, (d, t) in enumerate(pairs)]
+    rides.append((99, "r.csv", "40,END,2024-03-04 00:10:00,2024-03-04 00:00:00,0,0,0,0,1,999,"))
+    base = write_tables(spark, scratch_dir, ride_lines=rides)
+    got = {r.driver_id: (r.group_id, r.group_size, r.taxis) for r in taxi.driver_taxi_groups(spark, base).collect()}
+    assert got == union_find_groups([(d, str(t)) for d, t in pairs])
+    assert got["12"] == ("10", 3, 2) and got["20"] == ("20", 1, 2)
+
+
+def test_driver_taxi_groups_at_scale(spark):
+    from tidewater.plans import taxi
+    base = data_dir("sf0.01")
+    edges = [(r.driver_id, r.taxi_id) for r in taxi.ride_rows(spark, base).filter("taxi_id is not null")
+             .select("driver_id", "taxi_id").distinct().collect()]
+    got = {r.driver_id: (r.group_id, r.group_size, r.taxis) for r in taxi.driver_taxi_groups(spark, base).collect()}
+    assert got == union_find_groups(edges)

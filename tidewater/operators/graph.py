@@ -4,8 +4,10 @@ Members (for example drivers) are linked through shared items (for example
 taxis).  Every member starts labelled with its own id; each round sends the
 smallest label of an item's members to all of them and then lets each label
 jump to its own label (pointer jumping), which halves long chains.  The
-labels table is checkpointed every round to cut the lineage, so a lost
-executor recomputes at most one round.
+labels table is checkpointed every round into the session's
+``spark.checkpoint.dir`` to cut the lineage, so a lost executor recomputes at
+most one round.  A session without that folder still gets the right answer,
+with a lineage that grows by one round per iteration.
 """
 
 from __future__ import annotations
@@ -18,15 +20,20 @@ from tidewater.session import checkpoint_root
 def connected_components(edges: DataFrame, member: str, item: str, max_rounds: int = 100) -> DataFrame:
     """(member, label) where label is the smallest member id of its component."""
     spark = edges.sparkSession
-    checkpoint_root(spark)
-    e = edges.select(F.col(member).alias("m"), F.col(item).alias("i")).distinct().checkpoint()
-    labels = e.select("m").distinct().withColumn("label", F.col("m")).checkpoint()
+    durable = checkpoint_root(spark) is not None
+
+    def cut(df: DataFrame) -> DataFrame:
+        return df.checkpoint() if durable else df
+
+    e = cut(edges.select(F.col(member).alias("m"), F.col(item).alias("i")).distinct())
+    labels = cut(e.select("m").distinct().withColumn("label", F.col("m")))
     for _ in range(max_rounds):
         item_min = e.join(labels, "m").groupBy("i").agg(F.min("label").alias("label"))
         spread = e.join(item_min, "i").groupBy("m").agg(F.min("label").alias("label"))
         hop = spread.select(F.col("m").alias("hm"), F.col("label").alias("hl"))
         jumped = (spread.join(hop, spread["label"] == hop["hm"], "left")
-                        .select("m", F.least("label", F.coalesce("hl", "label")).alias("label"))).checkpoint()
+                        .select("m", F.least("label", F.coalesce("hl", "label")).alias("label")))
+        jumped = cut(jumped)
         changed = (jumped.join(labels.withColumnRenamed("label", "old"), "m")
                          .filter(F.col("label") != F.col("old")).limit(1).count())
         labels = jumped

@@ -39,17 +39,14 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session (``spark.checkpoint.dir``).
+def checkpoint_root(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder of this session (``spark.checkpoint.dir``),
+    or None when the session names none.
 
     The folder must be visible to every executor.  It is read from the
     session and never invented here.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if path:
+        spark.sparkContext.setCheckpointDir(path)
+    return path or None
