@@ -26,10 +26,14 @@ _AGGS = {"max": F.max, "sum": F.sum, "min": F.min}
 def block_width(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> float | None:
     """Width of the order-column ranges that hold about ``rows_per_block`` rows.
 
-    Reads three scalars (min, max, count) of the order column; None when the
-    frame is empty.
+    The range is taken between the 0.1 % and 99.9 % quantiles, so a few
+    outliers (dirty times far in the past or future) fall into sparse blocks
+    of their own instead of stretching every block.  Reads three scalars in
+    one pass; None when the frame is empty.
     """
-    lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(F.lit(1))).first()
+    lo, hi, n = df.agg(F.percentile_approx(order_col, F.array(F.lit(0.001), F.lit(0.999)), 1000).getItem(0),
+                       F.percentile_approx(order_col, F.array(F.lit(0.001), F.lit(0.999)), 1000).getItem(1),
+                       F.count(F.lit(1))).first()
     if not n or lo is None:
         return None
     blocks = min(MAX_BLOCKS, max(1, math.ceil(n / rows_per_block)))
