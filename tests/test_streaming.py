@@ -2,7 +2,6 @@
 
 import os
 
-import pandas as pd
 
 from tests.support import data_dir, normalize
 from tidewater.operators.records import parse_key_values
