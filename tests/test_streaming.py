@@ -2,7 +2,6 @@
 
 import os
 
-
 from tests.support import data_dir, normalize
 from tidewater.operators.records import parse_key_values
 from tidewater.plans import readings
