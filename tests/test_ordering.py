@@ -45,3 +45,18 @@ def test_running_aggregate_matches_scan(spark, monkeypatch, how, inclusive, keye
     pdf = pd.DataFrame(rows, columns=["seq", "k", "v"]).sort_values("seq")
     pdf["v"] = pdf["v"].astype(object)
     assert got == model(pdf, how, keys, inclusive)
+
+
+def test_big_key_crowded_in_time_is_still_split(spark):
+    from tidewater.operators import ordering
+    # Made-up rows: 300 rows of one key crowded into a narrow stretch of a wide order range.
+    rows = [(i, "hot", 1) for i in range(1_000_000, 1_000_300)]
+    rows += [(i * 10_000 + 7, f"k{i % 7}", 1) for i in range(200)]
+    df = spark.createDataFrame(rows, "seq bigint, k string, v bigint")
+    n_hot, hot = ordering.find_hot_keys(df, ["k"], rows_per_block=50, order_col="seq")
+    assert n_hot == 1
+    width = hot.first()["_tw_width"]
+    assert width <= 60
+    got = {r.seq: r.running for r in ordering.running_aggregate(df, "v", "sum", ["seq"], ["k"],
+                                                                 rows_per_block=50).collect()}
+    assert [got[i] for i in range(1_000_000, 1_000_300, 50)] == list(range(1, 301, 50))

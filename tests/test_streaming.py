@@ -216,3 +216,21 @@ def test_session_stream_example(spark, scratch_dir):
                  for r in spark.read.parquet(out).collect())
     assert got == [("a", 1, 4, 1, 1), ("a", 10, 13, 10, 1), ("b", 1, 8, 5, 3), ("c", 6, 9, 6, 1),
                    ("c", 11, 14, 11, 1)]
+
+
+def test_arrival_time_window_stream_matches_batch(spark, scratch_dir):
+    from tidewater.plans import events
+    from tidewater.streaming.windows import arrival_time_windows
+    base = data_dir("sf0.01")
+    src = spark.read.parquet(os.path.join(base, "event_lines.parquet"))
+    inbox, out = os.path.join(scratch_dir, "inbox"), os.path.join(scratch_dir, "out")
+    cut = src.agg({"seq": "max"}).first()[0] // 2
+    for part in (src.filter(src.seq <= cut), src.filter(src.seq > cut)):
+        part.coalesce(1).write.mode("append").parquet(inbox)
+        run_available(arrival_time_windows(parse_key_values(line_stream(spark, inbox, LINE_FEED))),
+                      os.path.join(scratch_dir, "ck"), "parquet", out)
+    got = spark.read.parquet(out)
+    batch = events.processing_time_windows(spark, base)
+    # Windows at or after the last arrival's window stay open until more input arrives.
+    last = batch.agg({"window_start": "max"}).first()[0]
+    assert normalize(got.collect()) == normalize(batch.filter(batch.window_start < last).collect())

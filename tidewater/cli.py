@@ -56,7 +56,8 @@ def _run(args) -> None:
 
 def _stream(args) -> None:
     from tidewater.operators.activity import parse_activity
-    from tidewater.operators.records import parse_key_values
+    from tidewater.operators.eventtime import with_window
+    from tidewater.operators.records import parse_key_values, parse_values
     from tidewater.sources import lines as src
     from tidewater.operators.activity import stale_records
     from tidewater.streaming import alerts, monitors, windows, words
@@ -68,6 +69,11 @@ def _stream(args) -> None:
         "global_threshold_alerts": (src.LINE_FEED, lambda s: alerts.global_threshold_alerts(parse_key_values(s))),
         "running_reading_sum": (src.LINE_FEED, lambda s: alerts.running_sum(parse_key_values(s))),
         "bounded_disorder_windows": (src.LINE_FEED, lambda s: windows.event_time_windows(parse_key_values(s))),
+        "processing_time_windows": (src.LINE_FEED,
+                                    lambda s: windows.arrival_time_windows(parse_key_values(s))),
+        "org_value_window_tagging": (src.LINE_FEED, lambda s: with_window(
+            parse_values(s).filter("status = 'accepted'"), "received_at", 10_000_000).select(
+            "seq", "key", "value", "window_start", "window_end")),
         "allowed_lateness_firings": (src.LINE_FEED,
                                      lambda s: windows.allowed_lateness_firings(parse_key_values(s))),
         "windowed_word_counts": (src.TEXT_LINES, windows.windowed_word_counts),

@@ -40,20 +40,53 @@ def block_width(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROW
     return float(max(1, math.ceil((float(hi) - float(lo) + 1) / blocks)))
 
 
-def find_hot_keys(df: DataFrame, keys: Sequence[str],
-                  rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> tuple[int, DataFrame | None]:
+def find_hot_keys(df: DataFrame, keys: Sequence[str], rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                  order_col: str | None = None) -> tuple[int, DataFrame | None]:
     """Keys with more than ``rows_per_block`` rows: how many (capped at
     ``MAX_HOT_KEYS + 1``) and, when there are at most ``MAX_HOT_KEYS``, a
     small frame of them built from the collected list, so it is neither
-    recomputed nor unbounded.  Chained running aggregates over the same keys
-    can share one answer through their ``hot_keys`` argument."""
+    recomputed nor unbounded.
+
+    With ``order_col``, each big key also gets its own block origin and width
+    (``_tw_lo``, ``_tw_width``) from its own 0.1 %-99.9 % range, so a key whose
+    rows crowd into a short stretch of the order is still cut into blocks of
+    about ``rows_per_block`` rows.  Chained running aggregates over the same
+    keys can share one answer through their ``hot_keys`` argument.
+    """
     keys = list(keys)
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_tw_n")).filter(F.col("_tw_n") > rows_per_block)
     found = counts.select(*keys).limit(MAX_HOT_KEYS + 1).collect()
     if not found or len(found) > MAX_HOT_KEYS:
         return len(found), None
-    schema = df.select(*keys).schema
-    return len(found), df.sparkSession.createDataFrame(found, schema).withColumn("_tw_hot", F.lit(True))
+    spark = df.sparkSession
+    hot = spark.createDataFrame(found, df.select(*keys).schema).withColumn("_tw_hot", F.lit(True))
+    if order_col is None:
+        return len(found), hot
+    quantiles = F.percentile_approx(F.col(order_col).cast("double"), F.array(F.lit(0.001), F.lit(0.999)), 1000)
+    stats = (_join_hot(df, keys, hot).filter(F.col("_tw_hot"))
+             .groupBy(*keys).agg(F.count(F.lit(1)).alias("_tw_n"), quantiles.alias("_tw_q"))
+             .collect())
+    widths = []
+    for r in stats:
+        lo, hi = float(r["_tw_q"][0]), float(r["_tw_q"][1])
+        blocks = min(MAX_BLOCKS, max(1, math.ceil(r["_tw_n"] / rows_per_block)))
+        widths.append(tuple(r[k] for k in keys) + (True, lo, float(max(1, math.ceil((hi - lo + 1) / blocks)))))
+    schema = df.select(*keys).schema.add("_tw_hot", "boolean").add("_tw_lo", "double").add("_tw_width", "double")
+    return len(found), spark.createDataFrame(widths, schema)
+
+
+def _join_hot(df: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
+    """Left-join the (broadcast, at most MAX_HOT_KEYS rows) big-key frame on
+    ``keys``, null equal to null; ``_tw_hot`` is false for other keys."""
+    extra = [c for c in hot.columns if c not in keys]
+    flags = F.broadcast(hot.select(*[F.col(k).alias(f"_tw_h{i}") for i, k in enumerate(keys)], *extra))
+    cond = None
+    for i, k in enumerate(keys):
+        c = F.col(k).eqNullSafe(F.col(f"_tw_h{i}"))
+        cond = c if cond is None else cond & c
+    return (df.join(flags, cond, "left")
+              .withColumn("_tw_hot", F.coalesce(F.col("_tw_hot"), F.lit(False)))
+              .drop(*[f"_tw_h{i}" for i in range(len(keys))]))
 
 
 def running_aggregate(df: DataFrame, value: Column | str, how: str, order_by: Sequence[str],
@@ -91,31 +124,31 @@ def running_aggregate(df: DataFrame, value: Column | str, how: str, order_by: Se
     frame_end = Window.currentRow if inclusive else -1
 
     if keys:
-        n_hot, hot = hot_keys if hot_keys is not None else find_hot_keys(df, keys, rows_per_block)
+        n_hot, hot = (hot_keys if hot_keys is not None
+                      else find_hot_keys(df, keys, rows_per_block, order_col=order_by[0]))
     else:
         n_hot, hot = 0, None
     if keys and n_hot == 0:
         plain = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, frame_end)
         return base.withColumn(out, agg(rv).over(plain)).drop(rv)
 
-    if width is None:
-        width = block_width(df, order_by[0], rows_per_block)
-    if width is None:
-        return df.withColumn(out, F.lit(None).cast(value_type))
-    cut = F.floor(F.col(order_by[0]).cast("double") / F.lit(width)).cast("bigint")
+    per_key = keys and hot is not None and "_tw_width" in hot.columns
+    if not per_key:
+        if width is None:
+            width = block_width(df, order_by[0], rows_per_block)
+        if width is None:
+            return df.withColumn(out, F.lit(None).cast(value_type))
     if keys and hot is not None:
-        # At most MAX_HOT_KEYS rows (checked when found), so the broadcast is bounded.
-        flags = F.broadcast(hot.select(*[F.col(k).alias(f"_tw_h{i}") for i, k in enumerate(keys)], "_tw_hot"))
-        cond = None
-        for i, k in enumerate(keys):
-            c = F.col(k).eqNullSafe(F.col(f"_tw_h{i}"))
-            cond = c if cond is None else cond & c
-        base = (base.join(flags, cond, "left")
-                    .withColumn("_tw_hot", F.coalesce(F.col("_tw_hot"), F.lit(False)))
-                    .withColumn(blk, F.when(F.col("_tw_hot"), cut).otherwise(F.lit(0).cast("bigint")))
-                    .drop(*[f"_tw_h{i}" for i in range(len(keys))]))
+        base = _join_hot(base, keys, hot)
+        if per_key:
+            cut = F.floor((F.col(order_by[0]).cast("double") - F.col("_tw_lo")) / F.col("_tw_width")).cast("bigint")
+        else:
+            cut = F.floor(F.col(order_by[0]).cast("double") / F.lit(width)).cast("bigint")
+        base = (base.withColumn(blk, F.when(F.col("_tw_hot"), cut).otherwise(F.lit(0).cast("bigint")))
+                    .drop("_tw_lo", "_tw_width"))
         split = base.filter(F.col("_tw_hot"))
     else:
+        cut = F.floor(F.col(order_by[0]).cast("double") / F.lit(width)).cast("bigint")
         base = base.withColumn(blk, cut).withColumn("_tw_hot", F.lit(True))
         split = base
 

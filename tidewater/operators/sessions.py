@@ -19,14 +19,13 @@ def assign_sessions(df: DataFrame, key: str = "key", ts: str = "ts_ms", seq: str
     """Add ``session_start`` (the smallest time of the row's session) to rows
     with a non-null ``ts``; rows exactly ``gap`` apart share a session."""
     d = df.filter(F.col(ts).isNotNull())
-    hot = find_hot_keys(d, [key], rows_per_block)
-    width = block_width(d, ts, rows_per_block) if hot[0] else None
+    hot = find_hot_keys(d, [key], rows_per_block, order_col=ts)
     order = [ts, seq]
-    d = running_aggregate(d, ts, "max", order, [key], inclusive=False, out="_tw_prev", width=width,
+    d = running_aggregate(d, ts, "max", order, [key], inclusive=False, out="_tw_prev",
                           rows_per_block=rows_per_block, hot_keys=hot)
     starts = F.when(F.col("_tw_prev").isNull() | (F.col(ts) - F.col("_tw_prev") > gap), F.col(ts))
     d = d.withColumn("_tw_start", starts)
-    d = running_aggregate(d, "_tw_start", "max", order, [key], inclusive=True, out="session_start", width=width,
+    d = running_aggregate(d, "_tw_start", "max", order, [key], inclusive=True, out="session_start",
                           rows_per_block=rows_per_block, hot_keys=hot)
     return d.drop("_tw_prev", "_tw_start")
 
@@ -145,7 +144,7 @@ def backfill_sessions(df: DataFrame, key: str = "key", ts: str = "ts_ms", seq: s
     d = df.filter(F.col(ts).isNotNull()).select(F.col(seq).alias("event_seq"), F.col(key).alias("key"),
                                                   F.col(ts).alias("ts_ms"))
     width = block_width(d, "event_seq", rows_per_block)
-    hot = find_hot_keys(d, ["key"], rows_per_block)
+    hot = find_hot_keys(d, ["key"], rows_per_block, order_col="event_seq")
     d = running_aggregate(d, "ts_ms", "max", ["event_seq"], inclusive=False, out="_tw_gmax", width=width,
                           rows_per_block=rows_per_block)
     d = d.withColumn("watermark", F.col("_tw_gmax") - F.lit(delay)).drop("_tw_gmax")

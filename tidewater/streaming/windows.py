@@ -162,3 +162,14 @@ def allowed_lateness_firings(parsed: DataFrame, size: str = "3 seconds", delay:
     return fired.select("key", F.timestamp_millis("window_start_ms").alias("window_start"),
                         F.timestamp_millis(F.col("window_start_ms") + F.lit(size_ms)).alias("window_end"),
                         "kind", "fired_by", "n", "records")
+
+
+def arrival_time_windows(parsed: DataFrame, size: str = "2 seconds", clock: str = "received_at") -> DataFrame:
+    """Per key and window of the arrival clock: n and the records
+    '(key,value)' in arrival order, each window written once when the clock
+    has moved past it (no record is late in arrival time)."""
+    d = parsed.withWatermark(clock, "0 seconds").withColumn("_tw_rec", tuple_text("key", "value"))
+    agg = (d.groupBy("key", F.window(clock, size).alias("w"))
+             .agg(F.count(F.lit(1)).alias("n"), ordered_records("seq", "_tw_rec").alias("records")))
+    return agg.select("key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                      "n", "records")
