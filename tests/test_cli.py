@@ -33,3 +33,16 @@ def test_merge_is_idempotent(spark, scratch_dir):
     expected = taxi.driver_state_upsert(spark, data_dir("sf0.01"))
     got = read_current(spark, table).select(*expected.columns)
     assert normalize(got.collect()) == normalize(expected.collect())
+
+
+def test_stream_writes_alert_lines(spark, scratch_dir):
+    inbox = os.path.join(scratch_dir, "inbox")
+    spark.read.parquet(os.path.join(data_dir("sf0.01"), "reading_lines.parquet")).write.parquet(inbox)
+    out = os.path.join(scratch_dir, "alerts")
+    cli.main(["stream", "keyed_threshold_alerts", "--input", inbox, "--checkpoint", os.path.join(scratch_dir, "ck"),
+              "--out", out, "--lines"])
+    lines = [r.value for r in spark.read.text(out).collect()]
+    from tidewater.plans import readings
+    alerts = readings.keyed_threshold_alerts(spark, data_dir("sf0.01")).filter("kind = 'alert'").count()
+    assert len(lines) == alerts
+    assert all(line.startswith("key:") and "异常超过阈值:[" in line for line in lines)

@@ -59,6 +59,8 @@ def _stream(args) -> None:
     from tidewater.operators.eventtime import with_window
     from tidewater.operators.records import parse_key_values, parse_values
     from tidewater.sources import lines as src
+    from pyspark.sql import functions as F
+
     from tidewater.operators.activity import stale_records
     from tidewater.streaming import alerts, monitors, windows, words
     from tidewater.streaming.runner import run_available, run_to_end
@@ -91,7 +93,17 @@ def _stream(args) -> None:
     }
     if args.job not in feeds:
         sys.exit(f"no streaming form for {args.job}; streams: {', '.join(sorted(feeds))}")
-    schema, build = feeds[args.job]
+    schema, job = feeds[args.job]
+    sink = "text" if args.lines else "parquet"
+
+    def build(frame):
+        result = job(frame)
+        if args.lines and args.job in catalog.REPORT_LINES:
+            return catalog.report_lines(args.job, result).select(F.col("line").alias("value"))
+        if args.lines:
+            return result.select(F.to_json(F.struct(*result.columns)).alias("value"))
+        return result
+
     stream = src.line_stream(spark, args.input, schema)
     if args.end_of_input:
         from tidewater.streaming.windows import END_MARKER_KEY, END_OF_INPUT_SECONDS, with_end_marker
@@ -102,9 +114,9 @@ def _stream(args) -> None:
         else:
             row = {"seq": 1 << 62, "line": f"{END_MARKER_KEY},{END_OF_INPUT_SECONDS}"}
         run_to_end(spark, build(stream), os.path.join(args.checkpoint, "query"), marker_dir, row, stream.schema,
-                   "parquet", args.out)
+                   sink, args.out)
     else:
-        run_available(build(stream), os.path.join(args.checkpoint, "query"), "parquet", args.out)
+        run_available(build(stream), os.path.join(args.checkpoint, "query"), sink, args.out)
 
 
 def _merge(args) -> None:
@@ -148,6 +160,7 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--out", required=True)
     stream.add_argument("--end-of-input", action="store_true", help="close all windows when input ends")
+    stream.add_argument("--lines", action="store_true", help="write report lines as text instead of parquet")
     merge = sub.add_parser("merge", help="merge a batch into a stored driver or organisation table")
     merge.add_argument("target", choices=["drivers", "orgs"])
     merge.add_argument("--tables", required=True)
