@@ -1,7 +1,9 @@
-"""Loading the stored input tables by name from a folder of parquet files."""
+"""Stored tables: the input tables by name, and versioned tables that jobs
+keep current by merging batches into them (insert or update by key)."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
@@ -22,7 +24,7 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     """
     try:
         files = spark.read.parquet(f"{path.rstrip('/')}/v=*").inputFiles()
-    except Exception:
+    except AnalysisException:
         return []
     found = set()
     for f in files:
