@@ -173,16 +173,40 @@ def driver_taxi_groups(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("driver_id", F.col("label").alias("group_id"), "group_size", "taxis"))
 
 
-def fare_from_minutes_fit(spark: SparkSession, base_dir: str, max_minutes: int = 300) -> DataFrame:
-    """Least-squares line of fare total against ride minutes, with its r squared."""
+def _fit_pairs(spark: SparkSession, base_dir: str, max_minutes: int = 300) -> DataFrame:
+    """(ride_id, driver_id, x = minutes, y = total) for completed rides of
+    0..max_minutes matched by ride id to fares with a non-negative total."""
     rides = ride_rows(spark, base_dir)
     rides = rides.filter((F.col("is_start") == "END") & F.col("minutes").between(0, max_minutes)
                          & F.col("ride_id").isNotNull())
-    rides = taxi.latest_per_key(rides, ["ride_id"], "line_id", ["minutes"])
+    rides = taxi.latest_per_key(rides, ["ride_id"], "line_id", ["driver_id", "minutes"])
     fares = fare_rows(spark, base_dir).filter(F.col("ride_id").isNotNull() & (F.col("total_amount") >= 0))
     fares = taxi.latest_per_key(fares, ["ride_id"], "line_id", ["total_amount"])
-    pairs = rides.select("ride_id", F.col("minutes").cast("double").alias("x")).join(
+    return rides.select("ride_id", "driver_id", F.col("minutes").cast("double").alias("x")).join(
         fares.select("ride_id", F.col("total_amount").cast("double").alias("y")), "ride_id")
+
+
+def stray_fares(spark: SparkSession, base_dir: str, max_minutes: int = 300, sigmas: float = 3.0) -> DataFrame:
+    """Matched rides whose fare strays from the least-squares line by more
+    than ``sigmas`` times the line's root-mean-square error: ride_id,
+    driver_id, minutes, total, expected total and residual."""
+    pairs = _fit_pairs(spark, base_dir, max_minutes)
+    fit = fare_from_minutes_fit(spark, base_dir, max_minutes).first()
+    if not fit or not fit.n or fit.slope is None:
+        return pairs.limit(0).select("ride_id", "driver_id", F.col("x").cast("bigint").alias("minutes"),
+                                     F.col("y").alias("total"), F.col("y").alias("expected"),
+                                     F.col("y").alias("residual"))
+    expected = F.lit(fit.intercept) + F.lit(fit.slope) * F.col("x")
+    d = pairs.withColumn("expected", expected).withColumn("residual", F.col("y") - F.col("expected"))
+    rmse = d.agg(F.sqrt(F.avg(F.col("residual") * F.col("residual")))).first()[0]
+    return (d.filter(F.abs(F.col("residual")) > F.lit(sigmas * rmse))
+             .select("ride_id", "driver_id", F.col("x").cast("bigint").alias("minutes"), F.col("y").alias("total"),
+                     "expected", "residual"))
+
+
+def fare_from_minutes_fit(spark: SparkSession, base_dir: str, max_minutes: int = 300) -> DataFrame:
+    """Least-squares line of fare total against ride minutes, with its r squared."""
+    pairs = _fit_pairs(spark, base_dir, max_minutes)
     stats = pairs.agg(F.count(F.lit(1)).alias("n"), F.covar_pop("x", "y").alias("cxy"),
                       F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"),
                       F.avg("x").alias("mx"), F.avg("y").alias("my"))
