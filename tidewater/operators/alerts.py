@@ -23,7 +23,7 @@ ZERO, ALERT, PASS = "zero", "alert", "pass"
 
 def threshold_alerts(df: DataFrame, keys: Sequence[str] = ("key",), value: str = "value", seq: str = "seq",
                      threshold: int = 90, count: int = 3,
-                     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, width: float | None = None) -> DataFrame:
+                     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, width=None) -> DataFrame:
     """Add ``kind`` ('zero', 'alert' or 'pass') and ``values`` (the buffered
     readings of an alert, in arrival order; null otherwise).
 
@@ -54,7 +54,7 @@ def threshold_alerts(df: DataFrame, keys: Sequence[str] = ("key",), value: str =
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], value: str, seq: str = "seq", out: str = "running_sum",
-                rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, width: float | None = None) -> DataFrame:
+                rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, width=None) -> DataFrame:
     """Add the running total of ``value`` per key, up to and including each row."""
     return running_aggregate(df, value, "sum", [seq], list(keys), inclusive=True, out=out,
                              rows_per_block=rows_per_block, width=width)

@@ -30,10 +30,10 @@ ONE_MS = 1_000
 
 def with_watermark(df: DataFrame, event_us: str, delay_us: int, order_by: Sequence[str] = ("seq",),
                    out: str = "watermark_us", rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-                   width: float | None = None) -> DataFrame:
+                   width=None) -> DataFrame:
     """Add ``out``: greatest ``event_us`` over strictly earlier rows minus
     ``delay_us`` (null for the first row).  It never decreases along the order.
-    ``width`` is the block width of the order column (see ``ordering.block_width``)."""
+    ``width`` is a block numbering of the order column (see ``ordering.block_index``)."""
     r = running_aggregate(df, event_us, "max", order_by, inclusive=False, out="_tw_prev_max",
                           rows_per_block=rows_per_block, width=width)
     return r.withColumn(out, F.col("_tw_prev_max") - F.lit(delay_us)).drop("_tw_prev_max")
@@ -41,7 +41,7 @@ def with_watermark(df: DataFrame, event_us: str, delay_us: int, order_by: Sequen
 
 def classify_lateness(df: DataFrame, event_us: str, size_us: int, delay_us: int, lateness_us: int,
                       order_by: Sequence[str] = ("seq",), rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-                      width: float | None = None) -> DataFrame:
+                      width=None) -> DataFrame:
     """Add ``window_start_us``, ``window_end_us``, ``watermark_us`` and ``status``."""
     d = with_watermark(df, event_us, delay_us, order_by, rows_per_block=rows_per_block, width=width)
     start = floor_micros(F.col(event_us), size_us)

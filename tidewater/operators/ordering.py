@@ -23,21 +23,50 @@ MAX_HOT_KEYS = 10_000
 _AGGS = {"max": F.max, "sum": F.sum, "min": F.min}
 
 
-def block_width(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> float | None:
-    """Width of the order-column ranges that hold about ``rows_per_block`` rows.
+SEGMENTS = 64
 
-    The range is taken between the 0.1 % and 99.9 % quantiles, so a few
-    outliers (dirty times far in the past or future) fall into sparse blocks
-    of their own instead of stretching every block.  Reads three scalars in
-    one pass; None when the frame is empty.
+
+def block_index(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK):
+    """A function mapping the order column to block numbers that hold about
+    ``rows_per_block`` rows each, whatever the shape of its distribution.
+
+    One pass finds ``SEGMENTS`` approximate quantiles; each segment between
+    neighbouring quantiles holds about the same number of rows and is cut into
+    equal-width blocks.  The segment of a value is found by a balanced tree of
+    comparisons, which stays inside generated code.  Values below the 0.1 %
+    or above the 99.9 % quantile extend the outer segments into sparse blocks
+    of their own.  Block numbers never decrease along the order.  Returns
+    None for an empty frame.
     """
-    lo, hi, n = df.agg(F.percentile_approx(order_col, F.array(F.lit(0.001), F.lit(0.999)), 1000).getItem(0),
-                       F.percentile_approx(order_col, F.array(F.lit(0.001), F.lit(0.999)), 1000).getItem(1),
-                       F.count(F.lit(1))).first()
-    if not n or lo is None:
+    fractions = [0.001] + [k / SEGMENTS for k in range(1, SEGMENTS)] + [0.999]
+    quantiles = F.percentile_approx(F.col(order_col).cast("double"), F.array(*[F.lit(f) for f in fractions]), 10_000)
+    n, qs = df.agg(F.count(F.lit(1)), quantiles).first()
+    if not n or qs is None:
         return None
-    blocks = min(MAX_BLOCKS, max(1, math.ceil(n / rows_per_block)))
-    return float(max(1, math.ceil((float(hi) - float(lo) + 1) / blocks)))
+    bounds = sorted(set(float(q) for q in qs))
+    if len(bounds) == 1:
+        bounds.append(bounds[0] + 1.0)
+    segs = len(bounds) - 1
+    per_seg = max(1, min(MAX_BLOCKS // segs, math.ceil(n / segs / rows_per_block)))
+    widths = [max((bounds[i + 1] - bounds[i]) / per_seg, 1e-9) for i in range(segs)]
+
+    def leaf(x: Column, i: int) -> Column:
+        inside = F.floor((x - F.lit(bounds[i])) / F.lit(widths[i]))
+        if i == 0:
+            inside = F.least(inside, F.lit(per_seg - 1))
+        elif i == segs - 1:
+            inside = F.greatest(inside, F.lit(0))
+        else:
+            inside = F.least(F.greatest(inside, F.lit(0)), F.lit(per_seg - 1))
+        return (F.lit(i * per_seg) + inside).cast("bigint")
+
+    def tree(x: Column, lo: int, hi: int) -> Column:
+        if hi - lo == 1:
+            return leaf(x, lo)
+        mid = (lo + hi) // 2
+        return F.when(x < F.lit(bounds[mid]), tree(x, lo, mid)).otherwise(tree(x, mid, hi))
+
+    return lambda col: tree(col.cast("double"), 0, segs)
 
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str], rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
@@ -99,8 +128,8 @@ def running_aggregate(df: DataFrame, value: Column | str, how: str, order_by: Se
     ``inclusive`` counts the row itself; otherwise only strictly earlier rows
     count and the first row gets null.  ``order_by`` must order rows uniquely;
     its first column decides the blocks.  ``width`` is the block width of that
-    column (see ``block_width``); it is computed from ``df`` when needed and
-    not given.
+    column or, better, a block numbering of it (see ``block_index``); a
+    block numbering is computed from ``df`` when needed and not given.
 
     Plan: keys with at most ``rows_per_block`` rows keep one block, so they
     get a plain window per key.  Rows of bigger keys (or of the whole frame
@@ -133,22 +162,27 @@ def running_aggregate(df: DataFrame, value: Column | str, how: str, order_by: Se
         return base.withColumn(out, agg(rv).over(plain)).drop(rv)
 
     per_key = keys and hot is not None and "_tw_width" in hot.columns
-    if not per_key:
-        if width is None:
-            width = block_width(df, order_by[0], rows_per_block)
-        if width is None:
+    index = width if callable(width) else None
+    if not per_key and width is None:
+        index = block_index(df, order_by[0], rows_per_block)
+        if index is None:
             return df.withColumn(out, F.lit(None).cast(value_type))
     if keys and hot is not None:
         base = _join_hot(base, keys, hot)
         if per_key:
             cut = F.floor((F.col(order_by[0]).cast("double") - F.col("_tw_lo")) / F.col("_tw_width")).cast("bigint")
+        elif index is not None:
+            cut = index(F.col(order_by[0]))
         else:
             cut = F.floor(F.col(order_by[0]).cast("double") / F.lit(width)).cast("bigint")
         base = (base.withColumn(blk, F.when(F.col("_tw_hot"), cut).otherwise(F.lit(0).cast("bigint")))
                     .drop("_tw_lo", "_tw_width"))
         split = base.filter(F.col("_tw_hot"))
     else:
-        cut = F.floor(F.col(order_by[0]).cast("double") / F.lit(width)).cast("bigint")
+        if index is not None:
+            cut = index(F.col(order_by[0]))
+        else:
+            cut = F.floor(F.col(order_by[0]).cast("double") / F.lit(width)).cast("bigint")
         base = base.withColumn(blk, cut).withColumn("_tw_hot", F.lit(True))
         split = base
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from tidewater.operators.ordering import DEFAULT_ROWS_PER_BLOCK, block_width, find_hot_keys, running_aggregate
+from tidewater.operators.ordering import DEFAULT_ROWS_PER_BLOCK, block_index, find_hot_keys, running_aggregate
 
 
 def assign_sessions(df: DataFrame, key: str = "key", ts: str = "ts_ms", seq: str = "event_seq", gap: int = 3,
@@ -143,7 +143,7 @@ def backfill_sessions(df: DataFrame, key: str = "key", ts: str = "ts_ms", seq: s
     """
     d = df.filter(F.col(ts).isNotNull()).select(F.col(seq).alias("event_seq"), F.col(key).alias("key"),
                                                   F.col(ts).alias("ts_ms"))
-    width = block_width(d, "event_seq", rows_per_block)
+    width = block_index(d, "event_seq", rows_per_block)
     hot = find_hot_keys(d, ["key"], rows_per_block, order_col="event_seq")
     d = running_aggregate(d, "ts_ms", "max", ["event_seq"], inclusive=False, out="_tw_gmax", width=width,
                           rows_per_block=rows_per_block)

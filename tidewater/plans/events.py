@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewater.functions.timefmt import parse_interval, seconds_to_micros
 from tidewater.operators import eventtime as et
-from tidewater.operators.ordering import block_width
+from tidewater.operators.ordering import block_index
 from tidewater.operators.records import ACCEPTED, DEFAULTED, SET_ASIDE, classify_key_values, parse_key_values, parse_values
 from tidewater.session import use_utc
 from tidewater.sources.tables import read_table
@@ -36,9 +36,9 @@ def _with_event_us(df: DataFrame) -> DataFrame:
     return df.withColumn("event_us", seconds_to_micros("value"))
 
 
-def _seq_width(spark: SparkSession, base_dir: str) -> float | None:
-    """Block width of the arrival order, from a one-column scan of the raw feed."""
-    return block_width(read_table(spark, base_dir, "event_lines").select("seq"), "seq")
+def _seq_width(spark: SparkSession, base_dir: str):
+    """Block numbering of the arrival order, from a one-column scan of the raw feed."""
+    return block_index(read_table(spark, base_dir, "event_lines").select("seq"), "seq")
 
 
 def event_watermarks(spark: SparkSession, base_dir: str, delay: str = "5 seconds") -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewater.operators import alerts
-from tidewater.operators.ordering import block_width
+from tidewater.operators.ordering import block_index
 from tidewater.operators.records import SET_ASIDE, classify_key_values, parse_key_values
 from tidewater.session import use_utc
 from tidewater.sources.tables import read_table
@@ -19,9 +19,9 @@ def reading_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_key_values(raw).select("seq", "received_at", "key", "value", "malformed")
 
 
-def _seq_width(spark: SparkSession, base_dir: str) -> float | None:
-    """Block width of the arrival order, from a one-column scan of the raw feed."""
-    return block_width(read_table(spark, base_dir, "reading_lines").select("seq"), "seq")
+def _seq_width(spark: SparkSession, base_dir: str):
+    """Block numbering of the arrival order, from a one-column scan of the raw feed."""
+    return block_index(read_table(spark, base_dir, "reading_lines").select("seq"), "seq")
 
 
 def reading_lines_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
