@@ -23,50 +23,56 @@ MAX_HOT_KEYS = 10_000
 _AGGS = {"max": F.max, "sum": F.sum, "min": F.min}
 
 
-SEGMENTS = 64
+SEGMENTS = 16
 
 
 def block_index(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK):
     """A function mapping the order column to block numbers that hold about
     ``rows_per_block`` rows each, whatever the shape of its distribution.
 
-    One pass finds ``SEGMENTS`` approximate quantiles; each segment between
-    neighbouring quantiles holds about the same number of rows and is cut into
-    equal-width blocks.  The segment of a value is found by a balanced tree of
-    comparisons, which stays inside generated code.  Values below the 0.1 %
-    or above the 99.9 % quantile extend the outer segments into sparse blocks
-    of their own.  Block numbers never decrease along the order.  Returns
-    None for an empty frame.
+    One pass finds up to ``SEGMENTS`` approximate quantiles; each segment
+    between neighbouring quantiles holds about the same number of rows and is
+    cut into equal-width blocks.  A small tree of comparisons picks the
+    segment, and one formula with the segment's origin and width (taken from
+    literal arrays) numbers the block, so the expression stays small inside
+    generated code.  Values below the 0.1 % or above the 99.9 % quantile
+    extend the outer segments into sparse blocks of their own.  Block numbers
+    never decrease along the order.  A frame that fits in one block gets a
+    constant.  Returns None for an empty frame.
     """
-    fractions = [0.001] + [k / SEGMENTS for k in range(1, SEGMENTS)] + [0.999]
-    quantiles = F.percentile_approx(F.col(order_col).cast("double"), F.array(*[F.lit(f) for f in fractions]), 10_000)
-    n, qs = df.agg(F.count(F.lit(1)), quantiles).first()
-    if not n or qs is None:
+    n = df.agg(F.count(F.lit(1))).first()[0]
+    if not n:
         return None
-    bounds = sorted(set(float(q) for q in qs))
+    total = min(MAX_BLOCKS, math.ceil(n / rows_per_block))
+    if total <= 1:
+        return lambda col: F.lit(0).cast("bigint")
+    segs = min(SEGMENTS, total)
+    fractions = [0.001] + [k / segs for k in range(1, segs)] + [0.999]
+    quantiles = F.percentile_approx(F.col(order_col).cast("double"), F.array(*[F.lit(f) for f in fractions]), 10_000)
+    bounds = sorted(set(float(q) for q in df.agg(quantiles).first()[0]))
     if len(bounds) == 1:
         bounds.append(bounds[0] + 1.0)
     segs = len(bounds) - 1
-    per_seg = max(1, min(MAX_BLOCKS // segs, math.ceil(n / segs / rows_per_block)))
-    widths = [max((bounds[i + 1] - bounds[i]) / per_seg, 1e-9) for i in range(segs)]
-
-    def leaf(x: Column, i: int) -> Column:
-        inside = F.floor((x - F.lit(bounds[i])) / F.lit(widths[i]))
-        if i == 0:
-            inside = F.least(inside, F.lit(per_seg - 1))
-        elif i == segs - 1:
-            inside = F.greatest(inside, F.lit(0))
-        else:
-            inside = F.least(F.greatest(inside, F.lit(0)), F.lit(per_seg - 1))
-        return (F.lit(i * per_seg) + inside).cast("bigint")
+    per_seg = math.ceil(total / segs)
+    widths = [max((bounds[k + 1] - bounds[k]) / per_seg, 1e-9) for k in range(segs)]
+    origins = F.array(*[F.lit(b) for b in bounds[:-1]])
+    steps = F.array(*[F.lit(w) for w in widths])
 
-    def tree(x: Column, lo: int, hi: int) -> Column:
+    def segment(x: Column, lo: int, hi: int) -> Column:
         if hi - lo == 1:
-            return leaf(x, lo)
+            return F.lit(lo)
         mid = (lo + hi) // 2
-        return F.when(x < F.lit(bounds[mid]), tree(x, lo, mid)).otherwise(tree(x, mid, hi))
+        return F.when(x < F.lit(bounds[mid]), segment(x, lo, mid)).otherwise(segment(x, mid, hi))
+
+    def number(col: Column) -> Column:
+        x = col.cast("double")
+        k = segment(x, 0, segs)
+        inside = F.floor((x - F.get(origins, k)) / F.get(steps, k))
+        low = F.when(k == 0, inside).otherwise(F.greatest(inside, F.lit(0)))
+        clipped = F.when(k == segs - 1, low).otherwise(F.least(low, F.lit(per_seg - 1)))
+        return (k * F.lit(per_seg) + clipped).cast("bigint")
 
-    return lambda col: tree(col.cast("double"), 0, segs)
+    return number
 
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str], rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
