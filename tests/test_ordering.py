@@ -55,8 +55,8 @@ def test_big_key_crowded_in_time_is_still_split(spark):
     df = spark.createDataFrame(rows, "seq bigint, k string, v bigint")
     n_hot, hot = ordering.find_hot_keys(df, ["k"], rows_per_block=50, order_col="seq")
     assert n_hot == 1
-    plan = hot.first()
-    assert plan["_tw_b"][0] >= 1_000_000 and plan["_tw_b"][-1] < 1_000_300 and plan["_tw_ps"] >= 1
+    width = hot.first()["_tw_width"]
+    assert width <= 60
     got = {r.seq: r.running for r in ordering.running_aggregate(df, "v", "sum", ["seq"], ["k"],
                                                                  rows_per_block=50).collect()}
     assert [got[i] for i in range(1_000_000, 1_000_300, 50)] == list(range(1, 301, 50))

@@ -14,7 +14,6 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType
 
 DEFAULT_ROWS_PER_BLOCK = 1 << 20
 MAX_BLOCKS = 100_000
@@ -25,57 +24,28 @@ _AGGS = {"max": F.max, "sum": F.sum, "min": F.min}
 
 
 SEGMENTS = 16
-# Bound on a block's offset inside its segment, so far outliers cannot
-# overflow a 64-bit block number.
+# Bound on a block's offset from its origin, so far outliers cannot overflow
+# a 64-bit block number.
 _MAX_OFFSET = 1e15
 
 
-def _quantile_fractions(segs: int) -> list[float]:
-    return [0.001] + [k / segs for k in range(1, segs)] + [0.999]
-
-
-def _numbered(col: Column, bound, origin, step, per_seg, segs: int) -> Column:
-    """Block number of ``col`` given ``segs`` segments: ``bound(i)`` is the
-    i-th segment boundary, ``origin(k)``/``step(k)`` the start and block width
-    of segment ``k`` (all columns or literals)."""
-    x = col.cast("double")
-
-    def segment(lo: int, hi: int) -> Column:
-        if hi - lo == 1:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(x < bound(mid), segment(lo, mid)).otherwise(segment(mid, hi))
-
-    k = segment(0, segs)
-    offset = F.least(F.greatest((x - origin(k)) / step(k), F.lit(-_MAX_OFFSET)), F.lit(_MAX_OFFSET))
-    inside = F.floor(offset)
-    low = F.when(k == 0, inside).otherwise(F.greatest(inside, F.lit(0)))
-    clipped = F.when(k == segs - 1, low).otherwise(F.least(low, per_seg - 1))
-    return (k * per_seg + clipped).cast("bigint")
-
-
-def _segment_plan(bounds: list[float], total: int) -> tuple[list[float], int, list[float]]:
-    """Sorted boundaries, blocks per segment and per-segment block widths
-    for ``total`` blocks over the given quantiles."""
-    bounds = sorted(float(b) for b in bounds)
-    segs = len(bounds) - 1
-    per_seg = max(1, math.ceil(total / segs))
-    widths = [max((bounds[k + 1] - bounds[k]) / per_seg, 1.0) for k in range(segs)]
-    return bounds, per_seg, widths
+def _offset(x: Column, origin: Column, width: Column) -> Column:
+    return F.floor(F.least(F.greatest((x - origin) / width, F.lit(-_MAX_OFFSET)), F.lit(_MAX_OFFSET)))
 
 
 def block_index(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK):
     """A function mapping the order column to block numbers that hold about
     ``rows_per_block`` rows each, whatever the shape of its distribution.
 
-    One pass finds ``SEGMENTS`` approximate quantiles; each segment between
-    neighbouring quantiles holds about the same number of rows and is cut into
-    equal-width blocks.  A small tree of comparisons picks the segment, and
-    one formula with the segment's origin and width numbers the block, so the
-    expression stays small inside generated code.  Values below the 0.1 % or
-    above the 99.9 % quantile extend the outer segments into sparse blocks of
-    their own.  Block numbers never decrease along the order.  A frame that
-    fits in one block gets a constant.  Returns None for an empty frame.
+    One pass finds up to ``SEGMENTS`` approximate quantiles; each segment
+    between neighbouring quantiles holds about the same number of rows and is
+    cut into equal-width blocks.  A small tree of comparisons picks the
+    segment, and one formula with the segment's origin and width (taken from
+    literal arrays) numbers the block, so the expression stays small inside
+    generated code.  Values below the 0.1 % or above the 99.9 % quantile
+    extend the outer segments into sparse blocks of their own.  Block numbers
+    never decrease along the order.  A frame that fits in one block gets a
+    constant.  Returns None for an empty frame.
     """
     n = df.agg(F.count(F.lit(1))).first()[0]
     if not n:
@@ -84,13 +54,32 @@ def block_index(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROW
     if total <= 1:
         return lambda col: F.lit(0).cast("bigint")
     segs = min(SEGMENTS, total)
-    quantiles = F.percentile_approx(F.col(order_col).cast("double"),
-                                    F.array(*[F.lit(f) for f in _quantile_fractions(segs)]), 10_000)
-    bounds, per_seg, widths = _segment_plan(df.agg(quantiles).first()[0], total)
+    fractions = [0.001] + [k / segs for k in range(1, segs)] + [0.999]
+    quantiles = F.percentile_approx(F.col(order_col).cast("double"), F.array(*[F.lit(f) for f in fractions]), 10_000)
+    bounds = sorted(set(float(q) for q in df.agg(quantiles).first()[0]))
+    if len(bounds) == 1:
+        bounds.append(bounds[0] + 1.0)
+    segs = len(bounds) - 1
+    per_seg = math.ceil(total / segs)
+    widths = [max((bounds[k + 1] - bounds[k]) / per_seg, 1.0) for k in range(segs)]
     origins = F.array(*[F.lit(b) for b in bounds[:-1]])
     steps = F.array(*[F.lit(w) for w in widths])
-    return lambda col: _numbered(col, lambda i: F.lit(bounds[i]), lambda k: F.get(origins, k),
-                                 lambda k: F.get(steps, k), F.lit(per_seg), len(bounds) - 1)
+
+    def segment(x: Column, lo: int, hi: int) -> Column:
+        if hi - lo == 1:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(x < F.lit(bounds[mid]), segment(x, lo, mid)).otherwise(segment(x, mid, hi))
+
+    def number(col: Column) -> Column:
+        x = col.cast("double")
+        k = segment(x, 0, segs)
+        inside = _offset(x, F.get(origins, k), F.get(steps, k))
+        low = F.when(k == 0, inside).otherwise(F.greatest(inside, F.lit(0)))
+        clipped = F.when(k == segs - 1, low).otherwise(F.least(low, F.lit(per_seg - 1)))
+        return (k * F.lit(per_seg) + clipped).cast("bigint")
+
+    return number
 
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str], rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
@@ -100,10 +89,10 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], rows_per_block: int = DEFA
     small frame of them built from the collected list, so it is neither
     recomputed nor unbounded.
 
-    With ``order_col``, each big key also gets its own ``SEGMENTS``
-    approximate quantiles and block widths (``_tw_b``, ``_tw_w``, ``_tw_ps``),
-    so a key whose rows crowd into a short stretch of the order, or spread
-    unevenly, is still cut into blocks of about ``rows_per_block`` rows.  Chained running aggregates over the same
+    With ``order_col``, each big key also gets its own block origin and width
+    (``_tw_lo``, ``_tw_width``) from its own 0.1 %-99.9 % range, so a key whose
+    rows crowd into a short stretch of the order is still cut into blocks of
+    about ``rows_per_block`` rows.  Chained running aggregates over the same
     keys can share one answer through their ``hot_keys`` argument.
     """
     keys = list(keys)
@@ -115,19 +104,17 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], rows_per_block: int = DEFA
     hot = spark.createDataFrame(found, df.select(*keys).schema).withColumn("_tw_hot", F.lit(True))
     if order_col is None:
         return len(found), hot
-    quantiles = F.percentile_approx(F.col(order_col).cast("double"),
-                                    F.array(*[F.lit(f) for f in _quantile_fractions(SEGMENTS)]), 10_000)
+    quantiles = F.percentile_approx(F.col(order_col).cast("double"), F.array(F.lit(0.001), F.lit(0.999)), 1000)
     stats = (_join_hot(df, keys, hot).filter(F.col("_tw_hot"))
              .groupBy(*keys).agg(F.count(F.lit(1)).alias("_tw_n"), quantiles.alias("_tw_q"))
              .collect())
-    plans = []
+    widths = []
     for r in stats:
-        total = min(MAX_BLOCKS, max(1, math.ceil(r["_tw_n"] / rows_per_block)))
-        bounds, per_seg, widths = _segment_plan(r["_tw_q"], total)
-        plans.append(tuple(r[k] for k in keys) + (True, bounds, widths, per_seg))
-    schema = (df.select(*keys).schema.add("_tw_hot", BooleanType()).add("_tw_b", ArrayType(DoubleType()))
-              .add("_tw_w", ArrayType(DoubleType())).add("_tw_ps", LongType()))
-    return len(found), spark.createDataFrame(plans, schema)
+        lo, hi = float(r["_tw_q"][0]), float(r["_tw_q"][1])
+        blocks = min(MAX_BLOCKS, max(1, math.ceil(r["_tw_n"] / rows_per_block)))
+        widths.append(tuple(r[k] for k in keys) + (True, lo, float(max(1, math.ceil((hi - lo + 1) / blocks)))))
+    schema = df.select(*keys).schema.add("_tw_hot", "boolean").add("_tw_lo", "double").add("_tw_width", "double")
+    return len(found), spark.createDataFrame(widths, schema)
 
 
 def _join_hot(df: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
@@ -187,7 +174,7 @@ def running_aggregate(df: DataFrame, value: Column | str, how: str, order_by: Se
         plain = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, frame_end)
         return base.withColumn(out, agg(rv).over(plain)).drop(rv)
 
-    per_key = keys and hot is not None and "_tw_b" in hot.columns
+    per_key = keys and hot is not None and "_tw_width" in hot.columns
     index = width if callable(width) else None
     if not per_key and width is None:
         index = block_index(df, order_by[0], rows_per_block)
@@ -196,21 +183,19 @@ def running_aggregate(df: DataFrame, value: Column | str, how: str, order_by: Se
     if keys and hot is not None:
         base = _join_hot(base, keys, hot)
         if per_key:
-            cut = _numbered(F.col(order_by[0]), lambda i: F.get(F.col("_tw_b"), i),
-                            lambda k: F.get(F.col("_tw_b"), k), lambda k: F.get(F.col("_tw_w"), k),
-                            F.col("_tw_ps"), SEGMENTS)
+            cut = _offset(F.col(order_by[0]).cast("double"), F.col("_tw_lo"), F.col("_tw_width")).cast("bigint")
         elif index is not None:
             cut = index(F.col(order_by[0]))
         else:
-            cut = F.floor(F.col(order_by[0]).cast("double") / F.lit(width)).cast("bigint")
+            cut = _offset(F.col(order_by[0]).cast("double"), F.lit(0.0), F.lit(width)).cast("bigint")
         base = (base.withColumn(blk, F.when(F.col("_tw_hot"), cut).otherwise(F.lit(0).cast("bigint")))
-                    .drop("_tw_b", "_tw_w", "_tw_ps"))
+                    .drop("_tw_lo", "_tw_width"))
         split = base.filter(F.col("_tw_hot"))
     else:
         if index is not None:
             cut = index(F.col(order_by[0]))
         else:
-            cut = F.floor(F.col(order_by[0]).cast("double") / F.lit(width)).cast("bigint")
+            cut = _offset(F.col(order_by[0]).cast("double"), F.lit(0.0), F.lit(width)).cast("bigint")
         base = base.withColumn(blk, cut).withColumn("_tw_hot", F.lit(True))
         split = base
 
