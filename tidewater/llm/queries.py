@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tidewater.llm import benchmarks, bytepairs, hamming, hostrank, language, personal, piececounts
+from tidewater.llm import benchmarks, bytepairs, hamming, hostrank, language, neardup, personal, piececounts
 from tidewater.sources.tables import read_table
 
 URL_RULES = [hostrank.UrlRule("com/", "allow"), hostrank.UrlRule("example.com/en/", "block"),
@@ -65,3 +65,8 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest binary codes of every twentieth vector, among all vectors."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return hamming.top_k(vectors, vectors.filter(F.col("vec_id") % 20 == 0))
+
+
+def group_document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Components of documents whose sets of word pairs are at least 80 % similar."""
+    return neardup.group_near_duplicates(read_table(spark, tables_dir, "documents"), words=2)
