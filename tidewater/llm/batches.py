@@ -28,3 +28,29 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: int = 1,
 def texts_of(batch: pa.RecordBatch, column: int = 1) -> list[str]:
     """The slice's texts as Python strings, null as the empty text."""
     return [t or "" for t in batch.column(column).to_pylist()]
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Tables that hold all rows of their groups, from batches sorted by ``keys``."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        # The last group may go on in the next batch.
+        last = np.zeros(batch.num_rows, bool)
+        for key in keys:
+            column = batch.column(batch.schema.get_field_index(key)).to_numpy()
+            last |= column != column[-1]
+        changed = np.flatnonzero(last)
+        start = int(changed[-1]) + 1 if len(changed) else 0
+        if waiting and not start:
+            column_of = lambda b, k: b.column(b.schema.get_field_index(k))[0 if b is batch else b.num_rows - 1]
+            if any(column_of(batch, k) != column_of(waiting[-1], k) for k in keys):
+                yield pa.Table.from_batches(waiting).combine_chunks()
+                waiting = []
+        if start:
+            yield pa.Table.from_batches([*waiting, batch.slice(0, start)]).combine_chunks()
+            waiting = []
+        waiting.append(batch.slice(start))
+    if waiting:
+        yield pa.Table.from_batches(waiting).combine_chunks()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tidewater.llm import benchmarks, bytepairs, hamming, hostrank, language, neardup, personal, piececounts
+from tidewater.llm import benchmarks, bytepairs, hamming, hostrank, language, neardup, personal, piececounts, suffixes
 from tidewater.sources.tables import read_table
 
 URL_RULES = [hostrank.UrlRule("com/", "allow"), hostrank.UrlRule("example.com/en/", "block"),
@@ -70,3 +70,10 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of documents whose sets of word pairs are at least 80 % similar."""
     return neardup.group_near_duplicates(read_table(spark, tables_dir, "documents"), words=2)
+
+
+def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without 200-byte strings that occur again."""
+    found = suffixes.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
