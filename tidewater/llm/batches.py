@@ -7,9 +7,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, functions as F
 
 SLICE_BYTES = 8 << 20
 
+# Bits of the map of wanted keys; its size does not grow with the data.
+MAP_BITS = 1 << 24
+
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: int = 1,
                 limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -54,3 +58,28 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
         waiting.append(batch.slice(start))
     if waiting:
         yield pa.Table.from_batches(waiting).combine_chunks()
+
+
+def key_map(keys: DataFrame, column: str) -> np.ndarray:
+    """Bit map of the integers in a column; look up ``key % MAP_BITS``.
+
+    It may also hold keys that are not in the column, so what passes it needs
+    an exact join, but large rows that nobody asks for are not shuffled.
+    """
+    bits = np.zeros(MAP_BITS, bool)
+    places = keys.select(F.pmod(column, F.lit(MAP_BITS)).cast("int").alias("bit")).distinct().toArrow()
+    bits[places["bit"].to_numpy()] = True
+    return np.packbits(bits)
+
+
+def wanted_rows(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` is in ``keys``, filtered before they are shuffled."""
+    shared = rows.sparkSession.sparkContext.broadcast(key_map(keys, column))
+    place = rows.columns.index(column)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.unpackbits(shared.value).astype(bool)
+        for batch in batches:
+            yield batch.filter(pa.array(wanted[batch.column(place).to_numpy() % MAP_BITS]))
+
+    return rows.mapInArrow(scan, rows.schema).join(keys.select(column).distinct(), column, "left_semi")

@@ -19,15 +19,14 @@ are still apart.  Documents with equal sets are one node throughout.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window, functions as F
 
-from tidewater.llm.batches import text_slices
+from tidewater.llm.batches import text_slices, wanted_rows, whole_groups
 from tidewater.operators.graph import connect
 
 WORDS = 5
@@ -35,18 +34,17 @@ PERCENT = 80
 
 # Hashes in a sketch.  Two documents that are 80 % similar share fewer than
 # SHARED of them with a probability below 1 in 100,000.
-SKETCH = 32
-SHARED = 14
+SKETCH = 16
+SHARED = 5
+# From so many on, two documents are probably similar.
+PROBABLE = 12
 
-# Counters that tell common shingles from rare ones.
-COUNTERS = 1 << 16
+# Counters that tell common words from rare ones (by the top bits of their hashes).
+COUNTER_BITS = 18
 # Rows of one inverted list that are compared in one task.
-LIST_BLOCK = 2048
+LIST_BLOCK = 1024
 KNOWN_WORDS = 500_000
 
-ARROW_LISTS = pa.schema([*((c, pa.int64()) for c in ("value", "first", "second", "node", "n", "before", "place", "side", "label")),
-                         ("sketch", pa.binary())])
-
 
 class WordHashes(dict):
     """Remembers the 64-bit hashes of words."""
@@ -63,34 +61,49 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def shingle_set(text: bytes | None, words: int, known: WordHashes) -> np.ndarray:
-    """Sorted distinct hashes of the shingles of ``words`` words; a text with
-    fewer words is one shingle, one without words has none."""
+def word_hashes(text: bytes | None, known: WordHashes) -> np.ndarray:
+    """Hashes of the words between ASCII white space, A-Z lower-cased."""
     found = (text or b"").lower().split()
-    if not found:
-        return np.zeros(0, np.uint64)
-    hashes = np.fromiter(map(known.__getitem__, found), np.uint64, len(found))
-    size = min(words, len(found))
-    shingles = np.full(len(found) - size + 1, size, np.uint64)
+    return np.fromiter(map(known.__getitem__, found), np.uint64, len(found))
+
+
+def _shingles(hashes: np.ndarray, words: int) -> np.ndarray:
+    """Hash of each run of ``words`` words, or of all words if there are fewer."""
+    size = min(words, len(hashes))
+    count = len(hashes) - size + 1 if size else 0
+    shingles = np.full(count, size, np.uint64)
     for k in range(size):
-        shingles = shingles * np.uint64(0x9E3779B97F4A7C15) + hashes[k:len(found) - size + 1 + k]
-    return np.unique(mixed(shingles))
+        shingles = shingles * np.uint64(0x9E3779B97F4A7C15) + hashes[k:count + k]
+    return mixed(shingles)
+
+
+def shingle_set(text: bytes | None, words: int, known: WordHashes) -> np.ndarray:
+    """Sorted distinct hashes of a text's shingles; none without words."""
+    return np.unique(_shingles(word_hashes(text, known), words))
 
 
-def _node(shingles: np.ndarray) -> int:
+def node_of(shingles: np.ndarray) -> int:
     """Names a set: equal sets have equal nodes."""
     return xxhash.xxh64_intdigest(shingles.tobytes()) - (1 << 63)
 
 
-def _counter(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(48)).astype(np.int64)
+def _counter(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
 
+def retained(hashes: np.ndarray, words: int, rarity: np.ndarray, percent: int) -> np.ndarray:
+    """The smallest values, of which a set that is ``percent`` similar must have
+    at least one.
 
-def retained(shingles: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
-    """The smallest values, common shingles last, of which a set that is
-    ``percent`` similar must have at least one."""
-    values = (levels[_counter(shingles)] << np.uint64(57)) | (shingles >> np.uint64(7))
-    values.sort()
+    Above the shingle's hash stands a level: how often words as common as its
+    own are expected to meet.  Any order that is the same for all documents
+    gives right results; this one keeps unrelated documents apart.
+    """
+    size = min(words, len(hashes))
+    log_share = rarity[1:][_counter(hashes)]
+    met = rarity[0] + sum(log_share[k:len(hashes) - size + 1 + k] for k in range(size))
+    level = np.clip(np.round(3 * met + 60), 0, 127).astype(np.uint64)
+    values = np.unique((level << np.uint64(57)) | (_shingles(hashes, words) >> np.uint64(7)))
     return values[:len(values) - -(-percent * len(values) // 100) + 1]
 
 
@@ -105,48 +118,51 @@ def _sets(texts: DataFrame, words: int) -> DataFrame:
         for batch in text_slices(batches):
             sets = [shingle_set(t, words, known) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([_node(s) if len(s) else None for s in sets], pa.int64()),
+                [batch.column(0), pa.array([node_of(s) if len(s) else None for s in sets], pa.int64()),
                  pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([(s[:SKETCH] >> np.uint64(32)).astype(np.uint32).tobytes() for s in sets], pa.binary())],
+                 pa.array([(s[:SKETCH] >> np.uint64(32)).astype(np.uint32).tobytes() if len(s) >= SKETCH else b""
+                           for s in sets], pa.binary())],
                 ["id", "node", "n", "sketch"])
 
     return texts.mapInArrow(scan, "id long, node long, n long, sketch binary")
 
 
-def _levels(texts: DataFrame, words: int) -> np.ndarray:
-    """How common the shingles of each counter are, relative to the mean.
+def _rarity(texts: DataFrame) -> np.ndarray:
+    """Logarithms of the number of words and of each counter's share in it.
 
     Every task sends its counters, whose number is fixed.
     """
+    size = 1 << COUNTER_BITS
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, total = WordHashes(), np.zeros(COUNTERS, np.int64)
+        known, total = WordHashes(), np.zeros(size, np.int64)
         for batch in text_slices(batches):
-            for text in batch.column(1).to_pylist():
-                total += np.bincount(_counter(shingle_set(text, words, known)), minlength=COUNTERS)
+            hashes = np.concatenate([np.zeros(0, np.uint64), *(word_hashes(t, known) for t in batch.column(1).to_pylist())])
+            total += np.bincount(_counter(hashes), minlength=size)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
 
-    total = np.zeros(COUNTERS)
-    for row in texts.mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).collect():
-        total[row.counter] = row.n
-    share = total / max(total.mean(), 1)
-    return np.ceil(4 * np.log2(np.maximum(share, 1))).astype(np.uint64)
+    counters = texts.mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    total = np.ones(size)
+    total[counters["counter"].to_numpy()] = counters["n"].to_numpy()
+    return np.log2(np.concatenate(([total.sum()], total / total.sum())))
 
 
-def _postings(texts: DataFrame, words: int, levels: np.ndarray, percent: int) -> DataFrame:
+def _postings(texts: DataFrame, words: int, rarity: np.ndarray, percent: int) -> DataFrame:
     """(value, before, node, n, place): the retained values of every set."""
-    shared = texts.sparkSession.sparkContext.broadcast(levels)
+    shared = texts.sparkSession.sparkContext.broadcast(rarity)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, seen = WordHashes(), set()
         for batch in text_slices(batches):
             parts = [[np.zeros(0, np.int64)] for _ in range(5)]
             for text in batch.column(1).to_pylist():
-                shingles = shingle_set(text, words, known)
-                node = _node(shingles)
+                hashes = word_hashes(text, known)
+                shingles = np.unique(_shingles(hashes, words))
+                node = node_of(shingles)
                 if len(shingles) and node not in seen:
                     seen.add(node)
-                    values = retained(shingles, shared.value, percent).astype(np.int64)
+                    values = retained(hashes, words, shared.value, percent).view(np.int64)
                     size = len(values)
                     for part, column in zip(parts, (values, np.concatenate(([node], values[:-1])), np.full(size, node),
                                                     np.full(size, len(shingles)), np.arange(size))):
@@ -169,23 +185,51 @@ def shared_in_union(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 LIST_COLUMNS = ("node", "n", "before", "place", "side", "label", "sketch")
 
 
+def _near(rows: dict[str, np.ndarray], i: int | np.ndarray, j: slice | np.ndarray, percent: int) -> np.ndarray:
+    """Whether rows i and j of a list may be similar and have not met before.
+
+    What both have left from this value on must be enough for the similarity.
+    """
+    n, place, before = rows["n"], rows["place"], rows["before"]
+    left = np.minimum(n[i] - place[i], n[j] - place[j])
+    return ((100 + percent) * left >= percent * (n[i] + n[j])) & (before[i] != before[j])
+
+
+def _with_partners(lists: DataFrame, percent: int) -> DataFrame:
+    """Rows of ``lists`` (by value) without those that no other row may be similar to.
+
+    Lists too long for one comparison stay as they are.
+    """
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, ["value"]):
+            rows = {c: table[c].to_numpy() for c in table.column_names}
+            edges = [0, *(np.flatnonzero(np.diff(rows["value"])) + 1).tolist(), table.num_rows]
+            kept = np.ones(table.num_rows, bool)
+            for start, end in zip(edges, edges[1:]):
+                if end - start <= LIST_BLOCK:
+                    i = np.arange(start, end)
+                    kept[start:end] = _near(rows, i[:, None], i[None, :], percent).any(1)
+            yield from table.filter(pa.array(kept)).to_batches()
+
+    return lists.mapInArrow(scan, lists.schema)
+
+
 def _meetings(rows: dict[str, np.ndarray], percent: int, forest: bool) -> list[tuple[int, int]]:
     """Pairs of one list (or of two blocks of it) that may be similar, from its
     rows by place and node.
 
-    ``forest`` leaves out pairs whose ends other pairs connect already.
+    ``forest`` takes only pairs that are probably similar, and leaves out those
+    whose ends other pairs connect already.
     """
-    node, n, before, place, side, label, sketch = (rows[c] for c in LIST_COLUMNS)
-    rest, label, small = n - place, label.copy(), n < SKETCH
+    node, side, label, sketch = rows["node"], rows["side"], rows["label"].copy(), rows["sketch"]
+    small = ~sketch.any(1)
     found: list[tuple[int, int]] = []
     for i in range(len(node) - 1):
         later = slice(i + 1, None)
-        # What both have left must be enough for the similarity.
-        near = (100 + percent) * np.minimum(rest[i], rest[later]) >= percent * (n[i] + n[later])
-        near &= (before[later] != before[i]) & (label[later] != label[i]) & ((side[later] | side[i]) == 3)
+        near = _near(rows, i, later, percent) & (label[later] != label[i]) & ((side[later] | side[i]) == 3)
         j = np.flatnonzero(near) + i + 1
         if len(j):
-            alike = shared_in_union(np.broadcast_to(sketch[i], (len(j), SKETCH)), sketch[j]) >= SHARED
+            alike = shared_in_union(np.broadcast_to(sketch[i], (len(j), SKETCH)), sketch[j]) >= (PROBABLE if forest else SHARED)
             j = j[alike | small[j] | small[i]]
         if forest and len(j):
             j = j[np.unique(label[j], return_index=True)[1]]
@@ -194,29 +238,39 @@ def _meetings(rows: dict[str, np.ndarray], percent: int, forest: bool) -> list[t
     return found
 
 
-def _candidates(lists: DataFrame, sketches: DataFrame, labels: DataFrame | None, percent: int) -> DataFrame:
+def _met(postings: DataFrame) -> DataFrame:
+    """Rows of lists in which sets meet that have not met in the value before."""
+    in_list = Window.partitionBy("value")
+    ends = {"least": F.min("before").over(in_list), "most": F.max("before").over(in_list)}
+    return postings.withColumns(ends).filter("least <> most").drop(*ends)
+
+
+def _in_blocks(lists: DataFrame) -> DataFrame:
+    """Long lists cut into blocks, of which each pair is compared by itself."""
+    in_list = Window.partitionBy("value")
+    place = F.row_number().over(in_list.orderBy("n", "node")) - 1
+    lists = lists.withColumn("block", F.floor(place / LIST_BLOCK)).withColumn("blocks", F.max("block").over(in_list))
+    lists = lists.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks"))))
+    side = F.when(F.col("block") == F.col("other"), 3).when(F.col("block") < F.col("other"), 1).otherwise(2)
+    return lists.select("value", "before", "node", "n", "place", F.least("block", "other").alias("first"),
+                        F.greatest("block", "other").alias("second"), side.cast("long").alias("side"))
+
+
+def _candidates(lists: DataFrame, sketches: DataFrame | None, labels: DataFrame | None, percent: int) -> DataFrame:
     """Distinct pairs (a, b) of nodes that meet in a list and may be similar."""
     forest = labels is None
-    rows = lists.join(sketches.select("node", "sketch"), "node")
+    rows = lists.withColumn("sketch", F.lit(b"")) if sketches is None else lists.join(sketches, "node")
     rows = (rows.withColumn("label", F.col("node")) if forest else
             rows.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
     keys = ["value", "first", "second"]
     rows = rows.select(*keys, *LIST_COLUMNS).repartition(*keys).sortWithinPartitions(*keys, "place", "node")
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        left = None
-        for batch in chain(batches, [None]):  # a list may go on in the next batch
-            table = pa.Table.from_batches([pa.RecordBatch.from_arrays(b.columns, schema=ARROW_LISTS)
-                                           for b in (left, batch) if b is not None], ARROW_LISTS).combine_chunks()
-            if not table.num_rows:
-                continue
+        for table in whole_groups(batches, keys):
             columns = {c: table[c].to_numpy() for c in (*keys, *LIST_COLUMNS[:-1])}
             sketch = np.frombuffer(b"".join(s.ljust(4 * SKETCH, b"\0") for s in table["sketch"].to_pylist()), np.uint32)
             columns["sketch"] = sketch.reshape(-1, SKETCH)
-            starts = [0, *(np.flatnonzero(np.any([np.diff(columns[k]) != 0 for k in keys], axis=0)) + 1).tolist()]
-            if batch is None:
-                starts.append(table.num_rows)
-            left = table.slice(starts[-1]).to_batches()[0] if batch is not None else None
+            starts = [0, *(np.flatnonzero(np.any([np.diff(columns[k]) != 0 for k in keys], axis=0)) + 1).tolist(), table.num_rows]
             again = np.concatenate(([False], (np.diff(columns["node"]) == 0) & (np.diff(columns["value"]) == 0)))
             pairs: list[tuple[int, int]] = []
             for start, end in zip(starts, starts[1:]):
@@ -228,10 +282,9 @@ def _candidates(lists: DataFrame, sketches: DataFrame, labels: DataFrame | None,
     return rows.mapInArrow(meet, "a long, b long").distinct()
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, fetch: Callable[[DataFrame], DataFrame], words: int, percent: int) -> DataFrame:
     """The pairs whose whole shingle sets are at least ``percent`` similar."""
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
-    known = texts.join(asked.select("id", "node"), "id").select("node", "text").checkpoint()
+    known = fetch(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()).select("node", "text").checkpoint()
     rows = (pairs.join(known.withColumnsRenamed({"node": "a", "text": "text_a"}), "a")
                  .join(known.withColumnsRenamed({"node": "b", "text": "text_b"}), "b").select("a", "text_a", "b", "text_b"))
 
@@ -248,6 +301,23 @@ def _verified(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, words: int,
     return rows.mapInArrow(verify, "a long, b long")
 
 
+def linked_sets(lists: DataFrame, sketches: DataFrame | None, fetch: Callable[[DataFrame], DataFrame], words: int,
+                percent: int) -> DataFrame:
+    """(node, label) of the sets that are linked to another.
+
+    ``lists`` has (value, before, node, n, place), where similar sets have a
+    value in common; ``sketches`` has (node, sketch), and ``fetch`` returns a
+    text (node, text) for each of the nodes that it is given.
+    """
+    lists = _in_blocks(_with_partners(_met(lists), percent)).checkpoint()
+    pairs = _candidates(lists, sketches, None, percent).checkpoint()
+    links = _verified(pairs, fetch, words, percent).checkpoint()
+    labels = connect(links).withColumnsRenamed({"id": "node", "component": "label"})
+    rest = _candidates(lists, sketches, labels, percent).join(pairs, ["a", "b"], "left_anti").checkpoint()
+    links = links.unionByName(_verified(rest, fetch, words, percent)).checkpoint()
+    return connect(links).withColumnsRenamed({"id": "node", "component": "label"})
+
+
 def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """(id, n_shingles, component_id, kept) for every document.
@@ -262,25 +332,13 @@ def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PE
     texts = _texts(docs, id_col, text_col)
     sets = _sets(texts, words).checkpoint()
     nodes = sets.filter("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.any_value("sketch").alias("sketch")).checkpoint()
-    in_list = Window.partitionBy("value")
-    numbered = in_list.orderBy("n", "node")
-    lists = (_postings(texts, words, _levels(texts, words), percent)
-             .filter(100 * (F.col("n") - F.col("place")) >= percent * F.col("n"))
-             .withColumns({"least": F.min("before").over(in_list), "most": F.max("before").over(in_list)}).filter("least <> most")
-             .withColumn("block", F.floor((F.row_number().over(numbered) - 1) / LIST_BLOCK))
-             .withColumn("blocks", F.max("block").over(in_list)))
-    # Longer lists are cut into blocks, and each pair of blocks compared by itself.
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks")))
-    lists = (lists.withColumn("other", other)
-             .select("value", "before", "node", "n", "place", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
-                     F.when(F.col("block") == F.col("other"), 3).when(F.col("block") < F.col("other"), 1).otherwise(2).cast("long").alias("side"))
-             .checkpoint())
-    pairs = _candidates(lists, nodes, None, percent).checkpoint()
-    links = _verified(pairs, texts, nodes, words, percent).checkpoint()
-    labels = connect(links).withColumnsRenamed({"id": "node", "component": "label"})
-    rest = _candidates(lists, nodes, labels, percent).join(pairs, ["a", "b"], "left_anti").checkpoint()
-    links = links.unionByName(_verified(rest, texts, nodes, words, percent)).checkpoint()
-    labels = connect(links).withColumnsRenamed({"id": "node", "component": "label"})
+    postings = _postings(texts, words, _rarity(texts), percent).filter(100 * (F.col("n") - F.col("place")) >= percent * F.col("n"))
+
+    def fetch(asked: DataFrame) -> DataFrame:
+        ids = asked.join(nodes, "node").select("id", "node")
+        return wanted_rows(texts, ids, "id").join(ids, "id").dropDuplicates(["node"])
+
+    labels = linked_sets(postings, nodes.select("node", "sketch"), fetch, words, percent)
     member = nodes.select("node", "id").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     lowest = member.groupBy("label").agg(F.min("id").alias("component"))
     member = member.join(lowest, "label").select("node", "component")

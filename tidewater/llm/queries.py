@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tidewater.llm import benchmarks, bytepairs, hamming, hostrank, language, neardup, personal, piececounts, suffixes
+from tidewater.llm import benchmarks, bytepairs, hamming, hostrank, language, neardup, paragraphs, personal, piececounts, suffixes
 from tidewater.sources.tables import read_table
 
 URL_RULES = [hostrank.UrlRule("com/", "allow"), hostrank.UrlRule("example.com/en/", "block"),
@@ -77,3 +77,8 @@ def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = suffixes.remove_repeats(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_repeated_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every paragraph that occurs again, exactly or nearly, and which of them go."""
+    return paragraphs.find_repeated_paragraphs(read_table(spark, tables_dir, "documents"))

@@ -23,13 +23,11 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from tidewater.llm.batches import text_slices, whole_groups
+from tidewater.llm.batches import MAP_BITS, key_map, text_slices, whole_groups
 
 LENGTH = 200
 KEY = 40
 
-# Bits of the fixed-size map of anchors that the second scan looks up.
-MAP_BITS = 1 << 24
 # Strings that are verified at once.
 VERIFIED = 1 << 16
 
@@ -101,18 +99,10 @@ def _occurrences(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(scan, "anchor long, block long, doc long, first long, count long")
 
 
-def _mapped(anchors: DataFrame) -> np.ndarray:
-    """Fixed-size bit map of anchors; may also hold a few others."""
-    bits = np.zeros(MAP_BITS, bool)
-    places = anchors.select(F.pmod("anchor", F.lit(MAP_BITS)).cast("int").alias("bit")).distinct().toArrow()
-    bits[places["bit"].to_numpy()] = True
-    return np.packbits(bits)
-
-
 def _partly_repeated(texts: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
     """(doc, first, count): repeated starts within blocks that share only their
     anchor with others."""
-    shared = texts.sparkSession.sparkContext.broadcast(_mapped(anchors))
+    shared = texts.sparkSession.sparkContext.broadcast(key_map(anchors, "anchor"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, seen, wanted = PolynomialHashes(), set(), np.unpackbits(shared.value).astype(bool)
