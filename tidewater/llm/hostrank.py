@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 DAMPING = 0.85
 TOLERANCE = 1e-4
@@ -79,8 +79,8 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, toleran
     Hosts that nothing reaches are not returned.  Each round's scores are
     checkpointed.
     """
-    total = links.groupBy("source").agg(F.sum("links").alias("total"))
-    shares = links.join(total, "source").select("source", "target", (F.col("links") / F.col("total")).alias("share"))
+    total = F.sum("links").over(Window.partitionBy("source"))
+    shares = links.select("source", "target", (F.col("links") / total).alias("share"))
     weight = seeds.agg(F.sum("weight")).first()[0]
     if not weight:
         return seeds.select("host", F.col("weight").cast("double").alias("score")).limit(0)
@@ -118,10 +118,11 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], id_col: str = "page_id",
     against = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "links")
     trust = spread(links, votes.filter("allowed > 0").select("host", F.col("allowed").alias("weight")))
     distrust = spread(against, votes.filter("blocked > 0").select("host", F.col("blocked").alias("weight")))
-    hosts = (votes.select("host").join(trust.withColumnRenamed("score", "trust"), "host", "left")
-                  .join(distrust.withColumnRenamed("score", "distrust"), "host", "left").na.fill(0.0))
+    hosts = (trust.select("host", F.col("score").alias("trust"), F.lit(0.0).alias("distrust"))
+                  .unionByName(distrust.select("host", F.lit(0.0).alias("trust"), F.col("score").alias("distrust")))
+                  .groupBy(F.col("host").alias("site")).agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")))
     by_host = F.when(F.col("distrust") > block_above * F.col("trust"), "block").otherwise("allow")
-    return (judged.drop("html").join(hosts, "host", "left")
+    return (judged.drop("html").join(hosts, F.col("host") == F.col("site"), "left")
                   .select(F.col("id").alias(id_col), "host", "path", F.col("fit.rule").alias("rule"),
                           F.coalesce("fit.verdict", by_host).alias("verdict"),
                           F.coalesce("trust", F.lit(0.0)).alias("trust"),
