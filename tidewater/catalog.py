@@ -31,7 +31,7 @@ REPORT_LINES: dict[str, Callable[[DataFrame], Column]] = {
     "allowed_lateness_firings": _records,
     "long_word_feed": lambda df: F.col("line"),
     "short_word_running_counts": lambda df: F.format_string("(%s,%s,%s)", "stamp", "word", "running_count"),
-    "session_backfill": lambda df: F.format_string("%s,%s,%s", "key", "last_ts", "n"),
+    "session_backfill": lambda df: F.format_string("(%s,%s,%s)", "key", "last_ts", "n"),
 }
 
 JOBS: dict[str, Callable] = {

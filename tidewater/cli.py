@@ -16,6 +16,7 @@ or updating by key; rerunning a batch changes nothing.
 from __future__ import annotations
 
 import argparse
+import datetime
 import ast
 import os
 import sys
@@ -113,6 +114,9 @@ def _stream(args) -> None:
             row = {"event_seq": 1 << 62, "key": END_MARKER_KEY, "ts_ms": END_OF_INPUT_SECONDS * 1000, "weight": 0}
         else:
             row = {"seq": 1 << 62, "line": f"{END_MARKER_KEY},{END_OF_INPUT_SECONDS}"}
+        if "received_at" in stream.schema.fieldNames():
+            # Later than any arrival, so windows of arrival time close as well.
+            row["received_at"] = datetime.datetime(2200, 1, 1, tzinfo=datetime.timezone.utc)
         run_to_end(spark, build(stream), os.path.join(args.checkpoint, "query"), marker_dir, row, stream.schema,
                    sink, args.out)
     else:

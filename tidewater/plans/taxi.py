@@ -75,10 +75,18 @@ def require_fare_fields(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def checked_fares(spark: SparkSession, base_dir: str, on_error: str = "reject") -> DataFrame:
-    """The fare table with the driver id and total required: rows missing
-    either are rejected (``reject``), flagged (``report``), or stop the job
-    (``fail``)."""
-    return require_present(fare_rows(spark, base_dir), ["driver_id", "total_fare"], on_error)
+    """Fares that have both a driver id and a total, so reports never rest on
+    incomplete records.
+
+    ``require_fare_fields`` reports the others.  They are rejected, or stop the
+    job when ``on_error`` is ``fail``.
+    """
+    if on_error not in ("reject", "fail"):
+        raise ValueError(f"on_error is reject or fail, not {on_error}")
+    if on_error == "fail" and not require_fare_fields(spark, base_dir).isEmpty():
+        raise ValueError("fares without a driver id or a total")
+    return (fare_rows(spark, base_dir).filter((F.col("driver_id") != "") & (F.col("total_fare") != ""))
+            .select("line_id", "driver_id", "ride_id", "taxi_id", "payment_type", "total_fare", "total_amount"))
 
 
 def clean_payment_types(spark: SparkSession, base_dir: str, default: str = "UNKNOWN") -> DataFrame:
@@ -210,9 +218,9 @@ def fare_from_minutes_fit(spark: SparkSession, base_dir: str, max_minutes: int =
     stats = pairs.agg(F.count(F.lit(1)).alias("n"), F.covar_pop("x", "y").alias("cxy"),
                       F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"),
                       F.avg("x").alias("mx"), F.avg("y").alias("my"))
-    slope = F.col("cxy") / F.col("vx")
+    slope = F.try_divide("cxy", "vx")  # null when all rides take equally long
     return stats.select("n", (F.col("my") - slope * F.col("mx")).alias("intercept"), slope.alias("slope"),
-                        (F.col("cxy") * F.col("cxy") / (F.col("vx") * F.col("vy"))).alias("r2"))
+                        F.try_divide(F.col("cxy") * F.col("cxy"), F.col("vx") * F.col("vy")).alias("r2"))
 
 
 def approx_ride_minutes_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:

@@ -3,7 +3,6 @@ keep current by merging batches into them (insert or update by key)."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
@@ -19,19 +18,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def _versions(spark: SparkSession, path: str) -> list[int]:
     """Committed versions of a versioned table (folders ``v=<n>``).
 
-    A version's data files appear in its folder only when the write job
-    commits, so a folder with files is a complete version.
+    A write job puts ``_SUCCESS`` into its folder after all files are in place,
+    so a version without it is incomplete and never read.
     """
-    try:
-        files = spark.read.parquet(f"{path.rstrip('/')}/v=*").inputFiles()
-    except AnalysisException:
-        return []
-    found = set()
-    for f in files:
-        for part in f.split("/"):
-            if part.startswith("v=") and part[2:].isdigit():
-                found.add(int(part[2:]))
-    return sorted(found)
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/v=*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
+    names = [status.getPath().getParent().getName()[2:] for status in found or []]
+    return sorted(int(name) for name in names if name.isdigit())
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:

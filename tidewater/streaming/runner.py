@@ -24,12 +24,15 @@ def start(df: DataFrame, checkpoint: str, sink: str = "parquet", path: str | Non
 
 
 def run_available(df: DataFrame, checkpoint: str, sink: str = "parquet", path: str | None = None,
-                  output_mode: str = "append", query_name: str | None = None, timeout_s: int = 600) -> None:
+                  output_mode: str = "append", query_name: str | None = None, timeout_s: float | None = None) -> None:
     """Process everything available now, then stop; a later call resumes
-    from the checkpoint with only the new input."""
+    from the checkpoint with only the new input.  ``timeout_s`` bounds the
+    wait; without it a backlog takes as long as it needs."""
     q = start(df, checkpoint, sink, path, output_mode, available_now=True, query_name=query_name)
     try:
-        if not q.awaitTermination(timeout_s):
+        if timeout_s is None:
+            q.awaitTermination()
+        elif not q.awaitTermination(timeout_s):
             raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
     finally:
         q.stop()
@@ -38,7 +41,7 @@ def run_available(df: DataFrame, checkpoint: str, sink: str = "parquet", path: s
 
 
 def run_to_end(spark, df: DataFrame, checkpoint: str, marker_dir: str, marker_row: dict, schema,
-               sink: str = "parquet", path: str | None = None, timeout_s: int = 600) -> None:
+               sink: str = "parquet", path: str | None = None, timeout_s: float | None = None) -> None:
     """Backfill: process all available input, then write the end-of-input
     marker (see ``windows.close_at_end``) and run again so every open window
     or session is emitted."""
