@@ -45,6 +45,7 @@ JOBS: dict[str, Callable] = {
         events.org_value_window_tagging, events.line_quality_report, events.approx_arrival_delay_quantiles,
         events.hourly_lateness_report, readings.hourly_reading_breaches, taxi.driver_daily_activity,
         taxi.stray_fares,
+        readings.ingest_reading_lines, taxi.checked_fares,
         readings.keyed_threshold_alerts, readings.global_threshold_alerts, readings.running_reading_sum,
         readings.count_distinct_readings, readings.threshold_alert_summary, readings.approx_reading_quantiles,
         sessions.sessionize, sessions.session_sums, sessions.session_stats_by_key, sessions.dedupe_session_events,

@@ -19,6 +19,14 @@ def reading_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_key_values(raw).select("seq", "received_at", "key", "value", "malformed")
 
 
+def ingest_reading_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed readings, the input of all reading and alert jobs.
+
+    ``reading_lines_quarantine`` has the lines whose value is not an integer.
+    """
+    return reading_rows(spark, base_dir)
+
+
 def _seq_width(spark: SparkSession, base_dir: str):
     """Block numbering of the arrival order, from a one-column scan of the raw feed."""
     return block_index(read_table(spark, base_dir, "reading_lines").select("seq"), "seq")
