@@ -43,69 +43,6 @@ def test_threshold_streams_resume(spark, scratch_dir):
     assert normalize(sums.collect()) == normalize(readings.running_reading_sum(spark, base).collect())
 
 
-SHIFT = 1709510400  # a multiple of 3 s, so windows keep their alignment
-
-
-def _land_rows(spark, folder, rows, schema):
-    """Append each row as its own file, so every row is its own micro-batch.
-
-    The file source reads files in modification-time order; the files this
-    test writes get increasing times so arrival order is deterministic.
-    """
-    seen = set()
-    for i, r in enumerate(rows):
-        spark.createDataFrame([r], schema).coalesce(1).write.mode("append").parquet(folder)
-        new = [f for f in os.listdir(folder) if f.endswith(".parquet") and f not in seen]
-        for f in new:
-            os.utime(os.path.join(folder, f), (1_000_000 + i * 10, 1_000_000 + i * 10))
-        seen.update(new)
-
-
-def test_event_time_windows_stream_trace(spark, scratch_dir):
-    from tests.tables import at
-    from tidewater.streaming.runner import run_to_end
-    from tidewater.streaming.windows import END_MARKER_KEY, END_OF_INPUT_SECONDS, event_time_windows, with_end_marker
-    inbox, marker = os.path.join(scratch_dir, "inbox"), os.path.join(scratch_dir, "marker")
-    trace = [(i + 1, at(i), f"A,{SHIFT + v}") for i, v in enumerate([1, 7, 2, 8, 0, 11])]
-    _land_rows(spark, inbox, trace, LINE_FEED)
-    stream = spark.readStream.schema(LINE_FEED).option("maxFilesPerTrigger", 1).parquet(inbox)
-    stream = with_end_marker(spark, stream, marker)
-    out = os.path.join(scratch_dir, "out")
-    end_row = {"seq": 1 << 62, "received_at": at(0), "line": f"{END_MARKER_KEY},{END_OF_INPUT_SECONDS}"}
-    run_to_end(spark, event_time_windows(parse_key_values(stream)), os.path.join(scratch_dir, "ck"), marker,
-               end_row, stream.schema, "parquet", out)
-    got = [r.records for r in spark.read.parquet(out).orderBy("window_start").collect()]
-    def rec(v):
-        return f"(A,{SHIFT + v})"
-
-    # Spark drops a late row only once the watermark of the batch before has
-    # passed its window, so (A,0) right after (A,8) still joins [0, 3); the
-    # batch job applies the per-record rule and drops it.
-    assert got == [rec(1) + rec(2) + rec(0), rec(7) + rec(8), rec(11)]
-
-
-def test_allowed_lateness_stream_trace(spark, scratch_dir):
-    from tests.tables import at
-    from tidewater.streaming.runner import run_to_end
-    from tidewater.streaming.windows import END_MARKER_KEY, END_OF_INPUT_SECONDS, allowed_lateness_firings, with_end_marker
-    inbox, marker = os.path.join(scratch_dir, "inbox"), os.path.join(scratch_dir, "marker")
-    trace = [(i + 1, at(i), f"A,{SHIFT + v}") for i, v in enumerate([1, 7, 2, 3, 3, 4])]
-    _land_rows(spark, inbox, trace, LINE_FEED)
-    stream = with_end_marker(spark, spark.readStream.schema(LINE_FEED).option("maxFilesPerTrigger", 1).parquet(inbox),
-                             marker)
-    out = os.path.join(scratch_dir, "out")
-    end_row = {"seq": 1 << 62, "received_at": at(0), "line": f"{END_MARKER_KEY},{END_OF_INPUT_SECONDS}"}
-    run_to_end(spark, allowed_lateness_firings(parse_key_values(stream)), os.path.join(scratch_dir, "ck"), marker,
-               end_row, stream.schema, "parquet", out)
-    got = sorted((r.fired_by, r.kind, r.records) for r in spark.read.parquet(out).collect())
-
-    def rec(v):
-        return f"(A,{SHIFT + v})"
-
-    assert got == [(1, "on_time", rec(1)), (2, "on_time", rec(7)), (4, "late", rec(3)),
-                   (5, "late", rec(3) * 2), (6, "late", rec(3) * 2 + rec(4))]
-
-
 def test_burst_monitor_stream_matches_batch(spark, scratch_dir):
     from tests.tables import at, write_tables
     from tidewater.operators.activity import parse_activity
@@ -199,25 +136,6 @@ def test_short_word_running_counts_stream_resumes(spark, scratch_dir):
     assert normalize(got.collect()) == normalize(words.short_word_running_counts(spark, base).collect())
 
 
-def test_session_stream_example(spark, scratch_dir):
-    from tidewater.sources.lines import SESSION_EVENTS
-    from tidewater.streaming.runner import run_to_end
-    from tidewater.streaming.windows import END_MARKER_KEY, END_OF_INPUT_SECONDS, sessions, with_end_marker
-    base_ms = SHIFT * 1000
-    events = [("a", 1), ("b", 1), ("b", 3), ("b", 5), ("c", 6), ("a", 10), ("c", 11)]
-    inbox, marker = os.path.join(scratch_dir, "inbox"), os.path.join(scratch_dir, "marker")
-    _land_rows(spark, inbox, [(i + 1, k, base_ms + t, 1) for i, (k, t) in enumerate(events)], SESSION_EVENTS)
-    stream = with_end_marker(spark, spark.readStream.schema(SESSION_EVENTS).option("maxFilesPerTrigger", 1)
-                             .parquet(inbox), marker)
-    out = os.path.join(scratch_dir, "out")
-    end_row = {"event_seq": 1 << 62, "key": END_MARKER_KEY, "ts_ms": END_OF_INPUT_SECONDS * 1000, "weight": 0}
-    run_to_end(spark, sessions(stream), os.path.join(scratch_dir, "ck"), marker, end_row, stream.schema, "parquet", out)
-    got = sorted((r.key, r.session_start - base_ms, r.session_end - base_ms, r.last_ts - base_ms, r.n)
-                 for r in spark.read.parquet(out).collect())
-    assert got == [("a", 1, 4, 1, 1), ("a", 10, 13, 10, 1), ("b", 1, 8, 5, 3), ("c", 6, 9, 6, 1),
-                   ("c", 11, 14, 11, 1)]
-
-
 def test_arrival_time_window_stream_matches_batch(spark, scratch_dir):
     from tidewater.plans import events
     from tidewater.streaming.windows import arrival_time_windows

@@ -2,7 +2,7 @@
 
     python -m tidewater.cli list
     python -m tidewater.cli run JOB --tables DIR [--out PATH] [--lines] [--quarantine PATH] [--param K=V ...]
-    python -m tidewater.cli stream JOB --input DIR --checkpoint DIR --out PATH [--end-of-input]
+    python -m tidewater.cli stream JOB --input DIR --checkpoint DIR --out PATH [--end-of-input] [--param K=V ...]
     python -m tidewater.cli merge drivers|orgs --tables DIR --table PATH [--file NAME] [--from-line N --to-line M]
 
 ``run`` writes the result as parquet (or as report lines with ``--lines``;
@@ -63,64 +63,70 @@ def _stream(args) -> None:
     from pyspark.sql import functions as F
 
     from tidewater.operators.activity import stale_records
-    from tidewater.streaming import alerts, monitors, windows, words
-    from tidewater.streaming.runner import run_available, run_to_end
+    from tidewater.streaming import alerts, monitors, replay, windows, words
+    from tidewater.streaming.runner import run_available
 
     spark = build_session(f"tidewater-stream-{args.job}")
     feeds = {
-        "keyed_threshold_alerts": (src.LINE_FEED, lambda s: alerts.keyed_threshold_alerts(parse_key_values(s))),
-        "global_threshold_alerts": (src.LINE_FEED, lambda s: alerts.global_threshold_alerts(parse_key_values(s))),
-        "running_reading_sum": (src.LINE_FEED, lambda s: alerts.running_sum(parse_key_values(s))),
-        "bounded_disorder_windows": (src.LINE_FEED, lambda s: windows.event_time_windows(parse_key_values(s))),
+        "keyed_threshold_alerts": (src.LINE_FEED, lambda s, **p: alerts.keyed_threshold_alerts(parse_key_values(s), **p)),
+        "global_threshold_alerts": (src.LINE_FEED, lambda s, **p: alerts.global_threshold_alerts(parse_key_values(s), **p)),
+        "running_reading_sum": (src.LINE_FEED, lambda s, **p: alerts.running_sum(parse_key_values(s), **p)),
+        "bounded_disorder_windows": (src.LINE_FEED, lambda s, **p: replay.bounded_disorder_windows(parse_key_values(s), **p)),
         "processing_time_windows": (src.LINE_FEED,
-                                    lambda s: windows.arrival_time_windows(parse_key_values(s))),
-        "org_value_window_tagging": (src.LINE_FEED, lambda s: with_window(
+                                    lambda s, **p: windows.arrival_time_windows(parse_key_values(s), **p)),
+        "org_value_window_tagging": (src.LINE_FEED, lambda s, **p: with_window(
             parse_values(s).filter("status = 'accepted'"), "received_at", 10_000_000).select(
             "seq", "key", "value", "window_start", "window_end")),
         "allowed_lateness_firings": (src.LINE_FEED,
-                                     lambda s: windows.allowed_lateness_firings(parse_key_values(s))),
+                                     lambda s, **p: replay.allowed_lateness_firings(parse_key_values(s), **p)),
         "windowed_word_counts": (src.TEXT_LINES, windows.windowed_word_counts),
         "short_word_running_counts": (src.TEXT_LINES, words.short_word_running_counts),
         "long_word_feed": (src.TEXT_LINES, words.long_word_feed),
-        "parse_event_lines": (src.LINE_FEED, lambda s: parse_key_values(s).select(
+        "parse_event_lines": (src.LINE_FEED, lambda s, **p: parse_key_values(s).select(
             "seq", "received_at", "key", "value", "malformed")),
-        "stale_activity_records": (src.ACTIVITY_LINES, lambda s: stale_records(
+        "stale_activity_records": (src.ACTIVITY_LINES, lambda s, **p: stale_records(
             parse_activity(s).filter("accepted")).select("line_id", "org_id", "updated_at", "idle_seconds")),
-        "session_backfill": (src.SESSION_EVENTS, windows.sessions),
+        "session_backfill": (src.SESSION_EVENTS, replay.session_backfill),
         "org_burst_alerts": (src.ACTIVITY_LINES,
-                             lambda s: monitors.burst_monitor(parse_activity(s).filter("accepted"))),
+                             lambda s, **p: monitors.burst_monitor(parse_activity(s).filter("accepted"), **p)),
         "inactive_orgs_live": (src.ACTIVITY_LINES,
-                               lambda s: monitors.inactivity_monitor(parse_activity(s).filter("accepted"))),
+                               lambda s, **p: monitors.inactivity_monitor(parse_activity(s).filter("accepted"), **p)),
     }
     if args.job not in feeds:
         sys.exit(f"no streaming form for {args.job}; streams: {', '.join(sorted(feeds))}")
     schema, job = feeds[args.job]
     sink = "text" if args.lines else "parquet"
 
-    def build(frame):
-        result = job(frame)
+    def render(result):
         if args.lines and args.job in catalog.REPORT_LINES:
             return catalog.report_lines(args.job, result).select(F.col("line").alias("value"))
         if args.lines:
             return result.select(F.to_json(F.struct(*result.columns)).alias("value"))
         return result
 
-    stream = src.line_stream(spark, args.input, schema)
+    def run(frame):
+        built = job(frame, **_params(args.param))
+        if isinstance(built, tuple):
+            replay.run_replay(*built, args.checkpoint, args.out, sink, render)
+        else:
+            run_available(render(built), os.path.join(args.checkpoint, "query"), sink, args.out)
+
+    stream = src.line_stream(spark, args.input, schema, max_files_per_trigger=args.files_per_batch)
+    # Always a source of the query, since a checkpoint's sources cannot change later.
+    marker_dir = os.path.join(args.checkpoint, "end_of_input")
+    stream = windows.with_end_marker(spark, stream, marker_dir)
+    run(stream)
     if args.end_of_input:
-        from tidewater.streaming.windows import END_MARKER_KEY, END_OF_INPUT_SECONDS, with_end_marker
-        marker_dir = os.path.join(args.checkpoint, "end_of_input")
-        stream = with_end_marker(spark, stream, marker_dir)
+        key, seconds = windows.END_MARKER_KEY, windows.END_OF_INPUT_SECONDS
         if args.job == "session_backfill":
-            row = {"event_seq": 1 << 62, "key": END_MARKER_KEY, "ts_ms": END_OF_INPUT_SECONDS * 1000, "weight": 0}
+            row = {"event_seq": 1 << 62, "key": key, "ts_ms": seconds * 1000, "weight": 0}
         else:
-            row = {"seq": 1 << 62, "line": f"{END_MARKER_KEY},{END_OF_INPUT_SECONDS}"}
-        if "received_at" in stream.schema.fieldNames():
             # Later than any arrival, so windows of arrival time close as well.
-            row["received_at"] = datetime.datetime(2200, 1, 1, tzinfo=datetime.timezone.utc)
-        run_to_end(spark, build(stream), os.path.join(args.checkpoint, "query"), marker_dir, row, stream.schema,
-                   sink, args.out)
-    else:
-        run_available(build(stream), os.path.join(args.checkpoint, "query"), sink, args.out)
+            row = {"seq": 1 << 62, "line": f"{key},{seconds}",
+                   "received_at": datetime.datetime(2200, 1, 1, tzinfo=datetime.timezone.utc)}
+        windows.close_at_end(spark, stream.schema, marker_dir, row)
+        run(stream)  # moves the watermark
+        run(stream)  # Spark's own windows close in the run after that
 
 
 def _merge(args) -> None:
@@ -164,6 +170,8 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--out", required=True)
     stream.add_argument("--end-of-input", action="store_true", help="close all windows when input ends")
+    stream.add_argument("--param", action="append", help="job parameter as NAME=VALUE")
+    stream.add_argument("--files-per-batch", type=int, help="read at most so many new files at once")
     stream.add_argument("--lines", action="store_true", help="write report lines as text instead of parquet")
     merge = sub.add_parser("merge", help="merge a batch into a stored driver or organisation table")
     merge.add_argument("target", choices=["drivers", "orgs"])

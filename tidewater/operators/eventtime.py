@@ -30,20 +30,23 @@ ONE_MS = 1_000
 
 def with_watermark(df: DataFrame, event_us: str, delay_us: int, order_by: Sequence[str] = ("seq",),
                    out: str = "watermark_us", rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-                   width=None) -> DataFrame:
+                   width=None, seen_us: int | None = None) -> DataFrame:
     """Add ``out``: greatest ``event_us`` over strictly earlier rows minus
     ``delay_us`` (null for the first row).  It never decreases along the order.
+    ``seen_us`` is the greatest event time before all rows of ``df``, if any.
     ``width`` is a block numbering of the order column (see ``ordering.block_index``)."""
     r = running_aggregate(df, event_us, "max", order_by, inclusive=False, out="_tw_prev_max",
                           rows_per_block=rows_per_block, width=width)
-    return r.withColumn(out, F.col("_tw_prev_max") - F.lit(delay_us)).drop("_tw_prev_max")
+    greatest = F.greatest("_tw_prev_max", F.lit(seen_us).cast("bigint"))
+    return r.withColumn(out, greatest - F.lit(delay_us)).drop("_tw_prev_max")
 
 
 def classify_lateness(df: DataFrame, event_us: str, size_us: int, delay_us: int, lateness_us: int,
                       order_by: Sequence[str] = ("seq",), rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-                      width=None) -> DataFrame:
+                      width=None, seen_us: int | None = None) -> DataFrame:
     """Add ``window_start_us``, ``window_end_us``, ``watermark_us`` and ``status``."""
-    d = with_watermark(df, event_us, delay_us, order_by, rows_per_block=rows_per_block, width=width)
+    d = with_watermark(df, event_us, delay_us, order_by, rows_per_block=rows_per_block, width=width,
+                       seen_us=seen_us)
     start = floor_micros(F.col(event_us), size_us)
     d = d.withColumn("window_start_us", start).withColumn("window_end_us", start + F.lit(size_us))
     last = F.col("window_end_us") - F.lit(ONE_MS)

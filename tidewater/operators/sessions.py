@@ -128,33 +128,50 @@ def _replay(gap: int):
     return replay
 
 
-def backfill_sessions(df: DataFrame, key: str = "key", ts: str = "ts_ms", seq: str = "event_seq", gap: int = 3,
-                      delay: int = 1, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
-    """Replay stored events in arrival order through an event-time session
-    job whose watermark trails the greatest event time seen by ``delay``,
-    closing every session at the end of input.
-
-    Unlike ``sessionize``, a late row can be dropped and a closed session is
-    final, so arrival order matters.  The watermark is a global running
-    maximum (block-wise).  A key's state is empty whenever all its earlier
-    rows are behind the watermark; those points cut the key's rows into
-    independent segments, and each segment is replayed on its own, so a busy
-    key is spread over many tasks.
-    """
+def arrival_watermarks(df: DataFrame, key: str = "key", ts: str = "ts_ms", seq: str = "event_seq", delay: int = 1,
+                       seen: int | None = None, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """(event_seq, key, ts_ms, watermark) of the rows with a time: the greatest
+    time of all earlier rows minus ``delay``.  ``seen`` is the greatest time
+    before all rows of ``df``, if any."""
     d = df.filter(F.col(ts).isNotNull()).select(F.col(seq).alias("event_seq"), F.col(key).alias("key"),
                                                   F.col(ts).alias("ts_ms"))
+    d = running_aggregate(d, "ts_ms", "max", ["event_seq"], inclusive=False, out="_tw_gmax",
+                          width=block_index(d, "event_seq", rows_per_block), rows_per_block=rows_per_block)
+    greatest = F.greatest("_tw_gmax", F.lit(seen).cast("bigint"))
+    return d.withColumn("watermark", greatest - F.lit(delay)).drop("_tw_gmax")
+
+
+def independent_segments(d: DataFrame, gap: int = 3, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """Add ``segment`` to rows with watermarks.  A key's state is empty whenever
+    all its earlier rows are behind the watermark; those points cut its rows."""
     width = block_index(d, "event_seq", rows_per_block)
     hot = find_hot_keys(d, ["key"], rows_per_block, order_col="event_seq")
-    d = running_aggregate(d, "ts_ms", "max", ["event_seq"], inclusive=False, out="_tw_gmax", width=width,
-                          rows_per_block=rows_per_block)
-    d = d.withColumn("watermark", F.col("_tw_gmax") - F.lit(delay)).drop("_tw_gmax")
     d = running_aggregate(d, "ts_ms", "max", ["event_seq"], ["key"], inclusive=False, out="_tw_kmax", width=width,
                           rows_per_block=rows_per_block, hot_keys=hot)
     cut = F.col("_tw_kmax").isNull() | (F.col("_tw_kmax") + F.lit(gap - 1) <= F.col("watermark"))
     d = d.withColumn("_tw_cut", F.coalesce(cut, F.lit(False)).cast("bigint"))
-    d = running_aggregate(d, "_tw_cut", "sum", ["event_seq"], ["key"], out="segment", width=width,
-                          rows_per_block=rows_per_block, hot_keys=hot)
+    return running_aggregate(d, "_tw_cut", "sum", ["event_seq"], ["key"], out="segment", width=width,
+                             rows_per_block=rows_per_block, hot_keys=hot)
+
+
+def replay_segments(d: DataFrame, gap: int = 3) -> DataFrame:
+    """Sessions of each segment, from its rows in arrival order."""
     return (d.select("key", "segment", "event_seq", "ts_ms", "watermark")
              .repartition("key", "segment")
              .sortWithinPartitions("key", "segment", "event_seq")
              .mapInPandas(_replay(gap), BACKFILL_SCHEMA))
+
+
+def backfill_sessions(df: DataFrame, key: str = "key", ts: str = "ts_ms", seq: str = "event_seq", gap: int = 3,
+                      delay: int = 1, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """Replay stored events in arrival order through an event-time session
+    job whose watermark trails the greatest event time seen by ``delay``,
+    closing every session at the end of input.
+
+    Unlike ``sessionize``, a late row can be dropped and a closed session is
+    final, so arrival order matters.  The watermark is a global running
+    maximum (block-wise), and each independent segment of a key is replayed on
+    its own, so a busy key is spread over many tasks.
+    """
+    d = arrival_watermarks(df, key, ts, seq, delay, rows_per_block=rows_per_block)
+    return replay_segments(independent_segments(d, gap, rows_per_block), gap)

@@ -38,18 +38,3 @@ def run_available(df: DataFrame, checkpoint: str, sink: str = "parquet", path: s
         q.stop()
     if q.exception():
         raise q.exception()
-
-
-def run_to_end(spark, df: DataFrame, checkpoint: str, marker_dir: str, marker_row: dict, schema,
-               sink: str = "parquet", path: str | None = None, timeout_s: float | None = None) -> None:
-    """Backfill: process all available input, then write the end-of-input
-    marker (see ``windows.close_at_end``) and run again so every open window
-    or session is emitted."""
-    from tidewater.streaming.windows import close_at_end
-
-    run_available(df, checkpoint, sink, path, timeout_s=timeout_s)
-    close_at_end(spark, schema, marker_dir, marker_row)
-    # The first run moves the watermark past the marker; the second runs the
-    # no-data batch that emits what the new watermark closed.
-    run_available(df, checkpoint, sink, path, timeout_s=timeout_s)
-    run_available(df, checkpoint, sink, path, timeout_s=timeout_s)

@@ -1,16 +1,13 @@
-"""Event-time and arrival-time windows on streams.
+"""Arrival-time windows on streams, and the marker that ends a stream's input.
 
-Spark's watermark advances once per micro-batch, from the greatest event
-time seen minus the delay; windows are emitted once, in append mode, when
-the watermark passes their end.  The batch jobs in ``tidewater.plans``
-apply the per-record rule exactly; with one record per micro-batch the two
-agree.
+Arrival time only moves forward, so Spark's watermark fits these windows: each
+is written once, when the clock has passed its end.  Event-time windows and
+sessions are in ``replay``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidewater.functions.render import tuple_text
 from tidewater.functions.text import lower_words
@@ -25,19 +22,6 @@ END_OF_INPUT_SECONDS = 7_258_118_400
 END_MARKER_KEY = "\u0000end-of-input"
 
 
-def event_time_windows(parsed: DataFrame, size: str = "3 seconds", delay: str = "5 seconds") -> DataFrame:
-    """Per key and epoch-aligned window of the event time (``value`` epoch
-    seconds): n and the on-time records '(key,value)' in arrival order,
-    emitted when the watermark passes the window end."""
-    d = (parsed.withColumn("event_time", F.timestamp_seconds("value"))
-               .withWatermark("event_time", delay)
-               .withColumn("_tw_rec", tuple_text("key", "value")))
-    agg = (d.groupBy("key", F.window("event_time", size).alias("w"))
-             .agg(F.count(F.lit(1)).alias("n"), ordered_records("seq", "_tw_rec").alias("records")))
-    return agg.select("key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "n", "records")
-
-
 def windowed_word_counts(text_lines: DataFrame, size: str = "3 seconds", delay: str = "0 seconds") -> DataFrame:
     """Per-word counts in each window of arrival time, each window written
     once when it closes."""
@@ -48,27 +32,14 @@ def windowed_word_counts(text_lines: DataFrame, size: str = "3 seconds", delay:
                       "frequency")
 
 
-def sessions(events: DataFrame, gap_ms: int = 3, delay_ms: int = 1) -> DataFrame:
-    """Event-time sessions per key: key, session_start, session_end (epoch
-    ms), last_ts (time of the latest arrival) and n."""
-    d = (events.filter(F.col("ts_ms").isNotNull())
-               .withColumn("event_time", F.timestamp_millis("ts_ms"))
-               .withWatermark("event_time", f"{delay_ms} milliseconds"))
-    agg = (d.groupBy("key", F.session_window("event_time", f"{gap_ms} milliseconds").alias("s"))
-             .agg(F.min("ts_ms").alias("session_start"), F.max("ts_ms").alias("_tw_last"),
-                  F.max_by("ts_ms", "event_seq").alias("last_ts"), F.count(F.lit(1)).alias("n")))
-    return agg.select("key", "session_start", (F.col("_tw_last") + F.lit(gap_ms)).alias("session_end"),
-                      "last_ts", "n")
-
-
 def with_end_marker(spark: SparkSession, stream: DataFrame, marker_dir: str) -> DataFrame:
     """Union ``stream`` with a stream of end-of-input markers read from
     ``marker_dir``; see ``close_at_end``.
 
-    The folder is created here through Spark (so it may live on any shared
-    file system) and must not exist yet.
+    The folder is created here if it is missing, through Spark, so that it may
+    live on any shared file system.
     """
-    spark.createDataFrame([], stream.schema).write.mode("errorifexists").parquet(marker_dir)
+    spark.createDataFrame([], stream.schema).write.mode("ignore").parquet(marker_dir)
     return stream.unionByName(spark.readStream.schema(stream.schema).parquet(marker_dir))
 
 
@@ -82,88 +53,6 @@ def close_at_end(spark: SparkSession, schema, marker_dir: str, row: dict) -> Non
     spark.createDataFrame([values], schema).write.mode("append").parquet(marker_dir)
 
 
-FIRING_SCHEMA = ("key string, window_start_ms bigint, kind string, fired_by bigint, "
-                 "n bigint, records string")
-
-
-def allowed_lateness_firings(parsed: DataFrame, size: str = "3 seconds", delay: str = "0 seconds",
-                             lateness: str = "4 seconds") -> DataFrame:
-    """Windows with allowed lateness on a stream: each key and window fires
-    once when the watermark passes its end, with its on-time records, and
-    again for every late record, with everything so far.
-
-    Spark's own watermark runs ``lateness + size`` behind the rule's, so
-    Spark never discards a record whose window is still alive; the state
-    function adds that back and applies the rule.  State per window lives
-    until the watermark passes its end plus the lateness.
-    """
-    from tidewater.functions.timefmt import parse_interval
-
-    size_ms = parse_interval(size) // 1000
-    delay_ms = parse_interval(delay) // 1000
-    late_ms = parse_interval(lateness) // 1000
-    headroom = late_ms + size_ms
-
-    def step(group, batches, state):
-        import pandas as pd
-
-        key, start_ms = group[0], int(group[1])
-        end_ms = start_ms + size_ms
-        if state.exists:
-            on_recs, on_last, late_recs, fired = state.get
-            on_recs, late_recs = list(on_recs), list(late_recs)
-        else:
-            on_recs, on_last, late_recs, fired = [], None, [], False
-        out = []
-
-        def fire_on_time():
-            out.append((key, start_ms, "on_time", int(on_last), len(on_recs), "".join(on_recs)))
-
-        wm = state.getCurrentWatermarkMs()
-        rule_wm = wm + headroom if wm > 0 else None
-        if state.hasTimedOut:
-            if not fired and on_recs:
-                fire_on_time()
-                fired = True
-        else:
-            pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq")
-            for seq, rec in zip(pdf["seq"].tolist(), pdf["rec"].tolist()):
-                if rule_wm is None or rule_wm < end_ms - 1:
-                    on_recs.append(rec)
-                    on_last = seq
-                elif rule_wm < end_ms - 1 + late_ms:
-                    if not fired and on_recs:
-                        fire_on_time()
-                    fired = True
-                    late_recs.append(rec)
-                    out.append((key, start_ms, "late", int(seq), len(on_recs) + len(late_recs),
-                                "".join(on_recs + late_recs)))
-        cleanup = end_ms - 1 + late_ms - headroom
-        if fired and wm >= cleanup:
-            state.remove()
-        else:
-            state.update((on_recs, on_last, late_recs, fired))
-            target = (end_ms - 1 - headroom) if not fired else cleanup
-            state.setTimeoutTimestamp(max(target, wm + 1))
-        if out:
-            return iter([pd.DataFrame(out, columns=["key", "window_start_ms", "kind", "fired_by", "n", "records"])])
-        return iter([])
-
-    d = (parsed.withColumn("event_time", F.timestamp_seconds("value"))
-               .withWatermark("event_time", f"{delay_ms + headroom} milliseconds")
-               .withColumn("rec", tuple_text("key", "value"))
-               .withColumn("window_start_ms",
-                           (F.floor(F.col("value") * 1000 / size_ms) * size_ms).cast("bigint")))
-    fired = (d.select("key", "window_start_ms", "seq", "rec", "event_time")
-              .groupBy("key", "window_start_ms")
-              .applyInPandasWithState(step, FIRING_SCHEMA,
-                                      "on_records array<string>, on_last bigint, late_records array<string>, "
-                                      "fired boolean", "append", GroupStateTimeout.EventTimeTimeout))
-    return fired.select("key", F.timestamp_millis("window_start_ms").alias("window_start"),
-                        F.timestamp_millis(F.col("window_start_ms") + F.lit(size_ms)).alias("window_end"),
-                        "kind", "fired_by", "n", "records")
-
-
 def arrival_time_windows(parsed: DataFrame, size: str = "2 seconds", clock: str = "received_at") -> DataFrame:
     """Per key and window of the arrival clock: n and the records
     '(key,value)' in arrival order, each window written once when the clock
