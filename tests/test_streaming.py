@@ -45,10 +45,9 @@ def test_threshold_streams_resume(spark, scratch_dir):
 
 def test_burst_monitor_stream_matches_batch(spark, scratch_dir):
     from tests.tables import at, write_tables
-    from tidewater.operators.activity import parse_activity
+    from tidewater import cli
     from tidewater.plans import activity
     from tidewater.sources.lines import ACTIVITY_LINES
-    from tidewater.streaming.monitors import burst_monitor
     # Made-up activity records for the test.
     t = 1582251501
 
@@ -65,9 +64,23 @@ def test_burst_monitor_stream_matches_batch(spark, scratch_dir):
     half = len(rows) // 2
     for part in (rows[:half], rows[half:]):
         spark.createDataFrame(part, ACTIVITY_LINES).coalesce(1).write.mode("append").parquet(inbox)
-        stream = parse_activity(line_stream(spark, inbox, ACTIVITY_LINES)).filter("accepted")
-        run_available(burst_monitor(stream), os.path.join(scratch_dir, "ck"), "parquet", out)
-    assert normalize(spark.read.parquet(out).collect()) == expected
+        cli.main(["stream", "org_burst_alerts", "--input", inbox, "--checkpoint", os.path.join(scratch_dir, "ck"),
+                  "--out", out])
+    found = spark.read.parquet(out).groupBy("org_id", "second").agg({"risks": "max"})
+    assert normalize(found.collect()) == expected
+
+
+def test_burst_stream_counts_late_and_far_records(spark, scratch_dir):
+    from tidewater import cli
+    from tidewater.plans import activity
+    base, inbox, out = data_dir("sf0.1"), os.path.join(scratch_dir, "inbox"), os.path.join(scratch_dir, "out")
+    lines = spark.read.parquet(os.path.join(base, "activity_lines.parquet"))
+    for part in range(4):  # every file holds lines of all times
+        lines.filter(f"line_id % 4 = {part}").coalesce(1).write.mode("append").parquet(inbox)
+    cli.main(["stream", "org_burst_alerts", "--input", inbox, "--checkpoint", os.path.join(scratch_dir, "ck"),
+              "--out", out, "--files-per-batch", "1"])
+    found = spark.read.parquet(out).groupBy("org_id", "second").agg({"risks": "max"})
+    assert normalize(found.collect()) == normalize(activity.org_burst_alerts(spark, base).collect())
 
 
 def test_windowed_word_count_stream_matches_batch(spark, scratch_dir):

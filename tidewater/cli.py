@@ -88,7 +88,7 @@ def _stream(args) -> None:
             parse_activity(s).filter("accepted")).select("line_id", "org_id", "updated_at", "idle_seconds")),
         "session_backfill": (src.SESSION_EVENTS, replay.session_backfill),
         "org_burst_alerts": (src.ACTIVITY_LINES,
-                             lambda s, **p: monitors.burst_monitor(parse_activity(s).filter("accepted"), **p)),
+                             lambda s, **p: replay.org_burst_alerts(parse_activity(s).filter("accepted"), **p)),
         "inactive_orgs_live": (src.ACTIVITY_LINES,
                                lambda s, **p: monitors.inactivity_monitor(parse_activity(s).filter("accepted"), **p)),
     }

@@ -1,12 +1,11 @@
-"""Organisation monitors on the activity stream: inactivity and bursts."""
+"""Reports of inactive organisations on the activity stream."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 INACTIVITY_SCHEMA = "org_id string, last_seen timestamp, reported_at timestamp"
-BURST_SCHEMA = "org_id string, second bigint, risks bigint"
 
 
 def inactivity_monitor(activity: DataFrame, idle_seconds: int = 60) -> DataFrame:
@@ -34,64 +33,3 @@ def inactivity_monitor(activity: DataFrame, idle_seconds: int = 60) -> DataFrame
     return (activity.select("org_id", "received_at").groupBy("org_id")
                     .applyInPandasWithState(step, INACTIVITY_SCHEMA, "last_seen timestamp", "append",
                                             GroupStateTimeout.ProcessingTimeTimeout))
-
-
-def burst_monitor(activity: DataFrame, limit: int = 50, lookback: int = 60, max_risks: int = 40,
-                  retention: str = "4 hours") -> DataFrame:
-    """Alert (org_id, second, risks) when more than ``max_risks`` risky
-    seconds (more than ``limit`` records) lie in [second - lookback, second]
-    for a second with a record.
-
-    Per organisation, the state keeps record counts per second for the
-    seconds still within ``retention`` of the event-time watermark, and the
-    seconds already alerted.  A late record re-scores the seconds it can
-    affect, so each alert is emitted once, when its evidence is complete.
-    """
-    import numpy as np
-    import pandas as pd
-
-    def step(key, batches, state):
-        if state.exists:
-            secs, counts, alerted = (list(x) for x in state.get)
-        else:
-            secs, counts, alerted = [], [], []
-        table = dict(zip(secs, counts))
-        touched = set()
-        for pdf in batches:
-            for s, c in pdf.groupby("updated_at").size().items():
-                table[int(s)] = table.get(int(s), 0) + int(c)
-                touched.add(int(s))
-        wm = state.getCurrentWatermarkMs() // 1000
-        keep = {s: c for s, c in table.items() if s >= wm - lookback} if wm > 0 else table
-        order = np.array(sorted(keep), dtype="int64")
-        risky = np.array([1 if keep[s] > limit else 0 for s in order.tolist()], dtype="int64")
-        cum = np.concatenate([[0], np.cumsum(risky)])
-        done = set(int(a) for a in alerted)
-        candidates = sorted({t for s in touched for t in order.tolist() if s <= t <= s + lookback})
-        out = []
-        for t in candidates:
-            lo = np.searchsorted(order, t - lookback, side="left")
-            hi = np.searchsorted(order, t, side="right")
-            risks = int(cum[hi] - cum[lo])
-            if risks > max_risks and t not in done:
-                out.append((key[0], t, risks))
-                done.add(t)
-        done = {t for t in done if t >= wm - lookback} if wm > 0 else done
-        if not order.size:
-            state.remove()
-        else:
-            state.update((order.tolist(), [keep[s] for s in order.tolist()], sorted(done)))
-            horizon = (int(order.max()) + lookback) * 1000 + 1
-            state.setTimeoutTimestamp(max(horizon, state.getCurrentWatermarkMs() + 1))
-        if out:
-            frame = pd.DataFrame(out, columns=["org_id", "second", "risks"])
-            return iter([frame.astype({"second": "int64", "risks": "int64"})])
-        return iter([])
-
-    events = (activity.select("org_id", "updated_at")
-                      .withColumn("event_time", F.timestamp_seconds("updated_at"))
-                      .withWatermark("event_time", retention))
-    return (events.groupBy("org_id")
-                  .applyInPandasWithState(step, BURST_SCHEMA,
-                                          "seconds array<bigint>, counts array<bigint>, alerted array<bigint>",
-                                          "append", GroupStateTimeout.EventTimeTimeout))

@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidewater.functions.timefmt import parse_interval, seconds_to_micros
-from tidewater.operators import eventtime as et, sessions
+from tidewater.operators import activity as act, eventtime as et, sessions
 from tidewater.streaming.windows import END_MARKER_KEY
 
 # Greatest time seen after the end of input: whatever comes later is dropped.
@@ -133,6 +133,31 @@ def session_step(gap: int = 3, delay: int = 1) -> Step:
     return step
 
 
+def burst_step(limit: int = 50, lookback: int = 60, max_risks: int = 40) -> Step:
+    """Burst alerts of rows (org_id, updated_at), over all records however late.
+
+    The records per second are stored.  A late record can only add risky
+    seconds, so an alert is written when it arises and again when its ``risks``
+    grow: the greatest value for an organisation and second holds.
+    """
+    def step(fresh: DataFrame, stored: DataFrame | None, before: int | None, now: int | None):
+        counts = act.per_second_counts(fresh)
+        if stored is None:
+            return act.bursting_seconds(counts, limit, lookback, max_risks), counts
+        touched = counts.select("org_id").distinct()
+        total = stored.unionByName(counts).groupBy("org_id", "second").agg(F.sum("n").alias("n"))
+        alerts, known = (act.bursting_seconds(c.join(touched, "org_id", "left_semi"), limit, lookback, max_risks)
+                         for c in (total, stored))
+        return alerts.join(known, ["org_id", "second", "risks"], "left_anti"), total
+
+    return step
+
+
+def org_burst_alerts(activity: DataFrame, limit: int = 50, lookback: int = 60, max_risks: int = 40):
+    """Arguments of ``run_replay`` for burst alerts."""
+    return activity.withColumn("key", F.col("org_id")), "updated_at", burst_step(limit, lookback, max_risks)
+
+
 def bounded_disorder_windows(parsed: DataFrame, size: str = "3 seconds", delay: str = "5 seconds"):
     """Arguments of ``run_replay`` for windows with a watermark delay."""
     return parsed.withColumn("event_us", seconds_to_micros("value")), "event_us", window_step(size, delay)
