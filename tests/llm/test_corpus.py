@@ -76,6 +76,31 @@ def test_repeated_paragraphs_are_found_inside_other_text(spark):
     assert all(texts[r.doc_id].encode()[r.start:r.end].decode() in passage for r in found)
 
 
+def test_repeated_lines_are_found_whole_in_any_surroundings(spark):
+    rng = random.Random(11)
+    words = lambda n: " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(n))
+    lines = [words(n) for n in (5, 6, 8, 11, 12, 14, 17, 22, 30, 60, 200) for _ in range(5)]
+    texts = ["\n".join(f"{words(9)}\n{line}" for line in rng.sample(lines, len(lines))) for _ in range(2)]
+    found = paragraphs.find_repeated_paragraphs(docs(spark, texts)).collect()
+    for doc in range(2):
+        ranges = [(texts[doc][r.start:r.end], r.component_id, r.removed) for r in found if r.doc_id == doc]
+        assert sorted(ranges) == sorted((line, 0, doc == 1) for line in lines)
+
+
+def test_a_passage_stays_once_if_lines_around_it_are_removed(spark):
+    rng = random.Random(13)
+    words = lambda n: " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(n))
+    line, passage = words(600), words(60)
+    texts = [line, f"{line} {passage}", f"{words(50)} {passage} {words(50)}", f"{words(50)} {passage} {words(50)}"]
+    found = paragraphs.find_repeated_paragraphs(docs(spark, texts)).collect()
+    left = []
+    for doc, text in enumerate(texts):
+        gone = {b for r in found if r.doc_id == doc and r.removed for b in range(r.start, r.end)}
+        left += "".join(" " if b in gone else c for b, c in enumerate(text)).split()
+    assert set(left) >= set(f"{line} {passage}".split())
+    assert {r.doc_id for r in found if r.removed} == {1, 3}
+
+
 def test_nearest_codes_equal_a_full_scan(spark):
     rng = random.Random(7)
     vectors = [(i, [rng.choice((-1.0, 1.0)) for _ in range(40)], "x") for i in range(150)]

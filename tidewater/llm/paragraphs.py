@@ -1,8 +1,9 @@
 """Paragraphs that occur in more than one place, exactly or nearly, by MinHash banding.
 
-A paragraph is a line.  Long lines are cut again at words that the text itself
-selects (those whose hash is the lowest around), so a passage copied into the
-middle of another line is cut at the same words there.
+A paragraph is a whole line.  The pieces of long lines are compared too: they are
+cut at words that the text itself selects (those whose hash is the lowest
+around), so a passage copied into the middle of another line is cut at the same
+words there.
 
 Paragraphs that agree in all values of one band meet in its list.  Those that
 are similar by their exact Jaccard similarity are linked, and of each component
@@ -18,101 +19,189 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from tidewater.llm.batches import text_slices, wanted_rows
-from tidewater.llm.neardup import PERCENT, WORDS, WordHashes, linked_sets, mixed, node_of, shingle_set, word_hashes
+from tidewater.llm.neardup import PERCENT, WORDS, WordHashes, linked_sets, mixed, shingle_set, word_hashes
 
-# Shorter paragraphs are common phrases and are left alone.
-MIN_WORDS = 12
-# A long line is cut where a word's hash is the lowest of this many on each side.
-CUT_RADIUS = 10
+# Shorter lines have no whole shingle; they are common phrases and are left alone.
+MIN_WORDS = WORDS
+# A long line is cut where a word's hash is the lowest of this many on each side,
+# all in the line, so that no piece has fewer words.
+CUT_RADIUS = 6
+# Lines from so many words on are long: two pieces of the expected size.
+LONG_WORDS = 2 * (2 * CUT_RADIUS + 1)
 
 # With 6 bands of 2 values, paragraphs that are 80 % similar meet with a
 # probability of 99.8 %, those that are 10 % similar with one of 6 %.
 BANDS = 6
 ROWS = 2
+SEEDS = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+# Smaller sets are 80 % similar only if they are equal, and then they are one node.
+BANDED = 4
+
+
+def _cuts(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Words at which the lines ``first`` to ``last`` are cut, the earliest of equal ones."""
+    if len(hashes) <= 2 * CUT_RADIUS:
+        return np.zeros(0, np.int64)
+    windows = np.lib.stride_tricks.sliding_window_view
+    centre = hashes[CUT_RADIUS:-CUT_RADIUS]
+    earlier = windows(hashes, CUT_RADIUS).min(1)[:len(centre)]
+    later = windows(hashes[CUT_RADIUS:], CUT_RADIUS + 1).min(1)
+    found = np.flatnonzero((centre < earlier) & (centre == later)) + CUT_RADIUS
+    line = np.searchsorted(first, found, "right") - 1
+    long = last[line] - first[line] + 1 >= LONG_WORDS
+    return found[long & (found - first[line] >= CUT_RADIUS) & (last[line] - found >= CUT_RADIUS)]
+
+
+class Paragraphs:
+    """The paragraphs of a text: whole lines, then the pieces of long lines.
+
+    ``start`` and ``end`` are byte positions.  ``line`` is the place of a
+    piece's line among the paragraphs, -1 for whole lines.
+    """
 
-
-def paragraph_ranges(text: bytes, known: WordHashes) -> list[tuple[int, int]]:
-    """Byte ranges of the paragraphs that have at least ``MIN_WORDS`` words."""
-    raw = np.frombuffer(text, np.uint8)
-    blank = np.isin(raw, np.frombuffer(b" \t\n\v\f\r", np.uint8)).astype(np.int8)
-    starts = np.flatnonzero(np.diff(blank, prepend=1) == -1)
-    ends = np.flatnonzero(np.diff(blank, append=1) == 1) + 1
-    if len(starts) < MIN_WORDS:
-        return []
-    hashes = mixed(word_hashes(text, known))
-    edge = np.full(CUT_RADIUS, np.iinfo(np.uint64).max)
-    around = np.lib.stride_tricks.sliding_window_view(np.concatenate((edge, hashes, edge)), 2 * CUT_RADIUS + 1)
-    line = np.cumsum(raw == 10)[starts]
-    new = (np.diff(line, prepend=-1) != 0) | (hashes == around.min(1))
-    first = np.flatnonzero(new)
-    last = np.concatenate((first[1:], [len(starts)])) - 1
-    long = last - first + 1 >= MIN_WORDS
-    return list(zip(starts[first[long]].tolist(), ends[last[long]].tolist()))
-
-
-def band_values(shingles: np.ndarray) -> np.ndarray:
-    """One value for each band of MinHashes of a set."""
-    seeds = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    lowest = mixed(shingles[:, None] ^ seeds).min(0).reshape(BANDS, ROWS)
-    return mixed(lowest[:, 0] * np.uint64(0x9E3779B97F4A7C15) + lowest[:, 1] + np.arange(BANDS, dtype=np.uint64))
-
-
-def _paragraphs(rows: DataFrame) -> DataFrame:
-    """(doc, start, end, node, text) of every paragraph of ``rows`` (doc, text)."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def __init__(self, text: bytes, known: WordHashes) -> None:
+        raw = np.frombuffer(text, np.uint8)
+        blank = np.isin(raw, np.frombuffer(b" \t\n\v\f\r", np.uint8)).astype(np.int8)
+        starts = np.flatnonzero(np.diff(blank, prepend=1) == -1)
+        ends = np.flatnonzero(np.diff(blank, append=1) == 1) + 1
+        hashes = word_hashes(text, known)
+        new = np.diff(np.cumsum(raw == 10)[starts], prepend=-1) != 0
+        first = np.flatnonzero(new)
+        last = np.append(first[1:], len(starts)) - 1
+        cuts = _cuts(mixed(hashes), first, last)
+        whole = last - first + 1 >= MIN_WORDS
+        place = np.cumsum(whole) - 1
+        cut_lines = np.unique(np.searchsorted(first, cuts, "right") - 1)
+        begin = np.sort(np.concatenate((first[cut_lines], cuts)))
+        line = np.searchsorted(first, begin, "right") - 1
+        after = np.append(begin[1:], len(starts))
+        self.first = np.concatenate((first[whole], begin))
+        self.last = np.concatenate((last[whole], np.minimum(after - 1, last[line])))
+        self.line = np.concatenate((np.full(whole.sum(), -1), place[line]))
+        self.start, self.end = starts[self.first], ends[self.last]
+        self._sets(hashes)
+
+    def _sets(self, hashes: np.ndarray) -> None:
+        """``shingles`` of all paragraphs one after another, each from ``begin`` on,
+        the number ``n`` of distinct ones, and the ``node`` that equal sets share."""
+        counts = self.last - self.first + 2 - WORDS
+        self.begin = np.cumsum(counts) - counts
+        if not len(counts):
+            self.shingles, self.n, self.node = np.zeros(0, np.uint64), counts, counts
+            return
+        shingles = np.full(len(hashes) - WORDS + 1, WORDS, np.uint64)
+        for k in range(WORDS):
+            shingles = shingles * np.uint64(0x9E3779B97F4A7C15) + hashes[k:len(shingles) + k]
+        owner = np.repeat(np.arange(len(counts)), counts)
+        self.shingles = mixed(shingles)[np.arange(len(owner)) + (self.first - self.begin)[owner]]
+        ordered = self.shingles[np.lexsort((self.shingles, owner))]
+        once = np.append(True, (np.diff(ordered) != 0) | (np.diff(owner) != 0))
+        self.n = np.add.reduceat(once.astype(np.int64), self.begin)
+        self.node = np.add.reduceat(np.where(once, mixed(ordered * np.uint64(0xD6E8FEB86659FD93)), np.uint64(0)), self.begin).view(np.int64)
+
+    def bands(self) -> np.ndarray:
+        """One value for each paragraph and band of MinHashes."""
+        lowest = [np.minimum.reduceat(mixed(self.shingles ^ seed), self.begin) for seed in SEEDS]
+        return np.stack([mixed(lowest[ROWS * k] * np.uint64(0x9E3779B97F4A7C15) + lowest[ROWS * k + 1] + np.uint64(k))
+                         for k in range(BANDS)], axis=1).view(np.int64)
+
+
+def _places(rows: DataFrame) -> DataFrame:
+    """(doc, start, end, node, line, line_start) of every paragraph of ``rows``
+    (doc, text); the last two are the node and start of a piece's line."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in text_slices(batches):
-            found = [(doc, a, b, node_of(shingle_set(text[a:b], WORDS, known)), text[a:b])
-                     for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if text
-                     for a, b in paragraph_ranges(text, known)]
-            columns = list(zip(*found)) or [[]] * 5
-            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:4]), pa.array(columns[4], pa.binary())],
-                                             ["doc", "start", "end", "node", "text"])
+            parts = [[np.zeros(0, np.int64)] for _ in range(6)]
+            sizes = []
+            for text in batch.column(1).to_pylist():
+                found = Paragraphs(text or b"", known)
+                sizes.append(len(found.node))
+                if sizes[-1]:
+                    for part, column in zip(parts, (found.start, found.end, found.node, found.node[found.line],
+                                                    found.start[found.line], found.line)):
+                        part.append(column)
+            start, end, node, line, line_start, at = (np.concatenate(p) for p in parts)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(np.repeat(np.arange(len(sizes)), sizes))), pa.array(start), pa.array(end),
+                 pa.array(node), pa.array(line, mask=at < 0), pa.array(line_start, mask=at < 0)],
+                ["doc", "start", "end", "node", "line", "line_start"])
+
+    return rows.mapInArrow(scan, "doc long, start long, end long, node long, line long, line_start long")
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    """(node, text) of every paragraph."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordHashes()
+        for batch in text_slices(batches):
+            nodes, texts = [np.zeros(0, np.int64)], []
+            for text in batch.column(1).to_pylist():
+                found = Paragraphs(text or b"", known)
+                nodes.append(found.node)
+                texts += [text[a:b] for a, b in zip(found.start.tolist(), found.end.tolist())]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(nodes)), pa.array(texts, pa.binary())], ["node", "text"])
 
-    return rows.mapInArrow(cut, "doc long, start long, end long, node long, text binary")
+    return rows.mapInArrow(scan, "node long, text binary")
 
 
-def _bands(paragraphs: DataFrame) -> DataFrame:
-    """(value, node): the bands of every distinct set."""
+def _bands(rows: DataFrame) -> DataFrame:
+    """(value, node): the bands of every set that may be similar to another."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, seen = WordHashes(), set()
+        known = WordHashes()
         for batch in text_slices(batches):
-            values, nodes = [np.zeros(0, np.uint64)], []
-            for node, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if node not in seen:
-                    seen.add(node)
-                    values.append(band_values(shingle_set(text, WORDS, known)))
-                    nodes.append(node)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(values).view(np.int64)),
-                                              pa.array(np.repeat(np.array(nodes, np.int64), BANDS))], ["value", "node"])
+            values, nodes = [np.zeros((0, BANDS), np.int64)], [np.zeros(0, np.int64)]
+            for text in batch.column(1).to_pylist():
+                found = Paragraphs(text or b"", known)
+                banded = found.n >= BANDED
+                if banded.any():
+                    values.append(found.bands()[banded])
+                    nodes.append(found.node[banded])
+            node, once = np.unique(np.concatenate(nodes), return_index=True)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(values)[once].ravel()), pa.array(np.repeat(node, BANDS))],
+                                             ["value", "node"])
 
-    return paragraphs.select("node", "text").mapInArrow(scan, "value long, node long")
+    return rows.mapInArrow(scan, "value long, node long")
 
 
 def find_repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, start, end, component_id, removed): every paragraph that occurs again.
 
     ``start`` and ``end`` are byte positions in the text's UTF-8.  Of each
-    component the first paragraph of the smallest document stays, the others
-    are ``removed``; repetitions within a document count.  ``component_id`` is
-    the id of that document, which may have several components.  Null and
-    short texts have no paragraphs.  Ids are integers; rows with the same id
-    are parts of one document.
+    component the first whole line of the smallest document stays, or the first
+    piece if it has no whole line; the others are ``removed``.  Pieces count
+    only in lines that stay, so what stays of a component is never removed with
+    the line around it.  Repetitions within a document count.  ``component_id``
+    is the id of the document with the paragraph that stays, which may have
+    several components.  Null texts and short lines have no paragraphs.  Ids
+    are integers; rows with the same id are parts of one document.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("binary").alias("text"))
-    paragraphs = _paragraphs(rows)
-    places = paragraphs.drop("text").checkpoint()
-    bands = _bands(paragraphs).select("value", F.col("node").alias("before"), "node", F.lit(0).cast("long").alias("n"),
-                                      F.lit(0).cast("long").alias("place"))
+    places = _places(rows).checkpoint()
+    bands = _bands(rows).select("value", F.col("node").alias("before"), "node", F.lit(0).cast("long").alias("n"),
+                                F.lit(0).cast("long").alias("place"))
 
     def fetch(asked: DataFrame) -> DataFrame:
-        return wanted_rows(paragraphs.select("node", "text"), asked, "node").dropDuplicates(["node"])
+        return wanted_rows(_texts(rows), asked, "node").dropDuplicates(["node"])
 
     labels = linked_sets(bands, None, fetch, WORDS, PERCENT)
-    sizes = places.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "start")).alias("first"))
-    sizes = sizes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    groups = sizes.groupBy("label").agg(F.sum("n").alias("n"), F.min("first").alias("kept")).filter("n > 1")
-    members = sizes.select("node", "label").join(groups, "label").select("node", "kept")
-    found = places.join(members, "node")
-    removed = (F.col("doc") != F.col("kept.doc")) | (F.col("start") != F.col("kept.start"))
-    return found.select(F.col("doc").alias(id_col), "start", "end", F.col("kept.doc").alias("component_id"), removed.alias("removed"))
+    sizes = places.groupBy("node").agg(F.count(F.lit(1)).alias("n")).join(labels, "node", "left")
+    sizes = sizes.withColumn("label", F.coalesce("label", "node"))
+    again = sizes.groupBy("label").agg(F.sum("n").alias("n")).filter("n > 1").select("label")
+    members = sizes.select("node", "label").join(again, "label").checkpoint()
+    found = places.join(members, "node").drop("node").checkpoint()
+
+    place = F.struct("doc", "start")
+    lines = found.filter("line is null").select("doc", "start", "end", "label")
+    first_lines = lines.groupBy("label").agg(F.min(place).alias("kept"))
+    around = members.join(first_lines, "label").select(F.col("node").alias("line"), F.col("label").alias("line_label"), "kept")
+    line_stays = F.col("kept").isNull() | F.struct("doc", F.col("line_start").alias("start")).eqNullSafe(F.col("kept"))
+    pieces = (found.filter("line is not null").join(around, "line", "left")
+                   .filter(line_stays & ~F.col("label").eqNullSafe(F.col("line_label"))).select("doc", "start", "end", "label"))
+    counted = lines.withColumn("whole", F.lit(True)).unionByName(pieces.withColumn("whole", F.lit(False))).checkpoint()
+    groups = counted.groupBy("label").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(~F.col("whole"), "doc", "start")).alias("kept"))
+    groups = groups.filter("n > 1").select("label", F.col("kept.doc").alias("kept_doc"), F.col("kept.start").alias("kept_start"),
+                                           (~F.col("kept.col1")).alias("kept_whole"))
+    stays = (F.col("doc").eqNullSafe(F.col("kept_doc")) & (F.col("start") == F.col("kept_start")) & (F.col("whole") == F.col("kept_whole")))
+    return counted.join(groups, "label").select(F.col("doc").alias(id_col), "start", "end", F.col("kept_doc").alias("component_id"),
+                                                (~stays).alias("removed"))
