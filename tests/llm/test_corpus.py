@@ -65,6 +65,21 @@ def test_repeated_strings_equal_a_plain_search(spark):
         assert {b for s in row.spans for b in range(s.start, s.end)} == gone and row.n_bytes == len(text)
 
 
+def test_a_passage_in_very_many_texts_is_not_compared_in_one_group(spark, monkeypatch):
+    rng = random.Random(17)
+    letters = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    passage, groups = letters(400), []
+    compared = suffixes._compared_in_groups
+    monkeypatch.setattr(suffixes, "_compared_in_groups", lambda blocks, length: groups.append(blocks) or compared(blocks, length))
+    texts = [f"{letters(150)}{passage}{letters(150)}" for _ in range(suffixes.GROUP_BLOCKS + 100)]
+    for row in suffixes.remove_repeats(docs(spark, texts)).collect():
+        (span,) = row.spans
+        # The text around may begin or end with the same few letters as another.
+        assert 130 <= span.start <= 150 and 550 <= span.end <= 570
+    sizes = [r["count"] for blocks in groups for r in blocks.groupBy("anchor").count().collect()]
+    assert groups and max(sizes, default=0) <= suffixes.GROUP_BLOCKS
+
+
 def test_repeated_paragraphs_are_found_inside_other_text(spark):
     rng = random.Random(5)
     words = lambda n: " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(n))

@@ -12,6 +12,9 @@ of any substring in constant time, and starts are compared through them:
 3. The other blocks of an anchor that occurs again meet in one group, where
    their starts are sorted by the hashes of their strings, and neighbours with
    equal hashes are verified byte by byte.
+4. An anchor with very many blocks, such as one at the edge of a passage that
+   is common in the corpus, would make a group too large for one task.  Its
+   strings are counted one by one instead, by 128-bit digests of their bytes.
 """
 
 from __future__ import annotations
@@ -23,11 +26,14 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from tidewater.llm.batches import MAP_BITS, key_map, text_slices, whole_groups
+from tidewater.llm.batches import MAP_BITS, SLICE_BYTES, key_map, text_slices, whole_groups
 
 LENGTH = 200
 KEY = 40
 
+# Blocks around one anchor that are compared in one task.
+GROUP_BLOCKS = 1024
+
 # Strings that are verified at once.
 VERIFIED = 1 << 16
 
@@ -99,10 +105,9 @@ def _occurrences(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(scan, "anchor long, block long, doc long, first long, count long")
 
 
-def _partly_repeated(texts: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
-    """(doc, first, count): repeated starts within blocks that share only their
-    anchor with others."""
-    shared = texts.sparkSession.sparkContext.broadcast(key_map(anchors, "anchor"))
+def _blocks_around(texts: DataFrame, anchors: np.ndarray, length: int) -> DataFrame:
+    """(anchor, doc, first, text) of the blocks whose anchors are in a bit map."""
+    shared = texts.sparkSession.sparkContext.broadcast(anchors)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, seen, wanted = PolynomialHashes(), set(), np.unpackbits(shared.value).astype(bool)
@@ -120,6 +125,30 @@ def _partly_repeated(texts: DataFrame, anchors: DataFrame, length: int) -> DataF
             yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary())],
                                              ["anchor", "doc", "first", "text"])
 
+    return texts.mapInArrow(scan, "anchor long, doc long, first long, text binary")
+
+
+def _counted_one_by_one(blocks: DataFrame, length: int) -> DataFrame:
+    """(doc, first, count): repeated starts of ``blocks``, however many share an anchor."""
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, 3, SLICE_BYTES // 64):
+            texts = batch.column(3).to_pylist()
+            counts = np.array([len(t) - length + 1 for t in texts])
+            row = np.repeat(np.arange(len(texts)), counts)
+            at = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+            digests = b"".join(xxhash.xxh3_128_digest(t[k:k + length]) for t, n in zip(texts, counts.tolist()) for k in range(n))
+            halves = np.frombuffer(digests, np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(batch.column(1).to_numpy()[row]), pa.array(batch.column(2).to_numpy()[row] + at),
+                 pa.array(halves[:, 0].copy()), pa.array(halves[:, 1].copy())], ["doc", "first", "high", "low"])
+
+    starts = blocks.mapInArrow(digest, "doc long, first long, high long, low long")
+    again = starts.groupBy("high", "low").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    return starts.join(again, ["high", "low"]).select("doc", "first", F.lit(1).cast("long").alias("count"))
+
+
+def _compared_in_groups(blocks: DataFrame, length: int) -> DataFrame:
+    """(doc, first, count): repeated starts of ``blocks``, all of an anchor in one task."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = PolynomialHashes()
         for table in whole_groups(batches, ["anchor"]):
@@ -149,11 +178,20 @@ def _partly_repeated(texts: DataFrame, anchors: DataFrame, length: int) -> DataF
                 [pa.array(doc[where]), pa.array(first[where] + at[starts] - begin[where]), pa.array(ends - starts)],
                 ["doc", "first", "count"])
 
-    blocks = texts.mapInArrow(scan, "anchor long, doc long, first long, text binary")
     return (blocks.repartition("anchor").sortWithinPartitions("anchor")
                   .mapInArrow(compare, "doc long, first long, count long"))
 
 
+def _partly_repeated(texts: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
+    """(doc, first, count): repeated starts within blocks that share only their
+    anchor with others.  ``anchors`` has (anchor, n), n being the number of its blocks."""
+    many = key_map(anchors.filter(F.col("n") > GROUP_BLOCKS), "anchor")
+    # An anchor in both maps is counted one by one, so that no large group slips through.
+    few = key_map(anchors.filter(F.col("n") <= GROUP_BLOCKS), "anchor") & ~many
+    found = _compared_in_groups(_blocks_around(texts, few, length), length)
+    return found.unionByName(_counted_one_by_one(_blocks_around(texts, many, length), length)) if many.any() else found
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_bytes, kept, spans) for every document.
 
@@ -170,7 +208,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     blocks = found.groupBy("anchor", "block").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     again = blocks.filter("n > 1").select("anchor", "block")
     whole = found.join(again, ["anchor", "block"]).select("doc", "first", "count")
-    mixed = blocks.groupBy("anchor").agg(F.count(F.lit(1)).alias("blocks"), F.min("n").alias("least")).filter("blocks > 1 and least = 1")
+    mixed = blocks.groupBy("anchor").agg(F.count(F.lit(1)).alias("blocks"), F.min("n").alias("least"), F.sum("n").alias("n"))
+    mixed = mixed.filter("blocks > 1 and least = 1")
     starts = whole.unionByName(_partly_repeated(texts, mixed, length))
     starts = starts.groupBy("doc").agg(F.collect_list(F.struct("first", "count")).alias("starts"))
     joined = rows.join(starts, "doc", "left").select("id", "text", "starts")
