@@ -8,29 +8,44 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidewater.llm import benchmarks, bytepairs, language, neardup, personal
 from tidewater.session import checkpoint_root
 from tidewater.sources.tables import read_table
 
 
+def with_whole_rows(docs: DataFrame) -> DataFrame:
+    """(row, text): operators that keep a row's id carry the whole row instead,
+    so null and repeated ids do not matter."""
+    return docs.select(F.struct(*docs.columns).alias("row"), "text")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in which no language can be told, such as those without letters."""
-    found = language.identify(docs, language.train(docs)).filter(F.col("lang_pred") != language.UNKNOWN)
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    found = language.identify(with_whole_rows(docs), language.train(docs), id_col="row")
+    return found.filter(F.col("lang_pred") != language.UNKNOWN).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    kept = neardup.group_near_duplicates(docs).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group of near copies, that with the smallest id.
+
+    Rows are told apart by a hash of all their columns, so those with a null or
+    repeated id are judged by themselves.  Of equal rows one stays, or all if
+    they have no words.
+    """
+    rows = docs.withColumn("row", F.xxhash64(*docs.columns))
+    groups = neardup.group_near_duplicates(rows, id_col="row").select("row", "n_shingles", "component_id").distinct()
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "n_shingles")).alias("kept")
+    kept = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(smallest).select("kept.row", "kept.n_shingles")
+    copy = F.row_number().over(Window.partitionBy("row").orderBy("row"))
+    return rows.join(kept, "row").withColumn("copy", copy).filter("copy = 1 or n_shingles = 0").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that contain passages of benchmark items."""
-    clean = benchmarks.remove_passages(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(clean.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    clean = benchmarks.remove_passages(with_whole_rows(docs), read_table(spark, tables_dir, "benchmark"), id_col="row")
+    return clean.select("row.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
