@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tidewater.llm import benchmarks, bytepairs, hamming, hostrank, language, neardup, paragraphs, personal, piececounts, suffixes
+from tidewater.llm import (benchmarks, bytepairs, hamming, hostrank, language, neardup, paragraphs, personal, piececounts,
+                           quality, suffixes, vectorcodes)
 from tidewater.sources.tables import read_table
 
 URL_RULES = [hostrank.UrlRule("com/", "allow"), hostrank.UrlRule("example.com/en/", "block"),
@@ -82,3 +83,18 @@ def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_repeated_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every paragraph that occurs again, exactly or nearly, and which of them go."""
     return paragraphs.find_repeated_paragraphs(read_table(spark, tables_dir, "documents"))
+
+
+def compress_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four code bytes for every embedding, with the error they leave."""
+    coded = vectorcodes.compress(read_table(spark, tables_dir, "embeddings"))
+    code = F.concat(*[F.lpad(F.lower(F.hex(F.col("codes")[part])), 2, "0") for part in range(4)])
+    return coded.select("vec_id", code.alias("code"), "error", "label_error", "codebooks_sha256")
+
+
+def score_document_quality(spark: SparkSession, tables_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Quality of every document, learned from labels outside the held-out fold."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = quality.train(docs, read_table(spark, tables_dir, "labels").filter(~in_held_out_fold("doc_id")))
+    return quality.score(docs, model).select("doc_id", in_held_out_fold("doc_id").alias("held_out"), "score",
+                                             (F.col("score") >= threshold).cast("int").alias("predicted"))
