@@ -63,7 +63,8 @@ def _stream(args) -> None:
     from pyspark.sql import functions as F
 
     from tidewater.operators.activity import stale_records
-    from tidewater.streaming import alerts, monitors, replay, windows, words
+    from tidewater.operators.taxi import valid_rides
+    from tidewater.streaming import alerts, dispatch, monitors, replay, windows, words
     from tidewater.streaming.runner import run_available
 
     spark = build_session(f"tidewater-stream-{args.job}")
@@ -87,6 +88,7 @@ def _stream(args) -> None:
         "stale_activity_records": (src.ACTIVITY_LINES, lambda s, **p: stale_records(
             parse_activity(s).filter("accepted")).select("line_id", "org_id", "updated_at", "idle_seconds")),
         "session_backfill": (src.SESSION_EVENTS, replay.session_backfill),
+        "overdue_rides": (src.CSV_LINES, lambda s, **p: dispatch.overdue_rides(valid_rides(s, normalize_iso=True), **p)),
         "org_burst_alerts": (src.ACTIVITY_LINES,
                              lambda s, **p: replay.org_burst_alerts(parse_activity(s).filter("accepted"), **p)),
         "inactive_orgs_live": (src.ACTIVITY_LINES,

@@ -15,33 +15,33 @@ RIDE_COLUMNS = ["line_id", "driver_id", "is_start", "end_time", "start_time", "m
 FARE_COLUMNS = ["line_id", "driver_id", "ride_id", "taxi_id", "payment_type", "total_fare", "total_amount"]
 
 
-def _ride_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+def ride_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, base_dir, "ride_lines").select("line_id", "file_name", "line")
 
 
-def _fare_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+def fare_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "fare_lines").select("line_id", "file_name", "line")
 
 
 def ride_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid rides with their typed columns and file_name."""
-    return taxi.valid_rides(_ride_lines(spark, base_dir)).select(*RIDE_COLUMNS, "file_name")
+    return taxi.valid_rides(ride_lines(spark, base_dir)).select(*RIDE_COLUMNS, "file_name")
 
 
 def fare_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Loaded fares with their typed columns."""
-    return taxi.loaded_fares(_fare_lines(spark, base_dir)).select(*FARE_COLUMNS)
+    return taxi.loaded_fares(fare_lines(spark, base_dir)).select(*FARE_COLUMNS)
 
 
 def split_bad_rides(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every ride record as valid or rejected, with the first reason that applies."""
-    return taxi.classify_rides(_ride_lines(spark, base_dir)).select("line_id", "status", "reason")
+    return taxi.classify_rides(ride_lines(spark, base_dir)).select("line_id", "status", "reason")
 
 
 def rejected_rides(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected ride records with line_id, line and reason, for the quarantine."""
-    return (taxi.classify_rides(_ride_lines(spark, base_dir))
+    return (taxi.classify_rides(ride_lines(spark, base_dir))
             .filter(F.col("status") == taxi.REJECTED).select("line_id", "line", "reason"))
 
 
@@ -52,7 +52,7 @@ def ingest_rides(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def normalize_ride_timestamps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rides with ISO times rewritten to the standard text form before validation."""
-    return (taxi.valid_rides(_ride_lines(spark, base_dir), normalize_iso=True)
+    return (taxi.valid_rides(ride_lines(spark, base_dir), normalize_iso=True)
             .select(*RIDE_COLUMNS, "normalized"))
 
 
@@ -63,13 +63,13 @@ def ingest_fares(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def short_fares(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fare lines with fewer than eight fields, for the quarantine."""
-    return (taxi.classify_fares(_fare_lines(spark, base_dir))
+    return (taxi.classify_fares(fare_lines(spark, base_dir))
             .filter(~F.col("loaded")).select("line_id", "line"))
 
 
 def require_fare_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fare records that lack a driver id or a total."""
-    d = taxi.missing_fare_fields(_fare_lines(spark, base_dir))
+    d = taxi.missing_fare_fields(fare_lines(spark, base_dir))
     return d.filter(F.col("missing_driver") | F.col("missing_total")).select(
         "line_id", "missing_driver", "missing_total")
 

@@ -1,82 +1,105 @@
-"""Stateful alert streams: per-key and shared threshold buffers, running sums.
+"""Threshold alerts and running sums on live readings.
 
-State lives in Spark's state store and is checkpointed with the query, so a
-stopped query restarts with its part-filled buffers and totals.  Rows of one
-micro-batch are applied in arrival (``seq``) order.
+A micro-batch is applied in order of ``seq``.  Only what the rules must remember
+goes through state: a key's running total, or its readings above the threshold
+since its last alert.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.streaming import StatefulProcessor
 
-ALERT_SCHEMA = "seq bigint, key string, value bigint, kind string, values array<bigint>"
+from tidewater.operators.alerts import ALERT, PASS, ZERO
+from tidewater.streaming.state import ROWS_OUT, columns_in_order, keep_rows, with_state
 
+# Groups that readings which no buffer takes are spread over.
+SPREAD = 64
 
-def _buffer_rule(threshold: int, count: int):
-    import pandas as pd
+ALERTS = "seq bigint, key string, value bigint, kind string, values array<bigint>"
 
-    def step(keys, batches, state):
-        buf = [int(v) for v in state.get[0]] if state.exists else []
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq")
-        kinds, values = [], []
-        for v in pdf["value"].tolist():
-            if v == 0:
-                kinds.append("zero")
-                values.append(None)
-                continue
-            if v > threshold:
-                buf.append(int(v))
-            if len(buf) == count:
-                kinds.append("alert")
-                values.append(buf)
-                buf = []
-            else:
-                kinds.append("pass")
-                values.append(None)
-        state.update((buf,))
-        yield pd.DataFrame({"seq": pdf["seq"].astype("int64").to_numpy(), "key": pdf["key"].to_numpy(),
-                            "value": pdf["value"].astype("int64").to_numpy(), "kind": kinds, "values": values})
 
-    return step
+class BreachBuffer(StatefulProcessor):
+    """Fills a buffer with readings and empties it with an alert at every ``count``-th.
+
+    Groups without a buffer hold only readings that need none.
+    """
+
+    def __init__(self, count: int) -> None:
+        self.count = count
+
+    def init(self, handle) -> None:
+        self.waiting = handle.getListState("waiting", "value bigint")
+
+    def handleInputRows(self, key, rows, timerValues):
+        if key[0] is None:
+            for frame in rows:
+                kind = np.where(frame["value"] == 0, ZERO, PASS)
+                yield pd.DataFrame({"seq": frame["seq"], "key": frame["name"], "value": frame["value"], "kind": kind,
+                                    "values": None})
+            return
+        names: dict[int, str] = {}
+
+        def readings():
+            for frame in rows:
+                # A buffer shared by all keys must name each reading's own.
+                if frame["name"].iloc[0] != key[0] or frame["name"].nunique() > 1:
+                    names.update(zip(frame["seq"], frame["name"]))
+                yield frame
+
+        seq, value = columns_in_order(readings(), "seq", "value")
+        held = np.array([row[0] for row in self.waiting.get()] if self.waiting.exists() else [], np.int64)
+        filled = np.concatenate((held, value))
+        place = np.arange(len(held), len(filled)) + 1
+        for start in range(0, len(seq), ROWS_OUT):
+            part = slice(start, start + ROWS_OUT)
+            full = place[part] % self.count == 0
+            yield pd.DataFrame({
+                "seq": seq[part], "key": [names.get(s, key[0]) for s in seq[part].tolist()], "value": value[part],
+                "kind": np.where(full, ALERT, PASS),
+                "values": [filled[end - self.count:end].tolist() if now else None for end, now in zip(place[part], full)]})
+        keep_rows(self.waiting, [(int(v),) for v in filled[len(filled) - len(filled) % self.count:]])
+
+    def close(self) -> None:
+        pass
+
+
+def _alerts(stream: DataFrame, buffer: Column, threshold: int, count: int) -> DataFrame:
+    breach = (F.col("value") != 0) & (F.col("value") > threshold)
+    rows = stream.select("seq", "value", F.col("key").alias("name"), F.when(breach, buffer).alias("buffer"),
+                         F.when(breach, -1).otherwise(F.pmod("seq", F.lit(SPREAD))).cast("int").alias("spread"))
+    return with_state(rows, ["buffer", "spread"], BreachBuffer(count), ALERTS)
 
 
 def keyed_threshold_alerts(stream: DataFrame, threshold: int = 90, count: int = 3) -> DataFrame:
     """One buffer per key (see ``operators.alerts.threshold_alerts``); every input row gives one output row."""
-    return (stream.select("seq", "key", "value")
-                  .groupBy("key")
-                  .applyInPandasWithState(_buffer_rule(threshold, count), ALERT_SCHEMA,
-                                          "buffer array<bigint>", "append", GroupStateTimeout.NoTimeout))
+    return _alerts(stream, F.col("key"), threshold, count)
 
 
 def global_threshold_alerts(stream: DataFrame, threshold: int = 80, count: int = 3) -> DataFrame:
-    """One buffer shared by all keys.  Only readings above the threshold pass
-    through the shared state; every other row is labelled without it."""
-    rows = stream.select("seq", "key", "value")
-    breach = (F.col("value") != 0) & (F.col("value") > threshold)
-    buffered = (rows.filter(breach).withColumn("_tw_all", F.lit(0))
-                    .groupBy("_tw_all")
-                    .applyInPandasWithState(_buffer_rule(threshold, count), ALERT_SCHEMA,
-                                            "buffer array<bigint>", "append", GroupStateTimeout.NoTimeout))
-    others = (rows.filter(~F.coalesce(breach, F.lit(False)))
-                  .select("seq", "key", "value",
-                          F.when(F.col("value") == 0, F.lit("zero")).otherwise(F.lit("pass")).alias("kind"),
-                          F.lit(None).cast("array<bigint>").alias("values")))
-    return buffered.unionByName(others)
+    """One buffer shared by all keys; an alert names the key of its last reading."""
+    return _alerts(stream, F.lit("shared"), threshold, count)
+
+
+class RunningTotal(StatefulProcessor):
+    def init(self, handle) -> None:
+        self.total = handle.getValueState("total", "total bigint")
+
+    def handleInputRows(self, key, rows, timerValues):
+        seq, value = columns_in_order(rows, "seq", "value")
+        sums = value.cumsum() + (self.total.get()[0] if self.total.exists() else 0)
+        self.total.update((int(sums[-1]),))
+        for start in range(0, len(seq), ROWS_OUT):
+            part = slice(start, start + ROWS_OUT)
+            yield pd.DataFrame({"seq": seq[part], "key": key[0], "running_sum": sums[part]})
+
+    def close(self) -> None:
+        pass
 
 
 def running_sum(stream: DataFrame) -> DataFrame:
     """Each row with its key's running total so far, carried across micro-batches."""
-    import pandas as pd
-
-    def step(keys, batches, state):
-        total = int(state.get[0]) if state.exists else 0
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq")
-        sums = pdf["value"].astype("int64").cumsum() + total
-        state.update((int(sums.iloc[-1]),))
-        yield pd.DataFrame({"seq": pdf["seq"].astype("int64").to_numpy(), "key": pdf["key"].to_numpy(),
-                            "running_sum": sums.astype("int64").to_numpy()})
-
-    return (stream.select("seq", "key", "value").groupBy("key")
-                  .applyInPandasWithState(step, "seq bigint, key string, running_sum bigint",
-                                          "total bigint", "append", GroupStateTimeout.NoTimeout))
+    return with_state(stream.select("seq", "key", "value"), ["key"], RunningTotal(),
+                      "seq bigint, key string, running_sum bigint")
