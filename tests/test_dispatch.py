@@ -89,3 +89,30 @@ def test_live_overdue_rides_equal_the_batch_job(spark, scratch_dir):
     found = live(spark, scratch_dir, "overdue_rides", rows, CSV_LINES, 2)
     wanted = alerts(trips.overdue_rides(spark, base))
     assert len(wanted) > 20 and alerts(found) == wanted
+
+
+def activity_lines():
+    """Made-up records: 51 in each of 41 seconds in order of time, then odd ones."""
+    start = 1709510400 + 3580  # the burst runs over the end of an hour
+    lines = [(second, f"busy\t{second}\tx") for second in range(start, start + 41) for _ in range(51)]
+    late = [(start + 41, f"busy\t{start}\tx"),       # its own second is the only one it looks back at
+            (start + 102, f"busy\t{start + 41}\tx"),  # more than 60 s late, and still in the burst
+            (start + 102, f"calm\t{start + 42}\tx"), (start + 103, f"calm\t{start + 42}\tx"), (start, "bad line")]
+    return [(i + 1, at(arrived - 1709510400), line) for i, (arrived, line) in enumerate(lines + late)], start
+
+
+def test_records_are_judged_as_they_arrive(spark, scratch_dir):
+    rows, start = activity_lines()
+    base = write_tables(spark, os.path.join(scratch_dir, "tables"), activity_lines=rows)
+    last = 41 * 51
+    wanted = [(last, "busy", start + 40, 41, True, False), (last + 2, "busy", start + 41, 41, True, True),
+              (last + 4, "calm", start + 42, 0, False, True)]
+    assert sorted(map(tuple, activity.org_risk_report(spark, base).collect())) == wanted
+    found = live(spark, scratch_dir, "org_risk_report", rows, ACTIVITY_LINES, 3)
+    assert sorted(map(tuple, found.select("line_id", "org_id", "updated_at", "risks", "very_active", "inactive").collect())) == wanted
+
+
+def test_risk_report_lines(spark, scratch_dir):
+    rows, _ = activity_lines()
+    found = live(spark, scratch_dir, "org_risk_report", rows, ACTIVITY_LINES, 1, "--lines")
+    assert sorted(r.value for r in found.collect()) == ["busy不活跃", "busy异常活跃", "busy异常活跃", "calm不活跃"]

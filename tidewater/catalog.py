@@ -7,13 +7,19 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tidewater.functions.render import BURST, DRIVER_REPORT, INACTIVE, THRESHOLD_ALERT, WORD_FREQUENCY, list_text, render
-from tidewater.plans import activity, events, readings, sessions, taxi, windows, words
+from tidewater.plans import activity, events, readings, sessions, taxi, trips, windows, words
 
 
 def _records(df: DataFrame) -> Column:
     return F.col("records")
 
 
+def _risks(df: DataFrame) -> Column:
+    """One line for each rule that a record meets."""
+    return F.explode(F.array_compact(F.array(F.when(F.col("very_active"), render(BURST, "org_id")),
+                                             F.when(F.col("inactive"), render(INACTIVE, "org_id")))))
+
+
 def _alerts(df: DataFrame) -> Column:
     return F.when(F.col("kind") == "alert", render(THRESHOLD_ALERT, "key", list_text("values")))
 
@@ -24,6 +30,7 @@ REPORT_LINES: dict[str, Callable[[DataFrame], Column]] = {
     "global_threshold_alerts": _alerts,
     "driver_report": lambda df: render(DRIVER_REPORT, "driver_id", "minutes", "total_fare"),
     "org_burst_alerts": lambda df: render(BURST, "org_id"),
+    "org_risk_report": _risks,
     "inactive_orgs": lambda df: render(INACTIVE, "org_id"),
     "stale_activity_records": lambda df: render(INACTIVE, "org_id"),
     "bounded_disorder_windows": _records,
@@ -39,7 +46,7 @@ JOBS: dict[str, Callable] = {
         activity.ingest_activity_log, activity.risky_seconds, activity.org_burst_alerts, activity.burst_episodes,
         activity.stale_activity_records, activity.inactive_orgs, activity.org_inactivity_episodes,
         activity.hourly_org_activity, activity.approx_distinct_orgs_per_hour, activity.org_last_seen_upsert,
-        activity.inactive_orgs_live,
+        activity.inactive_orgs_live, activity.org_risk_report,
         events.parse_event_lines, events.event_watermarks, events.classify_lateness, events.window_lateness_audit,
         events.bounded_disorder_windows, events.allowed_lateness_firings, events.processing_time_windows,
         events.org_value_window_tagging, events.line_quality_report, events.approx_arrival_delay_quantiles,
@@ -55,6 +62,7 @@ JOBS: dict[str, Callable] = {
         taxi.fares_with_ride_minutes, taxi.matched_fares, taxi.driver_report, taxi.driver_totals,
         taxi.driver_state_upsert, taxi.fare_totals_by_payment_type, taxi.driver_taxi_groups,
         taxi.fare_from_minutes_fit, taxi.approx_ride_minutes_quantiles, taxi.unmatched_rides_and_fares,
+        trips.trips, trips.fleet_load_by_hour, trips.overdue_rides,
         windows.per_window_function,
         words.tokenize_words, words.tokenize_words_keep_case, words.word_frequency_sql,
         words.word_frequency_case_folded, words.route_words_by_length, words.short_word_running_counts,
@@ -77,6 +85,7 @@ QUARANTINES: dict[str, Callable] = {
     "matched_fares": taxi.rejected_rides,
     "driver_state_upsert": taxi.rejected_rides,
     "ingest_fares": taxi.short_fares,
+    "trips": trips.trip_lines_quarantine,
 }
 
 

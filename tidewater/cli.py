@@ -64,7 +64,7 @@ def _stream(args) -> None:
 
     from tidewater.operators.activity import stale_records
     from tidewater.operators.taxi import valid_rides
-    from tidewater.streaming import alerts, dispatch, monitors, replay, windows, words
+    from tidewater.streaming import activity as live_activity, alerts, dispatch, monitors, replay, windows, words
     from tidewater.streaming.runner import run_available
 
     spark = build_session(f"tidewater-stream-{args.job}")
@@ -90,7 +90,9 @@ def _stream(args) -> None:
         "session_backfill": (src.SESSION_EVENTS, replay.session_backfill),
         "overdue_rides": (src.CSV_LINES, lambda s, **p: dispatch.overdue_rides(valid_rides(s, normalize_iso=True), **p)),
         "org_burst_alerts": (src.ACTIVITY_LINES,
-                             lambda s, **p: replay.org_burst_alerts(parse_activity(s).filter("accepted"), **p)),
+                             lambda s, **p: live_activity.org_burst_alerts(parse_activity(s).filter("accepted"), **p)),
+        "org_risk_report": (src.ACTIVITY_LINES,
+                            lambda s, **p: live_activity.org_risk_report(parse_activity(s).filter("accepted"), **p)),
         "inactive_orgs_live": (src.ACTIVITY_LINES,
                                lambda s, **p: monitors.inactivity_monitor(parse_activity(s).filter("accepted"), **p)),
     }

@@ -19,10 +19,11 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 ROWS_OUT = 10_000
 
 
-def with_state(rows: DataFrame, keys: list[str], processor: StatefulProcessor, schema: str) -> DataFrame:
+def with_state(rows: DataFrame, keys: list[str], processor: StatefulProcessor, schema: str,
+               time_mode: str = "none") -> DataFrame:
     """Run ``processor`` for each group of ``keys``; it returns rows of ``schema``."""
     rows.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    return rows.groupBy(*keys).transformWithStateInPandas(processor, schema, "append", "none")
+    return rows.groupBy(*keys).transformWithStateInPandas(processor, schema, "append", time_mode)
 
 
 def columns_in_order(frames: Iterable[pd.DataFrame], order: str, *names: str) -> list[np.ndarray]:
