@@ -164,7 +164,7 @@ def test_fare_parsing(spark, scratch_dir):
 
 def test_activity_burst_cases(spark, scratch_dir):
     # Made-up activity records for the test.
-    t = 1582251501
+    t = 1711963101
 
     def burst(seconds, per_second=51, org="o"):
         return [f"{org}\t{s}\tx" for s in seconds for _ in range(per_second)]
@@ -234,21 +234,21 @@ def test_quality_operators(spark):
     import pytest
     from pyspark.errors import PySparkException
     from tidewater.operators.quality import clean_text, count_distinct, require_present
-    df = spark.createDataFrame([("YanWei",), ("YanTian",), (None,), ("",)], "name string")
+    df = spark.createDataFrame([("Odette",), ("Bernard",), (None,), ("",)], "name string")
     got = [tuple(r) for r in clean_text(df, "name", "default", upper=True, max_length=6).collect()]
-    assert got == [("YanWei", True, 6, "YANWEI"), ("YanTian", True, 7, "default"), (None, False, 0, "default"),
+    assert got == [("Odette", True, 6, "ODETTE"), ("Bernard", True, 7, "default"), (None, False, 0, "default"),
                    ("", False, 0, "default")]
     assert [r.missing_name for r in require_present(df, ["name"]).collect()] == [False, False, True, True]
     assert require_present(df, ["name"], "reject").count() == 2
     with pytest.raises(PySparkException):
         require_present(df, ["name"], "fail").collect()
-    nums = spark.createDataFrame([(v,) for v in [1, 2, 13, 4, 15, 6, 17, 8, 19, 4, None, None]], "value int")
-    assert count_distinct(nums, "value").first().n_distinct == 10
+    nums = spark.createDataFrame([(v,) for v in [30, 7, 7, -5, 0, 30, None, None]], "value int")
+    assert count_distinct(nums, "value").first().n_distinct == 5
 
 
 def test_burst_across_hour_boundary(spark, scratch_dir):
     # Made-up activity records: a burst that starts 40 s before an hour ends.
-    hour = 1582250400
+    hour = 1711962000
     lines_ = [f"o\t{s}\tx" for s in range(hour - 40, hour + 1) for _ in range(51)]
     lines_ += [f"o\t{hour + 20}\tx", f"p\t{hour + 1}\tx"]
     base = write_tables(spark, scratch_dir, activity_lines=[(i, at(i * 0.001), l) for i, l in enumerate(lines_)])

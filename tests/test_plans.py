@@ -11,7 +11,7 @@ from tests.support import data_dir
 from tidewater import catalog
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
-PYTHON_ALLOWED = {"per_window_function", "session_backfill"}
+PYTHON_ALLOWED = {"per_window_function", "window_function_summary", "session_backfill"}
 ITERATIVE = {"driver_taxi_groups"}
 
 

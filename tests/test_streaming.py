@@ -49,7 +49,7 @@ def test_burst_monitor_stream_matches_batch(spark, scratch_dir):
     from tidewater.plans import activity
     from tidewater.sources.lines import ACTIVITY_LINES
     # Made-up activity records for the test.
-    t = 1582251501
+    t = 1711963101
 
     def burst(org, seconds, per_second=51):
         return [f"{org}\t{s}\tx" for s in seconds for _ in range(per_second)]

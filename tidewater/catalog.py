@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tidewater.functions.render import BURST, DRIVER_REPORT, INACTIVE, THRESHOLD_ALERT, WORD_FREQUENCY, list_text, render
-from tidewater.plans import activity, events, readings, sessions, taxi, trips, windows, words
+from tidewater.plans import activity, events, quarantine, readings, sessions, taxi, trips, windows, words
 
 
 def _records(df: DataFrame) -> Column:
@@ -57,13 +57,14 @@ JOBS: dict[str, Callable] = {
         readings.count_distinct_readings, readings.threshold_alert_summary, readings.approx_reading_quantiles,
         sessions.sessionize, sessions.session_sums, sessions.session_stats_by_key, sessions.dedupe_session_events,
         sessions.approx_session_length_quantiles, sessions.session_backfill,
+        sessions.user_retention_by_day, quarantine.quarantined_lines, words.file_search_index,
         taxi.split_bad_rides, taxi.ingest_rides, taxi.normalize_ride_timestamps, taxi.ingest_fares,
         taxi.require_fare_fields, taxi.clean_payment_types, taxi.latest_ride_per_driver,
         taxi.fares_with_ride_minutes, taxi.matched_fares, taxi.driver_report, taxi.driver_totals,
         taxi.driver_state_upsert, taxi.fare_totals_by_payment_type, taxi.driver_taxi_groups,
         taxi.fare_from_minutes_fit, taxi.approx_ride_minutes_quantiles, taxi.unmatched_rides_and_fares,
         trips.trips, trips.fleet_load_by_hour, trips.overdue_rides,
-        windows.per_window_function,
+        windows.per_window_function, windows.window_function_summary,
         words.tokenize_words, words.tokenize_words_keep_case, words.word_frequency_sql,
         words.word_frequency_case_folded, words.route_words_by_length, words.short_word_running_counts,
         words.long_word_feed, words.windowed_word_counts, words.approx_distinct_words, words.approx_top_words,
@@ -74,6 +75,7 @@ JOBS: dict[str, Callable] = {
 QUARANTINES: dict[str, Callable] = {
     "parse_event_lines": events.event_lines_quarantine,
     "org_value_window_tagging": events.number_lines_quarantine,
+    "ingest_reading_lines": readings.reading_lines_quarantine,
     "keyed_threshold_alerts": readings.reading_lines_quarantine,
     "global_threshold_alerts": readings.reading_lines_quarantine,
     "ingest_activity_log": activity.activity_quarantine,
@@ -85,6 +87,7 @@ QUARANTINES: dict[str, Callable] = {
     "matched_fares": taxi.rejected_rides,
     "driver_state_upsert": taxi.rejected_rides,
     "ingest_fares": taxi.short_fares,
+    "checked_fares": taxi.incomplete_fares,
     "trips": trips.trip_lines_quarantine,
 }
 

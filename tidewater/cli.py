@@ -2,13 +2,15 @@
 
     python -m tidewater.cli list
     python -m tidewater.cli run JOB --tables DIR [--out PATH] [--lines] [--quarantine PATH] [--param K=V ...]
-    python -m tidewater.cli stream JOB --input DIR --checkpoint DIR --out PATH [--end-of-input] [--param K=V ...]
+    python -m tidewater.cli stream JOB --input DIR --checkpoint DIR --out PATH [--quarantine PATH] [--end-of-input]
+                                       [--param K=V ...]
     python -m tidewater.cli merge drivers|orgs --tables DIR --table PATH [--file NAME] [--from-line N --to-line M]
 
 ``run`` writes the result as parquet (or as report lines with ``--lines``;
 to the console without ``--out``).  ``stream`` runs the streaming form of a
 job over files landing in ``--input`` until no input is left, resuming
-from ``--checkpoint`` on the next call.  ``merge`` folds one batch of input
+from ``--checkpoint`` on the next call.  With ``--quarantine``, input lines
+that a job sets aside are kept there.  ``merge`` folds one batch of input
 (a ride file, or a range of activity lines) into a stored table, inserting
 or updating by key; rerunning a batch changes nothing.
 """
@@ -23,6 +25,11 @@ import sys
 
 from tidewater import catalog
 from tidewater.session import build_session
+from tidewater.sources.lines import ACTIVITY_LINES, CSV_LINES, LINE_FEED
+
+
+# The table whose rules say which lines of a feed are set aside, by the feed's columns.
+RAW_LINES = {LINE_FEED: "event_lines", ACTIVITY_LINES: "activity_lines", CSV_LINES: "ride_lines"}
 
 
 def _params(pairs: list[str]) -> dict:
@@ -40,8 +47,10 @@ def _run(args) -> None:
     spark = build_session(f"tidewater-{args.job}")
     if args.job not in catalog.JOBS:
         sys.exit(f"unknown job {args.job}; see 'list'")
+    if args.quarantine and args.job not in catalog.QUARANTINES:
+        sys.exit(f"{args.job} sets no lines aside; quarantines: {', '.join(sorted(catalog.QUARANTINES))}")
     result = catalog.JOBS[args.job](spark, args.tables, **_params(args.param))
-    if args.quarantine and args.job in catalog.QUARANTINES:
+    if args.quarantine:
         catalog.QUARANTINES[args.job](spark, args.tables).write.mode("append").parquet(args.quarantine)
     if args.lines:
         lines = catalog.report_lines(args.job, result)
@@ -57,7 +66,9 @@ def _run(args) -> None:
 
 def _stream(args) -> None:
     from tidewater.operators.activity import parse_activity
+    from tidewater.functions.timefmt import parse_interval
     from tidewater.operators.eventtime import with_window
+    from tidewater.operators.quarantine import set_aside
     from tidewater.operators.records import parse_key_values, parse_values
     from tidewater.sources import lines as src
     from pyspark.sql import functions as F
@@ -68,6 +79,12 @@ def _stream(args) -> None:
     from tidewater.streaming.runner import run_available
 
     spark = build_session(f"tidewater-stream-{args.job}")
+
+    def tagged(stream, key="orgId", size="10 seconds"):
+        rows = parse_values(stream, key=key).filter("status = 'accepted'")
+        return with_window(rows, "received_at", parse_interval(size)).select(
+            "seq", "key", "value", "window_start", "window_end")
+
     feeds = {
         "keyed_threshold_alerts": (src.LINE_FEED, lambda s, **p: alerts.keyed_threshold_alerts(parse_key_values(s), **p)),
         "global_threshold_alerts": (src.LINE_FEED, lambda s, **p: alerts.global_threshold_alerts(parse_key_values(s), **p)),
@@ -75,9 +92,7 @@ def _stream(args) -> None:
         "bounded_disorder_windows": (src.LINE_FEED, lambda s, **p: replay.bounded_disorder_windows(parse_key_values(s), **p)),
         "processing_time_windows": (src.LINE_FEED,
                                     lambda s, **p: windows.arrival_time_windows(parse_key_values(s), **p)),
-        "org_value_window_tagging": (src.LINE_FEED, lambda s, **p: with_window(
-            parse_values(s).filter("status = 'accepted'"), "received_at", 10_000_000).select(
-            "seq", "key", "value", "window_start", "window_end")),
+        "org_value_window_tagging": (src.LINE_FEED, tagged),
         "allowed_lateness_firings": (src.LINE_FEED,
                                      lambda s, **p: replay.allowed_lateness_firings(parse_key_values(s), **p)),
         "windowed_word_counts": (src.TEXT_LINES, windows.windowed_word_counts),
@@ -86,7 +101,7 @@ def _stream(args) -> None:
         "parse_event_lines": (src.LINE_FEED, lambda s, **p: parse_key_values(s).select(
             "seq", "received_at", "key", "value", "malformed")),
         "stale_activity_records": (src.ACTIVITY_LINES, lambda s, **p: stale_records(
-            parse_activity(s).filter("accepted")).select("line_id", "org_id", "updated_at", "idle_seconds")),
+            parse_activity(s).filter("accepted"), **p).select("line_id", "org_id", "updated_at", "idle_seconds")),
         "session_backfill": (src.SESSION_EVENTS, replay.session_backfill),
         "overdue_rides": (src.CSV_LINES, lambda s, **p: dispatch.overdue_rides(valid_rides(s, normalize_iso=True), **p)),
         "org_burst_alerts": (src.ACTIVITY_LINES,
@@ -99,6 +114,9 @@ def _stream(args) -> None:
     if args.job not in feeds:
         sys.exit(f"no streaming form for {args.job}; streams: {', '.join(sorted(feeds))}")
     schema, job = feeds[args.job]
+    raw = "number_lines" if args.job == "org_value_window_tagging" else RAW_LINES.get(schema)
+    if args.quarantine and not raw:
+        sys.exit(f"{args.job} sets no lines aside")
     sink = "text" if args.lines else "parquet"
 
     def render(result):
@@ -116,6 +134,9 @@ def _stream(args) -> None:
             run_available(render(built), os.path.join(args.checkpoint, "query"), sink, args.out)
 
     stream = src.line_stream(spark, args.input, schema, max_files_per_trigger=args.files_per_batch)
+    if args.quarantine:
+        # A query of its own, so that each line is written once, whatever the job does when it restarts.
+        run_available(set_aside(stream, raw), os.path.join(args.checkpoint, "quarantine"), "parquet", args.quarantine)
     # Always a source of the query, since a checkpoint's sources cannot change later.
     marker_dir = os.path.join(args.checkpoint, "end_of_input")
     stream = windows.with_end_marker(spark, stream, marker_dir)
@@ -173,6 +194,7 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--input", required=True)
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--out", required=True)
+    stream.add_argument("--quarantine", help="keep rejected input lines here, with the reason")
     stream.add_argument("--end-of-input", action="store_true", help="close all windows when input ends")
     stream.add_argument("--param", action="append", help="job parameter as NAME=VALUE")
     stream.add_argument("--files-per-batch", type=int, help="read at most so many new files at once")

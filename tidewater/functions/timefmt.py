@@ -55,7 +55,7 @@ def seconds_to_micros(seconds: Column | str) -> Column:
 
 def floor_micros(micros: Column, size_micros: int) -> Column:
     """Start of the epoch-aligned window of ``size_micros`` holding ``micros``."""
-    return F.floor(micros / F.lit(size_micros)).cast("bigint") * F.lit(size_micros)
+    return micros - F.pmod(micros, F.lit(size_micros))
 
 
 def window_start(ts: Column | str, size_micros: int) -> Column:

@@ -131,6 +131,20 @@ def _join_hot(df: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
               .drop(*[f"_tw_h{i}" for i in range(len(keys))]))
 
 
+def with_blocks_of_big_keys(df: DataFrame, keys: Sequence[str], order_col: str, rows_per_block: int,
+                            out: str) -> DataFrame | None:
+    """Add ``out``, a block number along ``order_col`` for rows of keys with more
+    than ``rows_per_block`` rows and 0 for others; None when no key is so big."""
+    found, hot = find_hot_keys(df, keys, rows_per_block, order_col)
+    if not found:
+        return None
+    if hot is None:
+        return df.withColumn(out, block_index(df, order_col, rows_per_block)(F.col(order_col)))
+    cut = _offset(F.col(order_col).cast("double"), F.col("_tw_lo"), F.col("_tw_width")).cast("bigint")
+    return (_join_hot(df, list(keys), hot).withColumn(out, F.when(F.col("_tw_hot"), cut).otherwise(F.lit(0).cast("bigint")))
+            .drop("_tw_hot", "_tw_lo", "_tw_width"))
+
+
 def running_aggregate(df: DataFrame, value: Column | str, how: str, order_by: Sequence[str],
                       partition_by: Sequence[str] = (), inclusive: bool = True,
                       out: str = "running", rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,

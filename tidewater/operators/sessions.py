@@ -9,7 +9,7 @@ of one.  Sessions are then a plain grouped aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from tidewater.operators.ordering import DEFAULT_ROWS_PER_BLOCK, block_index, find_hot_keys, running_aggregate
 
@@ -175,3 +175,20 @@ def backfill_sessions(df: DataFrame, key: str = "key", ts: str = "ts_ms", seq: s
     """
     d = arrival_watermarks(df, key, ts, seq, delay, rows_per_block=rows_per_block)
     return replay_segments(independent_segments(d, gap, rows_per_block), gap)
+
+
+def retention_by_day(events: DataFrame, key: str = "key", ts_ms: str = "ts_ms") -> DataFrame:
+    """(first_day, days_later, users, new_users): how many of the users first seen
+    on a UTC day are active so many days later.
+
+    One shuffle by user brings together each user's set of active days, which
+    tasks merge before they send it.
+    """
+    day = F.to_date(F.timestamp_millis(ts_ms))
+    users = (events.filter(F.col(ts_ms).isNotNull()).groupBy(key).agg(F.collect_set(day).alias("days"))
+                   .withColumn("first_day", F.array_min("days")))
+    later = users.select("first_day", F.explode("days").alias("day"))
+    counts = (later.groupBy("first_day", F.date_diff("day", "first_day").alias("days_later"))
+                   .agg(F.count(F.lit(1)).alias("users")))
+    new = F.max(F.when(F.col("days_later") == 0, F.col("users"))).over(Window.partitionBy("first_day"))
+    return counts.withColumn("new_users", new)

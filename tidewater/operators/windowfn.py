@@ -13,12 +13,16 @@ from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructType
 
+from tidewater.operators.ordering import DEFAULT_ROWS_PER_BLOCK, with_blocks_of_big_keys
+
 # fn(key, (window_start, window_end), rows) -> rows as tuples in schema order;
 # rows is a pandas frame, or a dict of NumPy arrays with ``arrays=True``.
 WindowFunction = Callable[[tuple, tuple, "pd.DataFrame | dict[str, np.ndarray]"], Iterable[tuple]]
+# merge(earlier, later) -> one result for the rows of both.
+Merge = Callable[[tuple, tuple], tuple]
 
 
 def apply_per_window(df: DataFrame, keys: Sequence[str], window: Sequence[str], order_by: Sequence[str],
@@ -73,3 +77,38 @@ def apply_per_window(df: DataFrame, keys: Sequence[str], window: Sequence[str],
     return (df.repartition(*group)
               .sortWithinPartitions(*group, *order_by)
               .mapInPandas(run, schema))
+
+
+def summarize_per_window(df: DataFrame, keys: Sequence[str], window: Sequence[str], order_by: Sequence[str],
+                         fn: WindowFunction, merge: Merge, schema: str,
+                         rows_per_part: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """Call ``fn`` as ``apply_per_window`` does with ``arrays``, for functions
+    that return one row and whose results for neighbouring parts can be merged.
+
+    A window with more than ``rows_per_part`` rows is cut into parts along
+    ``order_by`` that different tasks summarise.  ``merge`` then joins the few
+    results of a window, in order.  Smaller windows are handed over whole.
+    """
+    group = [*keys, *window]
+    parts = with_blocks_of_big_keys(df, group, order_by[0], rows_per_part, "_tw_part")
+    if parts is None:
+        return apply_per_window(df, keys, window, order_by, fn, schema, arrays=True)
+    names = [f.name for f in StructType.fromDDL(schema).fields]
+    held = ", ".join(f"_tw_g{i} {df.schema[c].dataType.simpleString()}" for i, c in enumerate(group))
+    width, bounds_width = len(names), len(window)
+
+    def part_of(key: tuple, bounds: tuple, rows: dict) -> Iterable[tuple]:
+        for result in fn(key, bounds[:bounds_width], rows):
+            yield *result, *key, *bounds
+
+    def joined(key: tuple, bounds: tuple, rows: dict) -> Iterable[tuple]:
+        results = list(zip(*[rows[name].tolist() for name in names]))
+        whole = results[0]
+        for later in results[1:]:
+            whole = merge(whole, later)
+        yield whole[:width]
+
+    partial = apply_per_window(parts, keys, [*window, "_tw_part"], order_by, part_of,
+                               f"{schema}, {held}, _tw_part bigint", arrays=True)
+    marks = [f"_tw_g{i}" for i in range(len(group))]
+    return apply_per_window(partial, marks, [], ["_tw_part"], joined, schema, arrays=True)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidewater.functions.parsing import with_computed_once
 from tidewater.functions.text import keep_case_words, lower_words, split_words
-from tidewater.functions.timefmt import format_text
+from tidewater.functions.timefmt import floor_micros, format_text
 from tidewater.operators.ordering import DEFAULT_ROWS_PER_BLOCK, running_aggregate
 
 SHORT, LONG = "short", "long"
@@ -55,15 +55,38 @@ def route_by_length(words: DataFrame, pivot: int = 5) -> DataFrame:
                  .withColumn("route", F.when(n < pivot, F.lit(SHORT)).otherwise(F.lit(LONG))))
 
 
+def clock_windows(lines: DataFrame, clock: str, size_us: int, order: str = "line_id",
+                  rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """Add ``window``, the start in microseconds of the window of the clock in
+    which each line is counted.
+
+    The clock is the latest time seen so far, so windows follow the lines'
+    order also where a line's own time lies behind.
+    """
+    d = running_aggregate(lines, F.unix_micros(clock), "max", [order], out="_tw_clock", rows_per_block=rows_per_block)
+    return d.withColumn("window", floor_micros(F.col("_tw_clock"), size_us)).drop("_tw_clock")
+
+
 def running_word_counts(words: DataFrame, order: list[str], clock: str,
                         rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Add ``running_count`` (occurrences of the word so far in ``order``) and
-    ``first_seen`` (the clock of the word's first occurrence)."""
-    d = running_aggregate(words, F.lit(1).cast("bigint"), "sum", order, ["word"], out="running_count",
-                          rows_per_block=rows_per_block)
-    first = words.groupBy(F.col("word").alias("_tw_w")).agg(
-        F.min_by(clock, F.struct(*[F.col(c) for c in order])).alias("first_seen"))
-    return d.join(first, d["word"] == first["_tw_w"]).drop("_tw_w")
+    ``first_seen`` (the clock of the word's first occurrence).
+
+    Words are counted for each ``window`` first.  A running total over this much
+    smaller table says what the windows before hold, and occurrences are only
+    numbered within their word and window.
+    """
+    first = F.min(F.struct(*order, clock)).alias("_tw_first")
+    counts = words.groupBy("word", "window").agg(F.count(F.lit(1)).alias("_tw_n"), first)
+    totals = running_aggregate(counts, "_tw_n", "sum", ["window"], ["word"], inclusive=False, out="_tw_before",
+                               rows_per_block=rows_per_block)
+    totals = running_aggregate(totals, "_tw_first", "min", ["window"], ["word"], out="_tw_start",
+                               rows_per_block=rows_per_block)
+    numbered = running_aggregate(words, F.lit(1).cast("bigint"), "sum", order, ["word", "window"], out="_tw_place",
+                                 rows_per_block=rows_per_block)
+    return (numbered.join(totals.select("word", "window", "_tw_before", "_tw_start"), ["word", "window"])
+                    .withColumn("running_count", F.col("_tw_place") + F.coalesce("_tw_before", F.lit(0)))
+                    .withColumn("first_seen", F.col(f"_tw_start.{clock}")).drop("_tw_place", "_tw_before", "_tw_start"))
 
 
 def stamped_lines(words: DataFrame, clock: str) -> DataFrame:
@@ -82,3 +105,20 @@ def top_words(frequencies: DataFrame, k: int = 100) -> DataFrame:
     top = frequencies.orderBy(F.col("frequency").desc(), F.col("word")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("frequency").desc(), F.col("word")))
     return top.select(rank.cast("int").alias("rank"), "word", "frequency")
+
+
+def search_index(lines: DataFrame) -> DataFrame:
+    """(word, file_name, occurrences, lines, first_line_no, weight) for every word
+    of each file.
+
+    The weight grows with a word's occurrences in the file and falls with the
+    share of files that contain it; a word of all files weighs nothing.  Files
+    per word are counted on the index itself, not on the text.
+    """
+    entries = (tokenize(lines, keep=["line_id", "file_name", "line_no"]).groupBy("word", "file_name")
+               .agg(F.count(F.lit(1)).alias("occurrences"), F.count_distinct("line_id").alias("lines"),
+                    F.min("line_no").alias("first_line_no")))
+    files = lines.agg(F.count_distinct("file_name")).first()[0]
+    spread = entries.groupBy("word").agg(F.count(F.lit(1)).alias("_tw_files"))
+    weight = F.col("occurrences") * F.ln(F.lit(files) / F.col("_tw_files"))
+    return entries.join(spread, "word").withColumn("weight", weight).drop("_tw_files")

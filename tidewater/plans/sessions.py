@@ -56,3 +56,8 @@ def session_backfill(spark: SparkSession, base_dir: str, gap: int = 3, delay: in
     """Stored click events replayed through an event-time session job with a
     ``gap`` ms gap and a ``delay`` ms watermark; all sessions close at the end."""
     return ses.backfill_sessions(session_events(spark, base_dir), gap=gap, delay=delay)
+
+
+def user_retention_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many of the users first seen on a day return on each later day."""
+    return ses.retention_by_day(session_events(spark, base_dir))

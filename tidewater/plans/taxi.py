@@ -74,6 +74,13 @@ def require_fare_fields(spark: SparkSession, base_dir: str) -> DataFrame:
         "line_id", "missing_driver", "missing_total")
 
 
+def incomplete_fares(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fare lines without a driver id or a total, with line_id, line and what is missing."""
+    d = taxi.missing_fare_fields(fare_lines(spark, base_dir)).filter("missing_driver or missing_total")
+    what = F.array_compact(F.array(F.when(F.col("missing_driver"), "driver_id"), F.when(F.col("missing_total"), "total_fare")))
+    return d.select("line_id", "line", F.array_join(what, ",").alias("missing"))
+
+
 def checked_fares(spark: SparkSession, base_dir: str, on_error: str = "reject") -> DataFrame:
     """Fares that have both a driver id and a total, so reports never rest on
     incomplete records.

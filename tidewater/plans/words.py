@@ -41,15 +41,23 @@ def route_words_by_length(spark: SparkSession, base_dir: str, pivot: int = 5) ->
     return w.route_by_length(tokenize_words(spark, base_dir), pivot).select("line_id", "pos", "word", "route")
 
 
-def short_word_running_counts(spark: SparkSession, base_dir: str, pivot: int = 5) -> DataFrame:
-    """For each occurrence of a word shorter than ``pivot``, the word's running count so far."""
-    words = w.tokenize(_lines(spark, base_dir), keep=["line_id", "received_at"])
+def short_word_running_counts(spark: SparkSession, base_dir: str, pivot: int = 5, size: str = "3 seconds") -> DataFrame:
+    """For each occurrence of a word shorter than ``pivot``, the word's running
+    count so far, counted by windows of arrival time."""
+    lines = w.clock_windows(_lines(spark, base_dir), "received_at", parse_interval(size))
+    words = w.tokenize(lines, keep=["line_id", "received_at", "window"])
     short = words.filter(F.length("word") < pivot)
     d = w.running_word_counts(short, ["line_id", "pos"], "received_at")
     return d.select("line_id", "pos", "word", "running_count",
                     F.concat(F.lit("out: "), format_text("first_seen")).alias("stamp"))
 
 
+def file_search_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each word, the files that contain it and how strongly it marks them."""
+    return w.search_index(read_table(spark, base_dir, "text_lines").select("line_id", "file_name", "line_no", "line")).select(
+        "word", "file_name", "occurrences", "lines", "first_line_no", "weight")
+
+
 def long_word_feed(spark: SparkSession, base_dir: str, pivot: int = 5) -> DataFrame:
     """Each occurrence of a word longer than ``pivot`` as a stamped text line."""
     words = w.tokenize(_lines(spark, base_dir), keep=["line_id", "received_at"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import StructType
 
 from tidewater.functions.parsing import field, split_fields
@@ -18,14 +18,19 @@ SESSION_EVENTS = "event_seq bigint, key string, ts_ms bigint, weight int"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as one row per line: file_name, line and ``seq``, a sortable
-    arrival order (file, byte offset of the split, row within the split)."""
-    d = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_tw_block"),
-        F.monotonically_increasing_id().alias("_tw_row"),
-        F.col("value").alias("line"))
-    return d.select("file_name", "line", F.struct("file_name", "_tw_block", "_tw_row").alias("seq"))
+    """Text files as one row per line: file_name, line and ``seq``, an integer in
+    order of the files' names and of the lines in each.
+
+    Spark reads files in splits, in no certain order.  The splits are numbered
+    first; their list has one row for each, however many lines they hold.
+    """
+    split = [F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_tw_start")]
+    place = F.row_number().over(Window.orderBy("file_name", "_tw_start")).cast("bigint")
+    splits = spark.read.text(path).select(*split).distinct().withColumn("_tw_split", place)
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))  # the row in its task
+    lines = spark.read.text(path).select(*split, row.alias("_tw_row"), F.col("value").alias("line"))
+    return lines.join(splits, ["file_name", "_tw_start"]).select(
+        "file_name", "line", (F.shiftleft("_tw_split", 33) + F.col("_tw_row")).alias("seq"))
 
 
 def read_delimited(df: DataFrame, line: str, sep: str, names: Sequence[str],

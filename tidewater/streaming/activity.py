@@ -47,7 +47,7 @@ class OrganisationHour(StatefulProcessor):
         return seen
 
     def handleInputRows(self, key, rows, timerValues):
-        line, second, stale, arrived = columns_in_order(rows, "line_id", "updated_at", "stale", "arrived_ms")
+        line, second, stale, arrived = columns_in_order(rows, ["line_id"], "updated_at", "stale", "arrived_ms")
         held = np.array([tuple(r) for r in self.seconds.get()] if self.seconds.exists() else [], np.int64).reshape(-1, 3)
         known, n, since = held.T
         order = np.argsort(second, kind="stable")  # by second, then by line

@@ -49,7 +49,7 @@ class BreachBuffer(StatefulProcessor):
                     names.update(zip(frame["seq"], frame["name"]))
                 yield frame
 
-        seq, value = columns_in_order(readings(), "seq", "value")
+        seq, value = columns_in_order(readings(), ["seq"], "value")
         held = np.array([row[0] for row in self.waiting.get()] if self.waiting.exists() else [], np.int64)
         filled = np.concatenate((held, value))
         place = np.arange(len(held), len(filled)) + 1
@@ -88,7 +88,7 @@ class RunningTotal(StatefulProcessor):
         self.total = handle.getValueState("total", "total bigint")
 
     def handleInputRows(self, key, rows, timerValues):
-        seq, value = columns_in_order(rows, "seq", "value")
+        seq, value = columns_in_order(rows, ["seq"], "value")
         sums = value.cumsum() + (self.total.get()[0] if self.total.exists() else 0)
         self.total.update((int(sums[-1]),))
         for start in range(0, len(seq), ROWS_OUT):

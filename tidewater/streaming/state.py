@@ -26,14 +26,14 @@ def with_state(rows: DataFrame, keys: list[str], processor: StatefulProcessor, s
     return rows.groupBy(*keys).transformWithStateInPandas(processor, schema, "append", time_mode)
 
 
-def columns_in_order(frames: Iterable[pd.DataFrame], order: str, *names: str) -> list[np.ndarray]:
+def columns_in_order(frames: Iterable[pd.DataFrame], order: list[str], *names: str) -> list[np.ndarray]:
     """The integer columns ``order`` and ``names`` of all frames, sorted by ``order``.
 
     Only these numbers are held, not the frames.
     """
-    parts = [[frame[name].to_numpy(np.int64) for name in (order, *names)] for frame in frames]
-    joined = [np.concatenate(column) for column in zip(*parts)] or [np.zeros(0, np.int64)] * (1 + len(names))
-    place = np.argsort(joined[0], kind="stable")
+    parts = [[frame[name].to_numpy(np.int64) for name in (*order, *names)] for frame in frames]
+    joined = [np.concatenate(column) for column in zip(*parts)]
+    place = np.lexsort(joined[:len(order)][::-1])
     return [column[place] for column in joined]
 
 
