@@ -57,6 +57,30 @@ def test_load_carries_over_hours(spark, scratch_dir):
     assert found == [(7, 1, 0, 1), (9, 1, 0, 2), (10, 1, 3, 2)]
 
 
+def test_overlaps_of_one_taxi(spark, scratch_dir):
+    base = write_tables(spark, scratch_dir, ride_lines=rides(
+        ride("END", 1, "09:00", "09:30", "a"), ride("END", 2, "09:10", "09:20", "a"), ride("END", 3, "09:20", "09:40", "b"),
+        ride("END", 4, "09:40", "09:50", "a"), ride("END", 5, "09:00", "09:50", "a", taxi="8"), ride("END", 6, "09:00", "09:50", taxi="")))
+    found = {r.ride_id: (r.overlaps, r.other_driver_overlaps) for r in trips.overlapping_trips(spark, base).collect()}
+    assert found == {1: (2, 1), 2: (1, 0), 3: (1, 1)}
+
+
+def test_areas_and_waits(spark, scratch_dir):
+    def placed(ride_id, start, end, *place, taxi="9"):
+        fields = ride("END", ride_id, start, end, taxi=taxi).split(",")
+        return ",".join([*fields[:4], *place, *fields[8:]])
+
+    base = write_tables(spark, scratch_dir, ride_lines=rides(
+        placed(1, "09:00", "09:10", "-73.98", "40.7", "-73.981", "40.709"),
+        placed(2, "09:10", "09:20", "-73.98", "40.700", "-73.9899999999999999999999", "40.70"),
+        placed(3, "09:25", "09:30", "0.0", "-0.0", "180.01", "5"), placed(4, "09:00", "09:10", "1e1", "5", "-180", "90.000", taxi="8")),
+        fare_lines=[(1, "f", f"d1,1,9,{DAY} 09:00:00,CSH,0,0,5.00")])
+    flows = [tuple(r) for r in trips.trip_flows_between_areas(spark, base).collect()]
+    assert [(*r[:6], str(r[6])) for r in flows] == [(-7398, 4070, -7399, 4070, 2, 10.0, "5.00")]
+    waits = {tuple(r) for r in trips.taxi_waits_by_area(spark, base).collect()}
+    assert waits == {(-7399, 4070, 2, 0, 2.5), (-18000, 9000, 1, 1, None)}
+
+
 OVERDUE = rides(
     ride("END", 6, "05:00", "05:10"),       # 1: an end that comes before its start record
     ride("START", 1, "06:00"),              # 2: never ends

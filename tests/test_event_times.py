@@ -8,7 +8,7 @@ from tests.tables import at, lines, write_tables
 from tidewater.functions.timefmt import floor_micros
 from tidewater.operators.eventtime import with_event_time, with_processing_time
 from tidewater.operators.words import clock_windows
-from tidewater.plans import quarantine, sessions, windows, words
+from tidewater.plans import quarantine, readings, sessions, windows, words
 
 
 def test_far_times_get_their_own_window(spark):
@@ -68,3 +68,12 @@ def test_every_rejected_line_has_its_reason(spark, scratch_dir):
     assert found == [("activity_lines", 2, "field_count"), ("activity_lines", 3, "empty_org"), ("activity_lines", 4, "bad_time"),
                      ("activity_lines", 5, "field_count"), ("event_lines", 20, "bad_value"), ("fare_lines", 1, "short_row"),
                      ("number_lines", 20, "bad_value"), ("ride_lines", 1, "bad_end_time")]
+
+
+def test_readings_hold_until_the_next_one(spark, scratch_dir):
+    half_past = 9 * 3600 + 1800
+    feed = [(1, at(half_past), "m,90"), (2, at(half_past + 6300), "m,5"), (3, at(half_past + 6300), "m,60"),
+            (4, at(half_past + 7200), "m,70"), (5, at(half_past), "once,1"), (6, at(half_past + 9999), "m")]
+    base = write_tables(spark, scratch_dir, reading_lines=feed)
+    found = sorted((r.hour.hour, r.key, r.level, r.covered_seconds) for r in readings.hourly_reading_levels(spark, base).collect())
+    assert found == [(9, "m", 90, 1800), (10, "m", 90, 3600), (11, "m", 75, 1800)]

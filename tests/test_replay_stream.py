@@ -73,3 +73,15 @@ def test_late_records_fire_their_window_again(spark, scratch_dir):
     assert sorted((r.fired_by, r.kind, r.records) for r in found) == [
         (1, "on_time", _records(1)), (2, "on_time", _records(7)), (4, "late", _records(3)),
         (5, "late", _records(3, 3)), (6, "late", _records(3, 3, 4))]
+
+
+def test_stored_rows_follow_what_is_open(spark, scratch_dir):
+    inbox = os.path.join(scratch_dir, "inbox")
+    for part in range(12):
+        rows = [(100 * part + i, at(i), f"A,{SHIFT + 10 * part + i}") for i in range(10)]
+        _land(spark.createDataFrame(rows, LINE_FEED), "seq", 1, inbox, part)
+    cli.main(["stream", "bounded_disorder_windows", "--input", inbox, "--checkpoint", os.path.join(scratch_dir, "ck"),
+              "--out", os.path.join(scratch_dir, "out"), "--files-per-batch", "1"])
+    stored = os.path.join(scratch_dir, "ck", "open", "rows")
+    assert len(os.listdir(stored)) == 1
+    assert spark.read.parquet(os.path.join(stored, *os.listdir(stored))).count() < 20

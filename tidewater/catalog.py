@@ -63,7 +63,8 @@ JOBS: dict[str, Callable] = {
         taxi.fares_with_ride_minutes, taxi.matched_fares, taxi.driver_report, taxi.driver_totals,
         taxi.driver_state_upsert, taxi.fare_totals_by_payment_type, taxi.driver_taxi_groups,
         taxi.fare_from_minutes_fit, taxi.approx_ride_minutes_quantiles, taxi.unmatched_rides_and_fares,
-        trips.trips, trips.fleet_load_by_hour, trips.overdue_rides,
+        trips.trips, trips.fleet_load_by_hour, trips.overdue_rides, trips.overlapping_trips,
+        trips.trip_flows_between_areas, trips.taxi_waits_by_area, readings.hourly_reading_levels,
         windows.per_window_function, windows.window_function_summary,
         words.tokenize_words, words.tokenize_words_keep_case, words.word_frequency_sql,
         words.word_frequency_case_folded, words.route_words_by_length, words.short_word_running_counts,

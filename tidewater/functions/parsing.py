@@ -15,6 +15,8 @@ SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
 PLAIN_DIGITS = r"^[0-9]+\z"
 # Money with at most two decimals: an optional '-', digits, optional '.d' or '.dd'.
 MONEY = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+# An optional '-', digits, optionally '.' and digits.
+DECIMAL = r"^(-?)([0-9]+)(\.([0-9]+))?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -68,6 +70,19 @@ def money(text: Column | str) -> Column:
     return F.when(t.rlike(MONEY), t.try_cast("decimal(18,2)"))
 
 
+def floored_hundredths(text: Column | str, most: int) -> Column:
+    """floor(100 * x) of a plain decimal such as '-73.981' within ``-most`` and
+    ``most``, whatever its number of digits; null for anything else."""
+    t = _col(text)
+    whole = F.regexp_extract(t, DECIMAL, 2).try_cast("bigint")
+    digits = F.regexp_extract(t, DECIMAL, 4)
+    below = F.rpad(F.substring(digits, 1, 2), 2, "0").cast("int")
+    beyond = F.substring(digits, 3, 1 << 30).rlike("[1-9]")
+    size = whole * 100 + below
+    inside = t.rlike(DECIMAL) & (whole <= most) & ((size < 100 * most) | ((size == 100 * most) & ~beyond))
+    return F.when(inside, F.when(F.startswith(t, F.lit("-")), -size - beyond.cast("int")).otherwise(size)).cast("int")
+
+
 def with_computed_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
     """Add ``expr`` as column ``name``, evaluated once per row.
 

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tidewater.functions.parsing import field, floored_hundredths, split_fields
 from tidewater.operators.ordering import running_aggregate
 from tidewater.operators.taxi import latest_per_key
 
@@ -107,3 +108,68 @@ def overdue(rides: DataFrame, limit_seconds: int = 7200) -> DataFrame:
     found = begun.join(passed, "deadline").withColumn("reported_at", F.greatest("first.line_id", "passed_by"))
     return (found.filter(F.col("end_line").isNull() | (F.col("end_line") > F.col("reported_at")))
                  .select("ride_id", "first.driver_id", "first.taxi_id", "first.start_time", "reported_at"))
+
+
+def count_overlaps(trips: DataFrame) -> DataFrame:
+    """Trips during which the same taxi was also on another trip, with ``overlaps``
+    and ``other_driver_overlaps``, the number of such trips.
+
+    No pairs are formed.  Of a taxi's trips, those that overlap one are those
+    that start before its end, less those that end by its start, less itself.
+    Both numbers are running counts over the taxi's starts and ends.
+    """
+    trips = under_way(trips.filter("taxi_id is not null"))
+    # At equal times ends come first: trips that only touch do not overlap.
+    moves = F.inline(F.array(F.struct(F.col("end_time").alias("at"), F.lit(0).alias("begins")),
+                             F.struct(F.col("start_time").alias("at"), F.lit(1).alias("begins"))))
+    moments = trips.select("ride_id", "taxi_id", "driver_id", moves).withColumn("at", F.unix_seconds("at"))
+    one_start = 1 << 31  # starts are counted in the upper half of a number, ends in the lower
+    step = F.when(F.col("begins") == 1, F.lit(one_start)).otherwise(F.lit(1)).cast("bigint")
+    order = ["at", "begins", "ride_id"]
+    counted = running_aggregate(moments, step, "sum", order, ["taxi_id"], out="of_taxi")
+    counted = running_aggregate(counted, step, "sum", order, ["taxi_id", "driver_id"], out="of_driver")
+
+    def others(count: str) -> Column:
+        started = F.max(F.when(F.col("begins") == 0, F.floor(F.col(count) / one_start)))
+        ended = F.max(F.when(F.col("begins") == 1, F.pmod(count, F.lit(one_start))))
+        return (started - ended - 1).cast("bigint")
+
+    found = counted.groupBy("ride_id").agg(others("of_taxi").alias("overlaps"), others("of_driver").alias("same"))
+    return (trips.join(found.filter("overlaps > 0"), "ride_id")
+                 .withColumn("other_driver_overlaps", F.col("overlaps") - F.col("same")))
+
+
+def with_area(trips: DataFrame, longitude: int, latitude: int, prefix: str = "") -> DataFrame:
+    """Add ``x`` and ``y``, the square of 0.01 degrees that holds a place of the
+    ride line: null unless both fields are valid numbers."""
+    parts = split_fields("line", ",")
+    x, y = floored_hundredths(field(parts, longitude), 180), floored_hundredths(field(parts, latitude), 90)
+    return trips.withColumns({f"{prefix}x": F.when(y.isNotNull(), x), f"{prefix}y": F.when(x.isNotNull(), y)})
+
+
+def flows(trips: DataFrame) -> DataFrame:
+    """Trips, mean minutes and income between every pair of areas (trips with
+    the ``line`` of their end record)."""
+    placed = with_area(with_area(trips.filter("line is not null"), 5, 6, "from_"), 7, 8, "to_")
+    return (placed.filter("from_x is not null and to_x is not null").groupBy("from_x", "from_y", "to_x", "to_y")
+                  .agg(F.count(F.lit(1)).alias("trips"), F.avg("minutes").alias("mean_minutes"),
+                       F.sum("total_amount").cast("decimal(18,2)").alias("income")))
+
+
+def waits(trips: DataFrame) -> DataFrame:
+    """(x, y, trips, last_trips, median_wait_minutes) of the areas where trips end.
+
+    A taxi's next trip is a running minimum over its starts from the last one
+    back, read at the moment at which each trip ends.
+    """
+    trips = trips.filter("taxi_id is not null")
+    starts = trips.select("taxi_id", "ride_id", F.unix_seconds("start_time").alias("start"), F.lit(0).alias("asks"))
+    ends = with_area(under_way(trips), 7, 8).select("taxi_id", "ride_id", "x", "y", F.unix_seconds("end_time").alias("end"),
+                                                    F.lit(1).alias("asks"))
+    moments = starts.unionByName(ends, allowMissingColumns=True).withColumn("back", -F.coalesce("start", "end"))
+    # At equal times starts come first: a trip may begin the second the last one ends.
+    found = running_aggregate(moments, "start", "min", ["back", "asks", "ride_id"], ["taxi_id"], out="next")
+    wait = (F.col("next") - F.col("end")) / 60
+    return (found.filter("asks = 1 and x is not null").groupBy("x", "y")
+                 .agg(F.count(F.lit(1)).alias("trips"), F.count_if(F.col("next").isNull()).alias("last_trips"),
+                      F.median(wait).alias("median_wait_minutes")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewater.operators import alerts
 from tidewater.operators.ordering import block_index
+from tidewater.operators.readings import hourly_levels
 from tidewater.operators.records import SET_ASIDE, classify_key_values, parse_key_values
 from tidewater.session import use_utc
 from tidewater.sources.tables import read_table
@@ -93,3 +94,8 @@ def hourly_reading_breaches(spark: SparkSession, base_dir: str, threshold: int =
                   F.count_if(F.col("value") == 0).alias("zeros"),
                   F.count_if(F.col("value") > threshold).alias("breaches"),
                   F.max("value").alias("max_value")))
+
+
+def hourly_reading_levels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each meter's level hour by hour, every reading weighted by how long it held."""
+    return hourly_levels(reading_rows(spark, base_dir).filter("not malformed"))

@@ -35,3 +35,19 @@ def overdue_rides(spark: SparkSession, base_dir: str, limit_seconds: int = 7200)
     """Rides still without an end record more than two hours after their start,
     with the line at which that became known."""
     return ops.overdue(_rides(spark, base_dir), limit_seconds)
+
+
+def overlapping_trips(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips during which the same taxi was also on another trip."""
+    return ops.count_overlaps(ops.build_trips(_rides(spark, base_dir))).select(
+        "ride_id", "taxi_id", "driver_id", "start_time", "end_time", "overlaps", "other_driver_overlaps")
+
+
+def trip_flows_between_areas(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips, their duration and income between every pair of city areas."""
+    return ops.flows(ops.build_trips(_rides(spark, base_dir), fare_rows(spark, base_dir), ["line"]))
+
+
+def taxi_waits_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long taxis wait for their next trip where their last one ended."""
+    return ops.waits(ops.build_trips(_rides(spark, base_dir), end_fields=["line"]))

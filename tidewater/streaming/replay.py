@@ -7,8 +7,10 @@ greatest event time seen so far.  Rows of windows and sessions that can still
 change are stored until they close.
 
 Results and stored rows are written under the number of the micro-batch and
-appear by a rename, so a restart repeats and loses nothing.  The result folder
-has one ``batch=<number>`` folder for each.
+appear by a rename, so a restart repeats and loses nothing.  Once a batch is
+complete, the rows stored for it by the batch before are deleted, so their size
+follows what is open, not what has been read.  The result folder has one
+``batch=<number>`` folder for each.
 """
 
 from __future__ import annotations
@@ -60,6 +62,7 @@ def run_replay(stream: DataFrame, time: str, step: Step, checkpoint: str, out: s
     A row with the end-of-input key closes everything that is open.
     """
     state = f"{checkpoint}/open"
+    replaced: list[str] = []  # folders of this run that the batch after them no longer needs
 
     def process(rows: DataFrame, batch: int) -> None:
         spark = rows.sparkSession
@@ -77,6 +80,10 @@ def run_replay(stream: DataFrame, time: str, step: Step, checkpoint: str, out: s
         _publish(render(result), out, f"batch={batch}", fmt)
         _publish(still_open, f"{state}/rows", str(batch))
         _publish(spark.createDataFrame([(now,)], "seen bigint"), f"{state}/clock", str(batch))
+        for folder in replaced:
+            files, place = _path(spark, folder)
+            files.delete(place, True)
+        replaced[:] = [f"{state}/rows/{batch}", f"{state}/clock/{batch}"]
 
     query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{checkpoint}/query")
                    .trigger(availableNow=True).start())
