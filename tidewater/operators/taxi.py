@@ -99,6 +99,6 @@ def latest_per_key(df: DataFrame, keys: list[str], order: str, cols: list[str])
 def once_per_id(df: DataFrame, id_col: str, order: str) -> DataFrame:
     """Keep one row per non-null ``id_col`` (the greatest ``order``); rows with
     a null id are all kept."""
-    cols = [c for c in df.columns if c not in (id_col, order)]
-    keyed = latest_per_key(df.filter(F.col(id_col).isNotNull()), [id_col], order, cols)
-    return keyed.select(*df.columns).unionByName(df.filter(F.col(id_col).isNull()))
+    row = F.when(F.col(id_col).isNull(), F.col(order)).alias("_tw_row")
+    pick = F.max_by(F.struct(*df.columns), F.col(order)).alias("_tw_last")
+    return df.groupBy(id_col, row).agg(pick).select("_tw_last.*")

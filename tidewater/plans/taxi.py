@@ -206,28 +206,30 @@ def stray_fares(spark: SparkSession, base_dir: str, max_minutes: int = 300, sigm
     than ``sigmas`` times the line's root-mean-square error: ride_id,
     driver_id, minutes, total, expected total and residual."""
     pairs = _fit_pairs(spark, base_dir, max_minutes)
-    fit = fare_from_minutes_fit(spark, base_dir, max_minutes).first()
-    if not fit or not fit.n or fit.slope is None:
-        return pairs.limit(0).select("ride_id", "driver_id", F.col("x").cast("bigint").alias("minutes"),
-                                     F.col("y").alias("total"), F.col("y").alias("expected"),
-                                     F.col("y").alias("residual"))
+    fit = _fit(pairs).first()
+    # Without varying minutes there is no line, and nothing strays from it.
     expected = F.lit(fit.intercept) + F.lit(fit.slope) * F.col("x")
-    d = pairs.withColumn("expected", expected).withColumn("residual", F.col("y") - F.col("expected"))
-    rmse = d.agg(F.sqrt(F.avg(F.col("residual") * F.col("residual")))).first()[0]
-    return (d.filter(F.abs(F.col("residual")) > F.lit(sigmas * rmse))
+    d = pairs.withColumn("expected", expected.cast("double")).withColumn("residual", F.col("y") - F.col("expected"))
+    return (d.filter(F.abs(F.col("residual")) > F.lit(sigmas) * F.lit(fit.error))
              .select("ride_id", "driver_id", F.col("x").cast("bigint").alias("minutes"), F.col("y").alias("total"),
                      "expected", "residual"))
 
 
-def fare_from_minutes_fit(spark: SparkSession, base_dir: str, max_minutes: int = 300) -> DataFrame:
-    """Least-squares line of fare total against ride minutes, with its r squared."""
-    pairs = _fit_pairs(spark, base_dir, max_minutes)
+def _fit(pairs: DataFrame) -> DataFrame:
+    """Least-squares line of y against x in one pass: n, intercept, slope, r2 and
+    ``error``, the root of the mean squared distance from the line."""
     stats = pairs.agg(F.count(F.lit(1)).alias("n"), F.covar_pop("x", "y").alias("cxy"),
                       F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"),
                       F.avg("x").alias("mx"), F.avg("y").alias("my"))
     slope = F.try_divide("cxy", "vx")  # null when all rides take equally long
     return stats.select("n", (F.col("my") - slope * F.col("mx")).alias("intercept"), slope.alias("slope"),
-                        F.try_divide(F.col("cxy") * F.col("cxy"), F.col("vx") * F.col("vy")).alias("r2"))
+                        F.try_divide(F.col("cxy") * F.col("cxy"), F.col("vx") * F.col("vy")).alias("r2"),
+                        F.sqrt(F.greatest(F.col("vy") - slope * F.col("cxy"), F.lit(0.0))).alias("error"))
+
+
+def fare_from_minutes_fit(spark: SparkSession, base_dir: str, max_minutes: int = 300) -> DataFrame:
+    """Least-squares line of fare total against ride minutes, with its r squared."""
+    return _fit(_fit_pairs(spark, base_dir, max_minutes)).drop("error")
 
 
 def approx_ride_minutes_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:
