@@ -1,7 +1,7 @@
 """Benchmark decontamination: passages of test items inside training documents.
 
 The test items' words form one generalised suffix automaton.  A document's
-words are streamed through it while the longest match that ends at each word
+words pass through it while the longest match that ends at each word
 is tracked; wherever it reaches a window of an item, the window's words are
 hit.  A window is ``window`` consecutive words of an item; an item with fewer
 words is one window of its own.
