@@ -39,11 +39,11 @@ def test_merge_is_idempotent(spark, scratch_dir):
     assert normalize(got.collect()) == normalize(expected.collect())
 
 
-def test_stream_writes_alert_lines(spark, scratch_dir):
+def test_live_writes_alert_lines(spark, scratch_dir):
     inbox = os.path.join(scratch_dir, "inbox")
     spark.read.parquet(os.path.join(data_dir("sf0.01"), "reading_lines.parquet")).write.parquet(inbox)
     out = os.path.join(scratch_dir, "alerts")
-    cli.main(["stream", "keyed_threshold_alerts", "--input", inbox, "--checkpoint", os.path.join(scratch_dir, "ck"),
+    cli.main(["live", "keyed_threshold_alerts", "--input", inbox, "--checkpoint", os.path.join(scratch_dir, "ck"),
               "--out", out, "--lines"])
     printed = [r.value for r in spark.read.text(out).collect()]
     from tidewater.plans import readings
@@ -58,7 +58,7 @@ def test_live_jobs_keep_rejected_lines(spark, scratch_dir):
     feeds = [lines("m,97", "m,97e3", "m", ""), [(50, at(9), "n, 5"), (60, at(9), "n,5,")]]
     for rows in feeds:
         spark.createDataFrame(rows, LINE_FEED).write.mode("append").parquet(paths["inbox"])
-        cli.main(["stream", "parse_event_lines", "--input", paths["inbox"], "--checkpoint", paths["ck"],
+        cli.main(["live", "parse_event_lines", "--input", paths["inbox"], "--checkpoint", paths["ck"],
                   "--out", paths["out"], "--quarantine", paths["bad"]])
     bad = sorted(tuple(r) for r in spark.read.parquet(paths["bad"]).collect())
     assert bad == [("event_lines", 20, "m,97e3", "bad_value"), ("event_lines", 50, "n, 5", "bad_value")]
@@ -74,7 +74,7 @@ def test_jobs_without_rejects_refuse_a_quarantine(scratch_dir):
 def test_live_jobs_take_parameters(spark, scratch_dir):
     inbox, out = os.path.join(scratch_dir, "inbox"), os.path.join(scratch_dir, "out")
     spark.createDataFrame([(1, at(7), "5")], LINE_FEED).write.parquet(inbox)
-    cli.main(["stream", "org_value_window_tagging", "--input", inbox, "--checkpoint", os.path.join(scratch_dir, "ck"),
+    cli.main(["live", "org_value_window_tagging", "--input", inbox, "--checkpoint", os.path.join(scratch_dir, "ck"),
               "--out", out, "--param", "key=plant", "--param", "size=5 seconds"])
     row = spark.read.parquet(out).first()
     assert row.key == "plant" and (row.window_start.second, row.window_end.second) == (5, 10)

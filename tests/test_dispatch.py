@@ -28,7 +28,7 @@ def live(spark, scratch_dir, job, rows, schema, parts, *options):
     size = -(-len(rows) // parts)
     for start in range(0, len(rows), size):
         spark.createDataFrame(rows[start:start + size], schema).repartition(2).write.mode("append").parquet(inbox)
-        cli.main(["stream", job, "--input", inbox, "--checkpoint", os.path.join(scratch_dir, f"{job}-ck"), "--out", out,
+        cli.main(["live", job, "--input", inbox, "--checkpoint", os.path.join(scratch_dir, f"{job}-ck"), "--out", out,
                   *options])
     return spark.read.format("text" if "--lines" in options else "parquet").load(out)
 

@@ -1,17 +1,17 @@
-"""Streaming forms agree with the batch jobs and resume from their checkpoints."""
+"""Live forms agree with the batch jobs and resume from their checkpoints."""
 
 import os
 
 from tests.support import data_dir, normalize
 from tidewater.operators.records import parse_key_values
 from tidewater.plans import readings
-from tidewater.sources.lines import LINE_FEED, line_stream
-from tidewater.streaming import alerts
-from tidewater.streaming.runner import run_available
+from tidewater.sources.lines import LINE_FEED, line_feed
+from tidewater.live import alerts
+from tidewater.live.runner import run_available
 
 
 def _land(spark, src, folder, lo, hi, name):
-    """Append one batch of the feed's rows to the folder the stream watches."""
+    """Append one batch of the feed's rows to the folder the feed watches."""
     spark.read.parquet(src).filter(f"seq >= {lo} and seq < {hi}").coalesce(1).write.mode("append").parquet(folder)
 
 
@@ -23,7 +23,7 @@ def _split_feed(spark, base, folder, table):
     return src, cut, seqs
 
 
-def test_threshold_streams_resume(spark, scratch_dir):
+def test_threshold_feeds_resume(spark, scratch_dir):
     base = data_dir("sf0.01")
     inbox = os.path.join(scratch_dir, "inbox")
     src, cut, top = _split_feed(spark, base, inbox, "reading_lines")
@@ -33,8 +33,8 @@ def test_threshold_streams_resume(spark, scratch_dir):
     for lo, hi, part in ((0, cut, "part1"), (cut, top + 1, "part2")):
         _land(spark, src, inbox, lo, hi, part)
         for name, fn in jobs.items():
-            stream = parse_key_values(line_stream(spark, inbox, LINE_FEED))
-            run_available(fn(stream), os.path.join(scratch_dir, f"ck_{name}"), "parquet", out[name])
+            feed = parse_key_values(line_feed(spark, inbox, LINE_FEED))
+            run_available(fn(feed), os.path.join(scratch_dir, f"ck_{name}"), "parquet", out[name])
     keyed = spark.read.parquet(out["keyed"])
     assert normalize(keyed.collect()) == normalize(readings.keyed_threshold_alerts(spark, base).collect())
     shared = spark.read.parquet(out["shared"])
@@ -43,7 +43,7 @@ def test_threshold_streams_resume(spark, scratch_dir):
     assert normalize(sums.collect()) == normalize(readings.running_reading_sum(spark, base).collect())
 
 
-def test_burst_monitor_stream_matches_batch(spark, scratch_dir):
+def test_burst_monitor_live_matches_batch(spark, scratch_dir):
     from tests.tables import at, write_tables
     from tidewater import cli
     from tidewater.plans import activity
@@ -64,29 +64,29 @@ def test_burst_monitor_stream_matches_batch(spark, scratch_dir):
     half = len(rows) // 2
     for part in (rows[:half], rows[half:]):
         spark.createDataFrame(part, ACTIVITY_LINES).coalesce(1).write.mode("append").parquet(inbox)
-        cli.main(["stream", "org_burst_alerts", "--input", inbox, "--checkpoint", os.path.join(scratch_dir, "ck"),
+        cli.main(["live", "org_burst_alerts", "--input", inbox, "--checkpoint", os.path.join(scratch_dir, "ck"),
                   "--out", out])
     found = spark.read.parquet(out).groupBy("org_id", "second").agg({"risks": "max"})
     assert normalize(found.collect()) == expected
 
 
-def test_burst_stream_counts_late_and_far_records(spark, scratch_dir):
+def test_burst_live_counts_late_and_far_records(spark, scratch_dir):
     from tidewater import cli
     from tidewater.plans import activity
     base, inbox, out = data_dir("sf0.1"), os.path.join(scratch_dir, "inbox"), os.path.join(scratch_dir, "out")
     lines = spark.read.parquet(os.path.join(base, "activity_lines.parquet"))
     for part in range(4):  # every file holds lines of all times
         lines.filter(f"line_id % 4 = {part}").coalesce(1).write.mode("append").parquet(inbox)
-    cli.main(["stream", "org_burst_alerts", "--input", inbox, "--checkpoint", os.path.join(scratch_dir, "ck"),
+    cli.main(["live", "org_burst_alerts", "--input", inbox, "--checkpoint", os.path.join(scratch_dir, "ck"),
               "--out", out, "--files-per-batch", "1"])
     found = spark.read.parquet(out).groupBy("org_id", "second").agg({"risks": "max"})
     assert normalize(found.collect()) == normalize(activity.org_burst_alerts(spark, base).collect())
 
 
-def test_windowed_word_count_stream_matches_batch(spark, scratch_dir):
+def test_windowed_word_count_live_matches_batch(spark, scratch_dir):
     from tidewater.plans import words
     from tidewater.sources.lines import TEXT_LINES
-    from tidewater.streaming.windows import windowed_word_counts
+    from tidewater.live.windows import windowed_word_counts
     base = data_dir("sf0.01")
     src = spark.read.parquet(os.path.join(base, "text_lines.parquet"))
     inbox, out = os.path.join(scratch_dir, "inbox"), os.path.join(scratch_dir, "out")
@@ -94,7 +94,7 @@ def test_windowed_word_count_stream_matches_batch(spark, scratch_dir):
     cut = lo + (hi - lo) / 2
     for part in (src.filter(src.received_at < cut), src.filter(src.received_at >= cut)):
         part.coalesce(1).write.mode("append").parquet(inbox)
-        run_available(windowed_word_counts(line_stream(spark, inbox, TEXT_LINES)), os.path.join(scratch_dir, "ck"),
+        run_available(windowed_word_counts(line_feed(spark, inbox, TEXT_LINES)), os.path.join(scratch_dir, "ck"),
                       "parquet", out)
     got = spark.read.parquet(out)
     batch = words.windowed_word_counts(spark, base)
@@ -109,14 +109,14 @@ def test_inactivity_monitor_reports_silent_orgs(spark, scratch_dir):
     from tests.tables import at
     from tidewater.operators.activity import parse_activity
     from tidewater.sources.lines import ACTIVITY_LINES
-    from tidewater.streaming.monitors import inactivity_monitor
-    from tidewater.streaming.runner import start
+    from tidewater.live.monitors import inactivity_monitor
+    from tidewater.live.runner import start
     inbox = os.path.join(scratch_dir, "inbox")
     # Made-up activity records for the test.
     rows = [(1, at(0), "a\t1709510400\tx"), (2, at(1), "b\t1709510401\tx"), (3, at(2), "a\t1709510402\tx")]
     spark.createDataFrame(rows, ACTIVITY_LINES).coalesce(1).write.mode("append").parquet(inbox)
-    stream = parse_activity(line_stream(spark, inbox, ACTIVITY_LINES)).filter("accepted")
-    q = start(inactivity_monitor(stream, idle_seconds=1), os.path.join(scratch_dir, "ck"), "memory",
+    feed = parse_activity(line_feed(spark, inbox, ACTIVITY_LINES)).filter("accepted")
+    q = start(inactivity_monitor(feed, idle_seconds=1), os.path.join(scratch_dir, "ck"), "memory",
               query_name="inactivity_reports", processing_time="200 milliseconds")
     try:
         deadline = time.time() + 60
@@ -133,32 +133,32 @@ def test_inactivity_monitor_reports_silent_orgs(spark, scratch_dir):
     assert last["a"] == at(2).replace(tzinfo=None) and last["b"] == at(1).replace(tzinfo=None)
 
 
-def test_short_word_running_counts_stream_resumes(spark, scratch_dir):
+def test_short_word_running_counts_live_resumes(spark, scratch_dir):
     from tidewater.plans import words
     from tidewater.sources.lines import TEXT_LINES
-    from tidewater.streaming.words import short_word_running_counts
+    from tidewater.live.words import short_word_running_counts
     base = data_dir("sf0.01")
     src = spark.read.parquet(os.path.join(base, "text_lines.parquet"))
     cut = src.agg({"line_id": "max"}).first()[0] // 2
     inbox, out = os.path.join(scratch_dir, "inbox"), os.path.join(scratch_dir, "out")
     for part in (src.filter(src.line_id <= cut), src.filter(src.line_id > cut)):
         part.coalesce(1).write.mode("append").parquet(inbox)
-        run_available(short_word_running_counts(line_stream(spark, inbox, TEXT_LINES)),
+        run_available(short_word_running_counts(line_feed(spark, inbox, TEXT_LINES)),
                       os.path.join(scratch_dir, "ck"), "parquet", out)
     got = spark.read.parquet(out)
     assert normalize(got.collect()) == normalize(words.short_word_running_counts(spark, base).collect())
 
 
-def test_arrival_time_window_stream_matches_batch(spark, scratch_dir):
+def test_arrival_time_window_live_matches_batch(spark, scratch_dir):
     from tidewater.plans import events
-    from tidewater.streaming.windows import arrival_time_windows
+    from tidewater.live.windows import arrival_time_windows
     base = data_dir("sf0.01")
     src = spark.read.parquet(os.path.join(base, "event_lines.parquet"))
     inbox, out = os.path.join(scratch_dir, "inbox"), os.path.join(scratch_dir, "out")
     cut = src.agg({"seq": "max"}).first()[0] // 2
     for part in (src.filter(src.seq <= cut), src.filter(src.seq > cut)):
         part.coalesce(1).write.mode("append").parquet(inbox)
-        run_available(arrival_time_windows(parse_key_values(line_stream(spark, inbox, LINE_FEED))),
+        run_available(arrival_time_windows(parse_key_values(line_feed(spark, inbox, LINE_FEED))),
                       os.path.join(scratch_dir, "ck"), "parquet", out)
     got = spark.read.parquet(out)
     batch = events.processing_time_windows(spark, base)

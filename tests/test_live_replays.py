@@ -30,11 +30,11 @@ def _land(rows, order, parts, inbox, first=0):
 
 @pytest.mark.parametrize("job", JOBS)
 @pytest.mark.parametrize("parts", [1, 4])
-def test_stream_equals_batch(spark, scratch_dir, job, parts):
+def test_live_equals_batch(spark, scratch_dir, job, parts):
     batch, table, order = JOBS[job]
     base, inbox, out = data_dir("sf0.01"), os.path.join(scratch_dir, "inbox"), os.path.join(scratch_dir, "out")
     rows = spark.read.parquet(os.path.join(base, f"{table}.parquet"))
-    command = ["stream", job, "--input", inbox, "--checkpoint", os.path.join(scratch_dir, "ck"), "--out", out,
+    command = ["live", job, "--input", inbox, "--checkpoint", os.path.join(scratch_dir, "ck"), "--out", out,
                "--files-per-batch", "1"]
     middle = rows.agg({order: "max"}).first()[0] // 2
     if parts > 1:  # a stop and a restart halfway
@@ -54,7 +54,7 @@ def _replayed(spark, folder, job, times):
     rows = [(i + 1, at(i), f"A,{SHIFT + t}") for i, t in enumerate(times)]
     inbox, out = os.path.join(folder, "inbox"), os.path.join(folder, "out")
     spark.createDataFrame(rows, LINE_FEED).coalesce(1).write.parquet(inbox)
-    cli.main(["stream", job, "--input", inbox, "--checkpoint", os.path.join(folder, "ck"), "--out", out,
+    cli.main(["live", job, "--input", inbox, "--checkpoint", os.path.join(folder, "ck"), "--out", out,
               "--end-of-input"])
     return spark.read.parquet(out).collect()
 
@@ -80,7 +80,7 @@ def test_stored_rows_follow_what_is_open(spark, scratch_dir):
     for part in range(12):
         rows = [(100 * part + i, at(i), f"A,{SHIFT + 10 * part + i}") for i in range(10)]
         _land(spark.createDataFrame(rows, LINE_FEED), "seq", 1, inbox, part)
-    cli.main(["stream", "bounded_disorder_windows", "--input", inbox, "--checkpoint", os.path.join(scratch_dir, "ck"),
+    cli.main(["live", "bounded_disorder_windows", "--input", inbox, "--checkpoint", os.path.join(scratch_dir, "ck"),
               "--out", os.path.join(scratch_dir, "out"), "--files-per-batch", "1"])
     stored = os.path.join(scratch_dir, "ck", "open", "rows")
     assert len(os.listdir(stored)) == 1

@@ -15,7 +15,7 @@ SCALES = ["sf0.01", "odd"]
 
 
 def backfill_model(pdf: pd.DataFrame, gap: int = 3, delay: int = 1):
-    """Replay the whole stream in one pass, all keys together."""
+    """Replay the whole feed in one pass, all keys together."""
     pdf = pdf[pdf.ts_ms.notna()].sort_values("event_seq")
     gmax, state, done = None, {}, []
     for key, ts in zip(pdf.key, pdf.ts_ms.astype("int64")):

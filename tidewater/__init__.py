@@ -1,4 +1,4 @@
-"""tidewater: event-stream analytics as Spark DataFrame jobs.
+"""tidewater: event-feed analytics as Spark DataFrame jobs.
 
 Keyed event-time windows with watermarks and allowed lateness, sessions,
 stateful threshold alerts, organisation burst and inactivity monitoring,

@@ -2,12 +2,12 @@
 
     python -m tidewater.cli list
     python -m tidewater.cli run JOB --tables DIR [--out PATH] [--lines] [--quarantine PATH] [--param K=V ...]
-    python -m tidewater.cli stream JOB --input DIR --checkpoint DIR --out PATH [--quarantine PATH] [--end-of-input]
+    python -m tidewater.cli live JOB --input DIR --checkpoint DIR --out PATH [--quarantine PATH] [--end-of-input]
                                        [--param K=V ...]
     python -m tidewater.cli merge drivers|orgs --tables DIR --table PATH [--file NAME] [--from-line N --to-line M]
 
 ``run`` writes the result as parquet (or as report lines with ``--lines``;
-to the console without ``--out``).  ``stream`` runs the streaming form of a
+to the console without ``--out``).  ``live`` runs the live form of a
 job over files landing in ``--input`` until no input is left, resuming
 from ``--checkpoint`` on the next call.  With ``--quarantine``, input lines
 that a job sets aside are kept there.  ``merge`` folds one batch of input
@@ -64,7 +64,7 @@ def _run(args) -> None:
         result.show(args.show, truncate=False)
 
 
-def _stream(args) -> None:
+def _live(args) -> None:
     from tidewater.operators.activity import parse_activity
     from tidewater.functions.timefmt import parse_interval
     from tidewater.operators.eventtime import with_window
@@ -75,13 +75,13 @@ def _stream(args) -> None:
 
     from tidewater.operators.activity import stale_records
     from tidewater.operators.taxi import valid_rides
-    from tidewater.streaming import activity as live_activity, alerts, dispatch, monitors, replay, windows, words
-    from tidewater.streaming.runner import run_available
+    from tidewater.live import activity as live_activity, alerts, dispatch, monitors, replay, windows, words
+    from tidewater.live.runner import run_available
 
-    spark = build_session(f"tidewater-stream-{args.job}")
+    spark = build_session(f"tidewater-live-{args.job}")
 
-    def tagged(stream, key="orgId", size="10 seconds"):
-        rows = parse_values(stream, key=key).filter("status = 'accepted'")
+    def tagged(feed, key="orgId", size="10 seconds"):
+        rows = parse_values(feed, key=key).filter("status = 'accepted'")
         return with_window(rows, "received_at", parse_interval(size)).select(
             "seq", "key", "value", "window_start", "window_end")
 
@@ -112,7 +112,7 @@ def _stream(args) -> None:
                                lambda s, **p: monitors.inactivity_monitor(parse_activity(s).filter("accepted"), **p)),
     }
     if args.job not in feeds:
-        sys.exit(f"no streaming form for {args.job}; streams: {', '.join(sorted(feeds))}")
+        sys.exit(f"no live form for {args.job}; feeds: {', '.join(sorted(feeds))}")
     schema, job = feeds[args.job]
     raw = "number_lines" if args.job == "org_value_window_tagging" else RAW_LINES.get(schema)
     if args.quarantine and not raw:
@@ -133,14 +133,14 @@ def _stream(args) -> None:
         else:
             run_available(render(built), os.path.join(args.checkpoint, "query"), sink, args.out)
 
-    stream = src.line_stream(spark, args.input, schema, max_files_per_trigger=args.files_per_batch)
+    feed = src.line_feed(spark, args.input, schema, max_files_per_trigger=args.files_per_batch)
     if args.quarantine:
         # A query of its own, so that each line is written once, whatever the job does when it restarts.
-        run_available(set_aside(stream, raw), os.path.join(args.checkpoint, "quarantine"), "parquet", args.quarantine)
+        run_available(set_aside(feed, raw), os.path.join(args.checkpoint, "quarantine"), "parquet", args.quarantine)
     # Always a source of the query, since a checkpoint's sources cannot change later.
     marker_dir = os.path.join(args.checkpoint, "end_of_input")
-    stream = windows.with_end_marker(spark, stream, marker_dir)
-    run(stream)
+    feed = windows.with_end_marker(spark, feed, marker_dir)
+    run(feed)
     if args.end_of_input:
         key, seconds = windows.END_MARKER_KEY, windows.END_OF_INPUT_SECONDS
         if args.job == "session_backfill":
@@ -149,9 +149,9 @@ def _stream(args) -> None:
             # Later than any arrival, so windows of arrival time close as well.
             row = {"seq": 1 << 62, "line": f"{key},{seconds}",
                    "received_at": datetime.datetime(2200, 1, 1, tzinfo=datetime.timezone.utc)}
-        windows.close_at_end(spark, stream.schema, marker_dir, row)
-        run(stream)  # moves the watermark
-        run(stream)  # Spark's own windows close in the run after that
+        windows.close_at_end(spark, feed.schema, marker_dir, row)
+        run(feed)  # moves the watermark
+        run(feed)  # Spark's own windows close in the run after that
 
 
 def _merge(args) -> None:
@@ -189,16 +189,16 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--quarantine", help="append rejected input records here")
     run.add_argument("--param", action="append", help="job parameter as NAME=VALUE")
     run.add_argument("--show", type=int, default=20)
-    stream = sub.add_parser("stream", help="run the streaming form of a job over available input")
-    stream.add_argument("job")
-    stream.add_argument("--input", required=True)
-    stream.add_argument("--checkpoint", required=True)
-    stream.add_argument("--out", required=True)
-    stream.add_argument("--quarantine", help="keep rejected input lines here, with the reason")
-    stream.add_argument("--end-of-input", action="store_true", help="close all windows when input ends")
-    stream.add_argument("--param", action="append", help="job parameter as NAME=VALUE")
-    stream.add_argument("--files-per-batch", type=int, help="read at most so many new files at once")
-    stream.add_argument("--lines", action="store_true", help="write report lines as text instead of parquet")
+    feed = sub.add_parser("live", help="run the live form of a job over available input")
+    feed.add_argument("job")
+    feed.add_argument("--input", required=True)
+    feed.add_argument("--checkpoint", required=True)
+    feed.add_argument("--out", required=True)
+    feed.add_argument("--quarantine", help="keep rejected input lines here, with the reason")
+    feed.add_argument("--end-of-input", action="store_true", help="close all windows when input ends")
+    feed.add_argument("--param", action="append", help="job parameter as NAME=VALUE")
+    feed.add_argument("--files-per-batch", type=int, help="read at most so many new files at once")
+    feed.add_argument("--lines", action="store_true", help="write report lines as text instead of parquet")
     merge = sub.add_parser("merge", help="merge a batch into a stored driver or organisation table")
     merge.add_argument("target", choices=["drivers", "orgs"])
     merge.add_argument("--tables", required=True)
@@ -215,7 +215,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "merge":
         _merge(args)
     else:
-        _stream(args)
+        _live(args)
 
 
 if __name__ == "__main__":

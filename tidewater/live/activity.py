@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StatefulProcessor
 
 from tidewater.operators.activity import is_stale
-from tidewater.streaming.state import columns_in_order, keep_rows, with_state
+from tidewater.live.state import columns_in_order, keep_rows, with_state
 
 HOUR = 3600
 NEVER = np.iinfo(np.int64).max

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.streaming import StatefulProcessor
 
 from tidewater.operators.alerts import ALERT, PASS, ZERO
-from tidewater.streaming.state import ROWS_OUT, columns_in_order, keep_rows, with_state
+from tidewater.live.state import ROWS_OUT, columns_in_order, keep_rows, with_state
 
 # Groups that readings which no buffer takes are spread over.
 SPREAD = 64
@@ -66,21 +66,21 @@ class BreachBuffer(StatefulProcessor):
         pass
 
 
-def _alerts(stream: DataFrame, buffer: Column, threshold: int, count: int) -> DataFrame:
+def _alerts(feed: DataFrame, buffer: Column, threshold: int, count: int) -> DataFrame:
     breach = (F.col("value") != 0) & (F.col("value") > threshold)
-    rows = stream.select("seq", "value", F.col("key").alias("name"), F.when(breach, buffer).alias("buffer"),
+    rows = feed.select("seq", "value", F.col("key").alias("name"), F.when(breach, buffer).alias("buffer"),
                          F.when(breach, -1).otherwise(F.pmod("seq", F.lit(SPREAD))).cast("int").alias("spread"))
     return with_state(rows, ["buffer", "spread"], BreachBuffer(count), ALERTS)
 
 
-def keyed_threshold_alerts(stream: DataFrame, threshold: int = 90, count: int = 3) -> DataFrame:
+def keyed_threshold_alerts(feed: DataFrame, threshold: int = 90, count: int = 3) -> DataFrame:
     """One buffer per key (see ``operators.alerts.threshold_alerts``); every input row gives one output row."""
-    return _alerts(stream, F.col("key"), threshold, count)
+    return _alerts(feed, F.col("key"), threshold, count)
 
 
-def global_threshold_alerts(stream: DataFrame, threshold: int = 80, count: int = 3) -> DataFrame:
+def global_threshold_alerts(feed: DataFrame, threshold: int = 80, count: int = 3) -> DataFrame:
     """One buffer shared by all keys; an alert names the key of its last reading."""
-    return _alerts(stream, F.lit("shared"), threshold, count)
+    return _alerts(feed, F.lit("shared"), threshold, count)
 
 
 class RunningTotal(StatefulProcessor):
@@ -99,7 +99,7 @@ class RunningTotal(StatefulProcessor):
         pass
 
 
-def running_sum(stream: DataFrame) -> DataFrame:
+def running_sum(feed: DataFrame) -> DataFrame:
     """Each row with its key's running total so far, carried across micro-batches."""
-    return with_state(stream.select("seq", "key", "value"), ["key"], RunningTotal(),
+    return with_state(feed.select("seq", "key", "value"), ["key"], RunningTotal(),
                       "seq bigint, key string, running_sum bigint")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StatefulProcessor
 
 from tidewater.functions.timefmt import MICROS_PER_SECOND, parse_interval
 from tidewater.operators.trips import END, START, ride_clock
-from tidewater.streaming.state import keep_rows, with_state
+from tidewater.live.state import keep_rows, with_state
 
 RIDE = "ride_id bigint, driver_id string, taxi_id string, second bigint, line_id bigint"
 ALERT = "ride_id bigint, driver_id string, taxi_id string, second bigint, reported_at bigint"

@@ -1,4 +1,4 @@
-"""Reports of inactive organisations on the activity stream."""
+"""Reports of inactive organisations on the activity feed."""
 
 from __future__ import annotations
 

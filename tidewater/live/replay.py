@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidewater.functions.timefmt import parse_interval, seconds_to_micros
 from tidewater.operators import eventtime as et, sessions
-from tidewater.streaming.windows import END_MARKER_KEY
+from tidewater.live.windows import END_MARKER_KEY
 
 # Greatest time seen after the end of input: whatever comes later is dropped.
 AFTER_END = 1 << 62
@@ -54,9 +54,9 @@ def _publish(df: DataFrame, folder: str, name: str, fmt: str = "parquet") -> Non
         raise OSError(f"could not rename {pending} to {target}")
 
 
-def run_replay(stream: DataFrame, time: str, step: Step, checkpoint: str, out: str, fmt: str = "parquet",
+def run_replay(feed: DataFrame, time: str, step: Step, checkpoint: str, out: str, fmt: str = "parquet",
                render: Callable[[DataFrame], DataFrame] = lambda result: result) -> None:
-    """Process all available input of ``stream`` (with ``key`` and the integer
+    """Process all available input of ``feed`` (with ``key`` and the integer
     event time ``time``) and stop; a later call goes on from ``checkpoint``.
 
     A row with the end-of-input key closes everything that is open.
@@ -85,7 +85,7 @@ def run_replay(stream: DataFrame, time: str, step: Step, checkpoint: str, out: s
             files.delete(place, True)
         replaced[:] = [f"{state}/rows/{batch}", f"{state}/clock/{batch}"]
 
-    query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{checkpoint}/query")
+    query = (feed.writeStream.foreachBatch(process).option("checkpointLocation", f"{checkpoint}/query")
                    .trigger(availableNow=True).start())
     query.awaitTermination()
 

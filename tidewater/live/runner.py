@@ -1,4 +1,4 @@
-"""Starting and finishing streaming queries."""
+"""Starting and finishing live queries."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 def start(df: DataFrame, checkpoint: str, sink: str = "parquet", path: str | None = None,
           output_mode: str = "append", available_now: bool = False, query_name: str | None = None,
           processing_time: str | None = None) -> StreamingQuery:
-    """Start a streaming query writing to ``sink`` (a file format, 'console'
+    """Start a live query writing to ``sink`` (a file format, 'console'
     or 'memory') with its progress kept in ``checkpoint``."""
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).format(sink)
     if path:
@@ -33,7 +33,7 @@ def run_available(df: DataFrame, checkpoint: str, sink: str = "parquet", path: s
         if timeout_s is None:
             q.awaitTermination()
         elif not q.awaitTermination(timeout_s):
-            raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
+            raise TimeoutError(f"live query did not finish within {timeout_s} s")
     finally:
         q.stop()
     if q.exception():

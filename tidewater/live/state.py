@@ -1,4 +1,4 @@
-"""What the stateful stream functions share.
+"""What the stateful feed functions share.
 
 Their state lives in Spark's RocksDB state store, which writes only what
 changed and is restored with the query's checkpoint.

@@ -1,4 +1,4 @@
-"""Arrival-time windows on streams, and the marker that ends a stream's input.
+"""Arrival-time windows on feeds, and the marker that ends a feed's input.
 
 Arrival time only moves forward, so Spark's watermark fits these windows: each
 is written once, when the clock has passed its end.  Event-time windows and
@@ -32,15 +32,15 @@ def windowed_word_counts(text_lines: DataFrame, size: str = "3 seconds", delay:
                       "frequency")
 
 
-def with_end_marker(spark: SparkSession, stream: DataFrame, marker_dir: str) -> DataFrame:
-    """Union ``stream`` with a stream of end-of-input markers read from
+def with_end_marker(spark: SparkSession, feed: DataFrame, marker_dir: str) -> DataFrame:
+    """Union ``feed`` with a feed of end-of-input markers read from
     ``marker_dir``; see ``close_at_end``.
 
     The folder is created here if it is missing, through Spark, so that it may
     live on any shared file system.
     """
-    spark.createDataFrame([], stream.schema).write.mode("ignore").parquet(marker_dir)
-    return stream.unionByName(spark.readStream.schema(stream.schema).parquet(marker_dir))
+    spark.createDataFrame([], feed.schema).write.mode("ignore").parquet(marker_dir)
+    return feed.unionByName(spark.readStream.schema(feed.schema).parquet(marker_dir))
 
 
 def close_at_end(spark: SparkSession, schema, marker_dir: str, row: dict) -> None:

@@ -1,4 +1,4 @@
-"""Word-count streams: running counts of short words and the stamped long-word feed."""
+"""Word-count feeds: running counts of short words and the stamped long-word feed."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StatefulProcessor
 
 from tidewater.functions.timefmt import floor_micros, format_text, parse_interval
 from tidewater.operators import words as w
-from tidewater.streaming.state import ROWS_OUT, columns_in_order, with_state
+from tidewater.live.state import ROWS_OUT, columns_in_order, with_state
 
 RUNNING_SCHEMA = "line_id bigint, pos int, word string, running_count bigint, first_us bigint"
 
@@ -52,7 +52,7 @@ def short_word_running_counts(text_lines: DataFrame, pivot: int = 5, size: str =
 
 def long_word_feed(text_lines: DataFrame, pivot: int = 5) -> DataFrame:
     """Each occurrence of a word longer than ``pivot`` as a stamped text line
-    (stateless: the batch operators apply to the stream as they are)."""
+    (stateless: the batch operators apply to the feed as they are)."""
     words = w.tokenize(text_lines, keep=["line_id", "received_at"])
     return w.stamped_lines(words.filter(F.length("word") > pivot), "received_at").select(
         "line_id", "pos", "word", "stamp", "line")

@@ -9,7 +9,7 @@ epoch-aligned tumbling window (microseconds):
     late      end - 1 ms <= watermark < end - 1 ms + lateness
     dropped   otherwise
 
-These rules replay a streaming job with one record per watermark step; the
+These rules replay a live job with one record per watermark step; the
 batch form is exact and scales because the global running maximum is
 computed block-wise (see ``ordering.running_aggregate``).
 """

@@ -40,7 +40,7 @@ def set_aside(lines: DataFrame, source: str) -> DataFrame:
     """(source, line_id, line, reason) of the lines that the load of ``source``
     rejects; what it accepts and these rows add up to ``lines``.
 
-    A projection and a filter, so it also runs on a stream of lines.
+    A projection and a filter, so it also runs on a feed of lines.
     """
     line_id, rejects = RULES[source]
     return rejects(lines.select(line_id, "line")).select(F.lit(source).alias("source"), F.col(line_id).alias("line_id"),

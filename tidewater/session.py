@@ -3,7 +3,7 @@
 All text-to-time conversions in this library read and print UTC, so jobs pin
 the session time zone.  Checkpoints go to the shared folder named by
 ``spark.checkpoint.dir``; a session that lacks it cannot run the iterative or
-streaming jobs.
+live jobs.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Line-oriented inputs: text files, delimited records and line streams."""
+"""Line-oriented inputs: text files, delimited records and line feeds."""
 
 from __future__ import annotations
 
@@ -48,13 +48,13 @@ def read_delimited(df: DataFrame, line: str, sep: str, names: Sequence[str],
     return df.select("*", *cols)
 
 
-def line_stream(spark: SparkSession, path: str, schema: str | StructType = LINE_FEED, fmt: str = "parquet",
+def line_feed(spark: SparkSession, path: str, schema: str | StructType = LINE_FEED, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """An unbounded stream of records from files landing in ``path``.
+    """An unbounded feed of records from files landing in ``path``.
 
     A file source is parallel and replayable from a checkpoint, unlike a
     socket.  ``fmt`` is any file format Spark reads ('parquet', 'json',
-    'text', ...); text streams give a single ``value`` column.
+    'text', ...); text feeds give a single ``value`` column.
     """
     reader = spark.readStream.format(fmt)
     if fmt != "text":

@@ -1,4 +1,4 @@
-"""Writing results: text lines, tables and quarantines, in batch or as streams."""
+"""Writing results: text lines, tables and quarantines, in batch or as feeds."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ def write_lines(df: DataFrame, line: Column | str = "line", path: str | None = N
                 checkpoint: str | None = None, available_now: bool = True,
                 output_mode: str = "append") -> StreamingQuery | None:
     """Write one text line per record to ``path``, or print to the console
-    when there is no path.  A streaming frame starts a query (returned) that
+    when there is no path.  A live frame starts a query (returned) that
     needs ``checkpoint`` when writing to a path."""
     col = F.col(line) if isinstance(line, str) else line
     out = df.select(col.alias("value"))
