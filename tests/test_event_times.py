@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.tables import at, lines, write_tables
 from tidewater.functions.timefmt import floor_micros
 from tidewater.operators.eventtime import with_event_time, with_processing_time
-from tidewater.operators.words import clock_windows
+from tidewater.operators.words import clock_windows, running_word_counts, tokenize
 from tidewater.plans import quarantine, readings, sessions, windows, words
 
 
@@ -41,6 +41,10 @@ def test_words_are_counted_in_line_order_when_clocks_go_back(spark, scratch_dir)
     base = write_tables(spark, scratch_dir, text_lines=texts)
     found = sorted(tuple(r)[:4] for r in words.short_word_running_counts(spark, base).collect())
     assert found == [(1, 1, "a", 1), (1, 2, "b", 1), (1, 3, "a", 2), (2, 1, "a", 3), (3, 1, "b", 2), (3, 2, "a", 4)]
+    lines_ = clock_windows(spark.read.parquet(base + "/text_lines.parquet"), "received_at", 3_000_000)
+    split = running_word_counts(tokenize(lines_, keep=["line_id", "received_at", "window"]), ["line_id", "pos"],
+                                "received_at", rows_per_block=1)
+    assert sorted(tuple(r) for r in split.select("line_id", "pos", "word", "running_count").collect()) == found
     tagged = clock_windows(spark.createDataFrame([(t[0], t[3]) for t in texts], "line_id long, at timestamp"), "at", 3_000_000)
     start = int(at(0).timestamp()) * 1_000_000
     assert [r.window - start for r in tagged.orderBy("line_id").collect()] == [9_000_000, 9_000_000, 12_000_000]

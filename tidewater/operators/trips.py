@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tidewater.functions.parsing import field, floored_hundredths, split_fields
-from tidewater.operators.ordering import running_aggregate
+from tidewater.operators.ordering import DEFAULT_ROWS_PER_BLOCK, find_hot_keys, running_aggregate
 from tidewater.operators.taxi import latest_per_key
 
 START, END = "START", "END"
@@ -68,7 +68,8 @@ def load_by_hour(trips: DataFrame) -> DataFrame:
     hours = (seconds.withColumn("load", F.sum("change").over(within)).groupBy("hour")
                     .agg(F.sum("started").alias("started"), F.sum("ended").alias("ended"),
                          F.sum("change").alias("change"), F.max("load").alias("most"), F.min("second").alias("first")))
-    hours = running_aggregate(hours, "change", "sum", ["hour"], inclusive=False, out="before")
+    hours = running_aggregate(hours, "change", "sum", ["hour"], inclusive=False, out="before",
+                              width=3600.0 * DEFAULT_ROWS_PER_BLOCK)
     before = F.coalesce("before", F.lit(0))
     # Trips of earlier hours count by themselves until the first start or end.
     peak = F.greatest(before + F.col("most"), F.when(F.col("first") > F.col("hour"), before).otherwise(0))
@@ -103,7 +104,9 @@ def overdue(rides: DataFrame, limit_seconds: int = 7200) -> DataFrame:
                  .unionByName(asked.withColumn("told", F.lit(0)), allowMissingColumns=True)
                  .withColumn("back", -F.col("second")))
     # At equal seconds a deadline comes first: only later times pass it.
-    passed = (running_aggregate(steps, "line", "min", ["back", "told"], out="passed_by").filter("told = 0")
+    # A second has two rows at most, so blocks of a fixed width need no count.
+    passed = (running_aggregate(steps, "line", "min", ["back", "told"], out="passed_by",
+                                width=float(DEFAULT_ROWS_PER_BLOCK)).filter("told = 0")
               .select(F.col("second").alias("deadline"), "passed_by").filter("passed_by is not null"))
     found = begun.join(passed, "deadline").withColumn("reported_at", F.greatest("first.line_id", "passed_by"))
     return (found.filter(F.col("end_line").isNull() | (F.col("end_line") > F.col("reported_at")))
@@ -126,8 +129,11 @@ def count_overlaps(trips: DataFrame) -> DataFrame:
     one_start = 1 << 31  # starts are counted in the upper half of a number, ends in the lower
     step = F.when(F.col("begins") == 1, F.lit(one_start)).otherwise(F.lit(1)).cast("bigint")
     order = ["at", "begins", "ride_id"]
-    counted = running_aggregate(moments, step, "sum", order, ["taxi_id"], out="of_taxi")
-    counted = running_aggregate(counted, step, "sum", order, ["taxi_id", "driver_id"], out="of_driver")
+    busy = find_hot_keys(moments, ["taxi_id"], order_col="at")
+    counted = running_aggregate(moments, step, "sum", order, ["taxi_id"], out="of_taxi", hot_keys=busy)
+    # Without a busy taxi there is no busy driver of one either.
+    counted = running_aggregate(counted, step, "sum", order, ["taxi_id", "driver_id"], out="of_driver",
+                                hot_keys=None if busy[0] else busy)
 
     def others(count: str) -> Column:
         started = F.max(F.when(F.col("begins") == 0, F.floor(F.col(count) / one_start)))

@@ -78,12 +78,15 @@ def running_word_counts(words: DataFrame, order: list[str], clock: str,
     """
     first = F.min(F.struct(*order, clock)).alias("_tw_first")
     counts = words.groupBy("word", "window").agg(F.count(F.lit(1)).alias("_tw_n"), first)
+    # One look at the counts mostly tells that no word needs to be cut into blocks.
+    large = counts.groupBy("word").agg(F.count(F.lit(1)).alias("windows"), F.max("_tw_n").alias("most"))
+    no_blocks = (0, None) if large.filter(F.greatest("windows", "most") > rows_per_block).isEmpty() else None
     totals = running_aggregate(counts, "_tw_n", "sum", ["window"], ["word"], inclusive=False, out="_tw_before",
-                               rows_per_block=rows_per_block)
+                               rows_per_block=rows_per_block, hot_keys=no_blocks)
     totals = running_aggregate(totals, "_tw_first", "min", ["window"], ["word"], out="_tw_start",
-                               rows_per_block=rows_per_block)
+                               rows_per_block=rows_per_block, hot_keys=no_blocks)
     numbered = running_aggregate(words, F.lit(1).cast("bigint"), "sum", order, ["word", "window"], out="_tw_place",
-                                 rows_per_block=rows_per_block)
+                                 rows_per_block=rows_per_block, hot_keys=no_blocks)
     return (numbered.join(totals.select("word", "window", "_tw_before", "_tw_start"), ["word", "window"])
                     .withColumn("running_count", F.col("_tw_place") + F.coalesce("_tw_before", F.lit(0)))
                     .withColumn("first_seen", F.col(f"_tw_start.{clock}")).drop("_tw_place", "_tw_before", "_tw_start"))
