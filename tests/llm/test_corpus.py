@@ -50,6 +50,28 @@ def test_near_duplicate_components_equal_a_comparison_of_all_pairs(spark, size):
         i: (len(s), component[i], component[i] == i) for i, s in enumerate(sets)}
 
 
+def test_near_duplicates_with_null_and_shared_ids(spark):
+    base = [f"w{k}" for k in range(60)]
+    near = " ".join([*base[:-1], "other"])
+    rows = [(None, " ".join(base)), (4, near), (4, "a text of its own"), (None, "only this"), (7, None), (None, None)]
+    found = neardup.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), words=2).collect()
+    assert sorted(((r.doc_id, r.n_shingles, r.component_id, r.kept) for r in found), key=str) == sorted([
+        (None, 59, 4, False), (4, 59, 4, True), (4, 4, 4, True), (None, 1, None, True), (7, 0, 7, True), (None, 0, None, True)], key=str)
+    assert neardup.group_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_texts_around_a_common_passage_are_not_linked(spark):
+    """They are about 60 % similar to each other; two of them have a near copy."""
+    rng = random.Random(23)
+    words = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    passage = words(1200)
+    long = [[*words(300), *passage] for _ in range(40)]
+    short = [[*words(30), *passage[:90]] for _ in range(300)]
+    texts = [*long, *short, [*long[3][:-1], "x"], [*short[5][:-1], "x"]]
+    found = neardup.group_near_duplicates(docs(spark, [" ".join(t) for t in texts]), words=2).collect()
+    assert {r.doc_id: r.component_id for r in found if not r.kept} == {340: 3, 341: 45}
+
+
 def test_repeated_strings_equal_a_plain_search(spark):
     rng = random.Random(3)
     parts = ["".join(rng.choice("ab cdé") for _ in range(rng.randint(50, 300))) for _ in range(8)]

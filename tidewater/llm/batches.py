@@ -66,10 +66,19 @@ def key_map(keys: DataFrame, column: str) -> np.ndarray:
     It may also hold keys that are not in the column, so what passes it needs
     an exact join, but large rows that nobody asks for are not shuffled.
     """
-    bits = np.zeros(MAP_BITS, bool)
-    places = keys.select(F.pmod(column, F.lit(MAP_BITS)).cast("int").alias("bit")).distinct().toArrow()
-    bits[places["bit"].to_numpy()] = True
-    return np.packbits(bits)
+    place = F.pmod(column, F.lit(MAP_BITS)) + 1
+    parts = keys.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part"))
+    bits = np.zeros(MAP_BITS // 8, np.uint8)
+    for row in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect():
+        size = len(row.bits)
+        bits[(row.part - 1) * size:row.part * size] = np.frombuffer(row.bits, np.uint8)
+    return np.packbits(np.unpackbits(bits, bitorder="little"))
+
+
+def wanted(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key may be in the column that the bit map was made from."""
+    place = keys % MAP_BITS
+    return (bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1).astype(bool)
 
 
 def wanted_rows(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
@@ -78,8 +87,7 @@ def wanted_rows(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     place = rows.columns.index(column)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.unpackbits(shared.value).astype(bool)
         for batch in batches:
-            yield batch.filter(pa.array(wanted[batch.column(place).to_numpy() % MAP_BITS]))
+            yield batch.filter(pa.array(wanted(shared.value, batch.column(place).to_numpy())))
 
     return rows.mapInArrow(scan, rows.schema).join(keys.select(column).distinct(), column, "left_semi")

@@ -8,13 +8,14 @@ Every shingle has one hash.  From it come two bottom-k selections:
   these values, and only where the value before it differs, since otherwise
   they have met already.
 - The *sketch* is a fixed number of plain smallest hashes.  The union of two
-  sketches estimates the similarity of two documents that have met, and pairs
-  that are clearly different go no further.
-
-What remains is verified on the whole shingle sets.  A first pass verifies only
-enough pairs to connect each list, so a group of n copies costs about n
-comparisons; a second pass verifies the remaining pairs between documents that
-are still apart.  Documents with equal sets are one node throughout.
+  sketches estimates the similarity of two documents that have met.
+
+Two passes verify pairs on the whole shingle sets.  The first takes probable
+pairs, and for each document only one of a list, so a group of n copies costs
+about n comparisons.  The second takes every pair that may still join two
+groups; a *signature* of the whole set, whose distance is never more than that
+of the sets, rules out most of them inside the task that compares the list.
+Documents with equal sets are one node throughout.
 """
 
 from __future__ import annotations
@@ -23,129 +24,128 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window, functions as F
 
-from tidewater.llm.batches import text_slices, wanted_rows, whole_groups
+from tidewater.llm.batches import key_map, text_slices, wanted, whole_groups
+from tidewater.llm.shingles import TextWords, combined, distinct, node_of, shingle_sets
 from tidewater.operators.graph import connect
 
 WORDS = 5
 PERCENT = 80
 
-# Hashes in a sketch.  Two documents that are 80 % similar share fewer than
-# SHARED of them with a probability below 1 in 100,000.
+# Hashes in a sketch.  From PROBABLE shared ones on, two documents are probably similar.
 SKETCH = 16
-SHARED = 5
-# From so many on, two documents are probably similar.
 PROBABLE = 12
-
-# Counters that tell common words from rare ones (by the top bits of their hashes).
+# Bits of a signature.  Sets of more than LARGE shingles fill it, so they are
+# ruled out by a longer sketch: of its LONG_SKETCH hashes, documents that are
+# 80 % similar share fewer than LONG_SHARED with a probability below 1e-11.
+SIGNATURE = 1024
+LARGE = 1024
+LONG_SKETCH = 64
+LONG_SHARED = 26
+
+# Counters that tell common words and shingles from rare ones (by the top bits of their hashes).
 COUNTER_BITS = 18
+COUNTERS = 1 << COUNTER_BITS
 # Rows of one inverted list that are compared in one task.
 LIST_BLOCK = 1024
-KNOWN_WORDS = 500_000
-
-
-class WordHashes(dict):
-    """Remembers the 64-bit hashes of words."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > KNOWN_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-
-def mixed(values: np.ndarray) -> np.ndarray:
-    values = (values ^ (values >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return values ^ (values >> np.uint64(29))
+# One inverted list in so many serves the first pass.
+FIRST_LISTS = 4
+# Pairs of rows that are compared at once.
+PAIRS = 1 << 17
+TEXT_BYTES = 1 << 20
+# Texts that a task remembers, to emit equal ones once.
+REMEMBERED = 100_000
 
 
-def word_hashes(text: bytes | None, known: WordHashes) -> np.ndarray:
-    """Hashes of the words between ASCII white space, A-Z lower-cased."""
-    found = (text or b"").lower().split()
-    return np.fromiter(map(known.__getitem__, found), np.uint64, len(found))
-
-
-def _shingles(hashes: np.ndarray, words: int) -> np.ndarray:
-    """Hash of each run of ``words`` words, or of all words if there are fewer."""
-    size = min(words, len(hashes))
-    count = len(hashes) - size + 1 if size else 0
-    shingles = np.full(count, size, np.uint64)
-    for k in range(size):
-        shingles = shingles * np.uint64(0x9E3779B97F4A7C15) + hashes[k:count + k]
-    return mixed(shingles)
-
-
-def shingle_set(text: bytes | None, words: int, known: WordHashes) -> np.ndarray:
-    """Sorted distinct hashes of a text's shingles; none without words."""
-    return np.unique(_shingles(word_hashes(text, known), words))
-
+def _counter(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
-def node_of(shingles: np.ndarray) -> int:
-    """Names a set: equal sets have equal nodes."""
-    return xxhash.xxh64_intdigest(shingles.tobytes()) - (1 << 63)
 
+def signature(shingles: np.ndarray) -> bytes:
+    """For each of ``SIGNATURE`` bits, whether an odd number of shingles falls on it.
 
-def _counter(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+    A shingle that only one of two sets has changes one bit, so signatures
+    differ in no more bits than the sets in shingles.
+    """
+    places = (shingles % np.uint64(SIGNATURE)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=SIGNATURE) & 1).astype(bool)).tobytes()
 
 
-def retained(hashes: np.ndarray, words: int, rarity: np.ndarray, percent: int) -> np.ndarray:
-    """The smallest values, of which a set that is ``percent`` similar must have
-    at least one.
+def marks(shingles: np.ndarray, percent: int) -> tuple[bytes, bytes]:
+    """(sketch, signature) of a set; large sets have a longer sketch.
 
-    Above the shingle's hash stands a level: how often words as common as its
-    own are expected to meet.  Any order that is the same for all documents
-    gives right results; this one keeps unrelated documents apart.
+    Sets that may be similar both have a signature or both a long sketch.
     """
-    size = min(words, len(hashes))
-    log_share = rarity[1:][_counter(hashes)]
-    met = rarity[0] + sum(log_share[k:len(hashes) - size + 1 + k] for k in range(size))
-    level = np.clip(np.round(3 * met + 60), 0, 127).astype(np.uint64)
-    values = np.unique((level << np.uint64(57)) | (_shingles(hashes, words) >> np.uint64(7)))
-    return values[:len(values) - -(-percent * len(values) // 100) + 1]
+    size = LONG_SKETCH if len(shingles) > LARGE else SKETCH
+    sketch = (shingles[:size] >> np.uint64(32)).astype(np.uint32).tobytes() if len(shingles) >= SKETCH else b""
+    return sketch, signature(shingles) if percent * len(shingles) <= 100 * LARGE else b""
 
 
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
 
 
-def _sets(texts: DataFrame, words: int) -> DataFrame:
-    """(id, node, n, sketch) of every document; node is null for empty sets."""
+def _scan(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """(id, node, n, sketch, signature) of every document, where node is null for
+    empty sets, and (counter, n): how often words and shingles fall on a counter.
+
+    Word counters come first.  Of the shingle counters a task reports those that
+    stand out.
+    """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
-        for batch in text_slices(batches):
-            sets = [shingle_set(t, words, known) for t in batch.column(1).to_pylist()]
+        used = np.zeros(2 * COUNTERS, np.int64)
+        for batch in text_slices(batches, limit=TEXT_BYTES):
+            found = TextWords(batch.column(1))
+            used[:COUNTERS] += np.bincount(_counter(found.hashes), minlength=COUNTERS)
+            shingles, edges = found.shingles(words)
+            sets = [distinct(shingles[a:b]) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
+            used[COUNTERS:] += np.bincount(_counter(np.concatenate(sets)), minlength=COUNTERS)
+            both = [marks(s, percent) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([node_of(s) if len(s) else None for s in sets], pa.int64()),
-                 pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([(s[:SKETCH] >> np.uint64(32)).astype(np.uint32).tobytes() if len(s) >= SKETCH else b""
-                           for s in sets], pa.binary())],
-                ["id", "node", "n", "sketch"])
-
-    return texts.mapInArrow(scan, "id long, node long, n long, sketch binary")
-
-
-def _rarity(texts: DataFrame) -> np.ndarray:
-    """Logarithms of the number of words and of each counter's share in it.
-
-    Every task sends its counters, whose number is fixed.
+                 pa.array([len(s) for s in sets], pa.int64()), pa.array([b[0] for b in both], pa.binary()),
+                 pa.array([b[1] for b in both], pa.binary()), pa.nulls(len(sets), pa.int64())], names)
+        used[COUNTERS:][used[COUNTERS:] < 4 * used[COUNTERS:].mean() + 4] = 0
+        counters = np.flatnonzero(used)
+        empty = [pa.nulls(len(counters), kind) for kind in (pa.int64(), pa.int64(), pa.binary(), pa.binary())]
+        yield pa.RecordBatch.from_arrays([*empty[:2], pa.array(used[counters]), *empty[2:], pa.array(counters)], names)
+
+    names = ["id", "node", "n", "sketch", "signature", "counter"]
+    return texts.mapInArrow(scan, "id long, node long, n long, sketch binary, signature binary, counter long")
+
+
+def _rarity(scanned: DataFrame) -> np.ndarray:
+    """Logarithms of each word counter's share in all words, of each shingle
+    counter, and last of the number of words.  Their number is fixed."""
+    counters = scanned.filter("counter is not null").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    total = np.ones(2 * COUNTERS)
+    total[counters["counter"].to_numpy()] += counters["n"].to_numpy()
+    n_words = total[:COUNTERS].sum()
+    total[:COUNTERS] /= n_words
+    return np.log2(np.append(total, n_words)).astype(np.float32)
+
+
+def retained(found: TextWords, words: int, rarity: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, int, int]]:
+    """(values, size, node) of each text's set: its smallest values, of which a
+    set that is ``percent`` similar must have at least one.
+
+    Above the shingle's hash stands a level: how often the shingle is expected
+    to occur by its words, or does occur if that is more.  Any order that is the
+    same for all documents gives right results; this one keeps unrelated
+    documents apart, also those that share a common passage.
     """
-    size = 1 << COUNTER_BITS
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, total = WordHashes(), np.zeros(size, np.int64)
-        for batch in text_slices(batches):
-            hashes = np.concatenate([np.zeros(0, np.uint64), *(word_hashes(t, known) for t in batch.column(1).to_pylist())])
-            total += np.bincount(_counter(hashes), minlength=size)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
-
-    counters = texts.mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
-    total = np.ones(size)
-    total[counters["counter"].to_numpy()] = counters["n"].to_numpy()
-    return np.log2(np.concatenate(([total.sum()], total / total.sum())))
+    place, _, _ = found.runs(words)
+    shingles, edges = found.shingles(words)
+    share = np.append(rarity[:COUNTERS][_counter(found.hashes)], np.zeros(words, np.float32))
+    expected = rarity[-1] + sum(share[k:k + len(found.hashes)] for k in range(words))
+    short = np.repeat(np.diff(found.first) < words, np.diff(edges))
+    met = np.maximum(np.where(short, 0, expected[place]), rarity[COUNTERS:-1][_counter(shingles)])
+    level = np.clip(np.round(2 * met + 40), 0, 127).astype(np.uint64)
+    values = (level << np.uint64(57)) | (shingles >> np.uint64(7))
+    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
+        one = distinct(values[a:b])
+        yield one[:len(one) - -(-percent * len(one) // 100) + 1].view(np.int64), len(one), node_of(distinct(shingles[a:b])) if b > a else 0
 
 
 def _postings(texts: DataFrame, words: int, rarity: np.ndarray, percent: int) -> DataFrame:
@@ -153,19 +153,17 @@ def _postings(texts: DataFrame, words: int, rarity: np.ndarray, percent: int) ->
     shared = texts.sparkSession.sparkContext.broadcast(rarity)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, seen = WordHashes(), set()
-        for batch in text_slices(batches):
+        seen: set[int] = set()
+        for batch in text_slices(batches, limit=TEXT_BYTES):
             parts = [[np.zeros(0, np.int64)] for _ in range(5)]
-            for text in batch.column(1).to_pylist():
-                hashes = word_hashes(text, known)
-                shingles = np.unique(_shingles(hashes, words))
-                node = node_of(shingles)
-                if len(shingles) and node not in seen:
+            for values, n, node in retained(TextWords(batch.column(1)), words, shared.value, percent):
+                if n and node not in seen:
+                    if len(seen) >= REMEMBERED:
+                        seen.clear()
                     seen.add(node)
-                    values = retained(hashes, words, shared.value, percent).view(np.int64)
                     size = len(values)
-                    for part, column in zip(parts, (values, np.concatenate(([node], values[:-1])), np.full(size, node),
-                                                    np.full(size, len(shingles)), np.arange(size))):
+                    for part, column in zip(parts, (values, np.append(node, values[:-1]), np.full(size, node),
+                                                    np.full(size, n), np.arange(size))):
                         part.append(column)
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(p)) for p in parts],
                                              ["value", "before", "node", "n", "place"])
@@ -174,18 +172,32 @@ def _postings(texts: DataFrame, words: int, rarity: np.ndarray, percent: int) ->
 
 
 def shared_in_union(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For rows of two sketch matrices: how many of the smallest ``SKETCH``
-    hashes of the union are in both."""
+    """For rows of two sketch matrices: how many of the smallest hashes of the
+    union, as many as a sketch has, are in both."""
     both = np.sort(np.concatenate((a, b), axis=1), axis=1)
     again = both[:, 1:] == both[:, :-1]
-    distinct = np.cumsum(~again, axis=1) + 1
-    return (again & (distinct <= SKETCH)).sum(1)
+    return (again & (np.cumsum(~again, axis=1) < a.shape[1])).sum(1)
 
 
-LIST_COLUMNS = ("node", "n", "before", "place", "side", "label", "sketch")
+def _row_pairs(ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of rows i < j < ends[i], about ``PAIRS`` at a time."""
+    later = ends - np.arange(len(ends)) - 1
+    total = np.append(0, np.cumsum(later))
+    start = 0
+    while start < len(ends):
+        stop = max(start + 1, int(np.searchsorted(total, total[start] + PAIRS, "right")) - 1)
+        i = np.repeat(np.arange(start, stop), later[start:stop])
+        yield i, i + 1 + np.arange(len(i)) - (total[i] - total[start])
+        start = stop
 
 
-def _near(rows: dict[str, np.ndarray], i: int | np.ndarray, j: slice | np.ndarray, percent: int) -> np.ndarray:
+def _list_ends(rows: dict[str, np.ndarray], keys: list[str]) -> np.ndarray:
+    """For each row, where its list ends."""
+    edges = np.flatnonzero(np.any([np.diff(rows[k]) != 0 for k in keys], axis=0)) + 1
+    return np.repeat(np.append(edges, len(rows[keys[0]])), np.diff(np.concatenate(([0], edges, [len(rows[keys[0]])]))))
+
+
+def _near(rows: dict[str, np.ndarray], i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
     """Whether rows i and j of a list may be similar and have not met before.
 
     What both have left from this value on must be enough for the similarity.
@@ -195,129 +207,181 @@ def _near(rows: dict[str, np.ndarray], i: int | np.ndarray, j: slice | np.ndarra
     return ((100 + percent) * left >= percent * (n[i] + n[j])) & (before[i] != before[j])
 
 
-def _with_partners(lists: DataFrame, percent: int) -> DataFrame:
-    """Rows of ``lists`` (by value) without those that no other row may be similar to.
+def _with_partners(batch: pa.RecordBatch, percent: int) -> np.ndarray:
+    """Which rows of inverted lists another row of their list may be similar to.
 
-    Lists too long for one comparison stay as they are.
+    Rows of long lists stay, as do those of the first and the last list, which
+    may go on in another batch.
+    """
+    rows = {c: batch.column(k).to_numpy() for k, c in enumerate(batch.schema.names)}
+    value = rows["value"]
+    kept = (rows["blocks"] > 1) | np.isin(value, value[[0, -1]] if len(value) else value)
+    whole = np.flatnonzero(~kept)
+    if len(whole):
+        lists = {c: v[whole] for c, v in rows.items()}
+        for i, j in _row_pairs(_list_ends(lists, ["value"])):
+            near = _near(lists, i, j, percent)
+            kept[whole[i[near]]] = kept[whole[j[near]]] = True
+    return kept
+
+
+def meeting_lists(postings: DataFrame, percent: int) -> DataFrame:
+    """Rows of the lists in which sets meet that have not met in the value before,
+    with the number of ``blocks`` that the list has.
+
+    ``postings`` has (value, before, node, n, place): similar sets have a value
+    in common, and ``place`` of a set's ``n`` shingles stand before it.
+
+    In lists of one block, rows that no other may be similar to are left out.
     """
+    in_list = Window.partitionBy("value")
+    ends = {"least": F.min("before").over(in_list), "most": F.max("before").over(in_list),
+            "blocks": F.ceil(F.count(F.lit(1)).over(in_list) / LIST_BLOCK)}
+    lists = postings.withColumns(ends).filter("least <> most").drop("least", "most")
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["value"]):
-            rows = {c: table[c].to_numpy() for c in table.column_names}
-            edges = [0, *(np.flatnonzero(np.diff(rows["value"])) + 1).tolist(), table.num_rows]
-            kept = np.ones(table.num_rows, bool)
-            for start, end in zip(edges, edges[1:]):
-                if end - start <= LIST_BLOCK:
-                    i = np.arange(start, end)
-                    kept[start:end] = _near(rows, i[:, None], i[None, :], percent).any(1)
-            yield from table.filter(pa.array(kept)).to_batches()
+        for batch in batches:
+            yield batch.filter(pa.array(_with_partners(batch, percent)))
 
     return lists.mapInArrow(scan, lists.schema)
 
 
-def _meetings(rows: dict[str, np.ndarray], percent: int, forest: bool) -> list[tuple[int, int]]:
-    """Pairs of one list (or of two blocks of it) that may be similar, from its
-    rows by place and node.
+def _compared(rows: DataFrame, keys: list[str], compare: Callable[[dict], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Distinct pairs (a, b) of nodes that ``compare`` finds in the lists named by ``keys``."""
+    rows = rows.repartition(*keys).sortWithinPartitions(*keys, "n", "node")
+    names = rows.columns
 
-    ``forest`` takes only pairs that are probably similar, and leaves out those
-    whose ends other pairs connect already.
-    """
-    node, side, label, sketch = rows["node"], rows["side"], rows["label"].copy(), rows["sketch"]
-    small = ~sketch.any(1)
-    found: list[tuple[int, int]] = []
-    for i in range(len(node) - 1):
-        later = slice(i + 1, None)
-        near = _near(rows, i, later, percent) & (label[later] != label[i]) & ((side[later] | side[i]) == 3)
-        j = np.flatnonzero(near) + i + 1
-        if len(j):
-            alike = shared_in_union(np.broadcast_to(sketch[i], (len(j), SKETCH)), sketch[j]) >= (PROBABLE if forest else SHARED)
-            j = j[alike | small[j] | small[i]]
-        if forest and len(j):
-            j = j[np.unique(label[j], return_index=True)[1]]
-            label[np.isin(label, label[j])] = label[i]
-        found += [(int(node[i]), int(node[k])) for k in j]
-    return found
-
-
-def _met(postings: DataFrame) -> DataFrame:
-    """Rows of lists in which sets meet that have not met in the value before."""
-    in_list = Window.partitionBy("value")
-    ends = {"least": F.min("before").over(in_list), "most": F.max("before").over(in_list)}
-    return postings.withColumns(ends).filter("least <> most").drop(*ends)
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, keys):
+            columns = {c: table[c].to_pylist() if pa.types.is_binary(table[c].type) else table[c].to_numpy() for c in names}
+            i, j = compare(columns)
+            a, b = columns["node"][i], columns["node"][j]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
+    return rows.mapInArrow(scan, "a long, b long").distinct()
 
-def _in_blocks(lists: DataFrame) -> DataFrame:
-    """Long lists cut into blocks, of which each pair is compared by itself."""
-    in_list = Window.partitionBy("value")
-    place = F.row_number().over(in_list.orderBy("n", "node")) - 1
-    lists = lists.withColumn("block", F.floor(place / LIST_BLOCK)).withColumn("blocks", F.max("block").over(in_list))
-    lists = lists.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks"))))
-    side = F.when(F.col("block") == F.col("other"), 3).when(F.col("block") < F.col("other"), 1).otherwise(2)
-    return lists.select("value", "before", "node", "n", "place", F.least("block", "other").alias("first"),
-                        F.greatest("block", "other").alias("second"), side.cast("long").alias("side"))
 
+def _matrix(values: list[bytes], size: int, kind: type) -> np.ndarray:
+    """One row for each value, cut or filled up with zeros to ``size`` bytes."""
+    return np.frombuffer(b"".join(v[:size].ljust(size, b"\0") for v in values), kind).reshape(len(values), -1)
 
-def _candidates(lists: DataFrame, sketches: DataFrame | None, labels: DataFrame | None, percent: int) -> DataFrame:
-    """Distinct pairs (a, b) of nodes that meet in a list and may be similar."""
-    forest = labels is None
-    rows = lists.withColumn("sketch", F.lit(b"")) if sketches is None else lists.join(sketches, "node")
-    rows = (rows.withColumn("label", F.col("node")) if forest else
-            rows.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
-    keys = ["value", "first", "second"]
-    rows = rows.select(*keys, *LIST_COLUMNS).repartition(*keys).sortWithinPartitions(*keys, "place", "node")
 
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, keys):
-            columns = {c: table[c].to_numpy() for c in (*keys, *LIST_COLUMNS[:-1])}
-            sketch = np.frombuffer(b"".join(s.ljust(4 * SKETCH, b"\0") for s in table["sketch"].to_pylist()), np.uint32)
-            columns["sketch"] = sketch.reshape(-1, SKETCH)
-            starts = [0, *(np.flatnonzero(np.any([np.diff(columns[k]) != 0 for k in keys], axis=0)) + 1).tolist(), table.num_rows]
-            again = np.concatenate(([False], (np.diff(columns["node"]) == 0) & (np.diff(columns["value"]) == 0)))
-            pairs: list[tuple[int, int]] = []
-            for start, end in zip(starts, starts[1:]):
-                once = start + np.flatnonzero(~again[start:end])
-                pairs += _meetings({c: columns[c][once] for c in LIST_COLUMNS}, percent, forest)
-            yield pa.RecordBatch.from_arrays([pa.array([min(p) for p in pairs], pa.int64()),
-                                              pa.array([max(p) for p in pairs], pa.int64())], ["a", "b"])
-
-    return rows.mapInArrow(meet, "a long, b long").distinct()
-
-
-def _verified(pairs: DataFrame, fetch: Callable[[DataFrame], DataFrame], words: int, percent: int) -> DataFrame:
+def _probable_pairs(lists: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """For each row of a list the first other one that is probably similar.
+
+    Long lists are cut into blocks at random, other ones in each list.
+    """
+    rows = lists.filter(F.pmod(F.xxhash64("value"), F.lit(FIRST_LISTS)) == 0)
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("node", "value"), F.col("blocks")))
+    rows = rows.join(nodes.select("node", F.substring("sketch", 1, 4 * SKETCH).alias("sketch")), "node")
+
+    def compare(columns: dict) -> tuple[np.ndarray, np.ndarray]:
+        sketch = _matrix(columns["sketch"], 4 * SKETCH, np.uint32)
+        small = np.array([not s for s in columns["sketch"]])
+        first = np.full(len(small), len(small))
+        for i, j in _row_pairs(_list_ends(columns, ["value", "block"])):
+            # Rows that have a partner already need no other.
+            open_ = _near(columns, i, j, percent) & (first[j] == len(small)) & (columns["node"][i] != columns["node"][j])
+            i, j = i[open_], j[open_]
+            alike = small[i] | small[j] | (shared_in_union(sketch[i], sketch[j]) >= PROBABLE)
+            np.minimum.at(first, j[alike], i[alike])
+        j = np.flatnonzero(first < len(small))
+        return first[j], j
+
+    return _compared(rows.select("value", "block", "node", "n", "before", "place", "sketch"), ["value", "block"], compare)
+
+
+def _open_pairs(lists: DataFrame, nodes: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """All pairs of a list with different labels that may be similar.
+
+    Long lists are cut into blocks, of which each pair is compared by itself;
+    lists whose rows all have one label are done.
+    """
+    in_list = Window.partitionBy("value")
+    rows = lists.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    rows = rows.withColumns({"least": F.min("label").over(in_list), "most": F.max("label").over(in_list)}).filter("least <> most")
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    side = F.when(F.col("block") == F.col("other"), 3).when(F.col("block") < F.col("other"), 1).otherwise(2)
+    rows = rows.select("value", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
+                       "node", "n", "before", "place", "label", side.cast("long").alias("side"))
+    sketch = F.when(F.col("n") > LARGE, F.col("sketch")).otherwise(F.lit(b""))
+    rows = rows.join(nodes.select("node", sketch.alias("sketch"), "signature"), "node")
+
+    def compare(columns: dict) -> tuple[np.ndarray, np.ndarray]:
+        n, label, side = columns["n"], columns["label"], columns["side"]
+        bits = _matrix(columns["signature"], SIGNATURE // 8, np.uint64)
+        large = np.flatnonzero(n > LARGE)
+        place = np.zeros(len(n), np.int64)
+        place[large] = np.arange(len(large))
+        sketch = _matrix([columns["sketch"][k] for k in large], 4 * LONG_SKETCH, np.uint32) if len(large) else None
+        found = [(large[:0], large[:0])]
+        for i, j in _row_pairs(_list_ends(columns, ["value", "first", "second"])):
+            near = _near(columns, i, j, percent) & (label[i] != label[j]) & ((side[i] | side[j]) == 3)
+            i, j = i[near], j[near]
+            long = (n[i] > LARGE) & (n[j] > LARGE)
+            i_long, j_long, i, j = i[long], j[long], i[~long], j[~long]
+            # Of n[i] + n[j] shingles in all, similar sets differ in so many at most.
+            apart = np.bitwise_count(bits[i] ^ bits[j]).sum(1, dtype=np.int64)
+            alike = (100 + percent) * apart <= (100 - percent) * (n[i] + n[j])
+            found.append((i[alike], j[alike]))
+            if len(i_long):
+                alike = shared_in_union(sketch[place[i_long]], sketch[place[j_long]]) >= LONG_SHARED
+                found.append((i_long[alike], j_long[alike]))
+        return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+
+    return _compared(rows, ["value", "first", "second"], compare)
+
+
+def _verified(pairs: DataFrame, fetch: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """The pairs whose whole shingle sets are at least ``percent`` similar."""
-    known = fetch(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()).select("node", "text").checkpoint()
-    rows = (pairs.join(known.withColumnsRenamed({"node": "a", "text": "text_a"}), "a")
-                 .join(known.withColumnsRenamed({"node": "b", "text": "text_b"}), "b").select("a", "text_a", "b", "text_b"))
+    known = fetch(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()).checkpoint()
+    rows = (pairs.join(known.withColumnsRenamed({"node": "a", "shingles": "set_a"}), "a")
+                 .join(known.withColumnsRenamed({"node": "b", "shingles": "set_b"}), "b").select("a", "set_a", "b", "set_b"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
-        for batch in text_slices(batches):
+        for batch in batches:
             kept = []
-            for text, other in zip(batch.column(1).to_pylist(), batch.column(3).to_pylist()):
-                one, two = shingle_set(text, words, known), shingle_set(other, words, known)
-                common = len(np.intersect1d(one, two, assume_unique=True))
-                kept.append(100 * common >= percent * (len(one) + len(two) - common))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2)], ["a", "b"]).filter(pa.array(kept))
+            for one, two in zip(batch.column(1), batch.column(3)):
+                both = np.sort(np.concatenate([np.frombuffer(s.as_buffer(), np.uint64) for s in (one, two)]))
+                common = int((both[1:] == both[:-1]).sum())
+                kept.append(100 * common >= percent * (len(both) - common))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2)], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     return rows.mapInArrow(verify, "a long, b long")
 
 
-def linked_sets(lists: DataFrame, sketches: DataFrame | None, fetch: Callable[[DataFrame], DataFrame], words: int,
-                percent: int) -> DataFrame:
+def linked_sets(lists: DataFrame, nodes: DataFrame, fetch: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """(node, label) of the sets that are linked to another.
 
-    ``lists`` has (value, before, node, n, place), where similar sets have a
-    value in common; ``sketches`` has (node, sketch), and ``fetch`` returns a
-    text (node, text) for each of the nodes that it is given.
+    ``lists`` come from ``meeting_lists``; ``nodes`` has (node, n, sketch,
+    signature), and ``fetch`` returns (node, shingles) for each of the nodes
+    that it is given.
     """
-    lists = _in_blocks(_with_partners(_met(lists), percent)).checkpoint()
-    pairs = _candidates(lists, sketches, None, percent).checkpoint()
-    links = _verified(pairs, fetch, words, percent).checkpoint()
+    pairs = _probable_pairs(lists, nodes, percent).checkpoint()
+    links = _verified(pairs, fetch, percent).checkpoint()
     labels = connect(links).withColumnsRenamed({"id": "node", "component": "label"})
-    rest = _candidates(lists, sketches, labels, percent).join(pairs, ["a", "b"], "left_anti").checkpoint()
-    links = links.unionByName(_verified(rest, fetch, words, percent)).checkpoint()
+    rest = _open_pairs(lists, nodes, labels, percent).join(pairs, ["a", "b"], "left_anti").checkpoint()
+    links = links.unionByName(_verified(rest, fetch, percent)).checkpoint()
     return connect(links).withColumnsRenamed({"id": "node", "component": "label"})
 
 
+def _sets_of(texts: DataFrame, asked: DataFrame, words: int) -> DataFrame:
+    """(node, shingles) of the nodes in ``asked``."""
+    shared = texts.sparkSession.sparkContext.broadcast(key_map(asked, "node"))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, limit=TEXT_BYTES):
+            sets = shingle_sets(batch.column(1), words)
+            nodes = np.array([node_of(s) for s in sets], np.int64)
+            found = np.flatnonzero(wanted(shared.value, nodes))
+            found = found[np.unique(nodes[found], return_index=True)[1]]
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[found]), pa.array([sets[k].tobytes() for k in found], pa.binary())],
+                                             ["node", "shingles"])
+
+    return texts.mapInArrow(scan, "node long, shingles binary").join(asked, "node", "left_semi").dropDuplicates(["node"])
+
+
 def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """(id, n_shingles, component_id, kept) for every document.
@@ -327,22 +391,20 @@ def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PE
     shorter text is one shingle).  ``component_id`` is the smallest id that
     links reach; that document is kept.  Null texts and texts without words
     have no shingles and stay alone.  Ids are integers; rows with a repeated id
-    each count as a document, and the ids decide what is kept.
+    each count as a document, and the ids decide what is kept.  A document
+    without an id is kept only if no document that it is linked to has one.
     """
     texts = _texts(docs, id_col, text_col)
-    sets = _sets(texts, words).checkpoint()
-    nodes = sets.filter("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.any_value("sketch").alias("sketch")).checkpoint()
-    postings = _postings(texts, words, _rarity(texts), percent).filter(100 * (F.col("n") - F.col("place")) >= percent * F.col("n"))
-
-    def fetch(asked: DataFrame) -> DataFrame:
-        ids = asked.join(nodes, "node").select("id", "node")
-        return wanted_rows(texts, ids, "id").join(ids, "id").dropDuplicates(["node"])
-
-    labels = linked_sets(postings, nodes.select("node", "sketch"), fetch, words, percent)
+    scanned = _scan(texts, words, percent).checkpoint()
+    sets = scanned.filter("counter is null")
+    nodes = sets.filter("node is not null").groupBy("node").agg(
+        F.min("id").alias("id"), *[F.any_value(c).alias(c) for c in ("n", "sketch", "signature")]).checkpoint()
+    lists = meeting_lists(_postings(texts, words, _rarity(scanned), percent), percent).checkpoint()
+    labels = linked_sets(lists, nodes, lambda asked: _sets_of(texts, asked, words), percent)
     member = nodes.select("node", "id").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     lowest = member.groupBy("label").agg(F.min("id").alias("component"))
     member = member.join(lowest, "label").select("node", "component")
     component = F.coalesce("component", "id")
     return (sets.select("id", "node", "n").join(member, "node", "left")
                 .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"),
-                        (F.col("id") == component).alias("kept")))
+                        F.col("id").eqNullSafe(component).alias("kept")))

@@ -18,8 +18,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tidewater.llm.batches import text_slices, wanted_rows
-from tidewater.llm.neardup import PERCENT, WORDS, WordHashes, linked_sets, mixed, shingle_set, word_hashes
+from tidewater.llm.batches import key_map, text_slices, wanted
+from tidewater.llm.neardup import PERCENT, TEXT_BYTES, WORDS, linked_sets, marks, meeting_lists
+from tidewater.llm.shingles import STEP, distinct, find_words, mixed
 
 # Shorter lines have no whole shingle; they are common phrases and are left alone.
 MIN_WORDS = WORDS
@@ -29,11 +30,11 @@ CUT_RADIUS = 6
 # Lines from so many words on are long: two pieces of the expected size.
 LONG_WORDS = 2 * (2 * CUT_RADIUS + 1)
 
-# With 6 bands of 2 values, paragraphs that are 80 % similar meet with a
-# probability of 99.8 %, those that are 10 % similar with one of 6 %.
-BANDS = 6
-ROWS = 2
-SEEDS = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+# With 8 bands of 3 values, paragraphs that are 80 % similar meet with a
+# probability of 99.7 %, those that are 10 % similar with one of 0.8 %.
+BANDS = 8
+ROWS = 3
+SEEDS = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * STEP)
 # Smaller sets are 80 % similar only if they are equal, and then they are one node.
 BANDED = 4
 
@@ -59,12 +60,9 @@ class Paragraphs:
     piece's line among the paragraphs, -1 for whole lines.
     """
 
-    def __init__(self, text: bytes, known: WordHashes) -> None:
+    def __init__(self, text: bytes) -> None:
         raw = np.frombuffer(text, np.uint8)
-        blank = np.isin(raw, np.frombuffer(b" \t\n\v\f\r", np.uint8)).astype(np.int8)
-        starts = np.flatnonzero(np.diff(blank, prepend=1) == -1)
-        ends = np.flatnonzero(np.diff(blank, append=1) == 1) + 1
-        hashes = word_hashes(text, known)
+        starts, ends, hashes = find_words(raw, np.array([0, len(raw)]))
         new = np.diff(np.cumsum(raw == 10)[starts], prepend=-1) != 0
         first = np.flatnonzero(new)
         last = np.append(first[1:], len(starts)) - 1
@@ -91,7 +89,7 @@ class Paragraphs:
             return
         shingles = np.full(len(hashes) - WORDS + 1, WORDS, np.uint64)
         for k in range(WORDS):
-            shingles = shingles * np.uint64(0x9E3779B97F4A7C15) + hashes[k:len(shingles) + k]
+            shingles = shingles * STEP + hashes[k:len(shingles) + k]
         owner = np.repeat(np.arange(len(counts)), counts)
         self.shingles = mixed(shingles)[np.arange(len(owner)) + (self.first - self.begin)[owner]]
         ordered = self.shingles[np.lexsort((self.shingles, owner))]
@@ -102,20 +100,24 @@ class Paragraphs:
     def bands(self) -> np.ndarray:
         """One value for each paragraph and band of MinHashes."""
         lowest = [np.minimum.reduceat(mixed(self.shingles ^ seed), self.begin) for seed in SEEDS]
-        return np.stack([mixed(lowest[ROWS * k] * np.uint64(0x9E3779B97F4A7C15) + lowest[ROWS * k + 1] + np.uint64(k))
+        return np.stack([mixed((lowest[ROWS * k] * STEP + lowest[ROWS * k + 1]) * STEP + lowest[ROWS * k + 2] + np.uint64(k))
                          for k in range(BANDS)], axis=1).view(np.int64)
 
+    def shingle_set(self, paragraph: int) -> np.ndarray:
+        """Sorted distinct shingle hashes of one paragraph."""
+        start = self.begin[paragraph]
+        return distinct(self.shingles[start:start + self.last[paragraph] - self.first[paragraph] + 2 - WORDS])
+
 
 def _places(rows: DataFrame) -> DataFrame:
     """(doc, start, end, node, line, line_start) of every paragraph of ``rows``
     (doc, text); the last two are the node and start of a piece's line."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=TEXT_BYTES):
             parts = [[np.zeros(0, np.int64)] for _ in range(6)]
             sizes = []
             for text in batch.column(1).to_pylist():
-                found = Paragraphs(text or b"", known)
+                found = Paragraphs(text or b"")
                 sizes.append(len(found.node))
                 if sizes[-1]:
                     for part, column in zip(parts, (found.start, found.end, found.node, found.node[found.line],
@@ -130,38 +132,45 @@ def _places(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(scan, "doc long, start long, end long, node long, line long, line_start long")
 
 
-def _texts(rows: DataFrame) -> DataFrame:
-    """(node, text) of every paragraph."""
+def _sets(rows: DataFrame, asked: DataFrame) -> DataFrame:
+    """(node, n, shingles, sketch, signature) of the nodes in ``asked``."""
+    shared = rows.sparkSession.sparkContext.broadcast(key_map(asked, "node"))
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
-        for batch in text_slices(batches):
-            nodes, texts = [np.zeros(0, np.int64)], []
+        for batch in text_slices(batches, limit=TEXT_BYTES):
+            sets: dict[int, np.ndarray] = {}
             for text in batch.column(1).to_pylist():
-                found = Paragraphs(text or b"", known)
-                nodes.append(found.node)
-                texts += [text[a:b] for a, b in zip(found.start.tolist(), found.end.tolist())]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(nodes)), pa.array(texts, pa.binary())], ["node", "text"])
+                found = Paragraphs(text or b"")
+                for k in np.flatnonzero(wanted(shared.value, found.node)).tolist():
+                    if int(found.node[k]) not in sets:
+                        sets[int(found.node[k])] = found.shingle_set(k)
+            both = [marks(s, PERCENT) for s in sets.values()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(sets), pa.int64()), pa.array([len(s) for s in sets.values()], pa.int64()),
+                 pa.array([s.tobytes() for s in sets.values()], pa.binary()), pa.array([b[0] for b in both], pa.binary()),
+                 pa.array([b[1] for b in both], pa.binary())], ["node", "n", "shingles", "sketch", "signature"])
 
-    return rows.mapInArrow(scan, "node long, text binary")
+    found = rows.mapInArrow(scan, "node long, n long, shingles binary, sketch binary, signature binary")
+    return found.join(asked, "node", "left_semi").dropDuplicates(["node"])
 
 
 def _bands(rows: DataFrame) -> DataFrame:
-    """(value, node): the bands of every set that may be similar to another."""
+    """(value, node, n): the bands of every set that may be similar to another."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
-        for batch in text_slices(batches):
-            values, nodes = [np.zeros((0, BANDS), np.int64)], [np.zeros(0, np.int64)]
+        for batch in text_slices(batches, limit=TEXT_BYTES):
+            values, nodes, sizes = [np.zeros((0, BANDS), np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for text in batch.column(1).to_pylist():
-                found = Paragraphs(text or b"", known)
+                found = Paragraphs(text or b"")
                 banded = found.n >= BANDED
                 if banded.any():
                     values.append(found.bands()[banded])
                     nodes.append(found.node[banded])
+                    sizes.append(found.n[banded])
             node, once = np.unique(np.concatenate(nodes), return_index=True)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(values)[once].ravel()), pa.array(np.repeat(node, BANDS))],
-                                             ["value", "node"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(values)[once].ravel()), pa.array(np.repeat(node, BANDS)),
+                                              pa.array(np.repeat(np.concatenate(sizes)[once], BANDS))], ["value", "node", "n"])
 
-    return rows.mapInArrow(scan, "value long, node long")
+    return rows.mapInArrow(scan, "value long, node long, n long")
 
 
 def find_repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -178,13 +187,11 @@ def find_repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("binary").alias("text"))
     places = _places(rows).checkpoint()
-    bands = _bands(rows).select("value", F.col("node").alias("before"), "node", F.lit(0).cast("long").alias("n"),
-                                F.lit(0).cast("long").alias("place"))
-
-    def fetch(asked: DataFrame) -> DataFrame:
-        return wanted_rows(_texts(rows), asked, "node").dropDuplicates(["node"])
-
-    labels = linked_sets(bands, None, fetch, WORDS, PERCENT)
+    bands = _bands(rows).select("value", F.col("node").alias("before"), "node", "n", F.lit(0).cast("long").alias("place"))
+    lists = meeting_lists(bands, PERCENT).checkpoint()
+    sets = _sets(rows, lists.select("node").distinct()).checkpoint()
+    labels = linked_sets(lists, sets.drop("shingles"),
+                         lambda asked: sets.select("node", "shingles").join(asked, "node", "left_semi"), PERCENT)
     sizes = places.groupBy("node").agg(F.count(F.lit(1)).alias("n")).join(labels, "node", "left")
     sizes = sizes.withColumn("label", F.coalesce("label", "node"))
     again = sizes.groupBy("label").agg(F.sum("n").alias("n")).filter("n > 1").select("label")
