@@ -10,11 +10,12 @@ Every shingle has one hash.  From it come two bottom-k selections:
 - The *sketch* is a fixed number of plain smallest hashes.  The union of two
   sketches estimates the similarity of two documents that have met.
 
-Two passes verify pairs on the whole shingle sets.  The first takes probable
+Three passes verify pairs on the whole shingle sets.  The first takes probable
 pairs, and for each document only one of a list, so a group of n copies costs
-about n comparisons.  The second takes every pair that may still join two
-groups; a *signature* of the whole set, whose distance is never more than that
-of the sets, rules out most of them inside the task that compares the list.
+about n comparisons.  The second takes one pair for each group that the first
+has found in a list, and the third every pair that may still join two groups.
+For these a *signature* of the whole set, whose distance is never more than that
+of the sets, rules out most pairs inside the task that compares the list.
 Documents with equal sets are one node throughout.
 """
 
@@ -49,8 +50,6 @@ COUNTER_BITS = 18
 COUNTERS = 1 << COUNTER_BITS
 # Rows of one inverted list that are compared in one task.
 LIST_BLOCK = 1024
-# One inverted list in so many serves the first pass.
-FIRST_LISTS = 4
 # Pairs of rows that are compared at once.
 PAIRS = 1 << 17
 TEXT_BYTES = 1 << 20
@@ -271,8 +270,7 @@ def _probable_pairs(lists: DataFrame, nodes: DataFrame, percent: int) -> DataFra
 
     Long lists are cut into blocks at random, other ones in each list.
     """
-    rows = lists.filter(F.pmod(F.xxhash64("value"), F.lit(FIRST_LISTS)) == 0)
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("node", "value"), F.col("blocks")))
+    rows = lists.withColumn("block", F.pmod(F.xxhash64("node", "value"), F.col("blocks")))
     rows = rows.join(nodes.select("node", F.substring("sketch", 1, 4 * SKETCH).alias("sketch")), "node")
 
     def compare(columns: dict) -> tuple[np.ndarray, np.ndarray]:
@@ -291,8 +289,9 @@ def _probable_pairs(lists: DataFrame, nodes: DataFrame, percent: int) -> DataFra
     return _compared(rows.select("value", "block", "node", "n", "before", "place", "sketch"), ["value", "block"], compare)
 
 
-def _open_pairs(lists: DataFrame, nodes: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """All pairs of a list with different labels that may be similar.
+def _open_pairs(lists: DataFrame, nodes: DataFrame, labels: DataFrame, percent: int, one_each: bool) -> DataFrame:
+    """All pairs of a list with different labels that may be similar, or only one
+    for each label.
 
     Long lists are cut into blocks, of which each pair is compared by itself;
     lists whose rows all have one label are done.
@@ -316,7 +315,8 @@ def _open_pairs(lists: DataFrame, nodes: DataFrame, labels: DataFrame, percent:
         place[large] = np.arange(len(large))
         sketch = _matrix([columns["sketch"][k] for k in large], 4 * LONG_SKETCH, np.uint32) if len(large) else None
         found = [(large[:0], large[:0])]
-        for i, j in _row_pairs(_list_ends(columns, ["value", "first", "second"])):
+        ends = _list_ends(columns, ["value", "first", "second"])
+        for i, j in _row_pairs(ends):
             near = _near(columns, i, j, percent) & (label[i] != label[j]) & ((side[i] | side[j]) == 3)
             i, j = i[near], j[near]
             long = (n[i] > LARGE) & (n[j] > LARGE)
@@ -328,7 +328,13 @@ def _open_pairs(lists: DataFrame, nodes: DataFrame, labels: DataFrame, percent:
             if len(i_long):
                 alike = shared_in_union(sketch[place[i_long]], sketch[place[j_long]]) >= LONG_SHARED
                 found.append((i_long[alike], j_long[alike]))
-        return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+        i, j = (np.concatenate(rows) for rows in zip(*found))
+        if one_each:
+            order = np.lexsort((i, label[j], ends[j]))
+            i, j = i[order], j[order]
+            first = np.append(True, (np.diff(label[j]) != 0) | (np.diff(ends[j]) != 0))[:len(j)]
+            i, j = i[first], j[first]
+        return i, j
 
     return _compared(rows, ["value", "first", "second"], compare)
 
@@ -358,11 +364,13 @@ def linked_sets(lists: DataFrame, nodes: DataFrame, fetch: Callable[[DataFrame],
     signature), and ``fetch`` returns (node, shingles) for each of the nodes
     that it is given.
     """
-    pairs = _probable_pairs(lists, nodes, percent).checkpoint()
-    links = _verified(pairs, fetch, percent).checkpoint()
-    labels = connect(links).withColumnsRenamed({"id": "node", "component": "label"})
-    rest = _open_pairs(lists, nodes, labels, percent).join(pairs, ["a", "b"], "left_anti").checkpoint()
-    links = links.unionByName(_verified(rest, fetch, percent)).checkpoint()
+    tried = _probable_pairs(lists, nodes, percent).checkpoint()
+    links = _verified(tried, fetch, percent).checkpoint()
+    for one_each in (True, False):
+        labels = connect(links).withColumnsRenamed({"id": "node", "component": "label"})
+        pairs = _open_pairs(lists, nodes, labels, percent, one_each).join(tried, ["a", "b"], "left_anti").checkpoint()
+        links = links.unionByName(_verified(pairs, fetch, percent)).checkpoint()
+        tried = tried.unionByName(pairs)
     return connect(links).withColumnsRenamed({"id": "node", "component": "label"})
 
 
