@@ -1,57 +1,77 @@
 """Prepares a document table for language-model training, stage by stage.
 
 ``run`` applies the stages in order.  Each stage reads what the one before has
-written; all but the last return the columns of the document table.
+written; all but the last return the columns of the document table.  Every row
+is judged by itself: it travels as one value, so null and repeated ids and
+columns of any other name do not matter.  Empty tables stay empty.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tidewater.llm import benchmarks, bytepairs, language, neardup, personal
 from tidewater.session import checkpoint_root
 from tidewater.sources.tables import read_table
 
+# Texts whose best language answers more weakly are in none of the languages.
+# Texts in other scripts score about 0.04, the shortest labelled ones 0.19 and more.
+MIN_LANGUAGE_SCORE = 0.1
+# Documents of whose words a larger share stands in benchmark items are dropped.
+MAX_BENCHMARK_SHARE = 0.5
+
 
 def with_whole_rows(docs: DataFrame) -> DataFrame:
-    """(row, text): operators that keep a row's id carry the whole row instead,
-    so null and repeated ids do not matter."""
+    """(row, text): ``row`` has all columns and serves operators as an id."""
     return docs.select(F.struct(*docs.columns).alias("row"), "text")
 
 
+def with_new_text(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from (row, text), with the new texts and their lengths."""
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    new = {"text": F.col("text"), "n_chars": length}
+    return rows.select(*[new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told, such as those without letters."""
+    """Drop documents in no language that the labelled ones have, and those without letters."""
     found = language.identify(with_whole_rows(docs), language.train(docs), id_col="row")
-    return found.filter(F.col("lang_pred") != language.UNKNOWN).select("row.*")
+    return found.filter((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select("row.*")
+
+
+def has_words(text: Column) -> Column:
+    return F.coalesce(text.rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, that with the smallest id.
 
-    Rows are told apart by a hash of all their columns, so those with a null or
-    repeated id are judged by themselves.  Of equal rows one stays, or all if
-    they have no words.
+    Rows are told apart by a hash of all their columns.  Of equal rows one
+    stays.  Texts without words are no copies of each other and all stay.
     """
-    rows = docs.withColumn("row", F.xxhash64(*docs.columns))
-    groups = neardup.group_near_duplicates(rows, id_col="row").select("row", "n_shingles", "component_id").distinct()
-    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "n_shingles")).alias("kept")
-    kept = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(smallest).select("kept.row", "kept.n_shingles")
-    copy = F.row_number().over(Window.partitionBy("row").orderBy("row"))
-    return rows.join(kept, "row").withColumn("copy", copy).filter("copy = 1 or n_shingles = 0").select(*docs.columns)
+    rows = docs.select(F.xxhash64(*docs.columns).alias("key"), F.struct(*docs.columns).alias("row"))
+    worded = rows.filter(has_words(F.col("row.text")))
+    groups = neardup.group_near_duplicates(worded.select("key", "row.text"), id_col="key").select("key", "component_id").distinct()
+    ids = worded.select("key", F.col("row.doc_id").alias("id")).distinct()
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "key")).alias("first")
+    kept = groups.join(ids, "key").groupBy("component_id").agg(first).select("first.key")
+    copies = worded.join(kept, "key", "left_semi").groupBy("key").agg(F.any_value("row").alias("row"))
+    return copies.select("row.*").unionByName(rows.filter(~has_words(F.col("row.text"))).select("row.*"))
 
 
-def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that contain passages of benchmark items."""
-    clean = benchmarks.remove_passages(with_whole_rows(docs), read_table(spark, tables_dir, "benchmark"), id_col="row")
-    return clean.select("row.*")
+def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Cut passages of benchmark items out of the texts, and drop documents that
+    consist mostly of them."""
+    items = read_table(spark, tables_dir, "benchmark")
+    clean = benchmarks.remove_passages(with_whole_rows(docs), items, max_coverage=MAX_BENCHMARK_SHARE, id_col="row")
+    return with_new_text(docs, clean)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
-    clean = personal.redact(docs)
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    return with_new_text(docs, personal.redact(with_whole_rows(docs)))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -63,7 +83,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 STAGES = [
     ("language", keep_known_languages),
     ("near_duplicates", drop_near_duplicates),
-    ("benchmark_passages", drop_benchmark_passages),
+    ("benchmark_passages", cut_benchmark_passages),
     ("personal_data", redact_personal_data),
     ("tokens", encode_tokens),
 ]
