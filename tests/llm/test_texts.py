@@ -6,6 +6,7 @@ All texts, addresses and numbers here are made up for the tests.
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -67,6 +68,20 @@ def test_language_of_texts_that_were_not_learned(spark):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_language_is_learned_in_little_memory_of_the_calling_process(spark):
+    """Long texts stay in their tasks, and the sample is never unpacked as a whole."""
+    rng = random.Random(31)
+    word = lambda letters: "".join(rng.choice(letters) for _ in range(rng.randint(2, 8)))
+    texts = [" ".join(word(("abcdefg", "gklmnop")[k % 2]) for _ in range(20)) * 200 for k in range(800)]
+    table = docs(spark, texts).selectExpr("doc_id", "text", "if(doc_id % 2 = 0, 'x', 'y') as lang").localCheckpoint()
+    tracemalloc.start()
+    model = language.train(table)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50e6
+    assert all(r.lang_pred == "xy"[r.doc_id % 2] for r in language.identify(table, model).collect())
+
+
 def test_language_without_letters_or_labels(spark):
     table = docs(spark, [None, "", "12 !?", "uno dos tres", "one two three", "a"])
     nothing = language.train(table.selectExpr("doc_id", "text", "cast(null as string) as lang"))
