@@ -60,6 +60,21 @@ def test_near_duplicates_with_null_and_shared_ids(spark):
     assert neardup.group_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_only_texts_that_may_be_similar_are_read_again(spark, monkeypatch):
+    texts = [" ".join(f"t{i}w{k}" for k in range(60)) for i in range(50)]
+    texts += [f"{texts[7]} other", texts[7].upper(), None, ""]
+    read, cut = spark.sparkContext.accumulator(0), neardup.shingle_sets
+
+    def counted(batch, words):
+        read.add(len(batch))
+        return cut(batch, words)
+
+    monkeypatch.setattr(neardup, "shingle_sets", counted)
+    found = neardup.group_near_duplicates(docs(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in found if not r.kept} == {50: 7, 51: 7}
+    assert 2 <= read.value <= 6
+
+
 def test_texts_around_a_common_passage_are_not_linked(spark):
     """They are about 60 % similar to each other; two of them have a near copy."""
     rng = random.Random(23)
