@@ -106,6 +106,19 @@ def test_intervals_hold_the_true_products(length):
     assert (high - low).mean() < 2 * np.sqrt(np.square(rows).sum(1)).mean() * np.sqrt(np.square(anchors).sum(1)).mean()
 
 
+@pytest.mark.parametrize("largest", [300, 1 << 27])
+def test_a_block_with_many_pairs_left_is_multiplied_as_a_whole(monkeypatch, largest):
+    """Also where the products are too large for floating point numbers."""
+    rng = np.random.default_rng(5)
+    rows, anchors = rng.integers(-largest, largest, (50, 16)), rng.integers(-largest, largest, (20, 16))
+    wanted = (rows[:, None] * anchors).sum(2)
+    few = np.array([3, 3, 49]), np.array([0, 19, 7])
+    assert (hardnegatives.products(rows, anchors, *few) == wanted[few]).all()
+    monkeypatch.setattr(np, "einsum", None)
+    many = np.nonzero(rng.random((50, 20)) < 0.5)
+    assert (hardnegatives.products(rows, anchors, *many) == wanted[many]).all()
+
+
 def test_tables_without_whole_vectors_give_empty_results(spark):
     for rows in (table(spark, []).limit(0), table(spark, []).filter("vec_id < 1005")):
         assert vectorcodes.compress(rows).count() == 0

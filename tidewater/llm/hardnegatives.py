Hard negatives: multiply blocks of vectors as matrices where many pairs are left

Symptom: op13_hard_negatives spent 1262 task seconds per GB, 812 of them Python CPU, on 51,282 vectors.
Evidence: a profile of one task's share put 0.3 of 4.1 s into the score bounds; most of the rest went into copying and multiplying the pairs that were left one by one, nearly all of the block.
Fix: a block with many pairs left is one matrix product, exact in whole numbers; pairs that cannot be among the best matches go before they are ranked.
Effect: at 0.6 GB of input CPU 217 -> 158 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 7625 -> 1584 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 596 -> 78 s, peak JVM execution memory of a task 78 -> 78 MB; with hot keys, at 0.6 GB of input CPU 178 -> 169 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -30,6 +30,8 @@ from tidewater.session import checkpoint_root
 # Anchors handed to the tasks at once, and pairs whose intervals are held at once.
 ANCHORS = 1 << 15
 PAIRS = 1 << 20
+# When more than one in so many pairs of a block is left, the whole block is multiplied.
+SPARSE = 16
 PLANES = 6
 
 CODED = "id long, label {label}, vector array<int>, bits binary, along double, rest double"
@@ -132,6 +134,14 @@ class BestMatches:
         return needed.reshape(low.shape)
 
 
+def products(vectors: np.ndarray, anchors: np.ndarray, row: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """Inner products of ``vectors[row]`` and ``anchors[anchor]``, pair by pair, in whole numbers."""
+    kind = exact_kind(int(max(np.abs(vectors).max(), np.abs(anchors).max())), vectors.shape[1])
+    if SPARSE * len(row) > len(vectors) * len(anchors):
+        return (vectors.astype(kind) @ anchors.astype(kind).T)[row, anchor].astype(np.int64)
+    return np.einsum("ij,ij->i", vectors[row].astype(kind), anchors[anchor].astype(kind)).astype(np.int64)
+
+
 def _best(coded: DataFrame, queries: Queries, same_label: bool, keep: int) -> DataFrame:
     """(anchor, place, id, score): the best matches of each anchor in each of its
     ranges, ``place`` being the range; ``rank`` orders them."""
@@ -148,23 +158,24 @@ def _best(coded: DataFrame, queries: Queries, same_label: bool, keep: int) -> Da
             vectors = matrix(batch.column(2))
             bits = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint64).reshape(len(ids), -1)
             along, rest = batch.column(4).to_numpy(), batch.column(5).to_numpy()
-            kind = exact_kind(int(max(np.abs(vectors).max(), np.abs(q.vectors).max())), vectors.shape[1])
             width = min(len(q.ids), 1024)
             for start in range(0, len(ids), PAIRS // width):
                 rows = slice(start, start + PAIRS // width)
                 for first in range(0, len(q.ids), width):
                     part = slice(first, first + width)
-                    needed, most = best.least(q.low)[part].min(1), q.high[part].max(1)
+                    least, high = best.least(q.low)[part], q.high[part]
+                    needed, most = least.min(1), high.max(1)
                     lower, upper = q.intervals(part, bits[rows], along[rows], rest[rows])
                     fits = (upper >= needed) & (lower <= most) & (ids[rows, None] != q.ids[part])
                     fits &= (labels[rows, None] == q.labels[part]) == same_label
                     row, anchor = np.nonzero(fits)
-                    row, anchor = row + start, anchor + first
+                    score = products(vectors[rows], q.vectors[part], row, anchor)
+                    fits = (score >= needed[anchor]) & (score <= most[anchor])
+                    row, anchor, score = row[fits], anchor[fits], score[fits]
                     for k in range(0, len(row), PAIRS // 16):
-                        r, a = row[k:k + PAIRS // 16], anchor[k:k + PAIRS // 16]
-                        score = np.einsum("ij,ij->i", vectors[r].astype(kind), q.vectors[a].astype(kind)).astype(np.int64)
-                        hit, place = np.nonzero((score[:, None] >= q.low[a]) & (score[:, None] <= q.high[a]))
-                        best.add(a[hit] * ranges + place, score[hit], ids[r[hit]])
+                        r, a, found = (v[k:k + PAIRS // 16] for v in (row, anchor, score))
+                        hit, place = np.nonzero((found[:, None] >= least[a]) & (found[:, None] <= high[a]))
+                        best.add((a[hit] + first) * ranges + place, found[hit], ids[r[hit] + start])
         yield pa.RecordBatch.from_arrays(
             [pa.array(best.target // ranges), pa.array(best.target % ranges), pa.array(best.id), pa.array(best.score)],
             ["anchor", "place", "id", "score"])
