@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidewater.llm import hamming, neardup, paragraphs, suffixes
 
@@ -117,6 +118,19 @@ def test_a_passage_in_very_many_texts_is_not_compared_in_one_group(spark, monkey
     assert groups and max(sizes, default=0) <= suffixes.GROUP_BLOCKS
 
 
+def test_the_rows_of_a_very_common_string_are_split_over_tasks(spark):
+    session = spark.newSession()
+    for name, value in {"autoBroadcastJoinThreshold": "-1", "adaptive.advisoryPartitionSizeInBytes": "4k",
+                        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k"}.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    text = F.when(F.col("id") % 10 > 0, F.lpad(F.lit("common"), 200, "x")).otherwise(F.lpad(F.col("id").cast("string"), 200, "y"))
+    blocks = session.range(0, 20_000, 1, 8).select(F.lit(1).cast("long").alias("anchor"), F.col("id").alias("doc"),
+                                                   F.lit(0).cast("long").alias("first"), text.cast("binary").alias("text"))
+    found = suffixes._counted_one_by_one(blocks, 200)
+    assert {tuple(row) for row in found.collect()} == {(i, 0, 1) for i in range(20_000) if i % 10}
+    assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_repeated_paragraphs_are_found_inside_other_text(spark):
     rng = random.Random(5)
     words = lambda n: " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(n))
